@@ -10,6 +10,8 @@ MICROS = 1_000_000
 _TO_SECONDS = r"\d{4}-\d\d?-\d\d?[ T]\d\d?:\d\d?:\d\d?(?:\.\d*)?"
 _CUT_SHORT = r"\d{4}(?:-\d\d?(?:-\d\d?(?:[ T]\d\d?(?::\d\d?)?)?)?)?"
 _LEAST_PARTS = "-01-01 00:00:00Z"
+# Reading a zone is most of a cast's work, so it is left off where the session's own zone says the same.
+_IN_UTC = "if(current_timezone() IN ('UTC', 'Etc/UTC'), '', 'Z')"
 
 
 def parse_instant(text: str) -> Column:
@@ -22,7 +24,7 @@ def parse_instant(text: str) -> Column:
     missing_parts = f"substr('{_LEAST_PARTS}', 1 + 3 * regexp_count({trimmed}, '[-T :]'))"
     return F.expr(
         rf"""try_cast(CASE
-            WHEN {text} RLIKE r'^{_TO_SECONDS}\z' THEN concat({text}, 'Z')
+            WHEN {text} RLIKE r'^{_TO_SECONDS}\z' THEN concat({text}, {_IN_UTC})
             WHEN {trimmed} RLIKE r'^{_TO_SECONDS}\z' THEN concat({trimmed}, 'Z')
             WHEN {trimmed} RLIKE r'^{_TO_SECONDS} ?[A-Z+-]' THEN {trimmed}
             WHEN {trimmed} RLIKE r'^{_CUT_SHORT}\z' THEN concat({trimmed}, {missing_parts})

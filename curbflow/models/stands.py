@@ -1,96 +1,100 @@
 """Waiting stands placed by k-means over the pickups.
 
 MLlib's k-means cannot start from given centres, and its result depends on the partitioning. Here Lloyd's
-steps start at the busiest zones, so the stands can only do better than those. Each step is one aggregation.
-Most run on a fine grid of pickups whose size the service area bounds, and only the last on the rides.
+steps start at the busiest zones, and each step is one aggregation over all rides. To need only a few such
+passes, the stands first settle on a histogram of the pickups, whose size the service area bounds.
 """
 
 import math
 from collections.abc import Sequence
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from curbflow.functions.grid import CELL, zone_columns
+from curbflow.functions.grid import CELL
 from curbflow.operators.zones import with_cell
 from curbflow.settings import SERVICE_AREA, ZONE_DEGREES
-from curbflow.workspace import local_rows, materialize
+from curbflow.workspace import local_rows
 
 Position = tuple[float, float]
 
 STAND_SCHEMA = "stand_no INT, stand_lat DOUBLE, stand_long DOUBLE, ride_count BIGINT, squared_error DOUBLE"
 
-_GRID_BITS = 4
+# Eight by eight bins per zone: 121 by 121 for the whole town.
+_BINS_PER_SIDE = 8
+_HISTOGRAM_STEPS = 300
+
 # Positions are summed as whole millionths of a degree from the town's corner, which no order of adding changes.
 _UNITS = 1_000_000
-_SUMS = ("rides", "north", "east")
+_CORNER = np.array([SERVICE_AREA.south, SERVICE_AREA.west])
+_TOTALS = (
+    "count(*) AS rides",
+    f"sum(bigint((pickup_lat - {SERVICE_AREA.south}D) * {_UNITS} + 0.5D)) AS north",
+    f"sum(bigint((pickup_long - {SERVICE_AREA.west}D) * {_UNITS} + 0.5D)) AS east",
+)
 
 
 def place_stands(rides: DataFrame, count: int = 25, tolerance_degrees: float = 0.0005) -> DataFrame:
     """Up to ``count`` stands for valid rides, each within ``tolerance_degrees`` of the mean of its rides."""
-    pickups = rides.selectExpr(
-        "pickup_lat",
-        "pickup_long",
-        "1L AS rides",
-        f"bigint((pickup_lat - {SERVICE_AREA.south}D) * {_UNITS} + 0.5D) AS north",
-        f"bigint((pickup_long - {SERVICE_AREA.west}D) * {_UNITS} + 0.5D) AS east",
-    )
-    grid = materialize(
-        with_cell(pickups, degrees=ZONE_DEGREES / 2**_GRID_BITS)
-        .groupBy(*CELL)
-        .agg(*(F.expr(f"sum({name}) AS {name}") for name in _SUMS))
-        .selectExpr(
-            "*",
-            f"{SERVICE_AREA.south}D + north / rides / {_UNITS} AS pickup_lat",
-            f"{SERVICE_AREA.west}D + east / rides / {_UNITS} AS pickup_long",
-        )
-    )
-    stands, clusters = _busiest_zone_centres(grid, count), []
-    if stands:
-        stands, _ = _settle(grid, stands, tolerance_degrees * 0.8, max_steps=100)
-        stands, clusters = _settle(pickups, stands, tolerance_degrees)
-    rows = [(cluster.stand + 1, *stands[cluster.stand], cluster.rides, cluster.squared_error) for cluster in clusters]
+    bins = with_cell(rides, degrees=ZONE_DEGREES / _BINS_PER_SIDE).groupBy(*CELL).agg(*map(F.expr, _TOTALS))
+    histogram = bins.toArrow().to_pandas().sort_values(list(CELL))
+    rows = []
+    if not histogram.empty:
+        first_guess = _settle_on_histogram(histogram, _busiest_zone_centres(histogram, count))
+        stands, clusters = _settle(rides, first_guess, tolerance_degrees)
+        rows = [(row.stand + 1, *stands[row.stand], row.rides, row.squared_error) for row in clusters]
     return local_rows(rides.sparkSession, sorted(rows), STAND_SCHEMA)
 
 
-def _busiest_zone_centres(grid: DataFrame, count: int) -> list[Position]:
-    zones = grid.groupBy(*(F.expr(f"shiftright({cell}, {_GRID_BITS}) AS {cell}") for cell in CELL)).agg(F.expr("sum(rides) AS rides"))
-    busiest = zones.withColumns(zone_columns()).orderBy(F.desc("rides"), "zone_id").limit(count)
-    return sorted((zone.zone_center_lat, zone.zone_center_long) for zone in busiest.collect())
-
-
-def _settle(
-    points: DataFrame, stands: list[Position], tolerance: float, max_steps: float = math.inf
-) -> tuple[list[Position], list[Row]]:
-    """Move stands to the means of their points until none would move by more than ``tolerance``."""
-    steps = 0
-    while (steps := steps + 1) <= max_steps:
-        assigned = _assign(points, stands)
-        totals = (*(f"sum({name}) AS {name}" for name in _SUMS), "sum(square * rides) AS squared_error")
-        clusters = assigned.groupBy("stand").agg(*map(F.expr, totals)).collect()
-        means = {cluster.stand: _mean(cluster) for cluster in clusters}
+def _busiest_zone_centres(histogram: pd.DataFrame, count: int) -> np.ndarray:
+    zones = histogram.groupby([histogram[cell] // _BINS_PER_SIDE for cell in CELL])["rides"].sum()
+    busiest = zones.sort_values(ascending=False, kind="stable").head(count)
+    return (np.array(busiest.index.tolist()) + 0.5) * ZONE_DEGREES
+
+
+def _settle_on_histogram(histogram: pd.DataFrame, stands: np.ndarray) -> list[Position]:
+    """Lloyd's steps with each bin as one point, weighted by its rides."""
+    weights = histogram["rides"].to_numpy()
+    points = _CORNER + histogram[["north", "east"]].to_numpy() / weights[:, None] / _UNITS
+    previous = None
+    for _ in range(_HISTOGRAM_STEPS):
+        nearest = ((points[:, :1] - stands[:, 0]) ** 2 + (points[:, 1:] - stands[:, 1]) ** 2).argmin(axis=1)
+        if np.array_equal(nearest, previous):
+            break
+        for stand in np.unique(nearest):
+            stands[stand] = np.average(points[nearest == stand], axis=0, weights=weights[nearest == stand])
+        previous = nearest
+    return sorted(map(_position, stands))
+
+
+def _settle(rides: DataFrame, stands: list[Position], tolerance: float) -> tuple[list[Position], list[Row]]:
+    """Move stands to the means of their rides until none would move by more than ``tolerance``."""
+    while True:
+        assigned = _assign(rides, stands)
+        clusters = assigned.groupBy("stand").agg(*map(F.expr, (*_TOTALS, "sum(square) AS squared_error"))).collect()
+        means = {row.stand: _position(_CORNER + np.array([row.north, row.east]) / row.rides / _UNITS) for row in clusters}
         if len(means) < len(stands):
-            # A stand without rides moves to the worst-served point, which lowers the error too.
+            # A stand without rides moves to the worst-served pickup, which lowers the error too.
             idle = min(set(range(len(stands))).difference(means))
             means[idle] = tuple(assigned.selectExpr("max(struct(square, pickup_lat, pickup_long))").first()[0][1:])
         elif all(math.dist(stands[stand], mean) <= tolerance for stand, mean in means.items()):
             return stands, clusters
         stands = sorted(means.get(stand, position) for stand, position in enumerate(stands))
-    return stands, []
 
 
-def _assign(points: DataFrame, stands: Sequence[Position]) -> DataFrame:
+def _assign(rides: DataFrame, stands: Sequence[Position]) -> DataFrame:
     """Add the index of the nearest ``stand``, the first if tied, and the ``square`` of the distance to it."""
     squares = (
         f"(pickup_lat - {lat!r}D) * (pickup_lat - {lat!r}D) + (pickup_long - {long!r}D) * (pickup_long - {long!r}D)"
         for lat, long in stands
     )
-    return points.selectExpr("*", f"array({', '.join(squares)}) AS squares").selectExpr(
+    return rides.selectExpr("*", f"array({', '.join(squares)}) AS squares").selectExpr(
         "*", "array_min(squares) AS square", "int(array_position(squares, array_min(squares))) - 1 AS stand"
     )
 
 
-def _mean(cluster: Row) -> Position:
-    lat = SERVICE_AREA.south + cluster.north / cluster.rides / _UNITS
-    long = SERVICE_AREA.west + cluster.east / cluster.rides / _UNITS
-    return round(lat, 7), round(long, 7)
+def _position(point: np.ndarray) -> Position:
+    lat, long = point.round(7).tolist()
+    return lat, long

@@ -14,6 +14,7 @@ from curbflow.settings import HOUR
 from curbflow.workspace import broadcast_if_small, materialize
 
 SLICE_SECONDS = HOUR
+ONE_TASK_ROWS = 250_000
 
 
 def with_row_number(
@@ -22,14 +23,22 @@ def with_row_number(
     order: Sequence[Column | str],
     group: Sequence[str] = (),
     group_size: str | None = None,
+    known_rows: int | None = None,
 ) -> DataFrame:
     """Number the rows of each group from 1 and, if asked, add the group's size.
 
-    Slices are ranges of the whole sort key, so they are even however the groups are skewed.
+    Slices are ranges of the whole sort key, so they are even however the groups are skewed. A caller
+    who has counted the rows passes ``known_rows``, which spares the slicing if they fit one task.
     ``order`` must leave no ties, and the ``group`` columns must not be null.
     """
+    if known_rows is not None and known_rows <= ONE_TASK_ROWS:
+        whole = Window.partitionBy(*group)
+        sizes = {group_size: F.count("*").over(whole)} if group_size else {}
+        return rows.withColumns({**sizes, name: F.row_number().over(whole.orderBy(*order)).cast("bigint")})
+
     in_order = rows.repartitionByRange(*group, *order).sortWithinPartitions(*group, *order)
-    sliced = materialize(in_order.selectExpr("*", "spark_partition_id() AS _slice", "monotonically_increasing_id() AS _id"))
+    places = ("spark_partition_id() AS _slice", "monotonically_increasing_id() AS _id")
+    sliced = materialize(in_order.selectExpr("*", *places))
     spans = sliced.groupBy(*group, "_slice").agg(F.expr("count(*) AS _rows"), F.expr("min(_id) AS _first_id"))
     within_group = f"PARTITION BY {', '.join(group)}" if group else ""
     offsets = spans.selectExpr(

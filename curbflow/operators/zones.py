@@ -36,9 +36,10 @@ def busiest_first() -> list[Column]:
     return [F.desc("ride_demand"), F.asc("zone_id"), F.asc_nulls_first("zone_center_lat")]
 
 
-def ranked(zones: DataFrame, *per: str) -> DataFrame:
+def ranked(zones: DataFrame, *per: str, known_rows: int | None = None) -> DataFrame:
     """Number zones in ``demand_rank``. Faulty positions can make any number of zones."""
-    return with_row_number(zones, "demand_rank", busiest_first(), per).select(*per, "demand_rank", *DEMAND_COLUMNS)
+    numbered = with_row_number(zones, "demand_rank", busiest_first(), per, known_rows=known_rows)
+    return numbered.select(*per, "demand_rank", *DEMAND_COLUMNS)
 
 
 def current_zones(versions: DataFrame) -> DataFrame:

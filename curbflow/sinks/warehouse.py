@@ -18,6 +18,7 @@ INSERT_ROWS = 1000
 MAX_CONNECTIONS = 4
 
 RECEIPTS_TABLE = "load_receipts"
+STAGING_ATTEMPTS = 4
 
 
 class Store(Protocol):
@@ -142,21 +143,28 @@ class JdbcWarehouse:
     def _staged(self, rows: DataFrame) -> Iterator[str]:
         """A table of this write's own that holds exactly ``rows``, dropped afterwards.
 
-        A task that is lost between its commit and its report runs twice; the count catches that.
+        A task that is lost between its commit and its report runs twice. The count shows that, and
+        the rows are then staged anew.
         """
-        staging, expected = f"staging_{new_load_id()}", rows.count()
-        try:
-            self._insert(rows, staging)
-            with self._transaction() as connection:
-                result = _execute(connection, f"SELECT count(*) FROM {staging}")
-                staged = result.next() and result.getLong(1)
-            if staged != expected:
-                raise RuntimeError(f"Staged {staged} rows instead of {expected}; the load must be sent again.")
-            yield staging
-        finally:
-            if self._exists(staging):
-                with self._transaction() as connection:
-                    _execute(connection, f"DROP TABLE {staging}")
+        expected = rows.count()
+        for _ in range(STAGING_ATTEMPTS):
+            staging = f"staging_{new_load_id()}"
+            try:
+                self._insert(rows, staging)
+                if self._count(staging) == expected:
+                    yield staging
+                    return
+            finally:
+                if self._exists(staging):
+                    with self._transaction() as connection:
+                        _execute(connection, f"DROP TABLE {staging}")
+        raise RuntimeError(f"Could not stage exactly {expected} rows in {STAGING_ATTEMPTS} attempts.")
+
+    def _count(self, name: str) -> int:
+        with self._transaction() as connection:
+            result = _execute(connection, f"SELECT count(*) FROM {name}")
+            result.next()
+            return result.getLong(1)
 
     @contextmanager
     def _transaction(self) -> Iterator[Any]:

@@ -31,7 +31,7 @@ class Feed:
 
     @property
     def wide_schema(self) -> str:
-        """The same fields with 64-bit ids, as archives hold them."""
+        """The same fields with 64-bit ids, as archives and fact tables hold them."""
         return ", ".join(f"{name} {'BIGINT' if kind == 'INT' else kind}" for name, kind in self.fields.items())
 
 

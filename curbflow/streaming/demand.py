@@ -27,7 +27,8 @@ class ZoneRanking(Stream):
         return zone_demand(parsed(topics, RIDES)).selectExpr("*", "current_timestamp() AS ranked_at")
 
     def store(self, batch: Batch) -> None:
-        self.stores.append_facts(ZONE_TABLE, ranked(batch.rows, "ranked_at"), batch.size, batch.load_id)
+        ranking = ranked(batch.rows, "ranked_at", known_rows=batch.size)
+        self.stores.append_facts(ZONE_TABLE, ranking, batch.size, batch.load_id)
 
     def stored(self) -> DataFrame:
         rankings = self.stores.warehouse.read(ZONE_TABLE, self.schema)

@@ -5,11 +5,13 @@ from datetime import datetime, timezone
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from curbflow.operators.dead_letters import DEAD_LETTER_TABLE, as_dead_letters, first_stored
 from curbflow.operators.validation import accepted, is_valid
 from curbflow.settings import EVENT_REFRESH_SECONDS
 from curbflow.sinks.stores import Stores
+from curbflow.sinks.warehouse import Store
 from curbflow.sources.feeds import DRIVERS, FEEDS, RIDES, Feed
 from curbflow.sources.tables import dead_letter_schema
 from curbflow.sources.topics import Topics, file_topics
@@ -19,7 +21,7 @@ log = logging.getLogger(__name__)
 
 
 class Archiver(Stream):
-    """Keeps every message of a feed as a typed record, valid or not."""
+    """Keeps every message of a feed as a typed record, valid or not, in the layout that batch jobs read."""
 
     refresh_seconds = EVENT_REFRESH_SECONDS
 
@@ -27,7 +29,7 @@ class Archiver(Stream):
         super().__init__(stores)
         self.feed = feed
         self.name = f"archive_{feed.topic}"
-        self.table = stores.table(feed.source, f"message_id BIGINT, {feed.schema}, received_at TIMESTAMP")
+        self.table = stores.table(f"{feed.source}.parquet", f"message_id BIGINT, {feed.schema}, received_at TIMESTAMP")
 
     def transform(self, topics: Topics) -> DataFrame:
         return parsed(topics, self.feed)
@@ -79,12 +81,16 @@ class Ingest(Quarantine):
         return parsed(topics, self.feed).select(*self.feed.fields)
 
     def store(self, batch: Batch) -> None:
-        valid_rows = batch.size - batch.counts["rejects"]
-        self.stores.append_facts(self.feed.fact_table, accepted(batch.rows, self.feed), valid_rows, batch.load_id)
+        facts = accepted(batch.rows, self.feed).to(StructType.fromDDL(self.feed.wide_schema))
+        self.stores.append_facts(self.feed.fact_table, facts, batch.size - batch.counts["rejects"], batch.load_id)
         super().store(batch)
 
     def stored(self) -> DataFrame:
-        return self.stores.warehouse.read(self.feed.fact_table, self.feed.schema)
+        return self.facts_in(self.stores.warehouse)
+
+    def facts_in(self, store: Store) -> DataFrame:
+        """The feed's facts in the warehouse or the lake, with the types of the payload."""
+        return store.read(self.feed.fact_table, self.feed.wide_schema).to(StructType.fromDDL(self.feed.schema))
 
 
 class RideDedup(Stream):

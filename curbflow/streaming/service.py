@@ -1,5 +1,6 @@
 """The four streams behind the dashboard, run together: both ingests, surge pricing and the zone ranking."""
 
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,7 +15,7 @@ from curbflow.streaming.demand import ZoneRanking
 from curbflow.streaming.health import HealthLog
 from curbflow.streaming.ingest import Ingest, stored_dead_letters
 from curbflow.streaming.pricing import SurgePricing
-from curbflow.streaming.runner import run
+from curbflow.streaming.runner import Stream, run
 
 
 class Service:
@@ -28,9 +29,9 @@ class Service:
         self.zones = ZoneRanking(stores)
         self.health = HealthLog(stores)
 
-    def run(self, topics: Topics, live: bool = False, console: bool = False) -> None:
+    def run(self, topics: Topics, live: bool = False, console: bool = False, also: Sequence[Stream] = ()) -> None:
         """Work off the backlog and, if ``live``, go on. ``console`` also prints each batch. Any failure ends all."""
-        run([self.prices, self.zones, self.rides, self.drivers], topics, live, console, watch=self.health)
+        run([self.prices, self.zones, self.rides, self.drivers, *also], topics, live, console, watch=self.health)
 
     def summary(self) -> DataFrame:
         """The size of each output, counting current versions and distinct rejects, and the rides that it sums to."""
