@@ -34,7 +34,9 @@ def forecast_hours(rides: DataFrame, cutoff: int, hours_ahead: int = 72) -> Data
         .withColumn("own_rate", F.coalesce(F.try_element_at("rates", utc_hour("hour_start")), F.lit(0.0)))
     )
     # Summed as decimals, the town's totals do not depend on the order of the zones.
-    town_rate, town_level = (f"sum(CAST({n} AS DECIMAL(28, 9))) OVER (PARTITION BY hours)" for n in ("own_rate", "level"))
+    town_rate, town_level = (
+        f"sum(CAST({name} AS DECIMAL(28, 9))) OVER (PARTITION BY hours)" for name in ("own_rate", "level")
+    )
     like_town = f"level * coalesce(try_divide(double({town_rate}), double({town_level})), 0)"
     blend = f"(own_rate * {len(usual_days)} + {like_town} * {_TOWN_WEIGHT}) / {len(usual_days) + _TOWN_WEIGHT}"
     return ahead.join(hours, ["zone_id", "hour_start"], "left").selectExpr(
@@ -50,13 +52,14 @@ def _rhythms(past: DataFrame, usual_days: list[int]) -> DataFrame:
     """Per zone: its usual rides by hour of day as ``rates``, their sum as ``level``, and all its ``past_rides``."""
     usual_count = F.when(F.col("day").isin(usual_days), F.col("ride_count"))
     ceiling = f"coalesce(get(counts, {int(len(usual_days) * _CROWDED_DAYS)}), 0)"
+    rate = f"try_divide(calm_rides, {len(usual_days)})"
     return (
         past.groupBy("zone_id", "hour_of_day")
         .agg(F.sort_array(F.collect_list(usual_count), asc=False).alias("counts"), F.expr("sum(ride_count) AS rides"))
         .selectExpr("*", f"aggregate(counts, 0L, (total, count) -> total + least(count, {ceiling})) AS calm_rides")
         .groupBy("zone_id")
         .agg(
-            F.expr(f"map_from_entries(collect_list(struct(hour_of_day, try_divide(calm_rides, {len(usual_days)})))) AS rates"),
+            F.expr(f"map_from_entries(collect_list(struct(hour_of_day, {rate}))) AS rates"),
             F.expr(f"try_divide(sum(calm_rides), {len(usual_days)}) AS level"),
             F.expr("sum(rides) AS past_rides"),
         )
@@ -73,7 +76,8 @@ def predict_surges(rides: DataFrame, cutoff: int) -> DataFrame:
         {"slot": slot_number("window_start", WINDOW_SECONDS), "hour_of_day": utc_hour("window_start")}
     )
     first_held_out = cutoff // WINDOW_SECONDS
-    habits = windows.where(f"slot < {first_held_out}").groupBy("zone_id", "hour_of_day").agg(F.expr("sum(ride_count) AS habit"))
+    past = windows.where(f"slot < {first_held_out}")
+    habits = past.groupBy("zone_id", "hour_of_day").agg(F.expr("sum(ride_count) AS habit"))
 
     def rides_in(frame: str) -> str:
         return f"coalesce(sum(ride_count) OVER (PARTITION BY zone_id ORDER BY slot RANGE BETWEEN {frame}), 0)"

@@ -20,9 +20,8 @@ def predict_durations(trips: DataFrame, cutoff: int) -> DataFrame:
     The logarithm of the duration is fitted, so predictions are positive and traffic scales them. Long trips
     weigh more, because their errors are the larger ones in seconds.
     """
-    trips = materialize(
-        trips.select("driver_id", "start_time", "end_time", "direct_km", seconds_between("start_time", "end_time").alias("actual_seconds"))
-    )
+    duration = seconds_between("start_time", "end_time").alias("actual_seconds")
+    trips = materialize(trips.select("driver_id", "start_time", "end_time", "direct_km", duration))
     training = trips.where(f"unix_seconds(end_time) < {cutoff}")
     log_seconds = linear.fit(training, "ln(actual_seconds)", _FEATURES, "gaussian", weight="direct_km + 0.2")
     return trips.where(f"unix_seconds(start_time) >= {cutoff}").select(

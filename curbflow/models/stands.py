@@ -74,7 +74,7 @@ def _settle(rides: DataFrame, stands: list[Position], tolerance: float) -> tuple
     while True:
         assigned = _assign(rides, stands)
         clusters = assigned.groupBy("stand").agg(*map(F.expr, (*_TOTALS, "sum(square) AS squared_error"))).collect()
-        means = {row.stand: _position(_CORNER + np.array([row.north, row.east]) / row.rides / _UNITS) for row in clusters}
+        means = {row.stand: _mean(row) for row in clusters}
         if len(means) < len(stands):
             # A stand without rides moves to the worst-served pickup, which lowers the error too.
             idle = min(set(range(len(stands))).difference(means))
@@ -95,6 +95,10 @@ def _assign(rides: DataFrame, stands: Sequence[Position]) -> DataFrame:
     )
 
 
+def _mean(cluster: Row) -> Position:
+    return _position(_CORNER + np.array([cluster.north, cluster.east]) / cluster.rides / _UNITS)
+
+
 def _position(point: np.ndarray) -> Position:
     lat, long = point.round(7).tolist()
     return lat, long

@@ -65,8 +65,9 @@ def outages(records: DataFrame, silence_seconds: int = 300) -> DataFrame:
         F.expr("min(received_at) AS gap_end"), F.expr("max(received_at) AS last_arrival")
     )
     gap = ["source", "gap_start", "gap_end", "gap_seconds"]
+    arrivals = slots.select("source", "gap_end", "last_arrival")
     gap_hours = broadcast_if_small(
-        with_previous(slots.select("source", "gap_end", "last_arrival"), "source", "gap_end", {"gap_start": "last_arrival"})
+        with_previous(arrivals, "source", "gap_end", {"gap_start": "last_arrival"})
         .withColumn("gap_seconds", seconds_between("gap_start", "gap_end"))
         .where(f"gap_seconds > {silence_seconds}")
         .select(*gap, F.explode(F.sequence(slot_number("gap_start", HOUR), slot_number("gap_end", HOUR))).alias("hour"))
@@ -104,12 +105,12 @@ def reconcile(messages: DataFrame, archive: DataFrame) -> DataFrame:
 
 def delay_quantiles(records: DataFrame, percents: Sequence[int] = (50, 95, 99), accuracy: int = 4000) -> DataFrame:
     """Per ``source`` and day of arrival, quantiles of the delay whose rank is off by ``1 / accuracy`` at most."""
-    fractions = ", ".join(f"{percent / 100}D" for percent in percents)
+    quantiles = F.percentile_approx("delay", [percent / 100 for percent in percents], accuracy)
     return (
         timed(records)
         .withColumn("delay", seconds_between("event_time", "received_at"))
         .groupBy("source", utc_date("received_at").alias("received_date"))
-        .agg(F.expr("count(*) AS row_count"), F.expr(f"percentile_approx(delay, array({fractions}), {accuracy}) AS delays"))
+        .agg(F.expr("count(*) AS row_count"), quantiles.alias("delays"))
         .selectExpr("* EXCEPT (delays)", *(f"delays[{n}] AS p{percent}_seconds" for n, percent in enumerate(percents)))
     )
 
@@ -119,7 +120,7 @@ def heavy_senders(records: DataFrame, feed: Feed, share: float = 0.005) -> DataF
 
     Counts are combined per task before the shuffle, which makes exact counts as cheap as a sketch.
     """
-    senders = records.selectExpr(f"{feed.sender} AS sender_id").where("sender_id IS NOT NULL").groupBy("sender_id").count()
+    senders = records.where(f"{feed.sender} IS NOT NULL").groupBy(F.col(feed.sender).alias("sender_id")).count()
     return senders.select(
         "sender_id", senders.agg(F.sum("count")).scalar().alias("source_rows"), F.expr("count AS row_estimate")
     ).where(f"row_estimate >= source_rows * {share}")

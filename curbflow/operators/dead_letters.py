@@ -1,6 +1,7 @@
 """The quarantine of rejected records: filling it, looking into it, and mending what can be mended."""
 
 from collections.abc import Callable
+from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -49,7 +50,7 @@ def triage(letters: DataFrame) -> DataFrame:
 
 def repair(records: DataFrame) -> DataFrame:
     """Swap back swapped coordinates and tidy the spelling of a status; ``recovered`` tells if that was enough."""
-    repairs = {"status": F.expr("translate(trim(status), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ -', 'abcdefghijklmnopqrstuvwxyz__')")}
+    repairs = {"status": F.translate(F.trim("status"), f"{ascii_uppercase} -", f"{ascii_lowercase}__")}
     for feed in FEEDS:
         swapped = f"{is_town_longitude(feed.lat)} AND {is_town_latitude(feed.long)}"
         repairs[feed.lat] = F.expr(f"if({swapped}, {feed.long}, {feed.lat})")

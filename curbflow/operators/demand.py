@@ -55,11 +55,12 @@ def grid_pyramid(rides: DataFrame, finest_degrees: float = 0.005, levels: int =
     """
     per_rider = with_cell(rides, degrees=finest_degrees).groupBy(*CELL, "user_id").agg(F.expr("count(*) AS rides"))
     siblings = "PARTITION BY zoom_level, shiftright(lat_cell, 1), shiftright(long_cell, 1)"
+    parent_share = f"if(zoom_level < {levels - 1}, ride_count / sum(ride_count) OVER ({siblings}), NULL)"
     return (
         per_rider.selectExpr("*", f"explode(sequence(0, {levels - 1})) AS zoom_level")
         .groupBy("zoom_level", *(F.expr(f"shiftright({cell}, zoom_level) AS {cell}") for cell in CELL))
         .agg(F.expr("sum(rides) AS ride_count"), F.expr("count(DISTINCT user_id) AS rider_count"))
-        .selectExpr("*", f"if(zoom_level < {levels - 1}, ride_count / sum(ride_count) OVER ({siblings}), NULL) AS parent_share")
+        .selectExpr("*", f"{parent_share} AS parent_share")
     )
 
 
@@ -90,7 +91,8 @@ def hotspot_scores(rides: DataFrame, threshold: float = 1.96) -> DataFrame:
     spread = f"stddev_pop(ride_demand) {that_day} * sqrt(zones * ({TOWN_ZONES} - zones) / {TOWN_ZONES - 1})"
     return (
         blocks.withColumn("zone_id", zone_id())
-        .selectExpr("ride_date", "zone_id", "ride_demand", "block_demand", f"try_divide({excess}, {spread}) AS hotspot_score")
+        .withColumn("hotspot_score", F.expr(f"try_divide({excess}, {spread})"))
+        .select("ride_date", "zone_id", "ride_demand", "block_demand", "hotspot_score")
         .selectExpr("*", f"(hotspot_score >= {threshold}D) IS TRUE AS is_hotspot")
     )
 
@@ -129,7 +131,8 @@ def sample_per_zone(rides: DataFrame, size: int = 20) -> DataFrame:
 
     Spark applies the rank limit in every task before the shuffle, so a busy zone stays spread out.
     """
-    messages = with_cell(rides.select("message_id", "pickup_lat", "pickup_long").distinct()).withColumn("zone_id", zone_id())
+    pickups = rides.select("message_id", "pickup_lat", "pickup_long").distinct()
+    messages = with_cell(pickups).withColumn("zone_id", zone_id())
     draw = "row_number() OVER (PARTITION BY zone_id ORDER BY xxhash64(message_id), message_id) AS sample_no"
     town_zones = messages.groupBy("zone_id").agg(F.expr("count(*) AS zone_rides"))
     return (

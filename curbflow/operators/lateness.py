@@ -67,7 +67,10 @@ def window_outcomes(arrived: DataFrame, settings: Sequence[int] = (LATENESS_SECO
 
 def dropped_rides(rides: DataFrame, arrived: DataFrame, lateness_seconds: int = LATENESS_SECONDS) -> DataFrame:
     """The records that came after their window had closed, with their tick and window."""
-    slots = {"tick_start": slot_start("received_at", TICK_SECONDS), "window_start": slot_start("event_time", WINDOW_SECONDS)}
+    slots = {
+        "tick_start": slot_start("received_at", TICK_SECONDS),
+        "window_start": slot_start("event_time", WINDOW_SECONDS),
+    }
     closed = arrived.where(_is_dropped(lateness_seconds)).select(*slots)
     return rides.withColumns(slots).join(broadcast_if_small(closed), list(slots), "left_semi")
 

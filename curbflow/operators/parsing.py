@@ -39,7 +39,7 @@ def payload_fields(messages: DataFrame, feed: Feed) -> DataFrame:
     tell ``1.0`` or ``1e3`` from a huge integer, so those rare numbers are looked up as text.
     """
     kinds = "transform_values(try_cast(try_parse_json(value) AS MAP<STRING, VARIANT>), (k, v) -> schema_of_variant(v))"
-    fields = messages.selectExpr("value", "received_at", f"explode(coalesce({kinds}, map('', ''))) AS (field_name, kind)")
+    fields = messages.selectExpr("*", f"explode(coalesce({kinds}, map('', ''))) AS (field_name, kind)")
     json_type = """CASE
         WHEN kind = 'BIGINT' THEN 'integer'
         WHEN kind = 'STRING' THEN 'string'

@@ -64,7 +64,8 @@ def rebalancing_plans(balances: DataFrame) -> DataFrame:
         )
         .where("lacking_drivers > 0 AND spare_drivers > 0")
     )
-    plan = solvers.per_row(solvers.cheapest_moves, "ARRAY<STRUCT<source: INT, target: INT, drivers: BIGINT, steps: INT>>")
+    move = "STRUCT<source: INT, target: INT, drivers: BIGINT, steps: INT>"
+    plan = solvers.per_row(solvers.cheapest_moves, f"ARRAY<{move}>")
     return windows.withColumn("moves", plan("zones.lat_cell", "zones.long_cell", "zones.shortage"))
 
 

@@ -27,7 +27,10 @@ def window_counts(rides: DataFrame) -> DataFrame:
 def with_price(counts: DataFrame, bands: Sequence[PriceBand] = PRICE_BANDS) -> DataFrame:
     """Add the multiplier and band that follow from ``ride_count``."""
     return counts.withColumns(
-        {"surge_multiplier": surge_multiplier("ride_count", bands), "pricing_status": pricing_status("ride_count", bands)}
+        {
+            "surge_multiplier": surge_multiplier("ride_count", bands),
+            "pricing_status": pricing_status("ride_count", bands),
+        }
     )
 
 
@@ -83,8 +86,8 @@ def band_usage(rides: DataFrame, percentiles: Sequence[int] = (50, 80, 95)) -> D
         .agg(F.expr("count(*) AS windows"))
         .selectExpr(
             "*",
-            "sum(windows) OVER (PARTITION BY hour_of_day ORDER BY ride_count) AS windows_up_to",
-            "sum(windows) OVER (PARTITION BY hour_of_day) AS all_windows",
+            "sum(windows) OVER (PARTITION BY hour_of_day ORDER BY ride_count) AS so_far",
+            "sum(windows) OVER (PARTITION BY hour_of_day) AS in_all",
         )
     )
     totals = [
@@ -93,7 +96,7 @@ def band_usage(rides: DataFrame, percentiles: Sequence[int] = (50, 80, 95)) -> D
             f"sum(if(surge_multiplier = {band.multiplier}, windows, 0)) AS {band.status.split()[0].lower()}_windows"
             for band in PRICE_BANDS
         ),
-        *(f"min(ride_count) FILTER (WHERE windows_up_to * 100 >= all_windows * {p}) AS p{p}_rides" for p in percentiles),
+        *(f"min(ride_count) FILTER (WHERE so_far * 100 >= in_all * {p}) AS p{p}_rides" for p in percentiles),
     ]
     return with_price(per_count).groupBy("hour_of_day").agg(*map(F.expr, totals))
 
@@ -109,7 +112,7 @@ def validation_impact(rides: DataFrame) -> DataFrame:
     return (
         per_ride.groupBy("window_start")
         .agg(F.expr("sum(records) AS raw_count"), F.expr("count(clean_ride) AS clean_count"))
-        .withColumns({"raw_multiplier": surge_multiplier("raw_count"), "clean_multiplier": surge_multiplier("clean_count")})
+        .withColumns({f"{kind}_multiplier": surge_multiplier(f"{kind}_count") for kind in ("raw", "clean")})
         .selectExpr("*", "raw_multiplier > clean_multiplier AS overpriced")
     )
 

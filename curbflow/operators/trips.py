@@ -69,7 +69,9 @@ def quickest_paths(flows: DataFrame) -> DataFrame:
     The zones of the town bound both the size of each join and the number of steps.
     """
     links = flows.where("start_zone_id <> end_zone_id").selectExpr(*ROUTE, "ceil(median_seconds) AS direct_seconds")
-    paths = materialize(links.selectExpr(*ROUTE, "direct_seconds AS travel_seconds", "1 AS link_count", "direct_seconds"))
+    paths = materialize(
+        links.selectExpr(*ROUTE, "direct_seconds AS travel_seconds", "1 AS link_count", "direct_seconds")
+    )
     length = 1
     while not (longest := paths.where(f"link_count = {length}")).isEmpty():
         heads = longest.selectExpr("start_zone_id", "end_zone_id AS via", "travel_seconds AS head_seconds")

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from curbflow.functions.clock import slot_start
+from curbflow.functions.clock import MICROS, slot_start
 from curbflow.settings import LATENESS_SECONDS, WINDOW_SECONDS
 
 
@@ -27,14 +27,17 @@ def per_window(
         windows = rows.groupBy(slot_start("event_time", seconds).alias("window_start"), *keys)
         return windows.agg(F.expr(f"window_start + INTERVAL {seconds} SECONDS AS window_end"), *map(F.expr, totals))
 
-    # A new stream's watermark stands at 1970 and would drop older rows of its backlog. They are
-    # moved up to 1970 by whole slides, and their windows are moved back afterwards.
-    shifted = rows.selectExpr("*", f"least(floor(unix_seconds(event_time) / {slide}), 0) * {slide} AS _shift")
-    clocked = shifted.selectExpr("*", "timestamp_micros(unix_micros(event_time) - _shift * 1000000) AS _clock")
+    # A new stream's watermark stands at 1970 and would drop what faulty clocks date earlier. A window that
+    # starts before 1970 is therefore counted as if it started then, and moved back by its _shift afterwards.
+    last_start = f"floor(unix_seconds(event_time) / {slide}) * {slide}"
+    shifts = f"sequence(least({last_start} - {seconds - slide}, 0), least({last_start}, 0), {slide}L)"
     return (
-        clocked.withWatermark("_clock", f"{lateness_seconds} seconds")
+        rows.selectExpr("*", f"explode({shifts}) AS _shift")
+        .selectExpr("*", f"timestamp_micros(unix_micros(event_time) - _shift * {MICROS}) AS _clock")
+        .withWatermark("_clock", f"{lateness_seconds} seconds")
         .groupBy(F.window("_clock", f"{seconds} seconds", f"{slide} seconds"), "_shift", *keys)
         .agg(*map(F.expr, totals))
+        .where("unix_seconds(window.start) = 0 OR unix_seconds(window.start) > 0 AND _shift = 0")
         .selectExpr(
             "timestamp_seconds(unix_seconds(window.start) + _shift) AS window_start",
             "timestamp_seconds(unix_seconds(window.end) + _shift) AS window_end",

@@ -12,7 +12,9 @@ from curbflow.sources.feeds import RIDES, Feed
 from curbflow.workspace import materialize
 
 ZONE_TABLE = "fact_zone_demand"
-ZONE_SCHEMA = "zone_id STRING, zone_center_lat DOUBLE, zone_center_long DOUBLE, ride_demand BIGINT, recommendation STRING"
+ZONE_SCHEMA = (
+    "zone_id STRING, zone_center_lat DOUBLE, zone_center_long DOUBLE, ride_demand BIGINT, recommendation STRING"
+)
 DEMAND_COLUMNS = (*ZONE, "ride_demand", "recommendation")
 
 

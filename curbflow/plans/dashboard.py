@@ -78,6 +78,7 @@ def dashboard_refresh(spark: SparkSession, data_dir: str, out_dir: str | None =
     }
     published = publish_together(spark, tables, f"{output_folder(spark, out_dir)}/dashboard")
     headlines = (
-        published[name].select(F.struct(*map(F.expr, figures))).scalar().alias(name) for name, figures in _HEADLINES.items()
+        published[name].select(F.struct(*map(F.expr, figures))).scalar().alias(name)
+        for name, figures in _HEADLINES.items()
     )
     return spark.range(1, numPartitions=1).select(*headlines).select(*(f"{name}.*" for name in _HEADLINES))

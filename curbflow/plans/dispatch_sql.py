@@ -26,9 +26,11 @@ NEARBY_ADVICE = f"""
         coalesce(rides, 0) AS ride_demand, {ADVICE}
     FROM {_free_drivers(3600)} AS here
     LEFT JOIN (SELECT slot, zone_id, lat_cell, long_cell, count(*) AS rides FROM {_rides(3600)} GROUP BY ALL) AS near
-        ON near.slot = here.slot AND abs(near.lat_cell - here.lat_cell) <= 1 AND abs(near.long_cell - here.long_cell) <= 1
+        ON near.slot = here.slot
+        AND abs(near.lat_cell - here.lat_cell) <= 1 AND abs(near.long_cell - here.long_cell) <= 1
     QUALIFY row_number() OVER (
-        PARTITION BY driver_id, here.slot ORDER BY rides DESC, near.zone_id <> here.zone_id, near.lat_cell, near.long_cell
+        PARTITION BY driver_id, here.slot
+        ORDER BY rides DESC, near.zone_id <> here.zone_id, near.lat_cell, near.long_cell
     ) = 1"""
 
 PAIRS_IN_REACH = f"""

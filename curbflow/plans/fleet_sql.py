@@ -39,13 +39,15 @@ STATUS_TIMELINE = f"""
     GROUP BY as_of"""
 
 POSITION_JUMPS = f"""
-    SELECT driver_id, event_time, message_id, previous_time, distance_km, speed_kmh FROM {_STEPS} WHERE speed_kmh > 150"""
+    SELECT driver_id, event_time, message_id, previous_time, distance_km, speed_kmh
+    FROM {_STEPS} WHERE speed_kmh > 150"""
 
 TRIPS = f"""
     SELECT driver_id, min(event_time) AS start_time, max(event_time) AS end_time,
         arg_min(zone_id, event_time) AS start_zone_id, arg_max(zone_id, event_time) AS end_zone_id,
         count(*) AS report_count, sum(distance_km) FILTER (linked) AS distance_km,
-        {km(*(f"arg_{end}(driver_{axis}, event_time)" for end in ("min", "max") for axis in ("lat", "long")))} AS direct_km
+        {km(*(f"arg_{end}(driver_{axis}, event_time)" for end in ("min", "max") for axis in ("lat", "long")))}
+            AS direct_km
     FROM (
         SELECT *, count(*) FILTER (linked IS NOT TRUE) OVER {_IN_TIME} AS trip FROM (
             SELECT *, status = 'on_trip' AND previous_status = 'on_trip' AND speed_kmh <= 150

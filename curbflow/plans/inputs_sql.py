@@ -81,7 +81,8 @@ def km(from_lat: str, from_long: str, to_lat: str, to_long: str) -> str:
 
 def multiplier(rides: str) -> str:
     """The surge multiplier for a count."""
-    return f"CASE WHEN {rides} >= 10 THEN 2.5 WHEN {rides} >= 6 THEN 2 WHEN {rides} >= 3 THEN 1.5 WHEN {rides} >= 0 THEN 1 END::DOUBLE"
+    return f"""CASE WHEN {rides} >= 10 THEN 2.5 WHEN {rides} >= 6 THEN 2 WHEN {rides} >= 3 THEN 1.5
+        WHEN {rides} >= 0 THEN 1 END::DOUBLE"""
 
 
 PRICE = f"""{multiplier("ride_count")} AS surge_multiplier,
@@ -123,7 +124,12 @@ RIDE_MESSAGES = _parsed(
     "ride_requests", ride_id="INT", user_id="INT", pickup_lat="DOUBLE", pickup_long="DOUBLE", timestamp="VARCHAR"
 )
 DRIVER_MESSAGES = _parsed(
-    "driver_locations", driver_id="INT", driver_lat="DOUBLE", driver_long="DOUBLE", status="VARCHAR", timestamp="VARCHAR"
+    "driver_locations",
+    driver_id="INT",
+    driver_lat="DOUBLE",
+    driver_long="DOUBLE",
+    status="VARCHAR",
+    timestamp="VARCHAR",
 )
 RIDE_ARCHIVE = f"(SELECT * REPLACE ({_RECEIVED_AT}) FROM ride_events)"
 DRIVER_ARCHIVE = f"(SELECT * REPLACE ({_RECEIVED_AT}) FROM driver_events)"

@@ -20,7 +20,8 @@ HELD_OUT_HOURS = f"""
 
 HELD_OUT_WINDOWS = f"""
     WITH windows AS (
-        SELECT zone_id, {slot("event_time", 120)} AS window_start, count(*) AS ride_count FROM {usable_rides()} GROUP BY ALL
+        SELECT zone_id, {slot("event_time", 120)} AS window_start, count(*) AS ride_count
+        FROM {usable_rides()} GROUP BY ALL
     )
     SELECT this.*, coalesce(later.ride_count >= 3, false) AS surges_next
     FROM windows AS this LEFT JOIN windows AS later
@@ -28,7 +29,9 @@ HELD_OUT_WINDOWS = f"""
     WHERE this.window_start >= {_cutoff(RIDE_ARCHIVE)}"""
 
 HELD_OUT_TRIPS = f"""
-    WITH trips AS (SELECT *, {seconds("start_time", "end_time")} AS actual_seconds FROM ({TRIPS}), {_cutoff(DRIVER_ARCHIVE)})
+    WITH trips AS (
+        SELECT *, {seconds("start_time", "end_time")} AS actual_seconds FROM ({TRIPS}), {_cutoff(DRIVER_ARCHIVE)}
+    )
     SELECT driver_id, start_time, actual_seconds,
         (SELECT avg(actual_seconds) FROM trips WHERE end_time < cutoff) AS baseline_seconds
     FROM trips WHERE start_time >= cutoff"""

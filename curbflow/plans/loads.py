@@ -23,7 +23,6 @@ from curbflow.workspace import in_parallel, local_rows, materialize, output_fold
 RIDE_BUCKETS = 16
 
 _RIDE_KEY = ("ride_id", "user_id")
-_RIDE_VERSION = "received_at, message_id, pickup_lat, pickup_long, timestamp"
 
 
 def backfill(stores: Stores, feed: Feed, records: DataFrame, day: date | None = None) -> ParquetTable:
@@ -37,8 +36,12 @@ def backfill(stores: Stores, feed: Feed, records: DataFrame, day: date | None =
     dated = with_day_columns(records, "received_at").select(*feed.fields, *DAY_COLUMNS)
     facts = stores.lake.table(feed.fact_table, feed.wide_schema)
     rejects = stores.lake.table(f"rejected_{feed.source}", f"{feed.wide_schema}, failed_rules STRING")
-    loads = {facts: accepted(dated, feed), rejects: rejected(dated, feed).withColumn("failed_rules", failed_rules(feed))}
-    in_parallel(stores.spark, lambda table: table.replace(table.clustered(loads[table]), clear=day and on_days(day)), loads)
+    loads = {
+        facts: accepted(dated, feed),
+        rejects: rejected(dated, feed).withColumn("failed_rules", failed_rules(feed)),
+    }
+    reloaded = on_days(day) if day else None
+    in_parallel(stores.spark, lambda table: table.replace(table.clustered(loads[table]), clear=reloaded), loads)
     return facts
 
 
@@ -102,8 +105,8 @@ def check_zones(facts: DataFrame, dimension: DataFrame) -> None:
 
 def ride_table(stores: Stores) -> ParquetTable:
     """The current version of each ride, in hash buckets. A row tells which merge last changed it, and how."""
-    schema = f"{RIDES.wide_schema}, message_id BIGINT, received_at TIMESTAMP, action STRING, merge_id STRING, bucket INT"
-    return stores.table("current_rides", schema, ["bucket"])
+    version = f"{RIDES.wide_schema}, message_id BIGINT, received_at TIMESTAMP"
+    return stores.table("current_rides", f"{version}, action STRING, merge_id STRING, bucket INT", ["bucket"])
 
 
 def merge_rides(table: ParquetTable, rides: DataFrame) -> str:
@@ -118,11 +121,11 @@ def merge_rides(table: ParquetTable, rides: DataFrame) -> str:
 
     def merge(stored: DataFrame) -> DataFrame:
         # Only stored versions have a merge_id. Nulls sort first, so a stored version wins against its equal.
-        newest = f"max(struct({_RIDE_VERSION}, merge_id, action)) AS newest"
+        version = "struct(received_at, message_id, merge_id, action, pickup_lat, pickup_long, timestamp)"
         return (
             stored.unionByName(incoming, allowMissingColumns=True)
             .groupBy(*_RIDE_KEY, "bucket")
-            .agg(F.expr(newest), F.expr("count(merge_id) > 0 AS known"))
+            .agg(F.expr(f"max({version}) AS newest"), F.expr("count(merge_id) > 0 AS known"))
             .selectExpr(
                 *_RIDE_KEY,
                 "newest.* EXCEPT (merge_id, action)",

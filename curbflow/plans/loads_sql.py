@@ -32,7 +32,9 @@ CURRENT_RIDES = f"""
         SELECT *, true AS archived FROM {valid_rides()}
         UNION ALL BY NAME SELECT *, false AS archived FROM {valid_rides(RIDE_MESSAGES)}
     )
-    QUALIFY row_number() OVER (PARTITION BY ride_id, user_id ORDER BY received_at DESC, message_id DESC, archived DESC) = 1"""
+    QUALIFY row_number() OVER (
+        PARTITION BY ride_id, user_id ORDER BY received_at DESC, message_id DESC, archived DESC
+    ) = 1"""
 
 
 def _unswapped(lat: str, long: str) -> str:

@@ -70,7 +70,8 @@ LATE_CORRECTIONS = f"""
     SELECT window_start, count(*) FILTER (dropped) AS late_messages,
         if(bool_and(dropped), NULL, count(ride_id) FILTER (NOT dropped)) AS published_count,
         count(ride_id) AS corrected_count,
-        {multiplier("published_count")} AS published_multiplier, {multiplier("corrected_count")} AS corrected_multiplier,
+        {multiplier("published_count")} AS published_multiplier,
+        {multiplier("corrected_count")} AS corrected_multiplier,
         published_multiplier IS DISTINCT FROM corrected_multiplier AS price_changed
     FROM {_judged_messages(30)} GROUP BY window_start HAVING bool_or(dropped)"""
 

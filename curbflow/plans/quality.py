@@ -61,7 +61,9 @@ def feed_outages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def archive_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The messages of each topic that its archive has lost or holds more than once."""
-    return per_feed(lambda feed: audits.reconcile(read_topic(spark, data_dir, feed), read_archive(spark, data_dir, feed)))
+    return per_feed(
+        lambda feed: audits.reconcile(read_topic(spark, data_dir, feed), read_archive(spark, data_dir, feed))
+    )
 
 
 def dead_letter_triage(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -124,7 +124,8 @@ DEAD_LETTER_TRIAGE = f"""
     FROM dead_letter_queue GROUP BY ALL"""
 
 HEAVY_SENDERS = """
-    SELECT source, sender_id, (sum(count(*)) OVER (PARTITION BY source))::BIGINT AS source_rows, count(*) AS row_estimate
+    SELECT source, sender_id, (sum(count(*)) OVER (PARTITION BY source))::BIGINT AS source_rows,
+        count(*) AS row_estimate
     FROM (
         SELECT 'ride_events' AS source, user_id AS sender_id FROM ride_events
         UNION ALL SELECT 'driver_events', driver_id FROM driver_events

@@ -36,7 +36,9 @@ HOURLY_SNAPSHOTS = f"""
     )"""
 
 WEEKLY_PROFILE = f"""
-    WITH rides AS (SELECT *, isodow(event_time)::INT AS weekday, hour(event_time)::INT AS hour_of_day FROM {usable_rides()})
+    WITH rides AS (
+        SELECT *, isodow(event_time)::INT AS weekday, hour(event_time)::INT AS hour_of_day FROM {usable_rides()}
+    )
     SELECT zone_id, weekday, hour_of_day, ride_count, ride_count / dates AS mean_rides,
         ride_count / sum(ride_count) OVER (PARTITION BY zone_id) AS zone_share,
         row_number() OVER (PARTITION BY zone_id ORDER BY ride_count DESC, weekday, hour_of_day) = 1 AS is_peak
@@ -61,7 +63,8 @@ HOTSPOT_SCORES = f"""
             avg(demand) OVER (PARTITION BY ride_date) AS m, stddev_pop(demand) OVER (PARTITION BY ride_date) AS s
         FROM (
             SELECT DISTINCT ride_date, y.lat_cell, x.long_cell
-            FROM (SELECT DISTINCT ride_date FROM rides), range(1050, 1066) AS y(lat_cell), range(3945, 3961) AS x(long_cell)
+            FROM (SELECT DISTINCT ride_date FROM rides),
+                range(1050, 1066) AS y(lat_cell), range(3945, 3961) AS x(long_cell)
         ) LEFT JOIN rides USING (ride_date, lat_cell, long_cell)
         GROUP BY ride_date, lat_cell, long_cell
     )
@@ -89,7 +92,8 @@ DENSE_REGIONS = f"""
     WITH RECURSIVE cells AS (
         SELECT *, row_number() OVER (ORDER BY start_time, y, x) AS id FROM (
             SELECT {slot("event_time", 600)} AS start_time, floor(pickup_lat / 5e-3)::BIGINT AS y,
-                floor(pickup_long / 5e-3)::BIGINT AS x, count(*) AS rides, sum(pickup_lat) AS lat, sum(pickup_long) AS long
+                floor(pickup_long / 5e-3)::BIGINT AS x, count(*) AS rides,
+                sum(pickup_lat) AS lat, sum(pickup_long) AS long
             FROM {timed(valid_rides())} GROUP BY ALL HAVING rides >= 3
         )
     ), touches AS (
@@ -117,6 +121,10 @@ REQUEST_BURSTS = f"""
 EXACT_ZONE_RIDERS = f"""
     SELECT coalesce(zone_id, 'all') AS zone_id, coalesce(day, 'all') AS period, count(*) AS ride_count,
         count(DISTINCT user_id) AS riders
-    FROM (SELECT *, event_time::DATE::VARCHAR AS day FROM {usable_rides()}) GROUP BY CUBE (zone_id, day) HAVING count(*) > 0"""
+    FROM (SELECT *, event_time::DATE::VARCHAR AS day FROM {usable_rides()})
+    GROUP BY CUBE (zone_id, day) HAVING count(*) > 0"""
 
 DISTINCT_PICKUPS = f"SELECT DISTINCT zone_id, message_id, pickup_lat, pickup_long FROM {zoned(valid_rides())}"
+
+BUSIEST_ZONE_CENTRES = f"""
+    SELECT zone_center_lat, zone_center_long FROM ({zone_ranking(valid_rides())}) WHERE demand_rank <= 25"""

@@ -3,6 +3,7 @@
 import math
 from collections.abc import Mapping
 from datetime import date
+from itertools import accumulate
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 from curbflow.functions.clock import utc_date
 from curbflow.sinks.files import Files, Size
 from curbflow.sinks.parquet import ParquetTable, PartitionTest, partition_values
+from curbflow.workspace import local_rows
 
 DAY_COLUMNS = ("year", "month", "day")
 DAY_SCHEMA = "year INT, month INT, day INT"
@@ -70,8 +72,17 @@ def compact(table: ParquetTable, before: date = date.max, file_bytes: int = FILE
     wanted = {day: files for day, files in needed.items() if files < sizes[day].files}
     if not wanted:
         return sizes
-    entries = ", ".join(f"DATE '{day}', {files}" for day, files in wanted.items())
-    file_no = f"pmod(xxhash64(_metadata.file_name, _metadata.row_index), map({entries})[make_date(year, month, day)])"
-    dealt = table.read(on_days(*wanted)).selectExpr("*", f"{file_no} AS file_no")
-    table.replace(dealt.repartition(sum(wanted.values()), *DAY_COLUMNS, "file_no").drop("file_no"))
+    first_tasks = accumulate(wanted.values(), initial=0)
+    shares = local_rows(
+        table.spark,
+        [(day.year, day.month, day.day, first, files) for (day, files), first in zip(wanted.items(), first_tasks)],
+        f"{DAY_SCHEMA}, _first_task INT, _tasks INT",
+    )
+    dealt = (
+        table.read(on_days(*wanted))
+        .withColumn("_place", F.expr("hash(_metadata.file_name, _metadata.row_index)"))
+        .join(F.broadcast(shares), list(DAY_COLUMNS))
+        .repartitionById(sum(wanted.values()), F.expr("_first_task + pmod(_place, _tasks)"))
+    )
+    table.replace(dealt.drop("_place", "_first_task", "_tasks"))
     return sizes

@@ -72,7 +72,9 @@ class RecentDemand(_PerZoneAndWindow):
 
     def transform(self, topics: Topics) -> DataFrame:
         rides = with_cell(usable(topics, RIDES))
-        demand = per_window(rides, "count(*) AS ride_demand", keys=CELL, seconds=self.span_seconds, slide_seconds=WINDOW_SECONDS)
+        demand = per_window(
+            rides, "count(*) AS ride_demand", keys=CELL, seconds=self.span_seconds, slide_seconds=WINDOW_SECONDS
+        )
         return demand.withColumn("recommendation", recommendation("ride_demand"))
 
     def stored(self) -> DataFrame:

@@ -104,9 +104,9 @@ class DriverSessions(Stream):
         pieces = session_pieces(batch.rows, "driver_id", self.gap_seconds, *counts)
 
         def merge(stored: DataFrame) -> DataFrame:
-            earlier = stored.drop(*_SPAN).withColumnsRenamed({"session_start": "first_time", "session_end": "last_time"})
+            earlier = stored.withColumnsRenamed({"session_start": "first_time", "session_end": "last_time"})
             return (
-                join_sessions(earlier.unionByName(pieces), "driver_id", self.gap_seconds, *sums)
+                join_sessions(earlier.drop(*_SPAN).unionByName(pieces), "driver_id", self.gap_seconds, *sums)
                 .withColumns({"from_day": slot_number("first_time", DAY), "to_day": slot_number("last_time", DAY)})
                 .withColumnsRenamed({"first_time": "session_start", "last_time": "session_end"})
             )
@@ -134,8 +134,8 @@ class SilenceAlerts(Stream):
         super().__init__(stores)
         self.spells = stores.table(
             "reporting_spells",
-            "driver_id INT, first_time TIMESTAMP, last_time TIMESTAMP, "
-            "last STRUCT<event_time: TIMESTAMP, message_id: BIGINT, status: STRING, driver_lat: DOUBLE, driver_long: DOUBLE>, "
+            "driver_id INT, first_time TIMESTAMP, last_time TIMESTAMP, last STRUCT<"
+            "event_time: TIMESTAMP, message_id: BIGINT, status: STRING, driver_lat: DOUBLE, driver_long: DOUBLE>, "
             f"resumed_at TIMESTAMP, {_SPAN_SCHEMA}",
             _SPAN,
         )
@@ -164,7 +164,8 @@ class SilenceAlerts(Stream):
 
     def _merge(self, stored: DataFrame, pieces: DataFrame) -> DataFrame:
         carried = ("max(last) AS last", "max(resumed_at) AS known_next", "min(from_day) AS known_from")
-        spells = join_sessions(stored.unionByName(pieces, allowMissingColumns=True), "driver_id", self.gap_seconds, *carried)
+        old_and_new = stored.unionByName(pieces, allowMissingColumns=True)
+        spells = join_sessions(old_and_new, "driver_id", self.gap_seconds, *carried)
         in_time = "OVER (PARTITION BY driver_id ORDER BY first_time)"
         # The next spell may lie in a partition that was not read; then the stored spell before it knows its start.
         linked = spells.selectExpr(

@@ -26,5 +26,6 @@ SILENCE_ALERTS = f"""
     QUALIFY status <> 'offline' AND coalesce(resumed_at, max(event_time) OVER ()) > event_time + INTERVAL 300 SECONDS"""
 
 EXACT_ACTIVE_DRIVERS = f"""
-    SELECT {slot("event_time", 3600)} AS hour_start, status, count(*) AS report_count, count(DISTINCT driver_id) AS drivers
+    SELECT {slot("event_time", 3600)} AS hour_start, status, count(*) AS report_count,
+        count(DISTINCT driver_id) AS drivers
     FROM {_REPORTS} GROUP BY ALL"""

@@ -72,7 +72,8 @@ class HealthLog:
     def _new_reports(self, query: StreamingQuery) -> list[StreamingQueryProgress]:
         """An idle stream reports too, but without having run a batch."""
         seen = self._last_batch.get(query.id, -1)
-        reports = [report for report in query.recentProgress if report.batchId > seen and "addBatch" in report.durationMs]
+        batches = (report for report in query.recentProgress if "addBatch" in report.durationMs)
+        reports = [report for report in batches if report.batchId > seen]
         self._last_batch[query.id] = max((report.batchId for report in reports), default=seen)
         return reports
 

@@ -60,7 +60,8 @@ class RideOffers(Stream):
         ends = rides.select(F.explode(F.array(earliest, slot_number("event_time", HOUR))))
         hours = [row[0] for row in ends.distinct().collect()]
         days = {str(hour * HOUR // DAY) for hour in hours}
-        return self.reports.read(lambda partition: partition["day"] in days).where(f"hour IN ({', '.join(map(str, hours))})")
+        reports = self.reports.read(lambda partition: partition["day"] in days)
+        return reports.where(f"hour IN ({', '.join(map(str, hours))})")
 
 
 def ride_driver_match_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -1,7 +1,6 @@
 """Streams that price the town: running prices, final prices for billing, and alerts on a change of band."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from curbflow.functions.bands import surge_multiplier
 from curbflow.functions.clock import utc_date
@@ -82,8 +81,8 @@ class PriceAlerts(Stream):
         )
 
     def store(self, batch: Batch) -> None:
-        counts = batch.rows.select("window_end", F.expr("ride_count AS rides"), utc_date("window_end").alias("end_date"))
-        self.closed.append(counts, batch.load_id)
+        counts = batch.rows.selectExpr("window_end", "ride_count AS rides")
+        self.closed.append(counts.withColumn("end_date", utc_date("window_end")), batch.load_id)
         start_dates = batch.rows.select(utc_date("window_start").alias("end_date"))
         before = self.closed.read(self.closed.touched_by(start_dates)).selectExpr("window_end AS window_start", "rides")
         changes = (

@@ -12,7 +12,8 @@ FINAL_PRICES = f"SELECT * FROM ({CURRENT_PRICES}) WHERE window_end <= {_WATERMAR
 PRICE_ALERTS = f"""
     WITH prices AS ({CURRENT_PRICES})
     SELECT *, if(surge_multiplier > previous_multiplier, 'up', 'down') AS direction FROM (
-        SELECT coalesce(this.window_start, earlier.window_end) AS window_start, coalesce(this.ride_count, 0) AS ride_count,
+        SELECT coalesce(this.window_start, earlier.window_end) AS window_start,
+            coalesce(this.ride_count, 0) AS ride_count,
             coalesce(earlier.surge_multiplier, 1) AS previous_multiplier,
             coalesce(this.surge_multiplier, 1) AS surge_multiplier
         FROM prices AS this FULL JOIN prices AS earlier ON earlier.window_end = this.window_start

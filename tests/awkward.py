@@ -106,16 +106,21 @@ def awkward_reports() -> list[Record]:
                 status = chance.choice([status] * 9 + ["on_trip", *DRIVER_STATUSES])
                 if status == "on_trip":
                     lat, long = lat + chance.uniform(-0.008, 0.008), long + chance.uniform(-0.008, 0.008)
-                record = report(driver_id=driver_id, driver_lat=round(lat, 5), driver_long=round(long, 5), status=status)
+                position = {"driver_lat": round(lat, 5), "driver_long": round(long, 5)}
+                record = report(driver_id=driver_id, status=status, **position)
                 reports += [_spoil(chance, DRIVERS, seconds, record)] * chance.choice([1] * 20 + [2])
     return numbered(reports)
 
 
+def sendable(records: list[Record]) -> list[Record]:
+    """The records without a NaN, which JSON lacks."""
+    return [record for record in records if math.nan not in record.values()]
+
+
 def as_messages(records: list[Record]) -> list[Record]:
-    """What a topic holds of these records: none with NaN, which JSON lacks, and some broken payloads besides."""
-    sendable = [row for row in records if not any(isinstance(value, float) and math.isnan(value) for value in row.values())]
+    """What a topic holds of these records, with some broken payloads besides."""
     broken = [{"value": value, "received_at": at(DAY + n % 3)} for n, value in enumerate(_BROKEN_PAYLOADS * 2)]
-    return sendable + numbered(broken, first_id=len(records))
+    return sendable(records) + numbered(broken, first_id=len(records))
 
 
 def _as_archived(records: list[Record]) -> list[Record]:
