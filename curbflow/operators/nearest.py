@@ -5,14 +5,13 @@ split, and a ride follows only those parts that could still hold its nearest dri
 grows with the logarithm of the drivers' density.
 """
 
-import math
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from curbflow.functions.clock import MICROS
-from curbflow.functions.geo import EARTH_RADIUS_KM, distance_km, whole_metres
+from curbflow.functions.geo import METRES_PER_DEGREE, short_metres, whole_metres
 from curbflow.functions.grid import CELL
 from curbflow.operators.ordering import with_next
 from curbflow.operators.tracks import tracks
@@ -26,12 +25,13 @@ _PLACE = ["minute", *CELL]
 _SPLIT_BITS = 2
 # Cell sizes from about four kilometres down to about a metre.
 _LEVEL_DEGREES = [0.04 / 2 ** (_SPLIT_BITS * level) for level in range(7)]
-_METRES_PER_DEGREE = math.radians(1000 * EARTH_RADIUS_KM)
+# Half a metre, and a little for the error of short distances.
+_ROUNDING_METRES = 0.51
 
 
 def into_cells_within(rows: DataFrame, lat: str, long: str, metres: int, degrees: float) -> DataFrame:
     """Repeat each row for every cell of size ``degrees`` that could hold a point within ``metres`` of it."""
-    lat_reach = f"{(metres + 1) / _METRES_PER_DEGREE!r}D"
+    lat_reach = f"{(metres + 1) / METRES_PER_DEGREE!r}D"
     long_reach = f"{lat_reach} / cos(radians(abs({lat}) + {lat_reach}))"
     for cell, centre, reach in zip(CELL, (lat, long), (lat_reach, long_reach)):
         first, last = (f"floor(({centre} {sign} {reach}) / {degrees!r}D)" for sign in "-+")
@@ -64,7 +64,7 @@ def nearest_drivers(
     for level, degrees in enumerate(_LEVEL_DEGREES):
         offers = materialize(with_cell(offers, DRIVERS, degrees))
         if level:
-            visits = materialize(_promising_parts(visits, offers, reach_metres))
+            visits = materialize(_promising_parts(visits, materialize(_parts(offers)), reach_metres))
         crowded = materialize(offers.groupBy(*_PLACE).count().where(f"count > {crowd}"))
         if crowded.isEmpty():
             pairs.append(_meet(visits, offers))
@@ -83,7 +83,8 @@ def _offers(reports: DataFrame, holds_seconds: int) -> DataFrame:
     return (
         with_next(tracks(reports), "driver_id", "event_time", {"next_time": "event_time"})
         .where("status = 'available'")
-        .selectExpr("driver_id", "driver_lat", "driver_long", "unix_micros(event_time) AS since", f"{last_micro} AS until")
+        .withColumns({"since": F.unix_micros("event_time"), "until": F.expr(last_micro)})
+        .select("driver_id", "driver_lat", "driver_long", "since", "until")
         .selectExpr("*", f"explode(sequence({first_minute}, {last_minute})) AS minute")
     )
 
@@ -110,32 +111,50 @@ def _seconds_mask(first_micro: str, last_micro: str) -> str:
     return f"greatest(shiftleft(1L, int({end})) - shiftleft(1L, int({first})), 0)"
 
 
-def _promising_parts(visits: DataFrame, offers: DataFrame, reach_metres: int) -> DataFrame:
-    """Move visits from cells on to those of their parts that no other part is sure to beat."""
-    parts = offers.groupBy(*_PLACE).agg(
-        F.expr("(min(driver_lat) + max(driver_lat)) / 2 AS middle_lat"),
-        F.expr("(min(driver_long) + max(driver_long)) / 2 AS middle_long"),
-        F.expr(
-            "hypot(max(driver_lat) - min(driver_lat), max(driver_long) - min(driver_long))"
-            f" / 2 * {_METRES_PER_DEGREE!r}D AS radius"
-        ),
-        F.expr(f"bit_or({_seconds_mask('since', 'until')}) AS maybe_free"),
-        F.expr(f"bit_or({_seconds_mask(f'since + {MICROS - 1}', f'until - {MICROS - 1}')}) AS surely_free"),
-    )
-    by_whole = parts.selectExpr(
-        f"* EXCEPT ({', '.join(CELL)})",
-        *(f"{cell} AS part_{cell}" for cell in CELL),
-        *(f"shiftright({cell}, {_SPLIT_BITS}) AS {cell}" for cell in CELL),
+def _parts(offers: DataFrame) -> DataFrame:
+    """Per cell, the box around its offers and the seconds in which one stands, filed under the cell one size up."""
+    return (
+        offers.groupBy(*_PLACE)
+        .agg(
+            F.expr("min(driver_lat) AS south"),
+            F.expr("max(driver_lat) AS north"),
+            F.expr("min(driver_long) AS west"),
+            F.expr("max(driver_long) AS east"),
+            F.expr(f"bit_or({_seconds_mask('since', 'until')}) AS maybe_free"),
+            F.expr(f"bit_or({_seconds_mask(f'since + {MICROS - 1}', f'until - {MICROS - 1}')}) AS surely_free"),
+        )
+        .selectExpr(
+            f"* EXCEPT ({', '.join(CELL)})",
+            *(f"{cell} AS part_{cell}" for cell in CELL),
+            *(f"shiftright({cell}, {_SPLIT_BITS}) AS {cell}" for cell in CELL),
+        )
     )
+
+
+def _promising_parts(visits: DataFrame, parts: DataFrame, reach_metres: int) -> DataFrame:
+    """Move visits from cells on to those of their parts that no other part is sure to beat.
+
+    Visits meet the parts twice, to find each ride's bound and to apply it, so that the pairs are never shuffled.
+    """
     second = f"int(pmod(asked_at, {_MINUTE}) DIV {MICROS})"
-    assured = f"min(if(getbit(surely_free, {second}) = 1, metres + radius, NULL)) OVER (PARTITION BY message_id)"
+    nearest_point = ("least(greatest(pickup_lat, south), north)", "least(greatest(pickup_long, west), east)")
+    farthest_corner = (
+        "if(2 * pickup_lat < south + north, north, south)",
+        "if(2 * pickup_long < west + east, east, west)",
+    )
+    at_least, at_most = (short_metres("pickup_lat", "pickup_long", *end) for end in (nearest_point, farthest_corner))
+    bounds = (
+        visits.join(parts, _PLACE)
+        .where(f"getbit(surely_free, {second}) = 1")
+        .groupBy("message_id")
+        .agg(F.min(at_most).alias("assured"))
+    )
+    # Whoever rounds to the same whole metre may still win the tie.
+    limit = F.expr(f"least(floor(assured + {_ROUNDING_METRES}D), {reach_metres}) + {_ROUNDING_METRES}D")
     return (
-        visits.join(by_whole, _PLACE)
-        .withColumn("metres", distance_km("pickup_lat", "pickup_long", "middle_lat", "middle_long") * 1000)
-        .where(f"getbit(maybe_free, {second}) = 1 AND metres - radius <= {reach_metres + 1}")
-        .selectExpr("*", f"{assured} AS assured")
-        # Drivers up to a metre farther may still tie once distances are rounded.
-        .where("assured IS NULL OR metres - radius <= assured + 1")
+        visits.join(bounds, "message_id", "left")
+        .join(parts, _PLACE)
+        .where(F.expr(f"getbit(maybe_free, {second}) = 1") & (at_least <= limit))
         .selectExpr(*(f"part_{name} AS {name}" if name in CELL else name for name in visits.columns))
     )
 

@@ -7,7 +7,7 @@ import pytest
 
 from curbflow.functions import clock
 from curbflow.functions.bands import pricing_status, recommendation, surge_multiplier
-from curbflow.functions.geo import distance_km, whole_metres
+from curbflow.functions.geo import distance_km, short_metres, whole_metres
 from curbflow.functions.grid import cell_columns, zone_columns
 from curbflow.settings import PriceBand
 from curbflow.workspace import local_rows
@@ -110,3 +110,11 @@ def test_distances_on_the_sphere(spark):
     kilometres, metres = zip(*rows_of(ends.select(distance_km(*"abcd"), whole_metres(*"abcd"))))
     assert kilometres == pytest.approx((6371 * math.pi / 2, 6371 * math.pi / 180, 0))
     assert metres == (10_007_543, 111_195, 0)
+
+
+def test_short_distances_are_true_to_a_millimetre(spark):
+    ends = spark.range(360).selectExpr(
+        "21.15D AS a", "79.05D AS b", "a + 0.09D * sin(radians(id)) AS c", "b + 0.09D * cos(radians(id)) AS d"
+    )
+    errors = rows_of(ends.select(short_metres(*"abcd") - 1000 * distance_km(*"abcd")))
+    assert max(abs(error) for (error,) in errors) < 0.001
