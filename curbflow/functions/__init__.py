@@ -1,5 +1 @@
-"""Column expressions for time, the zone grid, distances and tariffs.
-
-Arguments are column names or SQL expressions. Each function hands Spark one piece of SQL text,
-which is far cheaper to build than a tree of ``Column`` calls and compiles to the same code.
-"""
+"""Column expressions for time, the zone grid, distances and tariffs. Arguments are columns or their names."""

@@ -1,33 +1,30 @@
 """Prices and advice looked up from a number of rides. A null count has neither."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from curbflow.functions.columns import ColumnOrName, as_column
 from curbflow.settings import ADVICE_BANDS, PRICE_BANDS, AdviceBand, PriceBand
 
 
-def quoted(text: str) -> str:
-    """``text`` as a Spark SQL string literal."""
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+def _lookup(rides: ColumnOrName, values: Mapping[int, float | str]) -> Column:
+    """The value filed under the greatest threshold that the count reaches."""
+    count = as_column(rides)
+    return F.coalesce(*(F.when(count >= least, values[least]) for least in sorted(values, reverse=True)))
 
 
-def _lookup(rides: str, steps: Iterable[tuple[int, str]]) -> Column:
-    branches = (f"WHEN {rides} >= {least} THEN {value}" for least, value in sorted(steps, reverse=True))
-    return F.expr(f"CASE {' '.join(branches)} END")
-
-
-def surge_multiplier(rides: str, bands: Sequence[PriceBand] = PRICE_BANDS) -> Column:
+def surge_multiplier(rides: ColumnOrName, bands: Sequence[PriceBand] = PRICE_BANDS) -> Column:
     """The factor on the fare for a window with this many rides."""
-    return _lookup(rides, ((band.from_rides, f"{band.multiplier}D") for band in bands))
+    return _lookup(rides, {band.from_rides: float(band.multiplier) for band in bands})
 
 
-def pricing_status(rides: str, bands: Sequence[PriceBand] = PRICE_BANDS) -> Column:
+def pricing_status(rides: ColumnOrName, bands: Sequence[PriceBand] = PRICE_BANDS) -> Column:
     """The name of the price band for a window with this many rides."""
-    return _lookup(rides, ((band.from_rides, quoted(band.status)) for band in bands))
+    return _lookup(rides, {band.from_rides: band.status for band in bands})
 
 
-def recommendation(rides: str, bands: Sequence[AdviceBand] = ADVICE_BANDS) -> Column:
+def recommendation(rides: ColumnOrName, bands: Sequence[AdviceBand] = ADVICE_BANDS) -> Column:
     """The advice to drivers for a zone with this many rides."""
-    return _lookup(rides, ((band.from_rides, quoted(band.text)) for band in bands))
+    return _lookup(rides, {band.from_rides: band.text for band in bands})

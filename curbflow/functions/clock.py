@@ -1,71 +1,82 @@
-"""Time expressions. All of them work in UTC, whatever the session's time zone."""
+"""Time expressions. All of them work in UTC, whatever the session's time zone.
+
+A slot is an interval of a given length, aligned to the epoch, that includes its start and excludes its end.
+"""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from curbflow.functions.columns import ColumnOrName, as_column
 from curbflow.settings import DAY, HOUR
 
 MICROS = 1_000_000
 
-_TO_SECONDS = r"\d{4}-\d\d?-\d\d?[ T]\d\d?:\d\d?:\d\d?(?:\.\d*)?"
-_CUT_SHORT = r"\d{4}(?:-\d\d?(?:-\d\d?(?:[ T]\d\d?(?::\d\d?)?)?)?)?"
+_WHITE_SPACE = " \t\n\r\v\f"
+_TO_SECONDS = r"^\d{4}-\d\d?-\d\d?[ T]\d\d?:\d\d?:\d\d?(?:\.\d*)?"
+_CUT_SHORT = r"^\d{4}(?:-\d\d?(?:-\d\d?(?:[ T]\d\d?(?::\d\d?)?)?)?)?\z"
 _LEAST_PARTS = "-01-01 00:00:00Z"
-# Reading a zone is most of a cast's work, so it is left off where the session's own zone says the same.
-_IN_UTC = "if(current_timezone() IN ('UTC', 'Etc/UTC'), '', 'Z')"
 
 
-def parse_instant(text: str) -> Column:
+def parse_instant(text: ColumnOrName) -> Column:
     """Read a sender's clock, ``yyyy-MM-dd HH:mm:ss`` or a variant of it; null if it is unreadable.
 
-    Missing trailing parts and a missing zone are filled in before the cast, so the result depends
-    neither on the session's time zone nor, for a time without a date, on today.
+    Missing trailing parts and a missing zone are filled in before the cast, so the result depends neither on
+    the session's time zone nor, for a time without a date, on today. In a UTC session, unpadded text that
+    begins with a date needs none of that and goes straight to the cast, which halves the cost of a row.
     """
-    trimmed = rf"btrim({text}, ' \t\n\r\u000B\u000C')"
-    missing_parts = f"substr('{_LEAST_PARTS}', 1 + 3 * regexp_count({trimmed}, '[-T :]'))"
-    return F.expr(
-        rf"""try_cast(CASE
-            WHEN {text} RLIKE r'^{_TO_SECONDS}\z' THEN concat({text}, {_IN_UTC})
-            WHEN {trimmed} RLIKE r'^{_TO_SECONDS}\z' THEN concat({trimmed}, 'Z')
-            WHEN {trimmed} RLIKE r'^{_TO_SECONDS} ?[A-Z+-]' THEN {trimmed}
-            WHEN {trimmed} RLIKE r'^{_CUT_SHORT}\z' THEN concat({trimmed}, {missing_parts})
-        END AS TIMESTAMP)"""
+    text = as_column(text)
+    is_plain = (F.substring(text, 5, 1) == "-") & F.substring(text, -1, 1).between("0", "9")
+    trimmed = F.btrim(text, F.lit(_WHITE_SPACE))
+    missing_parts = F.substr(F.lit(_LEAST_PARTS), 1 + 3 * F.regexp_count(trimmed, F.lit("[-T :]")))
+    return (
+        F.when(F.current_timezone().isin("UTC", "Etc/UTC") & is_plain, text)
+        .when(trimmed.rlike(_TO_SECONDS + r"\z"), F.concat(trimmed, F.lit("Z")))
+        .when(trimmed.rlike(_TO_SECONDS + " ?[A-Z+-]"), trimmed)
+        .when(trimmed.rlike(_CUT_SHORT), F.concat(trimmed, missing_parts))
+        .try_cast("timestamp")
     )
 
 
-def _slot(time: str, seconds: int) -> str:
-    return f"floor(unix_seconds({time}) / {seconds})"
-
+def slot_number(time: ColumnOrName, seconds: int) -> Column:
+    """The number, counted from the epoch, of the slot that holds ``time``."""
+    return F.floor(F.unix_seconds(time) / seconds)
 
-def slot_number(time: str, seconds: int) -> Column:
-    """The number, counted from the epoch, of the interval of ``seconds`` that holds ``time``."""
-    return F.expr(_slot(time, seconds))
 
+def slot_start(time: ColumnOrName, seconds: int) -> Column:
+    """The start of the slot that holds ``time``."""
+    return F.timestamp_seconds(slot_number(time, seconds) * seconds)
 
-def slot_start(time: str, seconds: int) -> Column:
-    """The start of the epoch-aligned interval of ``seconds`` that holds ``time``."""
-    return F.expr(f"timestamp_seconds({_slot(time, seconds)} * {seconds})")
 
+def slot_end(time: ColumnOrName, seconds: int) -> Column:
+    """The end of the slot that holds ``time``."""
+    return F.timestamp_seconds((slot_number(time, seconds) + 1) * seconds)
 
-def slot_end(time: str, seconds: int) -> Column:
-    """The end, itself excluded, of the epoch-aligned interval of ``seconds`` that holds ``time``."""
-    return F.expr(f"timestamp_seconds(({_slot(time, seconds)} + 1) * {seconds})")
 
-
-def utc_date(time: str) -> Column:
+def utc_date(time: ColumnOrName) -> Column:
     """The calendar date of an instant."""
-    return F.expr(f"date_from_unix_date(int({_slot(time, DAY)}))")
+    return F.date_from_unix_date(slot_number(time, DAY).cast("int"))
 
 
-def utc_hour(time: str) -> Column:
+def utc_hour(time: ColumnOrName) -> Column:
     """The hour of day of an instant, 0 to 23."""
-    return F.expr(f"int(pmod({_slot(time, HOUR)}, 24))")
+    return F.pmod(slot_number(time, HOUR), 24).cast("int")
 
 
-def utc_weekday(time: str) -> Column:
+def utc_weekday(time: ColumnOrName) -> Column:
     """The weekday of an instant, 1 for Monday to 7 for Sunday."""
-    return F.expr(f"weekday(date_from_unix_date(int({_slot(time, DAY)}))) + 1")
+    return F.weekday(utc_date(time)) + 1
+
+
+def plus_seconds(time: ColumnOrName, seconds: Column | int) -> Column:
+    """The instant so many elapsed seconds later. Adding an interval would count its days on the session's calendar."""
+    return F.timestamp_micros(F.unix_micros(time) + seconds * MICROS)
+
+
+def micros_between(start: ColumnOrName, end: ColumnOrName) -> Column:
+    """``end`` minus ``start`` in microseconds."""
+    return F.unix_micros(end) - F.unix_micros(start)
 
 
-def seconds_between(start: str, end: str) -> Column:
+def seconds_between(start: ColumnOrName, end: ColumnOrName) -> Column:
     """``end`` minus ``start`` in seconds, with the fraction."""
-    return F.expr(f"(unix_micros({end}) - unix_micros({start})) / {MICROS}")
+    return micros_between(start, end) / MICROS

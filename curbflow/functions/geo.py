@@ -1,29 +1,38 @@
-"""Great-circle distances."""
+"""Great-circle distances between positions given in degrees."""
 
 import math
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from curbflow.functions.columns import ColumnOrName, as_column
+
 EARTH_RADIUS_KM = 6371
 METRES_PER_DEGREE = math.radians(1000 * EARTH_RADIUS_KM)
 
 
-def distance_km(from_lat: str, from_long: str, to_lat: str, to_long: str) -> Column:
-    """The haversine distance between two positions given in degrees."""
-    north = f"sin(radians({to_lat} - {from_lat}) / 2)"
-    east = f"sin(radians({to_long} - {from_long}) / 2)"
-    haversine = f"{north} * {north} + cos(radians({from_lat})) * cos(radians({to_lat})) * {east} * {east}"
-    return F.expr(f"{2 * EARTH_RADIUS_KM} * asin(sqrt({haversine}))")
+def distance_km(from_lat: ColumnOrName, from_long: ColumnOrName, to_lat: ColumnOrName, to_long: ColumnOrName) -> Column:
+    """The haversine distance."""
+    north = F.sin(F.radians(as_column(to_lat) - as_column(from_lat)) / 2)
+    east = F.sin(F.radians(as_column(to_long) - as_column(from_long)) / 2)
+    return 2 * EARTH_RADIUS_KM * F.asin(F.sqrt(north * north + _narrowing(from_lat, to_lat) * east * east))
 
 
-def whole_metres(from_lat: str, from_long: str, to_lat: str, to_long: str) -> Column:
-    """The distance between two positions, rounded half up to metres."""
+def whole_metres(
+    from_lat: ColumnOrName, from_long: ColumnOrName, to_lat: ColumnOrName, to_long: ColumnOrName
+) -> Column:
+    """The distance rounded half up to metres."""
     return (distance_km(from_lat, from_long, to_lat, to_long) * 1000 + 0.5).cast("int")
 
 
-def short_metres(from_lat: str, from_long: str, to_lat: str, to_long: str) -> Column:
+def short_metres(
+    from_lat: ColumnOrName, from_long: ColumnOrName, to_lat: ColumnOrName, to_long: ColumnOrName
+) -> Column:
     """A distance that is quicker to compute, and within a millimetre of the true one up to ten kilometres."""
-    north, east = f"({to_lat} - {from_lat})", f"({to_long} - {from_long})"
-    narrowing = f"cos(radians({from_lat})) * cos(radians({to_lat}))"
-    return F.expr(f"{METRES_PER_DEGREE!r}D * sqrt({north} * {north} + {narrowing} * {east} * {east})")
+    north, east = as_column(to_lat) - as_column(from_lat), as_column(to_long) - as_column(from_long)
+    return METRES_PER_DEGREE * F.sqrt(north * north + _narrowing(from_lat, to_lat) * east * east)
+
+
+def _narrowing(from_lat: ColumnOrName, to_lat: ColumnOrName) -> Column:
+    """The square of the factor by which a degree of longitude is shorter than at the equator."""
+    return F.cos(F.radians(from_lat)) * F.cos(F.radians(to_lat))

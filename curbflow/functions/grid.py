@@ -3,44 +3,60 @@
 Jobs group by the two cell numbers and attach ids and centres afterwards, to the few result rows.
 """
 
+from itertools import product
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from curbflow.functions.columns import ColumnOrName, as_column
 from curbflow.settings import ZONE_DEGREES
 
 CELL = ("lat_cell", "long_cell")
 ZONE = ("zone_id", "zone_center_lat", "zone_center_long")
 
+_LARGEST_COORDINATE = 1e9
+# Centres have four decimals.
+_CENTRE_SCALE = 10_000
+
+
+def _cell(coordinate: ColumnOrName, degrees: float) -> Column:
+    value = as_column(coordinate)
+    return F.when(F.abs(value) <= _LARGEST_COORDINATE, F.floor(value / degrees))
+
 
-def _cell(coordinate: str, degrees: float) -> str:
-    return f"if(abs({coordinate}) <= 1e9, floor({coordinate} / {degrees!r}D), NULL)"
+def _centre(cell: str, degrees: float) -> Column:
+    """Gives what ``round`` gives, without its detour through a decimal for every row."""
+    return F.rint((F.col(cell) + 0.5) * (degrees * _CENTRE_SCALE)) / _CENTRE_SCALE
 
 
-def cell_columns(lat: str, long: str, degrees: float = ZONE_DEGREES) -> dict[str, Column]:
+def cell_columns(lat: ColumnOrName, long: ColumnOrName, degrees: float = ZONE_DEGREES) -> dict[str, Column]:
     """``lat_cell`` and ``long_cell`` of a position; null for a missing, NaN or absurd coordinate.
 
     Stored zone ids depend on dividing in double arithmetic: 79.02 lies in cell 3950, not 3951.
     """
-    return {"lat_cell": F.expr(_cell(lat, degrees)), "long_cell": F.expr(_cell(long, degrees))}
+    return {"lat_cell": _cell(lat, degrees), "long_cell": _cell(long, degrees)}
 
 
-def zone_id(lat_cell: str = "lat_cell", long_cell: str = "long_cell") -> Column:
+def zone_id(lat_cell: ColumnOrName = "lat_cell", long_cell: ColumnOrName = "long_cell") -> Column:
     """The name of a cell, such as ``Z_1056_3950``. Null cell numbers are skipped."""
-    return F.expr(f"concat_ws('_', 'Z', string({lat_cell}), string({long_cell}))")
+    return F.concat_ws("_", F.lit("Z"), lat_cell, long_cell)
 
 
-def zone_at(lat: str, long: str) -> Column:
+def zone_at(lat: ColumnOrName, long: ColumnOrName) -> Column:
     """The name of the zone that holds a position."""
-    return zone_id(_cell(lat, ZONE_DEGREES), _cell(long, ZONE_DEGREES))
+    return zone_id(**cell_columns(lat, long))
 
 
 def zone_columns(degrees: float = ZONE_DEGREES) -> dict[str, Column]:
     """The id and centre of the zone given by the columns ``lat_cell`` and ``long_cell``."""
-    lat, long = (F.expr(f"round({cell} * {degrees!r}D + {degrees / 2!r}D, 4)") for cell in CELL)
-    return {"zone_id": zone_id(), "zone_center_lat": lat, "zone_center_long": long}
+    return {
+        "zone_id": zone_id(),
+        "zone_center_lat": _centre("lat_cell", degrees),
+        "zone_center_long": _centre("long_cell", degrees),
+    }
 
 
 def block_steps() -> Column:
     """Nine rows of ``lat_step`` and ``long_step`` that lead to a cell and its eight neighbours."""
-    steps = (f"struct({lat} AS lat_step, {long} AS long_step)" for lat in (-1, 0, 1) for long in (-1, 0, 1))
-    return F.expr(f"inline(array({', '.join(steps)}))")
+    steps = (F.struct(F.lit(lat), F.lit(long)) for lat, long in product((-1, 0, 1), repeat=2))
+    return F.inline(F.array(*steps)).alias("lat_step", "long_step")

@@ -1,12 +1,15 @@
 """Forecasts of demand per zone. Inputs are valid rides with an ``event_time``; a cutoff is in epoch seconds."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+from statistics import median_high
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from curbflow.functions.clock import slot_number, utc_hour
 from curbflow.models import linear
 from curbflow.operators.demand import counts_per_slot
-from curbflow.settings import DAY, HOUR, PRICE_BANDS, WINDOW_SECONDS
+from curbflow.settings import DAY, HOUR, SURGE_FROM_RIDES, WINDOW_SECONDS
 from curbflow.workspace import materialize
 
 # A date with less than this share of the median date's rides comes from faulty clocks or an outage.
@@ -16,52 +19,62 @@ _CROWDED_DAYS = 0.1
 # How many days of evidence the town's rhythm is worth against a zone's own.
 _TOWN_WEIGHT = 2
 
+# The numbers of windows, up to the present one, over which recent rides are summed.
+_RECENT_WINDOWS = (1, 2, 5, 20)
+# Labels stop this far short of 0 and 1, which keeps the fit finite where all examples agree.
+_LABEL_MARGIN = 0.0001
+
 
 def forecast_hours(rides: DataFrame, cutoff: int, hours_ahead: int = 72) -> DataFrame:
-    """Each known zone's forecast for the hours from ``cutoff``, beside what happened and its flat average."""
+    """Each known zone's forecast for the hours from ``cutoff``, beside what happened and its flat average.
+
+    The forecast blends the zone's usual rides at that hour of day with the town's rhythm, scaled to the zone.
+    """
     hours = materialize(counts_per_slot(rides, HOUR, "hour_start"))
-    past = hours.where(f"unix_seconds(hour_start) < {cutoff}").withColumns(
-        {"day": slot_number("hour_start", DAY), "hour_of_day": utc_hour("hour_start")}
-    )
-    days = past.groupBy("day").agg(F.expr("sum(ride_count) AS rides")).collect()
-    median_rides = sorted(day.rides for day in days)[len(days) // 2] if days else 0
-    usual_days = [day.day for day in days if day.rides >= _THIN_DAY * median_rides]
+    past = hours.where(F.unix_seconds("hour_start") < cutoff).withColumn("day", slot_number("hour_start", DAY))
+    rides_per_day = dict(past.groupBy("day").sum("ride_count").collect())
+    typical_rides = median_high(rides_per_day.values() or [0])
+    usual_days = [day for day, count in rides_per_day.items() if count >= _THIN_DAY * typical_rides]
+
+    def in_town(name: str) -> Column:
+        """Summed as decimals, the town's totals do not depend on the order of the zones."""
+        return F.sum(F.col(name).cast("decimal(28, 9)")).over(Window.partitionBy("hour_start")).cast("double")
 
-    ahead = (
+    town_rate = F.col("daily_rate") * F.zeroifnull(F.try_divide(in_town("own_rate"), in_town("daily_rate")))
+    town_share = _TOWN_WEIGHT / (len(usual_days) + _TOWN_WEIGHT)
+    return (
         _rhythms(past, usual_days)
-        .selectExpr("*", f"explode(sequence(0, {hours_ahead - 1})) AS hours")
-        .selectExpr("*", f"timestamp_seconds({cutoff}L + hours * {HOUR}) AS hour_start")
-        .withColumn("own_rate", F.coalesce(F.try_element_at("rates", utc_hour("hour_start")), F.lit(0.0)))
-    )
-    # Summed as decimals, the town's totals do not depend on the order of the zones.
-    town_rate, town_level = (
-        f"sum(CAST({name} AS DECIMAL(28, 9))) OVER (PARTITION BY hours)" for name in ("own_rate", "level")
-    )
-    like_town = f"level * coalesce(try_divide(double({town_rate}), double({town_level})), 0)"
-    blend = f"(own_rate * {len(usual_days)} + {like_town} * {_TOWN_WEIGHT}) / {len(usual_days) + _TOWN_WEIGHT}"
-    return ahead.join(hours, ["zone_id", "hour_start"], "left").selectExpr(
-        "zone_id",
-        "hour_start",
-        "coalesce(ride_count, 0) AS actual_rides",
-        f"try_divide(past_rides / 24, {len(days)}) AS baseline_rides",
-        f"{blend} AS forecast_rides",
+        .withColumn("hours_on", F.explode(F.sequence(F.lit(0), F.lit(hours_ahead - 1))))
+        .withColumn("hour_start", F.timestamp_seconds(F.col("hours_on").cast("bigint") * HOUR + cutoff))
+        .withColumn("own_rate", F.zeroifnull(F.try_element_at("hourly_rates", utc_hour("hour_start"))))
+        .withColumn("forecast_rides", (1 - town_share) * F.col("own_rate") + town_share * town_rate)
+        .join(hours, ["zone_id", "hour_start"], "left")
+        .select(
+            "zone_id",
+            "hour_start",
+            F.zeroifnull("ride_count").alias("actual_rides"),
+            F.try_divide(F.col("past_rides") / 24, F.lit(len(rides_per_day))).alias("baseline_rides"),
+            "forecast_rides",
+        )
     )
 
 
-def _rhythms(past: DataFrame, usual_days: list[int]) -> DataFrame:
-    """Per zone: its usual rides by hour of day as ``rates``, their sum as ``level``, and all its ``past_rides``."""
-    usual_count = F.when(F.col("day").isin(usual_days), F.col("ride_count"))
-    ceiling = f"coalesce(get(counts, {int(len(usual_days) * _CROWDED_DAYS)}), 0)"
-    rate = f"try_divide(calm_rides, {len(usual_days)})"
+def _rhythms(past: DataFrame, usual_days: Sequence[int]) -> DataFrame:
+    """Per zone: its usual rides as ``hourly_rates`` by hour of day and as ``daily_rate``, and all ``past_rides``."""
+    usual_counts = F.collect_list(F.when(F.col("day").isin(usual_days), F.col("ride_count")))
+    ceiling = F.zeroifnull(F.get("descending", int(len(usual_days) * _CROWDED_DAYS)))
+    calm_rides = F.aggregate("descending", F.lit(0.0), lambda total, count: total + F.least(count, ceiling))
+    days = F.lit(len(usual_days))
     return (
-        past.groupBy("zone_id", "hour_of_day")
-        .agg(F.sort_array(F.collect_list(usual_count), asc=False).alias("counts"), F.expr("sum(ride_count) AS rides"))
-        .selectExpr("*", f"aggregate(counts, 0L, (total, count) -> total + least(count, {ceiling})) AS calm_rides")
+        past.groupBy("zone_id", utc_hour("hour_start").alias("hour_of_day"))
+        .agg(F.sort_array(usual_counts, asc=False).alias("descending"), F.sum("ride_count").alias("rides"))
+        .withColumn("calm_rides", calm_rides)
+        .withColumn("rate", F.try_divide("calm_rides", days))
         .groupBy("zone_id")
         .agg(
-            F.expr(f"map_from_entries(collect_list(struct(hour_of_day, {rate}))) AS rates"),
-            F.expr(f"try_divide(sum(calm_rides), {len(usual_days)}) AS level"),
-            F.expr("sum(rides) AS past_rides"),
+            F.map_from_entries(F.collect_list(F.struct("hour_of_day", "rate"))).alias("hourly_rates"),
+            F.try_divide(F.sum("calm_rides"), days).alias("daily_rate"),
+            F.sum("rides").alias("past_rides"),
         )
     )
 
@@ -69,32 +82,30 @@ def _rhythms(past: DataFrame, usual_days: list[int]) -> DataFrame:
 def predict_surges(rides: DataFrame, cutoff: int) -> DataFrame:
     """For each zone and window with a ride from ``cutoff`` on, the chance that the next window is surging.
 
-    A logistic regression weighs the rides of the last minutes and the zone's past demand at that hour.
+    A logistic regression weighs the rides of the last minutes and the zone's past demand at that hour. With
+    nothing to learn from, the odds are the window's rides over the number that makes a surge.
     """
-    surging = PRICE_BANDS[1].from_rides
     windows = materialize(counts_per_slot(rides, WINDOW_SECONDS, "window_start")).withColumns(
         {"slot": slot_number("window_start", WINDOW_SECONDS), "hour_of_day": utc_hour("window_start")}
     )
-    first_held_out = cutoff // WINDOW_SECONDS
-    past = windows.where(f"slot < {first_held_out}")
-    habits = past.groupBy("zone_id", "hour_of_day").agg(F.expr("sum(ride_count) AS habit"))
-
-    def rides_in(frame: str) -> str:
-        return f"coalesce(sum(ride_count) OVER (PARTITION BY zone_id ORDER BY slot RANGE BETWEEN {frame}), 0)"
-
-    recent = {f"last_{count}": rides_in(f"{count - 1} PRECEDING AND CURRENT ROW") for count in (2, 5, 20)}
-    examples = windows.selectExpr(
-        "*",
-        f"{rides_in('1 FOLLOWING AND 1 FOLLOWING')} >= {surging} AS surges_next",
-        *(f"{total} AS {name}" for name, total in recent.items()),
-    ).join(F.broadcast(habits), ["zone_id", "hour_of_day"], "left")
-
-    features = [f"log1p({name})" for name in ("ride_count", *recent, "coalesce(habit, 0)")]
-    # Labels stop just short of 0 and 1, which keeps the fit finite where all examples agree.
-    training = examples.where(f"slot + 1 < {first_held_out}")
-    log_odds = linear.fit(training, "if(surges_next, 0.9999, 0.0001)", features, "binomial")
+    slot, first_held_out = F.col("slot"), cutoff // WINDOW_SECONDS
+    # At most one row per zone of the town and hour of day.
+    habits = windows.where(slot < first_held_out).groupBy("zone_id", "hour_of_day")
+    habits = F.broadcast(habits.agg(F.sum("ride_count").alias("past_rides")))
+
+    def rides_between(first: int, last: int) -> Column:
+        frame = Window.partitionBy("zone_id").orderBy("slot").rangeBetween(first, last)
+        return F.zeroifnull(F.sum("ride_count").over(frame))
+
+    recent = {f"last_{count}": rides_between(1 - count, 0) for count in _RECENT_WINDOWS}
+    examples = windows.withColumns({**recent, "surges_next": rides_between(1, 1) >= SURGE_FROM_RIDES})
+    examples = examples.join(habits, ["zone_id", "hour_of_day"], "left").fillna(0, "past_rides")
+
+    label = F.when(F.col("surges_next"), 1 - _LABEL_MARGIN).otherwise(_LABEL_MARGIN)
+    features = [F.log1p(name) for name in (*recent, "past_rides")]
+    log_odds = linear.fit(examples.where(slot + 1 < first_held_out), label, features, "binomial")
     if log_odds is None:
-        log_odds = F.expr(f"ln(last_5 / {5 * surging})")
-    return examples.where(f"slot >= {first_held_out}").select(
+        log_odds = F.ln(F.col("ride_count") / SURGE_FROM_RIDES)
+    return examples.where(slot >= first_held_out).select(
         "zone_id", "window_start", "ride_count", "surges_next", (1 / (1 + F.exp(-log_odds))).alias("surge_probability")
     )

@@ -1,5 +1,7 @@
 """How long a trip takes, learnt from the distance between its ends and the time of day."""
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -8,10 +10,10 @@ from curbflow.models import linear
 from curbflow.settings import DAY
 from curbflow.workspace import materialize
 
-_DAY_ANGLE = f"2 * pi() * pmod(unix_seconds(start_time), {DAY}) / {DAY}"
-
-# Four waves per day are enough to draw a morning and an evening rush. Even the shortest hop takes some time.
-_FEATURES = ["ln(direct_km + 0.2)", *(f"{wave}({n} * {_DAY_ANGLE})" for n in range(1, 5) for wave in ("sin", "cos"))]
+# Four waves per day are enough to draw a morning and an evening rush.
+_DAILY_WAVES = 4
+# Even the shortest hop takes some time.
+_EXTRA_KM = 0.2
 
 
 def predict_durations(trips: DataFrame, cutoff: int) -> DataFrame:
@@ -22,12 +24,16 @@ def predict_durations(trips: DataFrame, cutoff: int) -> DataFrame:
     """
     duration = seconds_between("start_time", "end_time").alias("actual_seconds")
     trips = materialize(trips.select("driver_id", "start_time", "end_time", "direct_km", duration))
-    training = trips.where(f"unix_seconds(end_time) < {cutoff}")
-    log_seconds = linear.fit(training, "ln(actual_seconds)", _FEATURES, "gaussian", weight="direct_km + 0.2")
-    return trips.where(f"unix_seconds(start_time) >= {cutoff}").select(
+    training = trips.where(F.unix_seconds("end_time") < cutoff)
+
+    km = F.col("direct_km") + _EXTRA_KM
+    day_angle = F.pmod(F.unix_seconds("start_time"), DAY) * (math.tau / DAY)
+    waves = (wave(n * day_angle) for n in range(1, _DAILY_WAVES + 1) for wave in (F.sin, F.cos))
+    log_seconds = linear.fit(training, F.ln("actual_seconds"), [F.ln(km), *waves], "gaussian", weight=km)
+    return trips.where(F.unix_seconds("start_time") >= cutoff).select(
         "driver_id",
         "start_time",
         "actual_seconds",
         training.agg(F.avg("actual_seconds")).scalar().alias("baseline_seconds"),
-        F.exp(F.lit(None) if log_seconds is None else log_seconds).alias("predicted_seconds"),
+        F.exp(F.lit(log_seconds)).alias("predicted_seconds"),
     )

@@ -1,4 +1,4 @@
-"""Generalized linear models over SQL expressions, fitted by MLlib."""
+"""Generalized linear models over column expressions, fitted by MLlib."""
 
 from collections.abc import Sequence
 
@@ -14,12 +14,15 @@ _DECIMALS = 5
 _RIDGE = 1e-3
 
 
-def fit(examples: DataFrame, label: str, features: Sequence[str], family: str, weight: str = "1") -> Column | None:
+def fit(
+    examples: DataFrame, label: Column, features: Sequence[Column], family: str, weight: Column | float = 1.0
+) -> Column | None:
     """The linear predictor of ``label`` as an expression over ``features``; none if there are no examples."""
-    vectors = array_to_vector(F.expr(f"array({', '.join(features)})")).alias("features")
-    training = materialize(examples.select(vectors, F.expr(f"double({label}) AS label"), F.expr(f"{weight} AS weight")))
+    vectors = array_to_vector(F.array(*features)).alias("features")
+    training = materialize(examples.select(vectors, label.alias("label"), F.lit(weight).alias("weight")))
     if training.isEmpty():
         return None
     model = GeneralizedLinearRegression(family=family, weightCol="weight", regParam=_RIDGE, tol=1e-2).fit(training)
-    terms = (f"{factor:.{_DECIMALS}f}D * ({feature})" for factor, feature in zip(model.coefficients, features))
-    return F.expr(f"{model.intercept:.{_DECIMALS}f}D + {' + '.join(terms)}")
+    factors = model.coefficients.toArray().round(_DECIMALS).tolist()
+    terms = (factor * feature for factor, feature in zip(factors, features))
+    return sum(terms, start=F.lit(round(model.intercept, _DECIMALS)))

@@ -10,7 +10,7 @@ from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from curbflow.functions.grid import CELL
@@ -29,16 +29,11 @@ _HISTOGRAM_STEPS = 300
 # Positions are summed as whole millionths of a degree from the town's corner, which no order of adding changes.
 _UNITS = 1_000_000
 _CORNER = np.array([SERVICE_AREA.south, SERVICE_AREA.west])
-_TOTALS = (
-    "count(*) AS rides",
-    f"sum(bigint((pickup_lat - {SERVICE_AREA.south}D) * {_UNITS} + 0.5D)) AS north",
-    f"sum(bigint((pickup_long - {SERVICE_AREA.west}D) * {_UNITS} + 0.5D)) AS east",
-)
 
 
 def place_stands(rides: DataFrame, count: int = 25, tolerance_degrees: float = 0.0005) -> DataFrame:
     """Up to ``count`` stands for valid rides, each within ``tolerance_degrees`` of the mean of its rides."""
-    bins = with_cell(rides, degrees=ZONE_DEGREES / _BINS_PER_SIDE).groupBy(*CELL).agg(*map(F.expr, _TOTALS))
+    bins = with_cell(rides, degrees=ZONE_DEGREES / _BINS_PER_SIDE).groupBy(*CELL).agg(*_totals())
     histogram = bins.toArrow().to_pandas().sort_values(list(CELL))
     rows = []
     if not histogram.empty:
@@ -48,6 +43,13 @@ def place_stands(rides: DataFrame, count: int = 25, tolerance_degrees: float = 0
     return local_rows(rides.sparkSession, sorted(rows), STAND_SCHEMA)
 
 
+def _totals() -> list[Column]:
+    """The number of ``rides``, and the sums of their distances ``north`` and ``east`` of the corner."""
+    offsets = {"north": F.col("pickup_lat") - SERVICE_AREA.south, "east": F.col("pickup_long") - SERVICE_AREA.west}
+    sums = (F.sum(F.rint(offset * _UNITS).cast("bigint")).alias(name) for name, offset in offsets.items())
+    return [F.count("*").alias("rides"), *sums]
+
+
 def _busiest_zone_centres(histogram: pd.DataFrame, count: int) -> np.ndarray:
     zones = histogram.groupby([histogram[cell] // _BINS_PER_SIDE for cell in CELL])["rides"].sum()
     busiest = zones.sort_values(ascending=False, kind="stable").head(count)
@@ -73,12 +75,12 @@ def _settle(rides: DataFrame, stands: list[Position], tolerance: float) -> tuple
     """Move stands to the means of their rides until none would move by more than ``tolerance``."""
     while True:
         assigned = _assign(rides, stands)
-        clusters = assigned.groupBy("stand").agg(*map(F.expr, (*_TOTALS, "sum(square) AS squared_error"))).collect()
+        clusters = assigned.groupBy("stand").agg(*_totals(), F.sum("square").alias("squared_error")).collect()
         means = {row.stand: _mean(row) for row in clusters}
         if len(means) < len(stands):
             # A stand without rides moves to the worst-served pickup, which lowers the error too.
             idle = min(set(range(len(stands))).difference(means))
-            means[idle] = tuple(assigned.selectExpr("max(struct(square, pickup_lat, pickup_long))").first()[0][1:])
+            means[idle] = tuple(assigned.agg(F.max(F.struct("square", "pickup_lat", "pickup_long"))).first()[0][1:])
         elif all(math.dist(stands[stand], mean) <= tolerance for stand, mean in means.items()):
             return stands, clusters
         stands = sorted(means.get(stand, position) for stand, position in enumerate(stands))
@@ -86,12 +88,11 @@ def _settle(rides: DataFrame, stands: list[Position], tolerance: float) -> tuple
 
 def _assign(rides: DataFrame, stands: Sequence[Position]) -> DataFrame:
     """Add the index of the nearest ``stand``, the first if tied, and the ``square`` of the distance to it."""
-    squares = (
-        f"(pickup_lat - {lat!r}D) * (pickup_lat - {lat!r}D) + (pickup_long - {long!r}D) * (pickup_long - {long!r}D)"
-        for lat, long in stands
-    )
-    return rides.selectExpr("*", f"array({', '.join(squares)}) AS squares").selectExpr(
-        "*", "array_min(squares) AS square", "int(array_position(squares, array_min(squares))) - 1 AS stand"
+    offsets = ((F.col("pickup_lat") - lat, F.col("pickup_long") - long) for lat, long in stands)
+    return (
+        rides.withColumn("squares", F.array(*(north * north + east * east for north, east in offsets)))
+        .withColumn("square", F.array_min("squares"))
+        .withColumn("stand", F.array_position("squares", F.col("square")) - 1)
     )
 
 

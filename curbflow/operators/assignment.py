@@ -1,21 +1,23 @@
 """One-to-one pairing of rides and free drivers per window, nearest pairs first.
 
-A window that fits a task is solved there. A larger one is shrunk until it fits, with the same result:
-
-* Taking rivals away never hurts. So when a chunk of one side is solved alone against everyone of the
-  other side in reach, each of its members learns the best that it can hope for.
-* Whoever stays unpaired even then has no part in the result, and is set aside.
-* A ride and a driver who are each other's best hope are a pair of the result.
-* The drivers with the best hopes, solved as one chunk, get their true rides up to the first distance at
-  which another driver could step in.
+Rides and drivers are handled alike, as *points*. A window that fits a task is solved there. A larger one is
+shrunk until it fits, with the same result. That rests on the fact that taking rivals away never hurts anyone:
+when a chunk of one side is solved alone against everyone of the other side in reach, each of its members
+learns its *best case*. From there:
+
+* Whoever stays unpaired even in the best case has no part in the result, and is set aside.
+* A ride and a driver who are each other's best case are a pair of the result.
+* The drivers with the shortest best cases, solved as one chunk, get their true rides up to the first
+  distance at which another driver could step in.
 * Short pairs do not depend on longer ones, so a dense window is worked off in steps of growing reach.
 """
 
 import math
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from curbflow.functions.clock import slot_start
@@ -26,13 +28,17 @@ from curbflow.operators.nearest import into_cells_within
 from curbflow.operators.ordering import with_row_number
 from curbflow.operators.tracks import free_drivers
 from curbflow.settings import PICKUP_REACH_METRES, WINDOW_SECONDS
-from curbflow.workspace import broadcast_if_small, materialize
+from curbflow.sources.feeds import DRIVERS, RIDES, Feed
+from curbflow.workspace import broadcast_if_small, materialize, spread
 
 POINTS_PER_TASK = 100_000
 
 _PAIR = ["window_start", "message_id", "driver_id", "distance_m"]
 _PAIR_ORDER = ["distance_m", "message_id", "driver_id"]
+_OUTCOME = ["message_id", "ride_id", "window_start", "driver_id", "distance_m"]
 _TILE = ["window_start", *CELL]
+_CHUNK = ["window_start", "chunk"]
+# A tile is a little over twice the reach wide, so a point is in reach of four tiles at most.
 _TILE_DEGREES_PER_METRE = 2e-5
 
 
@@ -44,69 +50,79 @@ def assign_drivers(
     Inputs are valid records with an ``event_time``. Pairs are taken by whole metres, then ``message_id``,
     then ``driver_id``. No task is given much more than ``limit`` rides and drivers at once.
     """
-    window_start = slot_start("event_time", WINDOW_SECONDS).alias("window_start")
-    requests = rides.select(window_start, "message_id", "ride_id", "pickup_lat", "pickup_long").distinct()
+    requests = rides.withColumn("window_start", slot_start("event_time", WINDOW_SECONDS))
     drivers = free_drivers(reports, WINDOW_SECONDS, "window_start")
-    small, large = _split_by_size(materialize(_points(requests, True).unionByName(_points(drivers, False))), limit)
-    columns = ["message_id", "ride_id", "window_start", "driver_id", "distance_m"]
-    assigned = _solve(small, ["window_start"], reach_metres).select(*columns)
+    points = materialize(_points(requests, RIDES).distinct().unionByName(_points(drivers, DRIVERS)))
+    small, large = _split_by_size(points, limit)
+    assigned = _solve(small, ["window_start"], reach_metres).select(*_OUTCOME)
     if large is None:
         return assigned
     pairs = _pair_large_windows(large, reach_metres, limit)
-    waiting = large.where("is_ride").selectExpr("window_start", "id AS message_id", "ride_id")
-    return assigned.unionByName(waiting.join(pairs, ["window_start", "message_id"], "left").select(*columns))
+    waiting = large.where(F.col("is_ride")).withColumnRenamed("id", "message_id")
+    return assigned.unionByName(waiting.join(pairs, ["window_start", "message_id"], "left").select(*_OUTCOME))
 
 
-def _points(rows: DataFrame, is_ride: bool) -> DataFrame:
+def _points(rows: DataFrame, side: Feed, *keep: str) -> DataFrame:
     """One side of rides, drivers or solved pairs in the form that both sides share."""
-    own = ("message_id", "pickup_lat", "pickup_long", "ride_id") if is_ride else ("driver_id", "driver_lat", "driver_long", "NULL")
-    names = ("id", "lat", "long", "ride_id")
-    chunk = ["chunk"] if "chunk" in rows.columns else []
-    return rows.selectExpr("window_start", *chunk, f"{is_ride} AS is_ride", *map("{} AS {}".format, own, names))
+    is_ride = side is RIDES
+    return rows.select(
+        "window_start",
+        *keep,
+        F.lit(is_ride).alias("is_ride"),
+        F.col("message_id" if is_ride else "driver_id").alias("id"),
+        F.col(side.lat).alias("lat"),
+        F.col(side.long).alias("long"),
+        (F.col("ride_id") if is_ride else F.lit(None)).alias("ride_id"),
+    )
 
 
 def _without(points: DataFrame, pairs: DataFrame) -> DataFrame:
-    paired = pairs.selectExpr("window_start", "stack(2, true, bigint(message_id), false, bigint(driver_id)) AS (is_ride, id)")
-    return materialize(points.join(paired, ["window_start", "is_ride", "id"], "left_anti"))
+    """The points that are in none of the pairs."""
+    both_ends = F.stack(F.lit(2), F.lit(True), "message_id", F.lit(False), "driver_id").alias("is_ride", "id")
+    paired = pairs.select("window_start", both_ends)
+    return materialize(points.join(paired, paired.columns, "left_anti"))
 
 
 def _split_by_size(points: DataFrame, limit: int) -> tuple[DataFrame, DataFrame | None]:
     """The points of the windows that fit a task, and those of the other windows if there are any."""
-    oversized = materialize(points.groupBy("window_start").count().where(f"count > {limit}"))
+    oversized = broadcast_if_small(points.groupBy("window_start").count().where(F.col("count") > limit))
     if oversized.isEmpty():
         return points, None
-    oversized = broadcast_if_small(oversized)
     return points.join(oversized, "window_start", "left_anti"), points.join(oversized, "window_start", "left_semi")
 
 
-def _solve(points: DataFrame, group: list[str], reach: int) -> DataFrame:
-    """Solve each group on its own: one row per ride, with its driver if it gets one."""
-    packed = "sort_array(collect_list(struct(id, lat, long, ride_id)) FILTER (WHERE {})) AS {}"
-    partners = solvers.per_row(solvers.nearest_first, "ARRAY<INT>")
+def _solve(points: DataFrame, group: Sequence[str], reach: int) -> DataFrame:
+    """Solve each group, which must fit a task, on its own: one row per ride, with its driver if it gets one."""
+
+    def by_id(on_side: Column) -> Column:
+        return F.sort_array(F.collect_list(F.when(on_side, F.struct("id", "lat", "long", "ride_id"))))
+
+    nearest_first = solvers.per_row(solvers.nearest_first, "ARRAY<INT>")
+    pairs = F.zip_with("rides", "partners", lambda ride, partner: F.struct(ride, F.get("drivers", partner)))
     return (
-        solvers.spread(points, *group)
+        spread(points, *group)
         .groupBy(*group)
-        .agg(F.expr(packed.format("is_ride", "rides")), F.expr(packed.format("NOT is_ride", "drivers")))
-        .withColumn("partners", partners("rides.lat", "rides.long", "drivers.lat", "drivers.long", F.lit(reach)))
-        .selectExpr(*group, "inline(zip_with(rides, partners, (ride, n) -> struct(ride, get(drivers, n)))) AS (ride, driver)")
-        .selectExpr(
+        .agg(by_id(F.col("is_ride")).alias("rides"), by_id(~F.col("is_ride")).alias("drivers"))
+        .withColumn("partners", nearest_first("rides.lat", "rides.long", "drivers.lat", "drivers.long", F.lit(reach)))
+        .select(*group, F.inline(pairs).alias("ride", "driver"))
+        .select(
             *group,
-            "ride.id AS message_id",
+            F.col("ride.id").alias("message_id"),
             "ride.ride_id",
-            "ride.lat AS pickup_lat",
-            "ride.long AS pickup_long",
-            "driver.id AS driver_id",
-            "driver.lat AS driver_lat",
-            "driver.long AS driver_long",
+            F.col("ride.lat").alias("pickup_lat"),
+            F.col("ride.long").alias("pickup_long"),
+            F.col("driver.id").alias("driver_id"),
+            F.col("driver.lat").alias("driver_lat"),
+            F.col("driver.long").alias("driver_long"),
+            whole_metres("ride.lat", "ride.long", "driver.lat", "driver.long").alias("distance_m"),
         )
-        .withColumn("distance_m", whole_metres("pickup_lat", "pickup_long", "driver_lat", "driver_long"))
     )
 
 
 def _pair_large_windows(points: DataFrame, reach: int, limit: int) -> DataFrame:
     """Each quartering of the reach leaves a sixteenth of the points in a tile; begin where a tile fits a task."""
-    smaller_sides = points.groupBy("window_start").agg(F.expr("least(count_if(is_ride), count_if(NOT is_ride)) AS size"))
-    excess = smaller_sides.agg(F.max("size")).first()[0] / limit
+    smaller_side = F.least(F.count_if("is_ride"), F.count_if(~F.col("is_ride"))).alias("size")
+    excess = points.groupBy("window_start").agg(smaller_side).agg(F.max("size")).first()[0] / limit
     quarterings = math.ceil(math.log(excess, 16)) if excess > 1 else 0
     found: list[DataFrame] = []
     for step_reach in sorted({max(reach // 4**step, 1) for step in range(quarterings + 1)}):
@@ -125,55 +141,63 @@ class _Shrinker:
 
     @property
     def chunk_size(self) -> int:
+        """A group has a chunk of one side, and four times as many points of the other."""
         return max(self.limit // 5, 1)
 
     def pairs(self, points: DataFrame) -> DataFrame:
         """Set aside hopeless rides, then hopeless drivers and sure pairs, in turn until all windows fit."""
-        found, ride_hopes = [], None
+        found, best_for_rides = [], None
         while True:
             small, large = _split_by_size(points, self.limit)
-            found.append(_solve(small, ["window_start"], self.reach).where("driver_id IS NOT NULL").select(*_PAIR))
+            found.append(_solve(small, ["window_start"], self.reach).where(F.isnotnull("driver_id")).select(*_PAIR))
             if large is None:
                 return reduce(DataFrame.unionByName, found)
-            rides, drivers = large.where("is_ride"), large.where("NOT is_ride")
-            if ride_hopes is None:
-                ride_hopes = self._best_hopes(rides, drivers, rides_seek=True)
-                points = _points(ride_hopes, True).unionByName(drivers)
+            rides, drivers = large.where(F.col("is_ride")), large.where(~F.col("is_ride"))
+            if best_for_rides is None:
+                best_for_rides = self._best_cases(rides, drivers, other_side=DRIVERS)
+                points = _points(best_for_rides, RIDES).unionByName(drivers)
                 continue
-            driver_hopes = self._best_hopes(drivers, rides, rides_seek=False)
-            mutual = driver_hopes.select(*_PAIR).join(ride_hopes, _PAIR, "left_semi")
-            found.append(materialize(mutual.unionByName(self._front_pairs(driver_hopes, rides)).distinct()))
-            points, ride_hopes = _without(rides.unionByName(_points(driver_hopes, False)), found[-1]), None
-
-    def _best_hopes(self, seekers: DataFrame, others: DataFrame, rides_seek: bool) -> DataFrame:
-        """The pair that each seeker gets when only its own chunk of its map tile competes."""
+            best_for_drivers = self._best_cases(drivers, rides, other_side=RIDES)
+            mutual = best_for_drivers.select(*_PAIR).join(best_for_rides, _PAIR, "left_semi")
+            found.append(materialize(mutual.unionByName(self._front_pairs(best_for_drivers, rides)).distinct()))
+            points = _without(rides.unionByName(_points(best_for_drivers, DRIVERS)), found[-1])
+            best_for_rides = None
+
+    def _best_cases(self, side: DataFrame, others: DataFrame, other_side: Feed) -> DataFrame:
+        """The pair that each point of a side gets when only its own chunk of its map tile competes."""
         degrees = self.reach * _TILE_DEGREES_PER_METRE
-        tiled = seekers.withColumns(cell_columns("lat", "long", degrees))
-        numbered = with_row_number(tiled, "place", ["lat", "long", "id"], _TILE)
-        chunked = numbered.selectExpr("*", f"struct(lat_cell, long_cell, (place - 1) DIV {self.chunk_size}) AS chunk")
-        chunks = chunked.where(f"(place - 1) % {self.chunk_size} = 0").select(*_TILE, "chunk")
+        tiled = side.withColumns(cell_columns("lat", "long", degrees))
+        index = F.col("place") - 1
+        chunked = with_row_number(tiled, "place", ["lat", "long", "id"], _TILE).withColumn(
+            "chunk", F.struct(*CELL, F.floor(index / self.chunk_size).alias("number"))
+        )
+        chunks = chunked.where(index % self.chunk_size == 0).select(*_TILE, "chunk")
         in_reach = into_cells_within(others, "lat", "long", self.reach, degrees).join(broadcast_if_small(chunks), _TILE)
-        return self._contest(chunked.drop("place", *CELL), in_reach.drop(*CELL), rides_seek)
-
-    def _front_pairs(self, driver_hopes: DataFrame, rides: DataFrame) -> DataFrame:
-        """The sure pairs of each window's most hopeful drivers; they advance even when all want the same rides."""
-        queue = with_row_number(driver_hopes, "place", _PAIR_ORDER, ["window_start"])
-        front = _points(queue.where(f"place <= {self.chunk_size}"), False)
-        order = f"struct({', '.join(_PAIR_ORDER)})"
-        rivals = queue.where(f"place = {self.chunk_size + 1}").selectExpr("window_start", f"{order} AS rival")
-        pairs = self._contest(front.selectExpr("*", "0 AS chunk"), rides.selectExpr("*", "0 AS chunk"), rides_seek=False)
-        return pairs.join(rivals, "window_start", "left").where(f"rival IS NULL OR {order} < rival").select(*_PAIR)
-
-    def _contest(self, seekers: DataFrame, others: DataFrame, rides_seek: bool) -> DataFrame:
-        """Solve each chunk against its others. Too many of them run in heats, and only the chosen go on."""
-        group = ["window_start", "chunk"]
+        return self._solve_chunks(chunked.drop("place", *CELL), in_reach.drop(*CELL), other_side)
+
+    def _front_pairs(self, best_for_drivers: DataFrame, rides: DataFrame) -> DataFrame:
+        """The sure pairs of each window's best placed drivers; they advance even when all want the same rides."""
+        queue = with_row_number(best_for_drivers, "place", _PAIR_ORDER, ["window_start"])
+        order = F.struct(*_PAIR_ORDER)
+        front = _points(queue.where(F.col("place") <= self.chunk_size), DRIVERS)
+        next_in_queue = queue.where(F.col("place") == self.chunk_size + 1).select("window_start", order.alias("rival"))
+        return (
+            self._solve_chunks(front.withColumn("chunk", F.lit(0)), rides.withColumn("chunk", F.lit(0)), RIDES)
+            .join(next_in_queue, "window_start", "left")
+            .where(F.isnull("rival") | (order < F.col("rival")))
+            .select(*_PAIR)
+        )
+
+    def _solve_chunks(self, chunked: DataFrame, others: DataFrame, other_side: Feed) -> DataFrame:
+        """Solve each chunk against its others. Too many others are dealt into heats, and only those picked go on."""
+        heat_count = F.ceil(F.count("*") / (4 * self.chunk_size)).alias("heats")
+        every_heat = F.explode(F.sequence(F.lit(0), F.col("heats") - 1))
         while True:
-            heats = others.groupBy(*group).agg(F.expr(f"ceil(count(*) / {4 * self.chunk_size}) AS heats"))
-            heats = broadcast_if_small(heats)
-            dealt = others.join(heats, group).selectExpr("*", "pmod(xxhash64(id, heats), heats) AS heat")
-            repeated = seekers.join(heats, group).selectExpr("*", "explode(sequence(0, heats - 1)) AS heat")
-            solved = _solve(dealt.unionByName(repeated), [*group, "heat"], self.reach)
-            pairs = materialize(solved.where("driver_id IS NOT NULL"))
-            if heats.where("heats > 1").isEmpty():
+            heats = broadcast_if_small(others.groupBy(*_CHUNK).agg(heat_count))
+            dealt = others.join(heats, _CHUNK).withColumn("heat", F.pmod(F.xxhash64("id", "heats"), "heats"))
+            repeated = chunked.join(heats, _CHUNK).withColumn("heat", every_heat)
+            solved = _solve(dealt.unionByName(repeated), [*_CHUNK, "heat"], self.reach)
+            pairs = materialize(solved.where(F.isnotnull("driver_id")))
+            if heats.where(F.col("heats") > 1).isEmpty():
                 return pairs.drop("chunk", "heat")
-            others = _points(pairs, not rides_seek)
+            others = _points(pairs, other_side, "chunk")

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from curbflow.functions.clock import seconds_between, slot_number, slot_start, utc_date
+from curbflow.functions.columns import all_of, sum_if
 from curbflow.operators.ordering import with_previous
 from curbflow.operators.parsing import timed
 from curbflow.operators.validation import is_valid
@@ -15,43 +16,47 @@ from curbflow.workspace import broadcast_if_small
 
 
 def batch_quality(records: DataFrame, feed: Feed, batch_seconds: int = EVENT_REFRESH_SECONDS) -> DataFrame:
-    """Per interval of arrival time: messages in, stored, rejected, quarantined and wholly unreadable."""
+    """Per interval of arrival time: messages in, stored, rejected, quarantined and wholly unreadable.
+
+    The first aggregation leaves one row for all valid messages of an interval, and one per distinct reject.
+    """
     reject = F.when(~is_valid(feed), F.struct(*feed.fields)).alias("reject")
-    all_null = " AND ".join(f"reject.{name} IS NULL" for name in feed.fields)
+    is_reject = F.isnotnull("reject")
+    all_null = all_of(F.isnull(f"reject.{field}") for field in feed.fields)
     return (
         records.select(slot_start("received_at", batch_seconds).alias("batch_start"), reject)
         .groupBy("batch_start", "reject")
-        .count()
+        .agg(F.count("*").alias("messages"))
         .groupBy("batch_start")
         .agg(
-            F.expr("sum(count) AS rows_in"),
-            F.expr("sum(if(reject IS NULL, count, 0)) AS rows_valid"),
-            F.expr("sum(if(reject IS NULL, 0, count)) AS rows_rejected"),
-            F.expr("count(reject) AS dead_letter_rows"),
-            F.expr(f"sum(if(reject IS NOT NULL AND {all_null}, count, 0)) AS all_null_rows"),
+            F.sum("messages").alias("rows_in"),
+            sum_if(~is_reject, "messages").alias("rows_valid"),
+            sum_if(is_reject, "messages").alias("rows_rejected"),
+            F.count("reject").alias("dead_letter_rows"),
+            sum_if(is_reject & all_null, "messages").alias("all_null_rows"),
         )
     )
 
 
 def id_conflicts(rides: DataFrame) -> DataFrame:
     """Each ride id with several rows, and why. Most ids occur once, and leave after a count of ids alone."""
-    repeated = rides.where("ride_id IS NOT NULL").groupBy("ride_id").count().where("count > 1").select("ride_id")
-    kind = """CASE
-        WHEN user_count > 1 THEN 'id_reused'
-        WHEN version_count > 1 THEN 'amended'
-        WHEN message_count > 1 THEN 'resent'
-        ELSE 'replayed'
-    END AS kind"""
+    repeated = rides.where(F.isnotnull("ride_id")).groupBy("ride_id").count().where(F.col("count") > 1)
+    kind = (
+        F.when(F.col("user_count") > 1, "id_reused")
+        .when(F.col("version_count") > 1, "amended")
+        .when(F.col("message_count") > 1, "resent")
+        .otherwise("replayed")
+    )
     return (
-        rides.join(broadcast_if_small(repeated), "ride_id", "left_semi")
+        rides.join(broadcast_if_small(repeated.select("ride_id")), "ride_id", "left_semi")
         .groupBy("ride_id")
         .agg(
-            F.expr("count(*) AS row_count"),
-            F.expr("count(DISTINCT message_id) AS message_count"),
-            F.expr("count(DISTINCT struct(user_id, pickup_lat, pickup_long, timestamp)) AS version_count"),
-            F.expr("count(DISTINCT user_id) AS user_count"),
+            F.count("*").alias("row_count"),
+            F.count_distinct("message_id").alias("message_count"),
+            F.count_distinct(F.struct("user_id", "pickup_lat", "pickup_long", "timestamp")).alias("version_count"),
+            F.count_distinct("user_id").alias("user_count"),
         )
-        .selectExpr("*", kind)
+        .withColumn("kind", kind)
     )
 
 
@@ -61,35 +66,38 @@ def outages(records: DataFrame, silence_seconds: int = 300) -> DataFrame:
     No such gap fits inside a slot of that length, so each slot's first and last arrival are enough to
     find them. Messages meet the gaps by the hour of their event time, and an hour touches only a few.
     """
-    slots = records.groupBy("source", slot_number("received_at", silence_seconds)).agg(
-        F.expr("min(received_at) AS gap_end"), F.expr("max(received_at) AS last_arrival")
+    slots = (
+        records.groupBy("source", slot_number("received_at", silence_seconds).alias("slot"))
+        .agg(F.min("received_at").alias("gap_end"), F.max("received_at").alias("last_arrival"))
+        .drop("slot")
     )
     gap = ["source", "gap_start", "gap_end", "gap_seconds"]
-    arrivals = slots.select("source", "gap_end", "last_arrival")
     gap_hours = broadcast_if_small(
-        with_previous(arrivals, "source", "gap_end", {"gap_start": "last_arrival"})
+        with_previous(slots, "source", "gap_end", {"gap_start": "last_arrival"})
         .withColumn("gap_seconds", seconds_between("gap_start", "gap_end"))
-        .where(f"gap_seconds > {silence_seconds}")
+        .where(F.col("gap_seconds") > silence_seconds)
         .select(*gap, F.explode(F.sequence(slot_number("gap_start", HOUR), slot_number("gap_end", HOUR))).alias("hour"))
     )
+    sent, gap_end = F.col("event_time"), F.col("gap_end")
     delayed = (
         timed(records)
-        .withColumn("hour", slot_number("event_time", HOUR))
+        .withColumn("hour", slot_number(sent, HOUR))
         .join(gap_hours, ["source", "hour"])
-        .where("event_time > gap_start AND event_time < gap_end AND received_at >= gap_end")
+        .where((sent > F.col("gap_start")) & (sent < gap_end) & (F.col("received_at") >= gap_end))
     )
     return (
         delayed.select(*gap, "message_id")
         .unionByName(gap_hours.select(*gap), allowMissingColumns=True)
         .groupBy(*gap)
-        .agg(F.expr("count(DISTINCT message_id) AS delayed_messages"))
+        .agg(F.count_distinct("message_id").alias("delayed_messages"))
     )
 
 
 def reconcile(messages: DataFrame, archive: DataFrame) -> DataFrame:
     """The topic's messages that the archive should hold by now, but holds never or more than once.
 
-    A topic keeps only its recent past, so the archive is read from the topic's first id on.
+    A topic keeps only its recent past, so the archive is read from the topic's first id on. Both sides meet
+    in one aggregation, in which only the topic's rows have a ``received_at``.
     """
     due = messages.where(F.col("received_at") <= archive.agg(F.max("received_at")).scalar())
     stored = archive.where(F.col("message_id") >= messages.agg(F.min("message_id")).scalar())
@@ -97,30 +105,35 @@ def reconcile(messages: DataFrame, archive: DataFrame) -> DataFrame:
         due.select("message_id", "received_at")
         .unionByName(stored.select("message_id"), allowMissingColumns=True)
         .groupBy("message_id")
-        .agg(F.expr("max(received_at) AS received_at"), F.expr("count_if(received_at IS NULL) AS stored_rows"))
-        .where("received_at IS NOT NULL AND stored_rows <> 1")
-        .selectExpr("*", "if(stored_rows = 0, 'lost', 'duplicated') AS finding")
+        .agg(F.max("received_at").alias("received_at"), F.count_if(F.isnull("received_at")).alias("stored_rows"))
+        .where(F.isnotnull("received_at") & (F.col("stored_rows") != 1))
+        .withColumn("finding", F.when(F.col("stored_rows") == 0, "lost").otherwise("duplicated"))
     )
 
 
 def delay_quantiles(records: DataFrame, percents: Sequence[int] = (50, 95, 99), accuracy: int = 4000) -> DataFrame:
     """Per ``source`` and day of arrival, quantiles of the delay whose rank is off by ``1 / accuracy`` at most."""
-    quantiles = F.percentile_approx("delay", [percent / 100 for percent in percents], accuracy)
+    delay = seconds_between("event_time", "received_at")
+    quantiles = F.percentile_approx(delay, [percent / 100 for percent in percents], accuracy)
     return (
         timed(records)
-        .withColumn("delay", seconds_between("event_time", "received_at"))
         .groupBy("source", utc_date("received_at").alias("received_date"))
-        .agg(F.expr("count(*) AS row_count"), quantiles.alias("delays"))
-        .selectExpr("* EXCEPT (delays)", *(f"delays[{n}] AS p{percent}_seconds" for n, percent in enumerate(percents)))
+        .agg(F.count("*").alias("row_count"), quantiles.alias("delays"))
+        .withColumns({f"p{percent}_seconds": F.get("delays", place) for place, percent in enumerate(percents)})
+        .drop("delays")
     )
 
 
 def heavy_senders(records: DataFrame, feed: Feed, share: float = 0.005) -> DataFrame:
     """The senders with at least ``share`` of a feed's rows.
 
-    Counts are combined per task before the shuffle, which makes exact counts as cheap as a sketch.
+    Counts are combined per task before the shuffle, which makes exact counts about as cheap as a sketch.
     """
-    senders = records.where(f"{feed.sender} IS NOT NULL").groupBy(F.col(feed.sender).alias("sender_id")).count()
-    return senders.select(
-        "sender_id", senders.agg(F.sum("count")).scalar().alias("source_rows"), F.expr("count AS row_estimate")
-    ).where(f"row_estimate >= source_rows * {share}")
+    senders = (
+        records.where(F.isnotnull(feed.sender))
+        .groupBy(F.col(feed.sender).alias("sender_id"))
+        .agg(F.count("*").alias("row_estimate"))
+    )
+    source_rows = senders.agg(F.sum("row_estimate")).scalar().alias("source_rows")
+    is_heavy = F.col("row_estimate") / F.col("source_rows") >= share
+    return senders.select("sender_id", source_rows, "row_estimate").where(is_heavy)

@@ -20,31 +20,33 @@ RECORD = ("source", "epoch_id", *FIELDS)
 
 def as_dead_letters(records: DataFrame, feed: Feed, failed_at: str, epoch_id: int) -> DataFrame:
     """The distinct rejects among one batch's records, in the layout of the shared table."""
-    fields = (name if name in feed.fields else f"CAST(NULL AS {kind}) AS {name}" for name, kind in FIELDS.items())
-    stamps = (f"'{feed.source}' AS source", f"'{failed_at}' AS failed_at", f"{epoch_id}L AS epoch_id")
-    return rejected(records, feed).select(*feed.fields).distinct().selectExpr(*stamps, *fields)
+    rejects = rejected(records, feed).select(*feed.fields).distinct()
+    return rejects.select(
+        F.lit(feed.source).alias("source"),
+        F.lit(failed_at).alias("failed_at"),
+        F.lit(epoch_id).cast("bigint").alias("epoch_id"),
+        *(name if name in feed.fields else F.lit(None).cast(kind).alias(name) for name, kind in FIELDS.items()),
+    )
 
 
 def first_stored(letters: DataFrame) -> DataFrame:
     """Each distinct reject of a source with the time and batch in which it was first quarantined."""
-    return (
-        letters.groupBy("source", *FIELDS)
-        .agg(F.expr("min(struct(failed_at, epoch_id)) AS first"))
-        .selectExpr("source", *FIELDS, "first.*")
-    )
+    first = F.min(F.struct("failed_at", "epoch_id")).alias("first")
+    return letters.groupBy("source", *FIELDS).agg(first).select("source", *FIELDS, "first.*")
 
 
-def _by_source(check: Callable[[Feed], Column], otherwise: object) -> Column:
-    return F.coalesce(*(F.when(F.expr(f"source = '{feed.source}'"), check(feed)) for feed in FEEDS), F.lit(otherwise))
+def _by_source(check: Callable[[Feed], Column], otherwise: str | bool) -> Column:
+    """Apply a check with the feed that each row came from."""
+    return F.coalesce(*(F.when(F.col("source") == feed.source, check(feed)) for feed in FEEDS), F.lit(otherwise))
 
 
 def triage(letters: DataFrame) -> DataFrame:
     """Rows and distinct records per source, day and set of broken rules."""
     return (
-        letters.groupBy(*RECORD, F.expr("left(failed_at, 10) AS failed_date"))
-        .count()
+        letters.groupBy(*RECORD, F.substring("failed_at", 1, 10).alias("failed_date"))
+        .agg(F.count("*").alias("copies"))
         .groupBy("source", "failed_date", _by_source(failed_rules, "unknown_source").alias("failed_rules"))
-        .agg(F.expr("sum(count) AS row_count"), F.expr("count(*) AS record_count"))
+        .agg(F.sum("copies").alias("row_count"), F.count("*").alias("record_count"))
     )
 
 
@@ -52,7 +54,8 @@ def repair(records: DataFrame) -> DataFrame:
     """Swap back swapped coordinates and tidy the spelling of a status; ``recovered`` tells if that was enough."""
     repairs = {"status": F.translate(F.trim("status"), f"{ascii_uppercase} -", f"{ascii_lowercase}__")}
     for feed in FEEDS:
-        swapped = f"{is_town_longitude(feed.lat)} AND {is_town_latitude(feed.long)}"
-        repairs[feed.lat] = F.expr(f"if({swapped}, {feed.long}, {feed.lat})")
-        repairs[feed.long] = F.expr(f"if({swapped}, {feed.lat}, {feed.long})")
+        lat, long = F.col(feed.lat), F.col(feed.long)
+        swapped = is_town_longitude(lat) & is_town_latitude(long)
+        repairs[feed.lat] = F.when(swapped, long).otherwise(lat)
+        repairs[feed.long] = F.when(swapped, lat).otherwise(long)
     return records.withColumns(repairs).withColumn("recovered", _by_source(is_valid, False))

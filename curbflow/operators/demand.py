@@ -6,13 +6,15 @@ the first aggregation the work depends on the time covered and no longer on the
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from curbflow.functions.clock import slot_number, slot_start, utc_date, utc_hour, utc_weekday
-from curbflow.functions.grid import CELL, zone_id
+from curbflow.functions.columns import sum_if
+from curbflow.functions.grid import CELL, block_steps, zone_id
+from curbflow.operators.runs import join_sessions, session_pieces
 from curbflow.operators.zones import with_cell
-from curbflow.settings import DAY, HOUR, SERVICE_AREA, ZONE_DEGREES
+from curbflow.settings import BURST_GAP_SECONDS, DAY, HOUR, SERVICE_AREA, ZONE_DEGREES
 from curbflow.workspace import materialize
 
 LAT_CELLS = range(math.floor(SERVICE_AREA.south / ZONE_DEGREES), math.floor(SERVICE_AREA.north / ZONE_DEGREES) + 1)
@@ -20,10 +22,14 @@ LONG_CELLS = range(math.floor(SERVICE_AREA.west / ZONE_DEGREES), math.floor(SERV
 TOWN_ZONES = len(LAT_CELLS) * len(LONG_CELLS)
 
 
+def _each_of(numbers: range) -> Column:
+    return F.explode(F.sequence(F.lit(numbers[0]), F.lit(numbers[-1])))
+
+
 def counts_per_slot(rides: DataFrame, seconds: int, name: str) -> DataFrame:
     """``ride_count`` per ``zone_id`` and slot of event time, the slot's start being called ``name``."""
     cells = with_cell(rides).groupBy(*CELL, slot_start("event_time", seconds).alias(name))
-    return cells.agg(F.expr("count(*) AS ride_count")).select(zone_id().alias("zone_id"), name, "ride_count")
+    return cells.agg(F.count("*").alias("ride_count")).select(zone_id().alias("zone_id"), name, "ride_count")
 
 
 def weekly_profile(rides: DataFrame) -> DataFrame:
@@ -31,19 +37,21 @@ def weekly_profile(rides: DataFrame) -> DataFrame:
     hours = materialize(counts_per_slot(rides, HOUR, "hour_start")).withColumns(
         {"weekday": utc_weekday("hour_start"), "hour_of_day": utc_hour("hour_start")}
     )
-    weekdays = hours.groupBy("weekday").agg(F.count_distinct(utc_date("hour_start")).alias("dates"))
+    seven_weekdays = hours.groupBy("weekday").agg(F.count_distinct(utc_date("hour_start")).alias("dates"))
+    in_zone = Window.partitionBy("zone_id")
+    place = F.row_number().over(in_zone.orderBy(F.desc("ride_count"), "weekday", "hour_of_day"))
     return (
         hours.groupBy("zone_id", "weekday", "hour_of_day")
-        .agg(F.expr("sum(ride_count) AS ride_count"))
-        .join(F.broadcast(weekdays), "weekday")
-        .selectExpr(
+        .agg(F.sum("ride_count").alias("ride_count"))
+        .join(F.broadcast(seven_weekdays), "weekday")
+        .select(
             "zone_id",
             "weekday",
             "hour_of_day",
             "ride_count",
-            "ride_count / dates AS mean_rides",
-            "ride_count / sum(ride_count) OVER (PARTITION BY zone_id) AS zone_share",
-            "row_number() OVER (PARTITION BY zone_id ORDER BY ride_count DESC, weekday, hour_of_day) = 1 AS is_peak",
+            (F.col("ride_count") / F.col("dates")).alias("mean_rides"),
+            (F.col("ride_count") / F.sum("ride_count").over(in_zone)).alias("zone_share"),
+            (place == 1).alias("is_peak"),
         )
     )
 
@@ -51,78 +59,91 @@ def weekly_profile(rides: DataFrame) -> DataFrame:
 def grid_pyramid(rides: DataFrame, finest_degrees: float = 0.005, levels: int = 5) -> DataFrame:
     """Rides and exact distinct riders per cell on ``levels`` grids, each twice as coarse as the one before.
 
-    Doubling a divisor is exact in floating point, so a coarser cell is the finest one shifted right.
+    Doubling a divisor is exact in floating point, so the coarser cells follow from the finest one.
     """
-    per_rider = with_cell(rides, degrees=finest_degrees).groupBy(*CELL, "user_id").agg(F.expr("count(*) AS rides"))
-    siblings = "PARTITION BY zoom_level, shiftright(lat_cell, 1), shiftright(long_cell, 1)"
-    parent_share = f"if(zoom_level < {levels - 1}, ride_count / sum(ride_count) OVER ({siblings}), NULL)"
+    cells_per_side = F.get(F.lit([2**level for level in range(levels)]), "zoom_level")
+    siblings = Window.partitionBy("zoom_level", *(F.shiftright(cell, 1) for cell in CELL))
+    parent_share = F.col("ride_count") / F.sum("ride_count").over(siblings)
     return (
-        per_rider.selectExpr("*", f"explode(sequence(0, {levels - 1})) AS zoom_level")
-        .groupBy("zoom_level", *(F.expr(f"shiftright({cell}, zoom_level) AS {cell}") for cell in CELL))
-        .agg(F.expr("sum(rides) AS ride_count"), F.expr("count(DISTINCT user_id) AS rider_count"))
-        .selectExpr("*", f"{parent_share} AS parent_share")
+        with_cell(rides, degrees=finest_degrees)
+        .groupBy(*CELL, "user_id")
+        .agg(F.count("*").alias("rides"))
+        .withColumn("zoom_level", _each_of(range(levels)))
+        .groupBy("zoom_level", *(F.floor(F.col(cell) / cells_per_side).alias(cell) for cell in CELL))
+        .agg(F.sum("rides").alias("ride_count"), F.count_distinct("user_id").alias("rider_count"))
+        .withColumn("parent_share", F.when(F.col("zoom_level") < levels - 1, parent_share))
     )
 
 
 def hotspot_scores(rides: DataFrame, threshold: float = 1.96) -> DataFrame:
-    """The Getis-Ord statistic of every zone of the town and date, over the zone and its neighbours."""
-    cells = with_cell(rides).groupBy(utc_date("event_time").alias("ride_date"), *CELL).count()
-    towns = cells.groupBy("ride_date").agg(F.expr("collect_list(struct(lat_cell, long_cell, count)) AS cells"))
-    grid = towns.selectExpr("*", f"explode(sequence({LAT_CELLS[0]}, {LAT_CELLS[-1]})) AS lat_cell").selectExpr(
-        "*", f"explode(sequence({LONG_CELLS[0]}, {LONG_CELLS[-1]})) AS long_cell"
+    """The Getis-Ord statistic of every zone of the town and date, over its block: itself and its neighbours."""
+    is_centre = (F.col("lat_step") == 0) & (F.col("long_step") == 0)
+    blocks = (
+        _whole_town_per_date(rides)
+        .select("*", block_steps())
+        .withColumns({f"{axis}_cell": F.col(f"{axis}_cell") + F.col(f"{axis}_step") for axis in ("lat", "long")})
+        .where(F.col("lat_cell").between(LAT_CELLS[0], LAT_CELLS[-1]))
+        .where(F.col("long_cell").between(LONG_CELLS[0], LONG_CELLS[-1]))
+        .groupBy("ride_date", *CELL)
+        .agg(
+            sum_if(is_centre, "rides").alias("ride_demand"),
+            F.sum("rides").alias("block_demand"),
+            F.count("*").alias("block_zones"),
+        )
     )
+    that_day, zones = Window.partitionBy("ride_date"), F.col("block_zones")
+    excess = F.col("block_demand") - zones * F.avg("ride_demand").over(that_day)
+    deviation = F.stddev_pop("ride_demand").over(that_day) * F.sqrt(zones * (TOWN_ZONES - zones) / (TOWN_ZONES - 1))
+    score = F.try_divide(excess, deviation).alias("hotspot_score")
+    scored = blocks.select("ride_date", zone_id().alias("zone_id"), "ride_demand", "block_demand", score)
+    return scored.withColumn("is_hotspot", (F.col("hotspot_score") >= threshold).eqNullSafe(True))
 
-    def demand_within(steps: int) -> str:
-        near = f"greatest(abs(cell.lat_cell - lat_cell), abs(cell.long_cell - long_cell)) <= {steps}"
-        return f"aggregate(cells, 0L, (total, cell) -> total + if({near}, cell.count, 0))"
-
-    def block_side(cell: str, span: range) -> str:
-        return f"(least({cell} + 1, {span[-1]}) - greatest({cell} - 1, {span[0]}) + 1)"
 
-    blocks = grid.selectExpr(
-        "ride_date",
-        *CELL,
-        f"{demand_within(0)} AS ride_demand",
-        f"{demand_within(1)} AS block_demand",
-        f"{block_side('lat_cell', LAT_CELLS)} * {block_side('long_cell', LONG_CELLS)} AS zones",
-    )
-    that_day = "OVER (PARTITION BY ride_date)"
-    excess = f"block_demand - zones * avg(ride_demand) {that_day}"
-    spread = f"stddev_pop(ride_demand) {that_day} * sqrt(zones * ({TOWN_ZONES} - zones) / {TOWN_ZONES - 1})"
+def _whole_town_per_date(rides: DataFrame) -> DataFrame:
+    """The ``rides`` of every zone of the town, empty ones too, on each date with a ride."""
     return (
-        blocks.withColumn("zone_id", zone_id())
-        .withColumn("hotspot_score", F.expr(f"try_divide({excess}, {spread})"))
-        .select("ride_date", "zone_id", "ride_demand", "block_demand", "hotspot_score")
-        .selectExpr("*", f"(hotspot_score >= {threshold}D) IS TRUE AS is_hotspot")
+        with_cell(rides)
+        .groupBy(utc_date("event_time").alias("ride_date"), *CELL)
+        .count()
+        .groupBy("ride_date")
+        .agg(F.map_from_entries(F.collect_list(F.struct(zone_id(), "count"))).alias("town"))
+        .withColumn("lat_cell", _each_of(LAT_CELLS))
+        .withColumn("long_cell", _each_of(LONG_CELLS))
+        .select("ride_date", *CELL, F.zeroifnull(F.try_element_at("town", zone_id())).alias("rides"))
     )
 
 
 def anomalies(rides: DataFrame, threshold: float = 4.0) -> DataFrame:
     """The hours in which a zone is ``threshold`` Poisson deviations from its median for that hour of day.
 
-    The median is over all dates with a ride in town. Empty hours are not spelled out for it: they
-    are the zeros that would precede the sorted counts. They get rows only where a zero is anomalous.
+    The median is over all dates with a ride in town, so a series has one entry per date at most. Empty hours
+    are not spelled out for it: they are the zeros that would follow the sorted counts. They get rows only
+    where a zero is anomalous.
     """
     hours = materialize(counts_per_slot(rides, HOUR, "hour_start")).withColumn("day", slot_number("hour_start", DAY))
-    days = sorted(hours.agg(F.collect_set("day")).first()[0])
+    all_days = hours.agg(F.collect_set("day")).scalar()
     series = hours.groupBy("zone_id", utc_hour("hour_start").alias("hour_of_day")).agg(
-        F.expr("map_from_entries(collect_list(struct(day, ride_count))) AS per_day"),
-        F.expr("sort_array(collect_list(ride_count), false) AS descending"),
+        F.map_from_entries(F.collect_list(F.struct("day", "ride_count"))).alias("per_day"),
+        F.sort_array(F.collect_list("ride_count"), asc=False).alias("descending"),
     )
-    middle = " + ".join(f"coalesce(get(descending, {place}), 0)" for place in ((len(days) - 1) // 2, len(days) // 2))
-    all_days = f"CAST(array({', '.join(map(str, days))}) AS ARRAY<BIGINT>)"
-    zero_stands_out = f"usual_rides / sqrt(usual_rides + 1) >= {threshold}D"
+    upper, lower = (F.zeroifnull(F.get("descending", F.shiftright(F.size(all_days) - n, 1))) for n in (1, 0))
+
+    def score(ride_count: Column) -> Column:
+        return (ride_count - F.col("usual_rides")) / F.sqrt(F.col("usual_rides") + 1)
+
+    days_to_score = F.when(score(F.lit(0)) <= -threshold, all_days).otherwise(F.map_keys("per_day"))
     return (
-        series.selectExpr("*", f"({middle}) / 2 AS usual_rides")
-        .selectExpr("*", f"explode(if({zero_stands_out}, {all_days}, map_keys(per_day))) AS day")
-        .selectExpr(
+        series.withColumn("usual_rides", (upper + lower) / 2)
+        .withColumn("days", days_to_score)
+        .withColumn("day", F.explode("days"))
+        .select(
             "zone_id",
-            f"timestamp_seconds(day * {DAY} + hour_of_day * {HOUR}) AS hour_start",
-            "coalesce(per_day[day], 0) AS ride_count",
+            F.timestamp_seconds(F.col("day") * DAY + F.col("hour_of_day") * HOUR).alias("hour_start"),
+            F.zeroifnull(F.try_element_at("per_day", "day")).alias("ride_count"),
             "usual_rides",
         )
-        .selectExpr("*", "(ride_count - usual_rides) / sqrt(usual_rides + 1) AS score")
-        .where(f"abs(score) >= {threshold}D")
+        .withColumn("score", score(F.col("ride_count")))
+        .where(F.abs("score") >= threshold)
     )
 
 
@@ -131,23 +152,16 @@ def sample_per_zone(rides: DataFrame, size: int = 20) -> DataFrame:
 
     Spark applies the rank limit in every task before the shuffle, so a busy zone stays spread out.
     """
-    pickups = rides.select("message_id", "pickup_lat", "pickup_long").distinct()
-    messages = with_cell(pickups).withColumn("zone_id", zone_id())
-    draw = "row_number() OVER (PARTITION BY zone_id ORDER BY xxhash64(message_id), message_id) AS sample_no"
-    town_zones = messages.groupBy("zone_id").agg(F.expr("count(*) AS zone_rides"))
+    pickup = ("message_id", "pickup_lat", "pickup_long")
+    messages = with_cell(rides.select(*pickup).distinct())
+    town_zones = messages.groupBy(*CELL).agg(F.count("*").alias("zone_rides"))
+    draw = Window.partitionBy(*CELL).orderBy(F.xxhash64("message_id"), "message_id")
+    weight = F.col("zone_rides") / F.least("zone_rides", F.lit(size))
     return (
-        messages.selectExpr("*", draw)
-        .where(f"sample_no <= {size}")
-        .join(F.broadcast(town_zones), "zone_id")
-        .selectExpr(
-            "zone_id",
-            "sample_no",
-            "message_id",
-            "pickup_lat",
-            "pickup_long",
-            "zone_rides",
-            f"zone_rides / least(zone_rides, {size}) AS weight",
-        )
+        messages.withColumn("sample_no", F.row_number().over(draw))
+        .where(F.col("sample_no") <= size)
+        .join(F.broadcast(town_zones), list(CELL))
+        .select(zone_id().alias("zone_id"), "sample_no", *pickup, "zone_rides", weight.alias("weight"))
     )
 
 
@@ -156,21 +170,29 @@ def rider_sketches(rides: DataFrame, precision_bits: int = 14) -> DataFrame:
     return (
         with_cell(rides)
         .groupBy(*CELL, utc_date("event_time").alias("ride_date"))
-        .agg(F.expr("count(*) AS ride_count"), F.expr(f"hll_sketch_agg(user_id, {precision_bits}) AS riders"))
+        .agg(F.count("*").alias("ride_count"), F.hll_sketch_agg("user_id", precision_bits).alias("riders"))
         .select(zone_id().alias("zone_id"), "ride_date", "ride_count", "riders")
     )
 
 
 def rider_totals(sketches: DataFrame) -> DataFrame:
     """Rides and estimated riders per zone and date, and over ``all`` zones, dates or both."""
+    riders = F.hll_sketch_estimate(F.hll_union_agg("riders"))
     return (
-        sketches.cube("zone_id", "ride_date")
-        .agg(F.expr("sum(ride_count) AS rides"), F.expr("hll_sketch_estimate(hll_union_agg(riders)) AS rider_estimate"))
-        .where("rides > 0")
-        .selectExpr(
-            "coalesce(zone_id, 'all') AS zone_id",
-            "coalesce(string(ride_date), 'all') AS period",
-            "rides AS ride_count",
-            "rider_estimate",
-        )
+        sketches.withColumn("period", F.col("ride_date").cast("string"))
+        .cube("zone_id", "period")
+        .agg(F.sum("ride_count").alias("ride_count"), riders.alias("rider_estimate"))
+        .fillna("all", ["zone_id", "period"])
+        .where(F.col("ride_count") > 0)
+    )
+
+
+def request_bursts(rides: DataFrame, gap_seconds: int = BURST_GAP_SECONDS) -> DataFrame:
+    """Each rider's series of two or more different requests, at most ``gap_seconds`` from one to the next."""
+    requests = rides.groupBy("user_id", "ride_id").agg(F.min("event_time").alias("event_time"))
+    pieces = session_pieces(requests, "user_id", gap_seconds, F.count("*").alias("requests"))
+    return (
+        join_sessions(pieces, "user_id", gap_seconds, F.sum("requests").alias("request_count"))
+        .where(F.col("request_count") > 1)
+        .withColumnsRenamed({"first_time": "first_request", "last_time": "last_request"})
     )

@@ -6,15 +6,16 @@ it was given, so the limit of a tick follows from the rides that came at least t
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from curbflow.functions.bands import surge_multiplier
-from curbflow.functions.clock import slot_start
+from curbflow.functions.clock import plus_seconds, seconds_between, slot_start
+from curbflow.functions.columns import sum_if
 from curbflow.operators.ordering import with_running_max
 from curbflow.operators.surge import with_price
 from curbflow.operators.windows import per_window
-from curbflow.settings import LATENESS_SECONDS, SUMMARY_REFRESH_SECONDS, WINDOW_SECONDS
+from curbflow.settings import LATENESS_SECONDS, NORMAL_MULTIPLIER, SUMMARY_REFRESH_SECONDS, WINDOW_SECONDS
 from curbflow.workspace import broadcast_if_small, materialize
 
 TICK_SECONDS = SUMMARY_REFRESH_SECONDS
@@ -25,46 +26,61 @@ def arrivals(rides: DataFrame) -> DataFrame:
 
     This is the only pass over the rides; everything else here works on its result.
     """
-    ticked = rides.withColumn("tick_start", slot_start("received_at", TICK_SECONDS))
-    totals = ("count(*) AS messages", "count(ride_id) AS rides", "max(event_time) AS newest")
-    counted = materialize(per_window(ticked, *totals, keys=["tick_start"]))
-    takes_effect = F.expr(f"tick_start + INTERVAL {2 * TICK_SECONDS} SECONDS AS tick_start")
-    advances = counted.select(takes_effect, "newest")
+    counted = materialize(
+        per_window(
+            rides.withColumn("tick_start", slot_start("received_at", TICK_SECONDS)),
+            F.count("*").alias("messages"),
+            F.count("ride_id").alias("rides"),
+            F.max("event_time").alias("newest"),
+            keys=["tick_start"],
+        )
+    )
+    advances = counted.select(plus_seconds("tick_start", 2 * TICK_SECONDS).alias("tick_start"), "newest")
     timeline = counted.drop("newest").unionByName(advances, allowMissingColumns=True)
-    return with_running_max(timeline, "clock", "newest", "tick_start").where("messages IS NOT NULL").drop("newest")
+    return with_running_max(timeline, "clock", "newest", "tick_start").where(F.isnotnull("messages")).drop("newest")
 
 
-def _is_dropped(lateness_seconds: int | str) -> Column:
-    return F.expr(f"(unix_seconds(window_end) + {lateness_seconds} <= unix_seconds(clock)) IS TRUE")
+def _is_dropped(lateness_seconds: Column | int) -> Column:
+    """Nothing is dropped in the first ticks, which have no clock yet."""
+    return (seconds_between("window_end", "clock") >= lateness_seconds).eqNullSafe(True)
 
 
 def update_log(arrived: DataFrame, lateness_seconds: int = LATENESS_SECONDS) -> DataFrame:
     """Every version of every window's price, by the tick that published it."""
-    versions = arrived.where(~_is_dropped(lateness_seconds)).selectExpr(
-        "tick_start",
-        "window_start",
-        "window_end",
-        "sum(rides) OVER (PARTITION BY window_start ORDER BY tick_start) AS ride_count",
-    )
-    return with_price(versions)
+    rides_so_far = F.sum("rides").over(Window.partitionBy("window_start").orderBy("tick_start"))
+    kept = arrived.where(~_is_dropped(lateness_seconds))
+    return with_price(kept.select("tick_start", "window_start", "window_end", rides_so_far.alias("ride_count")))
 
 
 def window_outcomes(arrived: DataFrame, settings: Sequence[int] = (LATENESS_SECONDS,)) -> DataFrame:
     """Per allowed lateness and window, what was published beside what all its messages come to."""
+    dropped = _is_dropped(F.col("lateness_seconds"))
     return (
         arrived.withColumn("lateness_seconds", F.explode(F.lit(list(settings))))
-        .withColumn("dropped", _is_dropped("lateness_seconds"))
         .groupBy("lateness_seconds", "window_start", "window_end")
         .agg(
-            F.expr("sum(messages) AS messages"),
-            F.expr("sum(if(dropped, messages, 0)) AS late_messages"),
-            F.expr("sum(rides) FILTER (WHERE NOT dropped) AS published_count"),
-            F.expr("sum(rides) AS corrected_count"),
+            sum_if(~dropped, "messages").alias("kept_messages"),
+            sum_if(dropped, "messages").alias("late_messages"),
+            F.sum(F.when(~dropped, F.col("rides"))).alias("published_count"),
+            F.sum("rides").alias("corrected_count"),
         )
         .withColumns({f"{kind}_multiplier": surge_multiplier(f"{kind}_count") for kind in ("published", "corrected")})
     )
 
 
+def corrections(outcomes: DataFrame) -> DataFrame:
+    """The windows that lost a message, with their published and their corrected count and price."""
+    return outcomes.where(F.col("late_messages") > 0).select(
+        "window_start",
+        "late_messages",
+        "published_count",
+        "corrected_count",
+        "published_multiplier",
+        "corrected_multiplier",
+        (~F.equal_null("published_multiplier", "corrected_multiplier")).alias("price_changed"),
+    )
+
+
 def dropped_rides(rides: DataFrame, arrived: DataFrame, lateness_seconds: int = LATENESS_SECONDS) -> DataFrame:
     """The records that came after their window had closed, with their tick and window."""
     slots = {
@@ -77,15 +93,14 @@ def dropped_rides(rides: DataFrame, arrived: DataFrame, lateness_seconds: int =
 
 def sweep(arrived: DataFrame, settings: Sequence[int]) -> DataFrame:
     """One row per allowed lateness: the messages it drops, and the windows it prices too low."""
-    unpriced = surge_multiplier("0")
-    underpriced = F.coalesce("published_multiplier", unpriced) < F.col("corrected_multiplier")
+    underpriced = F.coalesce("published_multiplier", F.lit(NORMAL_MULTIPLIER)) < F.col("corrected_multiplier")
     totals = (
         window_outcomes(arrived, settings)
         .groupBy("lateness_seconds")
         .agg(
-            F.expr("sum(messages - late_messages) AS kept_messages"),
-            F.expr("sum(late_messages) AS dropped_messages"),
-            F.expr("count_if(late_messages > 0) AS affected_windows"),
+            F.sum("kept_messages").alias("kept_messages"),
+            F.sum("late_messages").alias("dropped_messages"),
+            F.count_if(F.col("late_messages") > 0).alias("affected_windows"),
             F.count_if(underpriced).alias("underpriced_windows"),
         )
     )

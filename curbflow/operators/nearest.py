@@ -1,41 +1,47 @@
 """The nearest free driver for each ride, without comparing all rides with all drivers around them.
 
-Drivers are sorted into cells per minute. A cell with few drivers is compared directly. A crowded cell is
-split, and a ride follows only those parts that could still hold its nearest driver, so the work per ride
-grows with the logarithm of the drivers' density.
+An *offer* is an available report with the time for which it stands. Offers are sorted into map cells per
+minute, and a ride *visits* the cells within its reach. A cell with few offers is compared directly. A crowded
+cell is split into sixteen parts, and a ride follows only those that could still hold its nearest driver, so
+the work per ride grows with the logarithm of the drivers' density. The result is exact.
 """
 
+import math
+from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from curbflow.functions.clock import MICROS
+from curbflow.functions.clock import MICROS, slot_number
 from curbflow.functions.geo import METRES_PER_DEGREE, short_metres, whole_metres
 from curbflow.functions.grid import CELL
 from curbflow.operators.ordering import with_next
-from curbflow.operators.tracks import tracks
+from curbflow.operators.tracks import STATUS_NO, tracks
 from curbflow.operators.zones import with_cell
-from curbflow.settings import OFFER_HOLDS_SECONDS, PICKUP_REACH_METRES
+from curbflow.settings import MINUTE, OFFER_HOLDS_SECONDS, PICKUP_REACH_METRES, SERVICE_AREA
 from curbflow.sources.feeds import DRIVERS
 from curbflow.workspace import materialize
 
-_MINUTE = 60 * MICROS
+# Up to about this many offers, comparing them all is cheaper than the shuffles that splitting their cell takes.
+CROWDED_CELL_OFFERS = 512
+
 _PLACE = ["minute", *CELL]
 _SPLIT_BITS = 2
 # Cell sizes from about four kilometres down to about a metre.
 _LEVEL_DEGREES = [0.04 / 2 ** (_SPLIT_BITS * level) for level in range(7)]
 # Half a metre, and a little for the error of short distances.
 _ROUNDING_METRES = 0.51
+# A degree of longitude where the town has it shortest.
+_METRES_PER_LONG_DEGREE = METRES_PER_DEGREE * math.cos(math.radians(max(SERVICE_AREA.north, -SERVICE_AREA.south)))
 
 
 def into_cells_within(rows: DataFrame, lat: str, long: str, metres: int, degrees: float) -> DataFrame:
-    """Repeat each row for every cell of size ``degrees`` that could hold a point within ``metres`` of it."""
-    lat_reach = f"{(metres + 1) / METRES_PER_DEGREE!r}D"
-    long_reach = f"{lat_reach} / cos(radians(abs({lat}) + {lat_reach}))"
-    for cell, centre, reach in zip(CELL, (lat, long), (lat_reach, long_reach)):
-        first, last = (f"floor(({centre} {sign} {reach}) / {degrees!r}D)" for sign in "-+")
-        rows = rows.selectExpr("*", f"explode(sequence({first}, {last})) AS {cell}")
+    """Repeat each row for every cell of size ``degrees`` that could hold a point of the town within ``metres``."""
+    for cell, centre, metres_per_degree in zip(CELL, (lat, long), (METRES_PER_DEGREE, _METRES_PER_LONG_DEGREE)):
+        reach = (metres + 1) / metres_per_degree
+        first, last = (F.floor((F.col(centre) + offset) / degrees) for offset in (-reach, reach))
+        rows = rows.withColumn(cell, F.explode(F.sequence(first, last)))
     return rows
 
 
@@ -44,53 +50,53 @@ def nearest_drivers(
     reports: DataFrame,
     reach_metres: int = PICKUP_REACH_METRES,
     holds_seconds: int = OFFER_HOLDS_SECONDS,
-    crowd: int = 64,
+    crowd: int = CROWDED_CELL_OFFERS,
 ) -> DataFrame:
     """One row per ride with the nearest driver whose latest report says available; nulls if there is none.
 
     Both inputs are valid topic records with an ``event_time``. Ties in whole metres go to the least
     ``driver_id``. A cell is crowded when it holds more than ``crowd`` offers.
     """
-    asked = rides.selectExpr(
+    requests = rides.select(
         "message_id",
         "ride_id",
         "pickup_lat",
         "pickup_long",
-        "unix_micros(event_time) AS asked_at",
-        "floor(unix_seconds(event_time) / 60) AS minute",
+        F.unix_micros("event_time").alias("asked_at"),
+        slot_number("event_time", MINUTE).alias("minute"),
     )
-    visits = into_cells_within(asked, "pickup_lat", "pickup_long", reach_metres, _LEVEL_DEGREES[0])
-    offers, pairs = _offers(reports, holds_seconds), []
+    visits = into_cells_within(requests, "pickup_lat", "pickup_long", reach_metres, _LEVEL_DEGREES[0])
+    offers, candidates = _offers(reports, holds_seconds), []
     for level, degrees in enumerate(_LEVEL_DEGREES):
         offers = materialize(with_cell(offers, DRIVERS, degrees))
         if level:
             visits = materialize(_promising_parts(visits, materialize(_parts(offers)), reach_metres))
-        crowded = materialize(offers.groupBy(*_PLACE).count().where(f"count > {crowd}"))
+        crowded = materialize(offers.groupBy(*_PLACE).count().where(F.col("count") > crowd))
         if crowded.isEmpty():
-            pairs.append(_meet(visits, offers))
+            candidates.append(_meet(visits, offers))
             break
-        pairs.append(_meet(visits, materialize(offers.join(crowded, _PLACE, "left_anti"))))
+        candidates.append(_meet(visits, materialize(offers.join(crowded, _PLACE, "left_anti"))))
         offers = offers.join(crowded, _PLACE, "left_semi")
     else:
-        pairs.append(_meet_at_stands(visits, offers))
-    return _choose(asked, pairs, reach_metres)
+        candidates.append(_meet_at_stands(visits, offers))
+    return _choose(requests, candidates, reach_metres)
 
 
 def _offers(reports: DataFrame, holds_seconds: int) -> DataFrame:
-    """Each available report with the microseconds in which it stands, once per minute that they touch."""
-    last_micro = f"least(unix_micros(next_time) - 1, unix_micros(event_time) + {holds_seconds * MICROS})"
-    first_minute, last_minute = (f"({end} - pmod({end}, {_MINUTE})) DIV {_MINUTE}" for end in ("since", "until"))
+    """Each available report with the first and last microsecond in which it stands, once per minute between."""
+    since = F.unix_micros("event_time")
+    until = F.least(F.unix_micros("next_time") - 1, since + holds_seconds * MICROS)
+    minutes = F.sequence(slot_number("event_time", MINUTE), slot_number(F.timestamp_micros(until), MINUTE))
+    times = since.alias("since"), until.alias("until"), F.explode(minutes).alias("minute")
     return (
         with_next(tracks(reports), "driver_id", "event_time", {"next_time": "event_time"})
-        .where("status = 'available'")
-        .withColumns({"since": F.unix_micros("event_time"), "until": F.expr(last_micro)})
-        .select("driver_id", "driver_lat", "driver_long", "since", "until")
-        .selectExpr("*", f"explode(sequence({first_minute}, {last_minute})) AS minute")
+        .where(F.col("status_no") == STATUS_NO["available"])
+        .select("driver_id", "driver_lat", "driver_long", *times)
     )
 
 
 def _meet(visits: DataFrame, offers: DataFrame) -> DataFrame:
-    return visits.join(offers, _PLACE).where("asked_at BETWEEN since AND until")
+    return visits.join(offers, _PLACE).where(F.col("asked_at").between(F.col("since"), F.col("until")))
 
 
 def _meet_at_stands(visits: DataFrame, offers: DataFrame) -> DataFrame:
@@ -99,35 +105,42 @@ def _meet_at_stands(visits: DataFrame, offers: DataFrame) -> DataFrame:
     first_in_line = (
         _meet(instants, offers)
         .groupBy(*_PLACE, "asked_at", "driver_lat", "driver_long")
-        .agg(F.expr("min(driver_id) AS driver_id"), F.expr("min_by(since, driver_id) AS since"))
+        .agg(F.min("driver_id").alias("driver_id"), F.min_by("since", "driver_id").alias("since"))
     )
     return visits.join(first_in_line, [*_PLACE, "asked_at"])
 
 
-def _seconds_mask(first_micro: str, last_micro: str) -> str:
+def _second_of_minute(micros: Column) -> Column:
+    """The second, counted from the start of the row's ``minute``, that holds a microsecond."""
+    return F.floor((micros - F.col("minute") * (MINUTE * MICROS)) / MICROS).cast("int")
+
+
+def _seconds_mask(first_micro: Column, last_micro: Column) -> Column:
     """One bit for each second of the row's minute from the one that holds ``first_micro`` to that of ``last_micro``."""
-    first = f"greatest(floor(({first_micro} - minute * {_MINUTE}) / {MICROS}), 0)"
-    end = f"least(floor(({last_micro} - minute * {_MINUTE}) / {MICROS}) + 1, 60)"
-    return f"greatest(shiftleft(1L, int({end})) - shiftleft(1L, int({first})), 0)"
+    first = F.greatest(_second_of_minute(first_micro), F.lit(0))
+    end = F.least(_second_of_minute(last_micro) + 1, F.lit(MINUTE))
+    first_bit, end_bit = (F.call_function("shiftleft", F.lit(1).cast("bigint"), second) for second in (first, end))
+    return F.when(end > first, end_bit - first_bit).otherwise(0)
 
 
 def _parts(offers: DataFrame) -> DataFrame:
-    """Per cell, the box around its offers and the seconds in which one stands, filed under the cell one size up."""
+    """Per cell, the box around its offers and the seconds in which one stands, filed under the cell one size up.
+
+    An offer stands for a part of each second in ``maybe_free``, and for the whole of each in ``surely_free``.
+    """
+    since, until = F.col("since"), F.col("until")
     return (
         offers.groupBy(*_PLACE)
         .agg(
-            F.expr("min(driver_lat) AS south"),
-            F.expr("max(driver_lat) AS north"),
-            F.expr("min(driver_long) AS west"),
-            F.expr("max(driver_long) AS east"),
-            F.expr(f"bit_or({_seconds_mask('since', 'until')}) AS maybe_free"),
-            F.expr(f"bit_or({_seconds_mask(f'since + {MICROS - 1}', f'until - {MICROS - 1}')}) AS surely_free"),
-        )
-        .selectExpr(
-            f"* EXCEPT ({', '.join(CELL)})",
-            *(f"{cell} AS part_{cell}" for cell in CELL),
-            *(f"shiftright({cell}, {_SPLIT_BITS}) AS {cell}" for cell in CELL),
+            F.min("driver_lat").alias("south"),
+            F.max("driver_lat").alias("north"),
+            F.min("driver_long").alias("west"),
+            F.max("driver_long").alias("east"),
+            F.bit_or(_seconds_mask(since, until)).alias("maybe_free"),
+            F.bit_or(_seconds_mask(since + (MICROS - 1), until - (MICROS - 1))).alias("surely_free"),
         )
+        .withColumnsRenamed({cell: f"part_{cell}" for cell in CELL})
+        .withColumns({cell: F.shiftright(f"part_{cell}", _SPLIT_BITS) for cell in CELL})
     )
 
 
@@ -136,42 +149,45 @@ def _promising_parts(visits: DataFrame, parts: DataFrame, reach_metres: int) ->
 
     Visits meet the parts twice, to find each ride's bound and to apply it, so that the pairs are never shuffled.
     """
-    second = f"int(pmod(asked_at, {_MINUTE}) DIV {MICROS})"
-    nearest_point = ("least(greatest(pickup_lat, south), north)", "least(greatest(pickup_long, west), east)")
-    farthest_corner = (
-        "if(2 * pickup_lat < south + north, north, south)",
-        "if(2 * pickup_long < west + east, east, west)",
-    )
+    axes = [tuple(map(F.col, names)) for names in (("pickup_lat", "south", "north"), ("pickup_long", "west", "east"))]
+    nearest_point = [F.least(F.greatest(pickup, low), high) for pickup, low, high in axes]
+    farthest_corner = [F.when(2 * pickup < low + high, high).otherwise(low) for pickup, low, high in axes]
     at_least, at_most = (short_metres("pickup_lat", "pickup_long", *end) for end in (nearest_point, farthest_corner))
+    second = _second_of_minute(F.col("asked_at"))
     bounds = (
         visits.join(parts, _PLACE)
-        .where(f"getbit(surely_free, {second}) = 1")
+        .where(F.getbit("surely_free", second) == 1)
         .groupBy("message_id")
         .agg(F.min(at_most).alias("assured"))
     )
     # Whoever rounds to the same whole metre may still win the tie.
-    limit = F.expr(f"least(floor(assured + {_ROUNDING_METRES}D), {reach_metres}) + {_ROUNDING_METRES}D")
+    limit = F.least(F.floor(F.col("assured") + _ROUNDING_METRES), F.lit(reach_metres)) + _ROUNDING_METRES
     return (
         visits.join(bounds, "message_id", "left")
         .join(parts, _PLACE)
-        .where(F.expr(f"getbit(maybe_free, {second}) = 1") & (at_least <= limit))
-        .selectExpr(*(f"part_{name} AS {name}" if name in CELL else name for name in visits.columns))
+        .where((F.getbit("maybe_free", second) == 1) & (at_least <= limit))
+        .withColumns({cell: F.col(f"part_{cell}") for cell in CELL})
+        .select(*visits.columns)
     )
 
 
-def _choose(asked: DataFrame, pairs: list[DataFrame], reach_metres: int) -> DataFrame:
-    """Keep each ride's best pair. Distance and 32-bit driver id are packed to keep the aggregation hash-based."""
-    distance = whole_metres("pickup_lat", "pickup_long", "driver_lat", "driver_long").alias("distance_m")
-    measured = (part.select("message_id", "ride_id", "driver_id", "since", distance) for part in pairs)
-    preference = "shiftleft(bigint(distance_m), 32) + driver_id"
+def _choose(requests: DataFrame, candidates: Sequence[DataFrame], reach_metres: int) -> DataFrame:
+    """Keep each ride's best candidate. A flat-map distance, which is never too long, weeds out most of them first."""
+    north = (F.col("driver_lat") - F.col("pickup_lat")) * METRES_PER_DEGREE
+    east = (F.col("driver_long") - F.col("pickup_long")) * _METRES_PER_LONG_DEGREE
+    distance = whole_metres("pickup_lat", "pickup_long", "driver_lat", "driver_long")
+    # Distance and 32-bit driver id are packed into one number, which keeps the aggregation hash-based.
+    preference = F.shiftleft(F.col("distance_m").cast("bigint"), 32) + F.col("driver_id")
+    best = {
+        "driver_id": F.min_by("driver_id", preference),
+        "distance_m": F.min("distance_m"),
+        "reported_at": F.timestamp_micros(F.min_by("since", preference)),
+    }
     return (
-        reduce(DataFrame.unionByName, measured)
-        .where(f"distance_m <= {reach_metres}")
-        .unionByName(asked.select("message_id", "ride_id"), allowMissingColumns=True)
+        reduce(DataFrame.unionByName, (pairs.drop("until") for pairs in candidates))
+        .where(north * north + east * east <= (reach_metres + 1) ** 2)
+        .select("message_id", "ride_id", "driver_id", "since", distance.alias("distance_m"))
+        .unionByName(requests.select("message_id", "ride_id"), allowMissingColumns=True)
         .groupBy("message_id", "ride_id")
-        .agg(
-            F.expr(f"min_by(driver_id, {preference}) AS driver_id"),
-            F.expr("min(distance_m) AS distance_m"),
-            F.expr(f"timestamp_micros(min_by(since, {preference})) AS reported_at"),
-        )
+        .agg(*(F.when(best["distance_m"] <= reach_metres, value).alias(name) for name, value in best.items()))
     )

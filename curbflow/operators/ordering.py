@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from curbflow.functions.clock import slot_number
+from curbflow.functions.columns import ColumnOrName
 from curbflow.settings import HOUR
 from curbflow.workspace import broadcast_if_small, materialize
 
@@ -20,7 +21,7 @@ ONE_TASK_ROWS = 250_000
 def with_row_number(
     rows: DataFrame,
     name: str,
-    order: Sequence[Column | str],
+    order: Sequence[ColumnOrName],
     group: Sequence[str] = (),
     group_size: str | None = None,
     known_rows: int | None = None,
@@ -31,58 +32,61 @@ def with_row_number(
     who has counted the rows passes ``known_rows``, which spares the slicing if they fit one task.
     ``order`` must leave no ties, and the ``group`` columns must not be null.
     """
+    in_group = Window.partitionBy(*group)
     if known_rows is not None and known_rows <= ONE_TASK_ROWS:
-        whole = Window.partitionBy(*group)
-        sizes = {group_size: F.count("*").over(whole)} if group_size else {}
-        return rows.withColumns({**sizes, name: F.row_number().over(whole.orderBy(*order)).cast("bigint")})
+        sizes = {group_size: F.count("*").over(in_group)} if group_size else {}
+        return rows.withColumns({**sizes, name: F.row_number().over(in_group.orderBy(*order)).cast("bigint")})
 
+    # Ids are consecutive within a slice. They are stored, so that a task which is run again cannot change them.
     in_order = rows.repartitionByRange(*group, *order).sortWithinPartitions(*group, *order)
-    places = ("spark_partition_id() AS _slice", "monotonically_increasing_id() AS _id")
-    sliced = materialize(in_order.selectExpr("*", *places))
-    spans = sliced.groupBy(*group, "_slice").agg(F.expr("count(*) AS _rows"), F.expr("min(_id) AS _first_id"))
-    within_group = f"PARTITION BY {', '.join(group)}" if group else ""
-    offsets = spans.selectExpr(
-        *group,
-        "_slice",
-        f"sum(_rows) OVER ({within_group} ORDER BY _slice) - _rows + 1 - _first_id AS _offset",
-        *([f"sum(_rows) OVER ({within_group}) AS {group_size}"] if group_size else []),
-    )
+    places = {"_slice": F.spark_partition_id(), "_id": F.monotonically_increasing_id()}
+    sliced = materialize(in_order.withColumns(places))
+    spans = sliced.groupBy(*group, "_slice").agg(F.count("*").alias("_rows"), F.min("_id").alias("_first_id"))
+    rows_before = F.sum("_rows").over(in_group.orderBy("_slice")) - F.col("_rows")
+    sizes = [F.sum("_rows").over(in_group).alias(group_size)] if group_size else []
+    offsets = spans.select(*group, "_slice", (rows_before + 1 - F.col("_first_id")).alias("_offset"), *sizes)
     # Without groups there is one offset per slice, however many rows there are.
     numbered = sliced.join(broadcast_if_small(offsets) if group else F.broadcast(offsets), [*group, "_slice"])
-    return numbered.withColumn(name, F.expr("_id + _offset")).drop("_slice", "_id", "_offset")
+    return numbered.withColumn(name, F.col("_id") + F.col("_offset")).drop("_slice", "_id", "_offset")
 
 
 def with_previous(rows: DataFrame, key: str, time: str, columns: Mapping[str, str]) -> DataFrame:
     """Add, as new name to old, columns of the key's row before in time. A key's times must be distinct."""
-    return _with_neighbour(rows, key, time, "ASC", columns)
+    return _with_neighbour(rows, key, time, F.asc(time), columns)
 
 
 def with_next(rows: DataFrame, key: str, time: str, columns: Mapping[str, str]) -> DataFrame:
     """Add, as new name to old, columns of the key's row after in time. A key's times must be distinct."""
-    return _with_neighbour(rows, key, time, "DESC", columns)
-
-
-def _with_neighbour(rows: DataFrame, key: str, time: str, direction: str, columns: Mapping[str, str]) -> DataFrame:
-    in_slice = f"OVER (PARTITION BY {key}, _slice ORDER BY {time} {direction})"
-    across_slices = f"OVER (PARTITION BY {key} ORDER BY {time} {direction})"
-    marked = rows.withColumn("_slice", slot_number(time, SLICE_SECONDS)).selectExpr(
-        "*",
-        *(f"lag({old}) {in_slice} AS {new}" for new, old in columns.items()),
-        f"lag({time}) {in_slice} IS NULL AS _opens",
-        f"lead({time}) {in_slice} IS NULL AS _closes",
+    return _with_neighbour(rows, key, time, F.desc(time), columns)
+
+
+def _with_neighbour(rows: DataFrame, key: str, time: str, order: Column, columns: Mapping[str, str]) -> DataFrame:
+    """The row that opens a slice finds its neighbour among the rows that close the key's other slices."""
+    in_slice = Window.partitionBy(key, "_slice").orderBy(order)
+    across_slices = Window.partitionBy(key).orderBy(order)
+    marked = rows.withColumn("_slice", slot_number(time, SLICE_SECONDS)).withColumns(
+        {
+            **{new: F.lag(old).over(in_slice) for new, old in columns.items()},
+            "_opens": F.lag(time).over(in_slice).isNull(),
+            "_closes": F.lead(time).over(in_slice).isNull(),
+        }
     )
+    opens = F.col("_opens")
     seams = (
-        marked.where("_opens OR _closes")
-        .withColumns({new: F.expr(f"lag({old}) {across_slices}") for new, old in columns.items()})
-        .where("_opens")
+        marked.where(opens | F.col("_closes"))
+        .withColumns({new: F.lag(old).over(across_slices) for new, old in columns.items()})
+        .where(opens)
     )
-    return marked.where("NOT _opens").unionByName(seams).drop("_slice", "_opens", "_closes")
+    return marked.where(~opens).unionByName(seams).drop("_slice", "_opens", "_closes")
 
 
 def with_running_max(rows: DataFrame, name: str, value: str, time: str) -> DataFrame:
-    """Add the greatest ``value`` of all rows at or before each row's time. ``rows`` is read twice."""
+    """Add the greatest ``value`` of all rows at or before each row's time. ``rows`` is read twice.
+
+    Only one row per slice goes through the window that spans all time.
+    """
     sliced = rows.withColumn("_slice", slot_number(time, SLICE_SECONDS))
     earlier_slices = Window.orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     carried = sliced.groupBy("_slice").agg(F.max(F.max(value)).over(earlier_slices).alias("_carried"))
-    running = F.expr(f"greatest(_carried, max({value}) OVER (PARTITION BY _slice ORDER BY {time}))")
+    running = F.greatest("_carried", F.max(value).over(Window.partitionBy("_slice").orderBy(time)))
     return sliced.join(carried, "_slice").withColumn(name, running).drop("_slice", "_carried")

@@ -1,23 +1,30 @@
-"""From raw messages to typed records, on tables and streams alike."""
+"""From raw messages to typed records, on tables and streams alike.
 
-from pyspark.sql import DataFrame
+Payloads and clocks are parsed inside a one-row generator. Spark does not push filters through a generator,
+so it cannot copy the costly parse into each later filter.
+"""
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from curbflow.functions.clock import parse_instant
 from curbflow.sources.feeds import Feed
 
 
-def parse_messages(messages: DataFrame, feed: Feed) -> DataFrame:
+def parse_messages(messages: DataFrame, feed: Feed, keep_payload: bool = False) -> DataFrame:
     """One record per message. A wrongly typed field is null, and so is every field of a broken payload.
 
-    The payload is parsed inside a generator, which keeps Spark from copying the parse into each
-    later filter. Only payloads that the parser complained about are checked for being whole.
+    Spark would keep the leading fields of a payload that is cut off. The few payloads that its parser
+    complains about are therefore checked for being whole.
     """
-    schema, options = f"{feed.schema}, complaint STRING", "map('columnNameOfCorruptRecord', 'complaint')"
-    parsed = messages.selectExpr("*", f"explode(array(from_json(value, '{schema}', {options}))) AS payload")
-    is_whole = "payload.complaint IS NULL OR json_object_keys(payload.complaint) IS NOT NULL"
-    fields = ", ".join(f"payload.{name}" for name in feed.fields)
-    return parsed.selectExpr("message_id", f"inline(array(if({is_whole}, struct({fields}), NULL)))", "received_at")
+    payload = F.from_json("value", f"{feed.schema}, complaint STRING", {"columnNameOfCorruptRecord": "complaint"})
+    is_whole = F.isnull("complaint") | F.json_object_keys("complaint").isNotNull()
+    return messages.select("*", F.inline(F.array(payload))).select(
+        "message_id",
+        *(F.when(is_whole, F.col(field)).alias(field) for field in feed.fields),
+        "received_at",
+        *(["value"] if keep_payload else []),
+    )
 
 
 def with_event_time(records: DataFrame) -> DataFrame:
@@ -26,36 +33,43 @@ def with_event_time(records: DataFrame) -> DataFrame:
 
 
 def timed(records: DataFrame) -> DataFrame:
-    """The records whose clock is readable, with ``event_time``. The generator has it read only once."""
-    return records.withColumn("event_time", F.explode(F.array(parse_instant("timestamp")))).where(
-        "event_time IS NOT NULL"
-    )
+    """The records whose clock is readable, with ``event_time``."""
+    event_time = F.explode(F.array(parse_instant("timestamp")))
+    return records.withColumn("event_time", event_time).where(F.isnotnull("event_time"))
 
 
 def payload_fields(messages: DataFrame, feed: Feed) -> DataFrame:
     """How often and since when each top-level field arrives with each JSON type.
 
-    A payload that is no JSON object counts as ``unreadable`` under the empty name. Variants do not
-    tell ``1.0`` or ``1e3`` from a huge integer, so those rare numbers are looked up as text.
+    A payload that is no JSON object counts as ``unreadable`` under the empty name.
     """
-    kinds = "transform_values(try_cast(try_parse_json(value) AS MAP<STRING, VARIANT>), (k, v) -> schema_of_variant(v))"
-    fields = messages.selectExpr("*", f"explode(coalesce({kinds}, map('', ''))) AS (field_name, kind)")
-    json_type = """CASE
-        WHEN kind = 'BIGINT' THEN 'integer'
-        WHEN kind = 'STRING' THEN 'string'
-        WHEN kind LIKE 'DECIMAL%' AND kind NOT LIKE '%,0)' THEN 'decimal'
-        WHEN kind = 'BOOLEAN' THEN 'boolean'
-        WHEN kind = 'VOID' THEN 'null'
-        WHEN kind LIKE 'ARRAY%' THEN 'array'
-        WHEN kind LIKE 'OBJECT%' THEN 'object'
-        WHEN kind = '' THEN 'unreadable'
-        WHEN from_json(value, 'MAP<STRING, STRING>')[field_name] RLIKE '^-?[0-9]+$' THEN 'integer'
-        ELSE 'decimal'
-    END AS json_type"""
-    in_schema = F.col("field_name").isin(*feed.fields).alias("in_schema")
-    usage = fields.groupBy("field_name", F.expr(json_type)).agg(
-        F.expr("count(*) AS message_count"),
-        F.expr("min(received_at) AS first_received"),
-        F.expr("max(received_at) AS last_received"),
+    fields = F.try_parse_json("value").try_cast("MAP<STRING, VARIANT>")
+    sql_types = F.transform_values(fields, lambda name, value: F.schema_of_variant(value))
+    no_object = F.create_map(F.lit(""), F.lit(None))
+    return (
+        messages.select("*", F.explode(F.coalesce(sql_types, no_object)).alias("field_name", "sql_type"))
+        .groupBy("field_name", _json_type(F.col("sql_type")).alias("json_type"))
+        .agg(
+            F.col("field_name").isin(*feed.fields).alias("in_schema"),
+            F.count("*").alias("message_count"),
+            F.min("received_at").alias("first_received"),
+            F.max("received_at").alias("last_received"),
+        )
+    )
+
+
+def _json_type(sql_type: Column) -> Column:
+    """Variants do not tell ``1.0`` or ``1e3`` from a huge integer, so those rare numbers are looked up as text."""
+    as_written = F.from_json("value", "MAP<STRING, STRING>")[F.col("field_name")]
+    return (
+        F.when(sql_type.isNull(), "unreadable")
+        .when(sql_type == "BIGINT", "integer")
+        .when(sql_type == "STRING", "string")
+        .when(sql_type.startswith("DECIMAL") & ~sql_type.endswith(",0)"), "decimal")
+        .when(sql_type == "BOOLEAN", "boolean")
+        .when(sql_type == "VOID", "null")
+        .when(sql_type.startswith("ARRAY"), "array")
+        .when(sql_type.startswith("OBJECT"), "object")
+        .when(as_written.rlike("^-?[0-9]+$"), "integer")
+        .otherwise("decimal")
     )
-    return usage.select("field_name", "json_type", in_schema, "message_count", "first_received", "last_received")

@@ -25,26 +25,27 @@ def dense_regions(
     cells = materialize(
         with_cell(rides, degrees=degrees)
         .groupBy(slot_number("event_time", slot_seconds).alias("slot"), *CELL)
-        .agg(F.expr("count(*) AS rides"), F.expr("sum(pickup_lat) AS lat_sum"), F.expr("sum(pickup_long) AS long_sum"))
-        .where(f"rides >= {min_rides}")
-        .selectExpr("*", f"slot * {_SLOT_STRIDE} + lat_cell * {_LAT_STRIDE} + long_cell AS label")
+        .agg(F.count("*").alias("rides"), F.sum("pickup_lat").alias("lat_sum"), F.sum("pickup_long").alias("long_sum"))
+        .where(F.col("rides") >= min_rides)
+        .withColumn("cell_id", F.col("slot") * _SLOT_STRIDE + F.col("lat_cell") * _LAT_STRIDE + F.col("long_cell"))
     )
-    neighbours = ", ".join(f"label + {step}" for step in _FORWARD_STEPS)
-    links = cells.selectExpr("label AS a", "slot AS from_slot", f"explode(array({neighbours})) AS b").join(
-        cells.selectExpr("label AS b", "slot AS to_slot"), "b"
+    links = (
+        cells.select("slot", F.col("cell_id").alias("a"), F.explode(F.lit(_FORWARD_STEPS)).alias("step"))
+        .select(F.col("slot").alias("block"), "a", (F.col("a") + F.col("step")).alias("b"))
+        .join(cells.select(F.col("cell_id").alias("b")), "b", "left_semi")
     )
     return (
-        _merge_labels(cells.selectExpr("*", "label AS cell"), links, fan_in)
+        _merge_labels(cells.withColumn("label", F.col("cell_id")), links, fan_in)
         .groupBy("label")
         .agg(
-            F.expr(f"timestamp_seconds(min(slot) * {slot_seconds}) AS start_time"),
-            F.expr("min_by(lat_cell, cell) AS first_lat_cell"),
-            F.expr("min_by(long_cell, cell) AS first_long_cell"),
-            F.expr(f"timestamp_seconds((max(slot) + 1) * {slot_seconds}) AS end_time"),
-            F.expr("count(*) AS cell_count"),
-            F.expr("sum(rides) AS ride_count"),
-            F.expr("sum(lat_sum) / sum(rides) AS center_lat"),
-            F.expr("sum(long_sum) / sum(rides) AS center_long"),
+            F.timestamp_seconds(F.min("slot") * slot_seconds).alias("start_time"),
+            F.min_by("lat_cell", "cell_id").alias("first_lat_cell"),
+            F.min_by("long_cell", "cell_id").alias("first_long_cell"),
+            F.timestamp_seconds((F.max("slot") + 1) * slot_seconds).alias("end_time"),
+            F.count("*").alias("cell_count"),
+            F.sum("rides").alias("ride_count"),
+            (F.sum("lat_sum") / F.sum("rides")).alias("center_lat"),
+            (F.sum("long_sum") / F.sum("rides")).alias("center_long"),
         )
         .drop("label")
     )
@@ -53,21 +54,20 @@ def dense_regions(
 def _merge_labels(cells: DataFrame, links: DataFrame, fan_in: int) -> DataFrame:
     """Give linked cells the least label of their region, in passes that grow with the log of the time covered.
 
-    Each pass solves blocks of ``fan_in`` slots in parallel. The links between blocks are left for the next
-    pass, where a block counts as one slot. A task thus sees the town's cells ``fan_in`` times at most.
+    Each pass solves blocks of ``fan_in`` slots in parallel, so a task sees the town's cells ``fan_in`` times
+    at most. A label on the border between two blocks gets an answer from both. Those two answers are linked in
+    the next pass, where a block counts as one slot.
     """
     while True:
-        # Division towards zero brings any two slots together in the end, also on either side of 1970.
-        links = links.selectExpr("a", "b", f"from_slot DIV {fan_in} AS from_slot", f"to_slot DIV {fan_in} AS to_slot")
-        blocks = links.where("from_slot = to_slot").groupBy("to_slot")
-        merged = materialize(blocks.applyInPandas(solvers.least_connected, "label BIGINT, least BIGINT"))
-        cells = _relabel(cells, "label", merged)
-        links = links.where("from_slot <> to_slot")
-        links = materialize(_relabel(_relabel(links, "a", merged), "b", merged).distinct())
+        answers = materialize(
+            links.withColumn("block", F.floor(F.col("block") / fan_in))
+            .groupBy("block")
+            .applyInPandas(solvers.least_connected, "block BIGINT, label BIGINT, least BIGINT")
+            .groupBy("label")
+            .agg(F.min("block").alias("block"), F.min("least").alias("a"), F.max("least").alias("b"))
+        )
+        relabelled = cells.join(answers.select("label", "a"), "label", "left")
+        cells = relabelled.withColumn("label", F.coalesce("a", "label")).drop("a")
+        links = answers.where(F.col("a") != F.col("b")).drop("label")
         if links.isEmpty():
             return cells
-
-
-def _relabel(rows: DataFrame, column: str, merged: DataFrame) -> DataFrame:
-    joined = rows.join(merged.withColumnRenamed("label", column), column, "left")
-    return joined.withColumn(column, F.expr(f"coalesce(least, {column})")).drop("least")

@@ -1,88 +1,92 @@
 """Condensing the timed rows of a key into runs and sessions, without giving one task a whole key."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from curbflow.functions.clock import MICROS, slot_number
+from curbflow.functions.clock import seconds_between, slot_number
 from curbflow.operators.ordering import SLICE_SECONDS
 
+# Given the columns of two consecutive rows by name: the length of the link between them, or null for none.
+Link = Callable[[Mapping[str, Column], Mapping[str, Column]], Column]
 
-def collapse_runs(rows: DataFrame, key: str, columns: Sequence[str], link: Column, min_rows: int = 1) -> DataFrame:
-    """One row per maximal chain of linked rows. The ``event_time`` values of a key must be distinct.
 
-    ``link`` sees a row's ``event_time`` and ``columns`` as ``first_<name>``, and those of the row before as
-    ``previous_<name>``. It gives the length of the link between both, or null to start a new run. A run has
-    ``first_<name>``, ``last_<name>``, ``row_count``, its summed ``length``, and ``next_time``, when the
-    following row came.
+def collapse_runs(rows: DataFrame, key: str, columns: Sequence[str], link: Link, min_rows: int = 1) -> DataFrame:
+    """One row per maximal chain of at least ``min_rows`` linked rows. A key's event times must be distinct.
 
-    Runs are formed within time slices first. Only those that touch the edge of a slice meet per key.
+    For ``event_time`` and each of ``columns``, a run has ``first_<name>`` and ``last_<name>``. It also has its
+    ``row_count``, the summed ``length`` of its links, and ``next_time``, when the key's following row came.
+
+    Runs are formed within time slices first. Only those that touch the edge of a slice then meet per key.
     """
     names = ["event_time", *columns]
-    in_slice = f"OVER (PARTITION BY {key}, _slice ORDER BY first_event_time)"
-    singles = (
+    in_slice = Window.partitionBy(key, "_slice").orderBy("first_event_time")
+    length = link(*({name: F.col(f"{prefix}_{name}") for name in names} for prefix in ("previous", "first")))
+    single_rows = (
         rows.withColumn("_slice", slot_number("event_time", SLICE_SECONDS))
         .repartition(key, "_slice")
-        .selectExpr(key, "_slice", *(f"{name} AS {end}_{name}" for end in ("first", "last") for name in names))
-        .selectExpr(
-            "*",
-            "1L AS row_count",
-            "0D AS length",
-            "timestamp(NULL) AS next_time",
-            f"lag(first_event_time) {in_slice} IS NULL AS _opens",
-            f"lead(first_event_time) {in_slice} IS NULL AS _closes",
+        .select(key, "_slice", *(F.col(name).alias(f"{end}_{name}") for end in ("first", "last") for name in names))
+        .withColumns(
+            {
+                "row_count": F.lit(1),
+                "length": F.lit(0.0),
+                "next_time": F.lit(None).cast("timestamp"),
+                "_opens": F.lag("first_event_time").over(in_slice).isNull(),
+                "_closes": F.lead("first_event_time").over(in_slice).isNull(),
+            }
         )
     )
-    pieces = _join_pieces(singles, key, names, link).where(f"row_count >= {min_rows} OR _opens OR _closes")
-    at_seams = pieces.withColumn("_slice", F.expr("if(_opens OR _closes, NULL, _slice)"))
-    runs = _join_pieces(at_seams, key, names, F.when(F.col("_opens"), link))
-    return runs.where(f"row_count >= {min_rows}").drop("_slice", "_opens", "_closes")
+    long_enough, at_seam = F.col("row_count") >= min_rows, F.col("_opens") | F.col("_closes")
+    pieces = _join_pieces(single_rows, key, names, in_slice, length).where(long_enough | at_seam)
+    # The pieces at seams leave their slices for one that the whole key shares.
+    regrouped = pieces.withColumn("_slice", F.when(~at_seam, F.col("_slice")))
+    runs = _join_pieces(regrouped, key, names, in_slice, F.when(F.col("_opens"), length))
+    return runs.where(long_enough).drop("_slice", "_opens", "_closes")
 
 
-def _join_pieces(pieces: DataFrame, key: str, names: Sequence[str], link: Column) -> DataFrame:
-    in_slice = f"OVER (PARTITION BY {key}, _slice ORDER BY first_event_time)"
-    numbered = (
-        pieces.selectExpr(
-            "*",
-            *(f"lag(last_{name}) {in_slice} AS previous_{name}" for name in names),
-            f"lead(first_event_time) {in_slice} AS _following",
+def _join_pieces(pieces: DataFrame, key: str, names: Sequence[str], in_slice: WindowSpec, length: Column) -> DataFrame:
+    """Merge each piece of a run with the one before it in its slice, unless ``length`` is null."""
+    neighbours = {f"previous_{name}": F.lag(f"last_{name}").over(in_slice) for name in names}
+    return (
+        pieces.withColumns({**neighbours, "_following": F.lead("first_event_time").over(in_slice)})
+        .withColumn("_link", length)
+        .withColumn("_run", F.count_if(F.isnull("_link")).over(in_slice))
+        .groupBy(key, "_slice", "_run")
+        .agg(
+            *(F.min_by(f"first_{name}", "first_event_time").alias(f"first_{name}") for name in names),
+            *(F.max_by(f"last_{name}", "first_event_time").alias(f"last_{name}") for name in names),
+            F.sum("row_count").alias("row_count"),
+            F.sum(F.col("length") + F.zeroifnull("_link")).alias("length"),
+            F.max_by(F.coalesce("next_time", "_following"), "first_event_time").alias("next_time"),
+            F.bool_or("_opens").alias("_opens"),
+            F.bool_or("_closes").alias("_closes"),
         )
-        .withColumn("_link", link)
-        .selectExpr("*", f"count_if(_link IS NULL) {in_slice} AS _run")
+        .drop("_run")
     )
-    totals = [
-        *(f"min_by(first_{name}, first_event_time) AS first_{name}" for name in names),
-        *(f"max_by(last_{name}, first_event_time) AS last_{name}" for name in names),
-        "sum(row_count) AS row_count",
-        "sum(length + coalesce(_link, 0)) AS length",
-        "max_by(coalesce(next_time, _following), first_event_time) AS next_time",
-        "bool_or(_opens) AS _opens",
-        "bool_or(_closes) AS _closes",
-    ]
-    return numbered.groupBy(key, "_slice", "_run").agg(*map(F.expr, totals)).drop("_run")
 
 
-def session_pieces(rows: DataFrame, key: str, gap_seconds: int, *totals: str) -> DataFrame:
+def session_pieces(rows: DataFrame, key: str, gap_seconds: int, *totals: Column) -> DataFrame:
     """Reduce rows to ``first_time``, ``last_time`` and ``totals`` per key and slot of one gap's length.
 
     No session can end inside such a slot. Its rows are combined before the shuffle, so what is left of
     a key is bounded by the time it spans and not by how much it sent.
     """
-    times = ("min(event_time) AS first_time", "max(event_time) AS last_time")
-    slot = slot_number("event_time", gap_seconds).alias("_slot")
-    return rows.groupBy(key, slot).agg(*map(F.expr, (*times, *totals))).drop("_slot")
+    return (
+        rows.groupBy(key, slot_number("event_time", gap_seconds).alias("_slot"))
+        .agg(F.min("event_time").alias("first_time"), F.max("event_time").alias("last_time"), *totals)
+        .drop("_slot")
+    )
 
 
-def join_sessions(pieces: DataFrame, key: str, gap_seconds: int, *totals: str) -> DataFrame:
+def join_sessions(pieces: DataFrame, key: str, gap_seconds: int, *totals: Column) -> DataFrame:
     """Join pieces, or earlier sessions, that overlap or lie at most one gap apart."""
-    in_time = f"PARTITION BY {key} ORDER BY first_time"
-    reached = f"max(last_time) OVER ({in_time} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
-    times = ("min(first_time) AS first_time", "max(last_time) AS last_time")
+    in_time = Window.partitionBy(key).orderBy("first_time")
+    reached = F.max("last_time").over(in_time.rowsBetween(Window.unboundedPreceding, -1))
     return (
-        pieces.selectExpr("*", f"unix_micros(first_time) - unix_micros({reached}) > {gap_seconds * MICROS} AS _breaks")
-        .selectExpr("*", f"count_if(_breaks) OVER ({in_time}) AS _session")
+        pieces.withColumn("_breaks", seconds_between(reached, "first_time") > gap_seconds)
+        .withColumn("_session", F.count_if("_breaks").over(in_time))
         .groupBy(key, "_session")
-        .agg(*map(F.expr, (*times, *totals)))
+        .agg(F.min("first_time").alias("first_time"), F.max("last_time").alias("last_time"), *totals)
         .drop("_session")
     )

@@ -7,7 +7,7 @@ from collections.abc import Callable
 import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from curbflow.functions.geo import EARTH_RADIUS_KM
@@ -18,13 +18,6 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 _EARTH_DIAMETER_METRES = 2000.0 * EARTH_RADIUS_KM
 
 
-def spread(rows: DataFrame, *keys: str) -> DataFrame:
-    """Shuffle groups over all cores. Left alone, Spark would size tasks by bytes and not by solving time."""
-    spark = rows.sparkSession
-    tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    return rows.repartition(tasks, *keys)
-
-
 def per_row(solver: Callable, result_type: str) -> Callable[..., Column]:
     """Apply a solver to columns in which each row holds one group as arrays; many groups share an Arrow batch."""
 
@@ -36,7 +29,7 @@ def per_row(solver: Callable, result_type: str) -> Callable[..., Column]:
 
 
 def least_connected(links: pd.DataFrame) -> pd.DataFrame:
-    """For the links between ``a`` and ``b``: each ``label`` with ``least``, the least one it is connected to."""
+    """For one block's links from ``a`` to ``b``: each ``label`` with ``least``, the least one it is connected to."""
     labels, ends = np.unique(np.concatenate([links["a"], links["b"]]), return_inverse=True)
     ends, root = ends.reshape(2, -1), np.arange(len(labels))
     while ends.size:
@@ -45,10 +38,12 @@ def least_connected(links: pd.DataFrame) -> pd.DataFrame:
             root = root[root]
         ends = root[ends]
         ends = ends[:, ends[0] != ends[1]]
-    return pd.DataFrame({"label": labels, "least": labels[root]})
+    return pd.DataFrame({"block": links["block"].iat[0], "label": labels, "least": labels[root]})
 
 
-def nearest_first(ride_lat, ride_long, driver_lat, driver_long, reach: int) -> np.ndarray:
+def nearest_first(
+    ride_lat: np.ndarray, ride_long: np.ndarray, driver_lat: np.ndarray, driver_long: np.ndarray, reach: int
+) -> np.ndarray:
     """For each ride the index of its driver, or -1, when pairs are taken by metres, ride and driver.
 
     Stepping to the nearest unpaired partner again and again ends at two points that choose each other,
@@ -92,7 +87,7 @@ def nearest_first(ride_lat, ride_long, driver_lat, driver_long, reach: int) -> n
     return partners
 
 
-def cheapest_moves(lat_cell, long_cell, shortage) -> list[dict[str, int]]:
+def cheapest_moves(lat_cell: np.ndarray, long_cell: np.ndarray, shortage: np.ndarray) -> list[dict[str, int]]:
     """Bring as many spare drivers as possible to lacking zones in the fewest steps; zones go by their index.
 
     This is the primal-dual method: drivers are sent along routes whose cost equals the difference of two

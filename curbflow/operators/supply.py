@@ -1,51 +1,61 @@
 """Rides set against free drivers. Inputs are valid rides and valid reports with an ``event_time``."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from curbflow.functions.bands import recommendation
 from curbflow.functions.clock import slot_start
+from curbflow.functions.columns import sum_if
 from curbflow.functions.grid import CELL, block_steps, zone_id
 from curbflow.operators import solvers
 from curbflow.operators.tracks import free_drivers
 from curbflow.operators.zones import with_cell
 from curbflow.settings import HOUR, WINDOW_SECONDS
 from curbflow.sources.feeds import DRIVERS
+from curbflow.workspace import broadcast_if_small, spread
+
+_MOVES_TYPE = "ARRAY<STRUCT<source: INT, target: INT, drivers: BIGINT, steps: INT>>"
 
 
 def balance(rides: DataFrame, reports: DataFrame) -> DataFrame:
     """``ride_count``, ``free_drivers`` and their difference, ``shortage``, per window and cell."""
-    wanted = with_cell(rides).withColumn("window_start", slot_start("event_time", WINDOW_SECONDS))
-    offered = with_cell(free_drivers(reports, WINDOW_SECONDS, "window_start"), DRIVERS)
+    wanted = with_cell(rides).select(slot_start("event_time", WINDOW_SECONDS).alias("window_start"), *CELL)
+    offered = with_cell(free_drivers(reports, WINDOW_SECONDS, "window_start"), DRIVERS).select("window_start", *CELL)
     return (
-        wanted.selectExpr("window_start", *CELL, "true AS is_ride")
-        .unionByName(offered.selectExpr("window_start", *CELL, "false AS is_ride"))
+        wanted.withColumn("is_ride", F.lit(True))
+        .unionByName(offered.withColumn("is_ride", F.lit(False)))
         .groupBy("window_start", *CELL)
-        .agg(F.expr("count_if(is_ride) AS ride_count"), F.expr("count_if(NOT is_ride) AS free_drivers"))
-        .selectExpr("*", "ride_count - free_drivers AS shortage")
+        .agg(F.count_if("is_ride").alias("ride_count"), F.count_if(~F.col("is_ride")).alias("free_drivers"))
+        .withColumn("shortage", F.col("ride_count") - F.col("free_drivers"))
     )
 
 
 def nearby_advice(rides: DataFrame, reports: DataFrame) -> DataFrame:
     """For each driver who ends an hour free, the busiest of their own and the neighbouring zones.
 
-    The choice is made once per zone and hour, and drivers only look it up.
+    Ties go to the driver's own zone, then to the least cell. The choice is made once per zone and hour, and
+    drivers only look it up.
     """
-    demand = with_cell(rides).groupBy(slot_start("event_time", HOUR).alias("hour_start"), *CELL).count()
-    preference = "struct(-count, lat_step <> 0 OR long_step <> 0, lat_cell, long_cell, count)"
+    is_a_move = (F.col("lat_step") != 0) | (F.col("long_step") != 0)
     choices = (
-        demand.select("*", block_steps())
-        .groupBy("hour_start", F.expr("lat_cell + lat_step AS lat_cell"), F.expr("long_cell + long_step AS long_cell"))
-        .agg(F.expr(f"min({preference}) AS best"))
+        with_cell(rides)
+        .groupBy(slot_start("event_time", HOUR).alias("hour_start"), *CELL)
+        .agg(F.count("*").alias("rides"))
+        .select("*", block_steps())
+        .withColumn("target", F.struct(-F.col("rides"), is_a_move, *CELL, "rides"))
+        .withColumns({f"{axis}_cell": F.col(f"{axis}_cell") + F.col(f"{axis}_step") for axis in ("lat", "long")})
+        .groupBy("hour_start", *CELL)
+        .agg(F.min("target").alias("target"))
     )
     drivers = with_cell(free_drivers(reports, HOUR, "hour_start"), DRIVERS)
-    return drivers.join(choices, ["hour_start", *CELL], "left").select(
+    demand = F.zeroifnull("target.rides")
+    return drivers.join(broadcast_if_small(choices), ["hour_start", *CELL], "left").select(
         "driver_id",
         "hour_start",
         zone_id().alias("zone_id"),
-        zone_id("coalesce(best.lat_cell, lat_cell)", "coalesce(best.long_cell, long_cell)").alias("target_zone_id"),
-        F.expr("coalesce(best.count, 0) AS ride_demand"),
-        recommendation("coalesce(best.count, 0)").alias("recommendation"),
+        zone_id(*(F.coalesce(f"target.{cell}", cell) for cell in CELL)).alias("target_zone_id"),
+        demand.alias("ride_demand"),
+        recommendation(demand).alias("recommendation"),
     )
 
 
@@ -54,38 +64,38 @@ def rebalancing_plans(balances: DataFrame) -> DataFrame:
 
     Each plan is a transport problem between at most all zones of the town, however many drivers there are.
     """
-    zones = solvers.spread(balances.where("shortage <> 0"), "window_start")
-    windows = (
-        zones.groupBy("window_start")
+    shortage = F.col("shortage")
+    cheapest_moves = solvers.per_row(solvers.cheapest_moves, _MOVES_TYPE)
+    return (
+        spread(balances.where(shortage != 0), "window_start")
+        .groupBy("window_start")
         .agg(
-            F.expr("sum(greatest(shortage, 0)) AS lacking_drivers"),
-            F.expr("sum(greatest(-shortage, 0)) AS spare_drivers"),
-            F.expr("sort_array(collect_list(struct(lat_cell, long_cell, shortage))) AS zones"),
+            sum_if(shortage > 0, shortage).alias("lacking_drivers"),
+            sum_if(shortage < 0, -shortage).alias("spare_drivers"),
+            F.sort_array(F.collect_list(F.struct(*CELL, "shortage"))).alias("zones"),
         )
-        .where("lacking_drivers > 0 AND spare_drivers > 0")
+        .where(F.least("lacking_drivers", "spare_drivers") > 0)
+        .withColumn("moves", cheapest_moves("zones.lat_cell", "zones.long_cell", "zones.shortage"))
     )
-    move = "STRUCT<source: INT, target: INT, drivers: BIGINT, steps: INT>"
-    plan = solvers.per_row(solvers.cheapest_moves, f"ARRAY<{move}>")
-    return windows.withColumn("moves", plan("zones.lat_cell", "zones.long_cell", "zones.shortage"))
 
 
 def planned_moves(plans: DataFrame) -> DataFrame:
     """One row per window and pair of zones between which drivers are to move."""
-    return plans.selectExpr("window_start", "zones", "inline(moves)").select(
-        "window_start",
-        zone_id("zones[source].lat_cell", "zones[source].long_cell").alias("from_zone_id"),
-        zone_id("zones[target].lat_cell", "zones[target].long_cell").alias("to_zone_id"),
-        "drivers",
-        "steps",
-    )
+
+    def zone_of(index: str) -> Column:
+        return zone_id(*(F.get("zones", index)[cell] for cell in CELL))
+
+    ends = zone_of("source").alias("from_zone_id"), zone_of("target").alias("to_zone_id")
+    return plans.select("window_start", "zones", F.inline("moves")).select("window_start", *ends, "drivers", "steps")
 
 
 def plan_totals(plans: DataFrame) -> DataFrame:
     """Per window, how many drivers its plan moves and how many steps between cells they take in all."""
-    return plans.selectExpr(
+    zero = F.lit(0).cast("bigint")
+    return plans.select(
         "window_start",
         "lacking_drivers",
         "spare_drivers",
-        "aggregate(moves, 0L, (total, move) -> total + move.drivers) AS moved_drivers",
-        "aggregate(moves, 0L, (total, move) -> total + move.drivers * move.steps) AS total_steps",
+        F.aggregate("moves", zero, lambda total, move: total + move.drivers).alias("moved_drivers"),
+        F.aggregate("moves", zero, lambda total, move: total + move.drivers * move.steps).alias("total_steps"),
     )

@@ -2,15 +2,16 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from curbflow.functions.bands import pricing_status, surge_multiplier
-from curbflow.functions.clock import slot_start, utc_hour
+from curbflow.functions.clock import slot_number, slot_start, utc_hour
+from curbflow.functions.columns import sum_if
 from curbflow.operators.ordering import with_row_number
 from curbflow.operators.validation import is_valid
 from curbflow.operators.windows import per_window
-from curbflow.settings import PRICE_BANDS, WINDOW_SECONDS, PriceBand
+from curbflow.settings import PRICE_BANDS, SURGE_FROM_RIDES, WINDOW_SECONDS, PriceBand
 from curbflow.sources.feeds import RIDES
 
 PRICE_TABLE = "fact_surge_pricing"
@@ -21,7 +22,7 @@ PRICE_SCHEMA = (
 
 def window_counts(rides: DataFrame) -> DataFrame:
     """``ride_count`` per window. A record without a ride id opens its window but is not counted."""
-    return per_window(rides, "count(ride_id) AS ride_count")
+    return per_window(rides, F.count("ride_id").alias("ride_count"))
 
 
 def with_price(counts: DataFrame, bands: Sequence[PriceBand] = PRICE_BANDS) -> DataFrame:
@@ -44,61 +45,59 @@ def current_prices(versions: DataFrame) -> DataFrame:
 
     Versions are unmarked, but a count only grows, so the greatest count is the newest.
     """
-    newest = "max(struct(ride_count, window_end, surge_multiplier, pricing_status)) AS newest"
-    return (
-        versions.groupBy("window_start")
-        .agg(F.expr(newest), F.expr("count(*) AS stored_versions"))
-        .selectExpr(
-            "window_start",
-            "newest.window_end",
-            "newest.ride_count",
-            "newest.surge_multiplier",
-            "newest.pricing_status",
-            "stored_versions",
-        )
+    newest = F.max(F.struct("ride_count", "window_end", "surge_multiplier", "pricing_status"))
+    fields = ("window_end", "ride_count", "surge_multiplier", "pricing_status")
+    return versions.groupBy("window_start").agg(
+        *(newest[field].alias(field) for field in fields), F.count("*").alias("stored_versions")
     )
 
 
 def episodes(rides: DataFrame) -> DataFrame:
-    """Unbroken stretches of windows with a raised price, each with its busiest window."""
-    surging = window_counts(rides).where(f"ride_count >= {PRICE_BANDS[1].from_rides}")
-    calm_before = F.expr(f"unix_seconds(window_start) DIV {WINDOW_SECONDS} - place")
+    """Unbroken stretches of windows with a raised price, each with its busiest window.
+
+    Along such a stretch, a window's number and its place among the surging windows rise together.
+    """
+    surging = window_counts(rides).where(F.col("ride_count") >= SURGE_FROM_RIDES)
     return (
         with_row_number(surging, "place", ["window_start"])
-        .groupBy(calm_before)
+        .groupBy((slot_number("window_start", WINDOW_SECONDS) - F.col("place")).alias("episode"))
         .agg(
-            F.expr("min(window_start) AS episode_start"),
-            F.expr("max(window_end) AS episode_end"),
-            F.expr("count(*) AS window_count"),
-            F.expr("sum(ride_count) AS ride_count"),
-            F.expr("min_by(window_start, struct(-ride_count, window_start)) AS peak_start"),
-            surge_multiplier("max(ride_count)").alias("peak_multiplier"),
+            F.min("window_start").alias("episode_start"),
+            F.max("window_end").alias("episode_end"),
+            F.count("*").alias("window_count"),
+            F.sum("ride_count").alias("ride_count"),
+            F.min_by("window_start", F.struct(-F.col("ride_count"), "window_start")).alias("peak_start"),
+            surge_multiplier(F.max("ride_count")).alias("peak_multiplier"),
         )
-        .select("episode_start", "episode_end", "window_count", "ride_count", "peak_start", "peak_multiplier")
+        .drop("episode")
     )
 
 
 def band_usage(rides: DataFrame, percentiles: Sequence[int] = (50, 80, 95)) -> DataFrame:
-    """Per hour of day, the windows in each price band and exact percentiles of their ride counts."""
-    per_count = (
+    """Per hour of day, the windows in each price band and exact percentiles of their ride counts.
+
+    The percentiles are read off a histogram of the counts.
+    """
+    in_hour = Window.partitionBy("hour_of_day")
+    histogram = (
         window_counts(rides)
         .groupBy(utc_hour("window_start").alias("hour_of_day"), "ride_count")
-        .agg(F.expr("count(*) AS windows"))
-        .selectExpr(
-            "*",
-            "sum(windows) OVER (PARTITION BY hour_of_day ORDER BY ride_count) AS so_far",
-            "sum(windows) OVER (PARTITION BY hour_of_day) AS in_all",
+        .agg(F.count("*").alias("windows"))
+        .withColumns(
+            {
+                "status": pricing_status("ride_count"),
+                "so_far": F.sum("windows").over(in_hour.orderBy("ride_count")),
+                "in_all": F.sum("windows").over(in_hour),
+            }
         )
     )
-    totals = [
-        "sum(windows) AS window_count",
-        *(
-            f"sum(if(surge_multiplier = {band.multiplier}, windows, 0)) AS {band.status.split()[0].lower()}_windows"
-            for band in PRICE_BANDS
-        ),
-        *(f"min(ride_count) FILTER (WHERE so_far * 100 >= in_all * {p}) AS p{p}_rides" for p in percentiles),
-    ]
-    return with_price(per_count).groupBy("hour_of_day").agg(*map(F.expr, totals))
+    totals = {"window_count": F.sum("windows")}
+    for band in PRICE_BANDS:
+        totals[f"{band.status.split()[0].lower()}_windows"] = sum_if(F.col("status") == band.status, "windows")
+    for percent in percentiles:
+        reached = F.col("so_far") * 100 >= F.col("in_all") * percent
+        totals[f"p{percent}_rides"] = F.min(F.when(reached, F.col("ride_count")))
+    return histogram.groupBy("hour_of_day").agg(*(total.alias(name) for name, total in totals.items()))
 
 
 def validation_impact(rides: DataFrame) -> DataFrame:
@@ -108,12 +107,12 @@ def validation_impact(rides: DataFrame) -> DataFrame:
         slot_start("event_time", WINDOW_SECONDS).alias("window_start"),
         F.when(valid, F.col("ride_id")).alias("clean_ride"),
         F.when(valid, F.col("user_id")).alias("clean_user"),
-    ).agg(F.expr("count(ride_id) AS records"))
+    ).agg(F.count("ride_id").alias("records"))
     return (
         per_ride.groupBy("window_start")
-        .agg(F.expr("sum(records) AS raw_count"), F.expr("count(clean_ride) AS clean_count"))
+        .agg(F.sum("records").alias("raw_count"), F.count("clean_ride").alias("clean_count"))
         .withColumns({f"{kind}_multiplier": surge_multiplier(f"{kind}_count") for kind in ("raw", "clean")})
-        .selectExpr("*", "raw_multiplier > clean_multiplier AS overpriced")
+        .withColumn("overpriced", F.col("raw_multiplier") > F.col("clean_multiplier"))
     )
 
 
@@ -121,12 +120,12 @@ def quotes(rides: DataFrame) -> DataFrame:
     """For each valid message, the multiplier as it arrived and the one that its window ended with."""
     window_start = slot_start("event_time", WINDOW_SECONDS).alias("window_start")
     messages = (
-        rides.where("ride_id IS NOT NULL")
+        rides.where(F.isnotnull("ride_id"))
         .select("message_id", "ride_id", "received_at", window_start, is_valid(RIDES).alias("valid"))
         .distinct()
     )
     queued = with_row_number(messages, "rides_so_far", ["received_at", "message_id"], ["window_start"], "window_rides")
-    return queued.where("valid").select(
+    return queued.where(F.col("valid")).select(
         "message_id",
         "ride_id",
         "window_start",

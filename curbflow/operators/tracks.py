@@ -4,53 +4,50 @@ A driver's track holds one report per instant: of several, the one with the grea
 A login that many cars share is cut into time slices wherever order matters.
 """
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from curbflow.functions.bands import quoted
-from curbflow.functions.clock import MICROS, seconds_between, slot_start, utc_date
+from curbflow.functions.clock import MICROS, micros_between, seconds_between, slot_start, utc_date
+from curbflow.functions.columns import ColumnOrName, sum_if
 from curbflow.functions.geo import distance_km
 from curbflow.operators.ordering import with_next, with_previous
 from curbflow.operators.runs import collapse_runs
 from curbflow.settings import DRIVER_STATUSES, HOUR, MAX_SPEED_KMH, REPORT_HOLDS_SECONDS, WINDOW_SECONDS
 
-_STATUSES = f"array({', '.join(map(quoted, DRIVER_STATUSES))})"
-
+# Tracks carry a status as its number: Spark aggregates numbers in a hash table, but has to sort for text.
+STATUS_NO = {status: number for number, status in enumerate(DRIVER_STATUSES)}
 
-def _status_name(status_no: str) -> str:
-    return f"element_at({_STATUSES}, {status_no})"
 
-
-def status_no(status: str) -> int:
-    """The number that stands for a status in a track."""
-    return DRIVER_STATUSES.index(status) + 1
+def latest_report(*columns: ColumnOrName) -> Column:
+    """Aggregates reports to a struct with the ``event_time``, ``message_id`` and ``columns`` of the latest."""
+    return F.max(F.struct("event_time", "message_id", *columns))
 
 
 def tracks(reports: DataFrame) -> DataFrame:
-    """The tracks of all drivers. ``status_no`` lets aggregations over them stay hash-based."""
-    return (
-        reports.groupBy("driver_id", "event_time")
-        .agg(
-            F.expr("max(message_id) AS message_id"),
-            F.expr("max_by(driver_lat, message_id) AS driver_lat"),
-            F.expr("max_by(driver_long, message_id) AS driver_long"),
-            F.expr(f"max_by(int(array_position({_STATUSES}, status)), message_id) AS status_no"),
-        )
-        .selectExpr("*", f"{_status_name('status_no')} AS status")
+    """The tracks of all drivers, with each report's position and ``status_no``."""
+    status_no = F.coalesce(*(F.when(F.col("status") == status, number) for status, number in STATUS_NO.items()))
+    return reports.groupBy("driver_id", "event_time").agg(
+        F.max("message_id").alias("message_id"),
+        F.max_by("driver_lat", "message_id").alias("driver_lat"),
+        F.max_by("driver_long", "message_id").alias("driver_long"),
+        F.max_by(status_no, "message_id").alias("status_no"),
     )
 
 
 def free_drivers(reports: DataFrame, seconds: int, name: str) -> DataFrame:
     """Per slot of time, whose start is called ``name``: the drivers last seen available, and where."""
+    is_free = (F.col("status") == "available").alias("is_free")
     return (
         reports.groupBy("driver_id", slot_start("event_time", seconds).alias(name))
-        .agg(F.expr("max(struct(event_time, message_id, status = 'available' AS free, driver_lat, driver_long)) AS last"))
-        .where("last.free")
-        .selectExpr("driver_id", name, "last.driver_lat", "last.driver_long")
+        .agg(latest_report(is_free, "driver_lat", "driver_long").alias("last"))
+        .where(F.col("last.is_free"))
+        .select("driver_id", name, "last.driver_lat", "last.driver_long")
     )
 
 
-def speed_kmh(km: Column, start: str, end: str) -> Column:
+def speed_kmh(km: Column, start: ColumnOrName, end: ColumnOrName) -> Column:
     """The speed needed to cover a distance between two different instants."""
     return km / (seconds_between(start, end) / HOUR)
 
@@ -62,47 +59,57 @@ def jumps(reports: DataFrame, max_speed_kmh: float = MAX_SPEED_KMH) -> DataFrame
         with_previous(tracks(reports), "driver_id", "event_time", before)
         .withColumn("distance_km", distance_km("previous_lat", "previous_long", "driver_lat", "driver_long"))
         .withColumn("speed_kmh", speed_kmh(F.col("distance_km"), "previous_time", "event_time"))
-        .where(f"speed_kmh > {max_speed_kmh}")
+        .where(F.col("speed_kmh") > max_speed_kmh)
         .select("driver_id", "event_time", "message_id", "previous_time", "distance_km", "speed_kmh")
     )
 
 
 def status_periods(reports: DataFrame) -> DataFrame:
     """Each unbroken period of one status, valid until the driver's next period begins."""
-    same_status = F.expr("if(previous_status_no = first_status_no, 0, NULL)")
-    return collapse_runs(tracks(reports), "driver_id", ["status_no"], same_status).selectExpr(
+
+    def same_status(earlier: Mapping[str, Column], later: Mapping[str, Column]) -> Column:
+        return F.when(earlier["status_no"] == later["status_no"], 0)
+
+    return collapse_runs(tracks(reports), "driver_id", ["status_no"], same_status).select(
         "driver_id",
-        "first_event_time AS valid_from",
-        "next_time AS valid_to",
-        f"{_status_name('first_status_no')} AS status",
-        "row_count AS report_count",
-        "next_time IS NULL AS is_current",
+        F.col("first_event_time").alias("valid_from"),
+        F.col("next_time").alias("valid_to"),
+        F.get(F.lit(list(DRIVER_STATUSES)), "first_status_no").alias("status"),
+        F.col("row_count").alias("report_count"),
+        F.isnull("next_time").alias("is_current"),
     )
 
 
 def daily_utilization(reports: DataFrame, holds_seconds: int = REPORT_HOLDS_SECONDS) -> DataFrame:
     """Seconds per status for each driver and date. A report holds until the next, up to ``holds_seconds``."""
-    held = f"least(coalesce(unix_micros(next_time) - unix_micros(event_time), 0), {holds_seconds * MICROS})"
-    seconds = (f"sum(if(status_no = {status_no(s)}, {held}, 0)) / {MICROS} AS {s}_seconds" for s in DRIVER_STATUSES)
+    held_micros = F.least(F.zeroifnull(micros_between("event_time", "next_time")), F.lit(holds_seconds * MICROS))
+    seconds_per_status = (
+        (sum_if(F.col("status_no") == number, held_micros) / MICROS).alias(f"{status}_seconds")
+        for status, number in STATUS_NO.items()
+    )
+    working_seconds = F.col("available_seconds") + F.col("on_trip_seconds")
     return (
         with_next(tracks(reports), "driver_id", "event_time", {"next_time": "event_time"})
         .groupBy("driver_id", utc_date("event_time").alias("work_date"))
-        .agg(F.expr("count(*) AS report_count"), *map(F.expr, seconds))
-        .selectExpr("*", "try_divide(on_trip_seconds, available_seconds + on_trip_seconds) AS utilization")
+        .agg(F.count("*").alias("report_count"), *seconds_per_status)
+        .withColumn("utilization", F.try_divide("on_trip_seconds", working_seconds))
     )
 
 
 def status_timeline(
     reports: DataFrame, step_seconds: int = WINDOW_SECONDS, holds_seconds: int = REPORT_HOLDS_SECONDS
 ) -> DataFrame:
-    """Drivers per last known status at every step. Each report bids for the few steps that it could cover."""
-    step = step_seconds * MICROS
-    age = f"pmod(-unix_micros(event_time), {step}L) + steps * {step}L"
+    """Drivers per last known status at every step.
+
+    Each report is repeated for the few steps at which it is still fresh, and the driver's latest one wins.
+    """
+    step_micros, sent = step_seconds * MICROS, F.unix_micros("event_time")
+    age = F.pmod(-sent, step_micros) + F.col("steps_ahead").cast("bigint") * step_micros
     return (
-        reports.selectExpr("*", f"explode(sequence(0, {holds_seconds // step_seconds})) AS steps")
-        .where(f"{age} <= {holds_seconds * MICROS}")
-        .groupBy("driver_id", F.expr(f"timestamp_micros(unix_micros(event_time) + {age}) AS as_of"))
-        .agg(F.expr("max(struct(event_time, message_id, status)) AS last"))
+        reports.withColumn("steps_ahead", F.explode(F.sequence(F.lit(0), F.lit(holds_seconds // step_seconds))))
+        .where(age <= holds_seconds * MICROS)
+        .groupBy("driver_id", F.timestamp_micros(sent + age).alias("as_of"))
+        .agg(latest_report("status")["status"].alias("status"))
         .groupBy("as_of")
-        .agg(*(F.expr(f"count_if(last.status = '{status}') AS {status}_drivers") for status in DRIVER_STATUSES))
+        .agg(*(F.count_if(F.col("status") == status).alias(f"{status}_drivers") for status in DRIVER_STATUSES))
     )

@@ -1,91 +1,107 @@
 """Trips pieced together from position reports, and the network of zones that they trace."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Mapping
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from curbflow.functions.clock import MICROS
+from curbflow.functions.clock import MICROS, micros_between, seconds_between
 from curbflow.functions.geo import distance_km
 from curbflow.functions.grid import zone_at
 from curbflow.operators.ordering import with_row_number
 from curbflow.operators.runs import collapse_runs
-from curbflow.operators.tracks import speed_kmh, status_no, tracks
+from curbflow.operators.tracks import STATUS_NO, speed_kmh, tracks
 from curbflow.settings import MAX_SPEED_KMH, REPORT_HOLDS_SECONDS
-from curbflow.workspace import materialize
+from curbflow.workspace import materialize, spread
 
 ROUTE = ("start_zone_id", "end_zone_id")
 
 
 def trips(reports: DataFrame) -> DataFrame:
     """Chains of two or more ``on_trip`` reports without a long silence or an impossible jump between them."""
-    on_trip = status_no("on_trip")
-    continues = F.expr(
-        f"previous_status_no = {on_trip} AND first_status_no = {on_trip} "
-        f"AND unix_micros(first_event_time) - unix_micros(previous_event_time) <= {REPORT_HOLDS_SECONDS * MICROS}"
-    )
-    km = distance_km("previous_driver_lat", "previous_driver_long", "first_driver_lat", "first_driver_long")
-    link = F.when(continues & (speed_kmh(km, "previous_event_time", "first_event_time") <= MAX_SPEED_KMH), km)
-    chains = collapse_runs(tracks(reports), "driver_id", ["status_no", "driver_lat", "driver_long"], link, min_rows=2)
-    return chains.withColumns(
-        {
-            "start_zone_id": zone_at("first_driver_lat", "first_driver_long"),
-            "end_zone_id": zone_at("last_driver_lat", "last_driver_long"),
-            "direct_km": distance_km("first_driver_lat", "first_driver_long", "last_driver_lat", "last_driver_long"),
-        }
-    ).selectExpr(
+    carried = ["status_no", "driver_lat", "driver_long"]
+    start, end = ("first_driver_lat", "first_driver_long"), ("last_driver_lat", "last_driver_long")
+    return collapse_runs(tracks(reports), "driver_id", carried, _km_on_trip, min_rows=2).select(
         "driver_id",
-        "first_event_time AS start_time",
-        "last_event_time AS end_time",
-        *ROUTE,
-        "row_count AS report_count",
-        "length AS distance_km",
-        "direct_km",
+        F.col("first_event_time").alias("start_time"),
+        F.col("last_event_time").alias("end_time"),
+        zone_at(*start).alias("start_zone_id"),
+        zone_at(*end).alias("end_zone_id"),
+        F.col("row_count").alias("report_count"),
+        F.col("length").alias("distance_km"),
+        distance_km(*start, *end).alias("direct_km"),
     )
 
 
+def _km_on_trip(earlier: Mapping[str, Column], later: Mapping[str, Column]) -> Column:
+    """The distance between two consecutive reports if they belong to one trip, else null."""
+    times = earlier["event_time"], later["event_time"]
+    km = distance_km(earlier["driver_lat"], earlier["driver_long"], later["driver_lat"], later["driver_long"])
+    both_on_trip = (earlier["status_no"] == STATUS_NO["on_trip"]) & (later["status_no"] == STATUS_NO["on_trip"])
+    plausible = (seconds_between(*times) <= REPORT_HOLDS_SECONDS) & (speed_kmh(km, *times) <= MAX_SPEED_KMH)
+    return F.when(both_on_trip & plausible, km)
+
+
 def zone_flows(trips: DataFrame) -> DataFrame:
     """Trips, drivers, mean distance and exact median duration per pair of zones.
 
     The median is picked by rank, so the durations of a busy pair are never gathered in one place.
     """
-    micros = "unix_micros(end_time) - unix_micros(start_time) AS micros"
-    durations = trips.selectExpr(*ROUTE, "driver_id", "start_time", "distance_km", micros)
+    micros = micros_between("start_time", "end_time").alias("micros")
+    durations = trips.select(*ROUTE, "driver_id", "start_time", "distance_km", micros)
+    in_the_middle = (2 * F.col("place") - F.col("route_trips")).between(0, 2)
+    trips_from_zone = F.sum("trip_count").over(Window.partitionBy("start_zone_id"))
     return (
         with_row_number(durations, "place", ["micros", "driver_id", "start_time"], ROUTE, "route_trips")
         .groupBy(*ROUTE)
         .agg(
-            F.expr("count(*) AS trip_count"),
-            F.expr("count(DISTINCT driver_id) AS driver_count"),
-            F.expr("avg(distance_km) AS mean_km"),
-            F.expr(f"avg(if(2 * place - route_trips BETWEEN 0 AND 2, micros, NULL)) / {MICROS} AS median_seconds"),
+            F.count("*").alias("trip_count"),
+            F.count_distinct("driver_id").alias("driver_count"),
+            F.avg("distance_km").alias("mean_km"),
+            (F.avg(F.when(in_the_middle, F.col("micros"))) / MICROS).alias("median_seconds"),
         )
-        .selectExpr("*", "trip_count / sum(trip_count) OVER (PARTITION BY start_zone_id) AS origin_share")
+        .withColumn("origin_share", F.col("trip_count") / trips_from_zone)
     )
 
 
 def quickest_paths(flows: DataFrame) -> DataFrame:
     """The least travel time between all connected zones, by doubling the length of the paths tried.
 
-    A best path of more than n links starts with a best path of exactly n, so only those are extended.
-    The zones of the town bound both the size of each join and the number of steps.
+    A best path of more than n links starts with a best path of exactly n, so only those are extended, and the
+    search ends when there are none. The 256 zones of the town bound it to eight steps and 65,536 paths.
     """
-    links = flows.where("start_zone_id <> end_zone_id").selectExpr(*ROUTE, "ceil(median_seconds) AS direct_seconds")
-    paths = materialize(
-        links.selectExpr(*ROUTE, "direct_seconds AS travel_seconds", "1 AS link_count", "direct_seconds")
+    links = flows.where(F.col("start_zone_id") != F.col("end_zone_id"))
+    seconds = F.ceil("median_seconds")
+    times = seconds.alias("travel_seconds"), F.lit(1).alias("link_count"), seconds.alias("direct_seconds")
+    paths, length = materialize(links.select(*ROUTE, *times)), 1
+    while not paths.where(F.col("link_count") == length).isEmpty():
+        paths = materialize(_extend_paths(paths, length))
+        length *= 2
+    return paths
+
+
+def _extend_paths(paths: DataFrame, length: int) -> DataFrame:
+    """From the best paths of up to ``length`` links, the best of up to twice as many."""
+    heads = paths.where(F.col("link_count") == length).select(
+        "start_zone_id", F.col("end_zone_id").alias("via"), F.col("travel_seconds").alias("head_seconds")
     )
-    length = 1
-    while not (longest := paths.where(f"link_count = {length}")).isEmpty():
-        heads = longest.selectExpr("start_zone_id", "end_zone_id AS via", "travel_seconds AS head_seconds")
-        extended = heads.join(paths.withColumnRenamed("start_zone_id", "via"), "via").selectExpr(
-            *ROUTE, "head_seconds + travel_seconds AS travel_seconds", f"link_count + {length} AS link_count"
+    longer = (
+        spread(heads, "start_zone_id")
+        .join(F.broadcast(paths.withColumnRenamed("start_zone_id", "via")), "via")
+        .where(F.col("start_zone_id") != F.col("end_zone_id"))
+        .select(
+            *ROUTE,
+            (F.col("head_seconds") + F.col("travel_seconds")).alias("travel_seconds"),
+            (F.col("link_count") + length).alias("link_count"),
         )
-        paths = materialize(
-            paths.unionByName(extended.where("start_zone_id <> end_zone_id"), allowMissingColumns=True)
-            .groupBy(*ROUTE)
-            .agg(
-                F.expr("min(travel_seconds) AS travel_seconds"),
-                F.expr(f"min_by(link_count, travel_seconds * {2 * length} + link_count) AS link_count"),
-                F.expr("min(direct_seconds) AS direct_seconds"),
-            )
+    )
+    by_time_then_links = F.col("travel_seconds") * (2 * length) + F.col("link_count")
+    return (
+        paths.unionByName(longer, allowMissingColumns=True)
+        .groupBy(*ROUTE)
+        .agg(
+            F.min("travel_seconds").alias("travel_seconds"),
+            F.min_by("link_count", by_time_then_links).alias("link_count"),
+            F.min("direct_seconds").alias("direct_seconds"),
         )
-        length *= 2
-    return paths
+    )

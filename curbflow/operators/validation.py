@@ -3,23 +3,27 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from curbflow.functions.columns import all_of
 from curbflow.sources.feeds import Feed
 
 
+def _checks(feed: Feed) -> dict[str, Column]:
+    return {field: rule(F.col(field)) for field, rule in feed.rules.items()}
+
+
 def is_valid(feed: Feed) -> Column:
     """Whether a record meets all rules; never null."""
-    return F.expr(f"({' AND '.join(feed.rules.values())}) IS TRUE")
+    return all_of(_checks(feed).values()).eqNullSafe(True)
 
 
 def failed_rules(feed: Feed) -> Column:
     """The names of the rules that a record breaks, joined by commas."""
-    names = ", ".join(f"if({condition}, NULL, '{name}')" for name, condition in feed.rules.items())
-    return F.expr(f"concat_ws(',', {names})")
+    return F.concat_ws(",", *(F.when(met, None).otherwise(field) for field, met in _checks(feed).items()))
 
 
 def accepted(records: DataFrame, feed: Feed) -> DataFrame:
     """The valid records, repeats included. The plain conjunction is pushed down to Parquet scans."""
-    return records.where(" AND ".join(feed.rules.values()))
+    return records.where(all_of(_checks(feed).values()))
 
 
 def rejected(records: DataFrame, feed: Feed) -> DataFrame:
@@ -32,6 +36,5 @@ def reject_report(records: DataFrame, feed: Feed) -> DataFrame:
     return (
         rejected(records, feed)
         .groupBy(*feed.fields)
-        .agg(F.expr("count(*) AS row_count"))
-        .select(*feed.fields, failed_rules(feed).alias("failed_rules"), "row_count")
+        .agg(failed_rules(feed).alias("failed_rules"), F.count("*").alias("row_count"))
     )

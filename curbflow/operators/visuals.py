@@ -8,27 +8,26 @@ from curbflow.operators.parsing import with_event_time
 from curbflow.operators.surge import with_price
 from curbflow.operators.validation import accepted
 from curbflow.operators.zones import busiest_first
-from curbflow.settings import PRICE_BANDS
+from curbflow.settings import NORMAL_MULTIPLIER
 from curbflow.sources.feeds import DRIVERS, RIDES
 
 
 def total_rides(rides: DataFrame) -> DataFrame:
     """The number of accepted rides, in one row."""
-    return accepted(rides, RIDES).selectExpr("count(*) AS total_rides")
+    return accepted(rides, RIDES).agg(F.count("*").alias("total_rides"))
 
 
 def current_surge(window_counts: DataFrame) -> DataFrame:
     """The price of the latest window against the normal price."""
-    target = f"{PRICE_BANDS[0].multiplier}D"
-    return with_price(window_counts.orderBy(F.desc("window_start")).limit(1)).selectExpr(
-        "*", f"{target} AS target_multiplier", f"surge_multiplier - {target} AS above_target"
-    )
+    target = F.lit(NORMAL_MULTIPLIER)
+    latest = with_price(window_counts.orderBy(F.desc("window_start")).limit(1))
+    return latest.withColumns({"target_multiplier": target, "above_target": F.col("surge_multiplier") - target})
 
 
 def driver_status(reports: DataFrame) -> DataFrame:
-    """Accepted reports per status, with their share."""
-    counts = accepted(reports, DRIVERS).groupBy("status").agg(F.expr("count(*) AS report_count"))
-    return counts.selectExpr("*", "report_count / sum(report_count) OVER () AS share")
+    """Accepted reports for each of the three statuses, with their share."""
+    counts = accepted(reports, DRIVERS).groupBy("status").agg(F.count("*").alias("report_count"))
+    return counts.withColumn("share", F.col("report_count") / F.sum("report_count").over(Window.partitionBy()))
 
 
 def demand_trend(window_counts: DataFrame) -> DataFrame:
@@ -46,7 +45,8 @@ def top_zones(zone_demand: DataFrame, size: int = 10) -> DataFrame:
 
 def zone_map(zone_demand: DataFrame) -> DataFrame:
     """The zones that have a centre to draw."""
-    return zone_demand.where("zone_center_lat IS NOT NULL AND zone_center_long IS NOT NULL").drop("recommendation")
+    drawable = F.isnotnull("zone_center_lat") & F.isnotnull("zone_center_long")
+    return zone_demand.where(drawable).drop("recommendation")
 
 
 def latest_rides(rides: DataFrame, size: int = 10) -> DataFrame:

@@ -2,16 +2,16 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from curbflow.functions.clock import MICROS, slot_start
+from curbflow.functions.clock import plus_seconds, slot_number, slot_start
 from curbflow.settings import LATENESS_SECONDS, WINDOW_SECONDS
 
 
 def per_window(
     rows: DataFrame,
-    *totals: str,
+    *totals: Column,
     keys: Sequence[str] = (),
     seconds: int = WINDOW_SECONDS,
     slide_seconds: int | None = None,
@@ -24,23 +24,25 @@ def per_window(
     """
     slide = slide_seconds or seconds
     if slide == seconds and not rows.isStreaming:
-        windows = rows.groupBy(slot_start("event_time", seconds).alias("window_start"), *keys)
-        return windows.agg(F.expr(f"window_start + INTERVAL {seconds} SECONDS AS window_end"), *map(F.expr, totals))
+        # A single timestamp is a quicker grouping key than the struct of Spark's windows.
+        windows = rows.groupBy(slot_start("event_time", seconds).alias("window_start"), *keys).agg(*totals)
+        window_end = plus_seconds("window_start", seconds).alias("window_end")
+        return windows.select("window_start", window_end, *windows.columns[1:])
 
     # A new stream's watermark stands at 1970 and would drop what faulty clocks date earlier. A window that
-    # starts before 1970 is therefore counted as if it started then, and moved back by its _shift afterwards.
-    last_start = f"floor(unix_seconds(event_time) / {slide}) * {slide}"
-    shifts = f"sequence(least({last_start} - {seconds - slide}, 0), least({last_start}, 0), {slide}L)"
-    return (
-        rows.selectExpr("*", f"explode({shifts}) AS _shift")
-        .selectExpr("*", f"timestamp_micros(unix_micros(event_time) - _shift * {MICROS}) AS _clock")
-        .withWatermark("_clock", f"{lateness_seconds} seconds")
-        .groupBy(F.window("_clock", f"{seconds} seconds", f"{slide} seconds"), "_shift", *keys)
-        .agg(*map(F.expr, totals))
-        .where("unix_seconds(window.start) = 0 OR unix_seconds(window.start) > 0 AND _shift = 0")
-        .selectExpr(
-            "timestamp_seconds(unix_seconds(window.start) + _shift) AS window_start",
-            "timestamp_seconds(unix_seconds(window.end) + _shift) AS window_end",
-            "* EXCEPT (window, _shift)",
-        )
+    # starts before 1970 is therefore counted as if it started then, and moved back by its shift afterwards.
+    # For every other row the only shift is 0.
+    last_start = slot_number("event_time", slide) * slide
+    first_start = last_start - (seconds - slide)
+    shifts = F.sequence(F.least(first_start, F.lit(0)), F.least(last_start, F.lit(0)), F.lit(slide))
+    shift, start_seconds = F.col("_shift"), F.unix_seconds("window.start")
+    windows = (
+        rows.withColumn("_shift", F.explode(shifts))
+        .withColumn("_shifted_time", plus_seconds("event_time", -shift))
+        .withWatermark("_shifted_time", f"{lateness_seconds} seconds")
+        .groupBy(F.window("_shifted_time", f"{seconds} seconds", f"{slide} seconds"), shift, *keys)
+        .agg(*totals)
+        .where((start_seconds == 0) | ((start_seconds > 0) & (shift == 0)))
     )
+    bounds = (plus_seconds(f"window.{bound}", shift).alias(f"window_{bound}") for bound in ("start", "end"))
+    return windows.select(*bounds, *windows.columns[2:])

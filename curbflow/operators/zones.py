@@ -1,6 +1,6 @@
 """Ride demand per zone, and its ranking. Records outside the town or without a position form zones too."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from curbflow.functions.bands import recommendation
@@ -30,7 +30,7 @@ def _describe(cells: DataFrame, *keys: str) -> DataFrame:
 
 def zone_demand(rides: DataFrame) -> DataFrame:
     """Each zone's rides of all time with the advice that follows, for a table or a stream."""
-    return _describe(with_cell(rides).groupBy(*CELL).agg(F.expr("count(ride_id) AS ride_demand")))
+    return _describe(with_cell(rides).groupBy(*CELL).agg(F.count("ride_id").alias("ride_demand")))
 
 
 def busiest_first() -> list[Column]:
@@ -51,8 +51,8 @@ def current_zones(versions: DataFrame) -> DataFrame:
     """
     return (
         versions.groupBy(*ZONE)
-        .agg(F.expr("max(struct(ride_demand, recommendation)) AS newest"), F.expr("count(*) AS stored_versions"))
-        .selectExpr(*ZONE, "newest.*", "stored_versions")
+        .agg(F.max(F.struct("ride_demand", "recommendation")).alias("newest"), F.count("*").alias("stored_versions"))
+        .select(*ZONE, "newest.*", "stored_versions")
     )
 
 
@@ -62,16 +62,17 @@ def hourly_snapshots(rides: DataFrame) -> DataFrame:
     A zone's total holds from the snapshot in which it changed until it changes again, so the rows are
     made by repeating each change rather than by pairing zones with hours.
     """
-    hours = with_cell(rides).groupBy(slot_end("received_at", HOUR).alias("snapshot_end"), *CELL)
-    changes = materialize(hours.agg(F.expr("count(ride_id) AS rides")))
-    calendar = (
-        changes.select("snapshot_end")
-        .distinct()
-        .selectExpr("*", "row_number() OVER (ORDER BY snapshot_end DESC) AS age")
+    changes = materialize(
+        with_cell(rides)
+        .groupBy(slot_end("received_at", HOUR).alias("snapshot_end"), *CELL)
+        .agg(F.count("ride_id").alias("rides"))
     )
-    in_zone = "OVER (PARTITION BY lat_cell, long_cell ORDER BY age DESC)"
-    totals = changes.join(calendar, "snapshot_end").selectExpr(
-        *CELL, "age", f"sum(rides) {in_zone} AS ride_demand", f"lead(age, 1, 0) {in_zone} AS next_change"
+    # One row per hour. Counting back from the last snapshot, which has age 1, tells every zone where to stop.
+    age = F.row_number().over(Window.orderBy(F.desc("snapshot_end")))
+    calendar = changes.select("snapshot_end").distinct().withColumn("age", age)
+    in_zone = Window.partitionBy(*CELL).orderBy(F.desc("age"))
+    totals = changes.join(calendar, "snapshot_end").withColumns(
+        {"ride_demand": F.sum("rides").over(in_zone), "holds_to_age": F.lead("age", default=0).over(in_zone) + 1}
     )
-    repeated = totals.selectExpr(*CELL, "ride_demand", "explode(sequence(next_change + 1, age)) AS age")
+    repeated = totals.select(*CELL, "ride_demand", F.explode(F.sequence("holds_to_age", "age")).alias("age"))
     return _describe(repeated.join(calendar, "age"), "snapshot_end")

@@ -1,6 +1,6 @@
 """The dashboard's visuals over the archives, and the job that publishes all of them from the topics."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from curbflow.operators import visuals
@@ -13,17 +13,6 @@ from curbflow.sources.feeds import DRIVERS, RIDES
 from curbflow.sources.tables import read_archive
 from curbflow.workspace import materialize, output_folder
 
-# The headline figures, by the published table that each is read from.
-_HEADLINES = {
-    "dash_total_rides": ["max(total_rides) AS total_rides"],
-    "dash_current_surge": ["max(window_start) AS window_start", "max(surge_multiplier) AS surge_multiplier"],
-    "dash_driver_status": ["max(share) FILTER (WHERE status = 'available') AS available_share"],
-    "dash_demand_trend": ["count(*) AS trend_points"],
-    "dash_top_zones": ["min_by(zone_id, demand_rank) AS top_zone_id", "max(ride_demand) AS top_zone_demand"],
-    "dash_zone_map": ["count(*) AS map_zones"],
-    "dash_latest_rides": ["bigint(min_by(ride_id, row_no)) AS latest_ride_id"],
-}
-
 
 def dash_total_rides(spark: SparkSession, data_dir: str) -> DataFrame:
     """The card with the number of accepted ride requests."""
@@ -77,8 +66,22 @@ def dashboard_refresh(spark: SparkSession, data_dir: str, out_dir: str | None =
         "dash_latest_rides": visuals.latest_rides(rides),
     }
     published = publish_together(spark, tables, f"{output_folder(spark, out_dir)}/dashboard")
-    headlines = (
-        published[name].select(F.struct(*map(F.expr, figures))).scalar().alias(name)
-        for name, figures in _HEADLINES.items()
-    )
-    return spark.range(1, numPartitions=1).select(*headlines).select(*(f"{name}.*" for name in _HEADLINES))
+    headlines = {name: published[name].agg(F.struct(*figures)).scalar() for name, figures in _headlines().items()}
+    return spark.range(1, numPartitions=1).withColumns(headlines).select(*(f"{name}.*" for name in headlines))
+
+
+def _headlines() -> dict[str, list[Column]]:
+    """The headline figures, by the published table that each is read from."""
+    available_share = F.when(F.col("status") == "available", F.col("share"))
+    return {
+        "dash_total_rides": [F.max("total_rides").alias("total_rides")],
+        "dash_current_surge": [F.max(name).alias(name) for name in ("window_start", "surge_multiplier")],
+        "dash_driver_status": [F.max(available_share).alias("available_share")],
+        "dash_demand_trend": [F.count("*").alias("trend_points")],
+        "dash_top_zones": [
+            F.min_by("zone_id", "demand_rank").alias("top_zone_id"),
+            F.max("ride_demand").alias("top_zone_demand"),
+        ],
+        "dash_zone_map": [F.count("*").alias("map_zones")],
+        "dash_latest_rides": [F.min_by("ride_id", "row_no").cast("bigint").alias("latest_ride_id")],
+    }

@@ -24,7 +24,7 @@ def zone_supply_demand(spark: SparkSession, data_dir: str) -> DataFrame:
         "ride_count",
         "free_drivers",
         "shortage",
-        F.expr("try_divide(ride_count, free_drivers) AS rides_per_driver"),
+        F.try_divide("ride_count", "free_drivers").alias("rides_per_driver"),
     )
 
 

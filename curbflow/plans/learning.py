@@ -1,6 +1,7 @@
 """Jobs that train a model. Forecasts hold out the archive's last three days and report on those."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from curbflow.functions.clock import slot_number
 from curbflow.models.demand import forecast_hours, predict_surges
@@ -17,7 +18,7 @@ HELD_OUT_DAYS = 3
 
 def _cutoff(spark: SparkSession, data_dir: str, feed: Feed) -> int:
     """The midnight, in epoch seconds, at which the held-out days begin. It goes by arrival, as clocks may be off."""
-    last_day = read_archive(spark, data_dir, feed).select(slot_number("max(received_at)", DAY)).first()[0] or 0
+    last_day = read_archive(spark, data_dir, feed).agg(slot_number(F.max("received_at"), DAY)).first()[0] or 0
     return (last_day + 1 - HELD_OUT_DAYS) * DAY
 
 

@@ -1,6 +1,6 @@
 """Jobs that load and maintain stored tables. Each of them can be run again without harm."""
 
-from datetime import date
+from datetime import UTC, date, datetime, time
 from functools import reduce
 
 from pyspark.sql import DataFrame, Row, SparkSession
@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from curbflow.functions.clock import utc_date
 from curbflow.functions.grid import CELL, zone_at, zone_columns
 from curbflow.operators import dead_letters
+from curbflow.operators.merging import RIDE_KEY, ride_changes
 from curbflow.operators.validation import accepted, failed_rules, rejected
 from curbflow.operators.zones import with_cell
 from curbflow.plans.inputs import topic_records, valid_records
@@ -20,10 +21,6 @@ from curbflow.sources.feeds import DRIVERS, FEEDS, RIDES, Feed
 from curbflow.sources.tables import per_feed, read_archive, read_dead_letters
 from curbflow.workspace import in_parallel, local_rows, materialize, output_folder
 
-RIDE_BUCKETS = 16
-
-_RIDE_KEY = ("ride_id", "user_id")
-
 
 def backfill(stores: Stores, feed: Feed, records: DataFrame, day: date | None = None) -> ParquetTable:
     """Replace the lake's days by the valid records that arrived on them: all days with records, or just ``day``.
@@ -31,8 +28,8 @@ def backfill(stores: Stores, feed: Feed, records: DataFrame, day: date | None =
     Rejects go, with their broken rules, to the same days of ``rejected_<source>``. Returns the fact table.
     """
     if day:
-        midnight = f"TIMESTAMP '{day} 00:00:00Z'"
-        records = records.where(f"received_at >= {midnight} AND received_at <= TIMESTAMP '{day} 23:59:59.999999Z'")
+        first, last = (datetime.combine(day, moment, UTC) for moment in (time.min, time.max))
+        records = records.where(F.col("received_at").between(first, last))
     dated = with_day_columns(records, "received_at").select(*feed.fields, *DAY_COLUMNS)
     facts = stores.lake.table(feed.fact_table, feed.wide_schema)
     rejects = stores.lake.table(f"rejected_{feed.source}", f"{feed.wide_schema}, failed_rules STRING")
@@ -45,6 +42,12 @@ def backfill(stores: Stores, feed: Feed, records: DataFrame, day: date | None =
     return facts
 
 
+def _day_totals(facts: ParquetTable, feed: Feed) -> DataFrame:
+    """The rows and distinct senders that each day of a lake folder holds."""
+    totals = F.count("*").alias("row_count"), F.count_distinct(feed.sender).alias("sender_count")
+    return facts.read().groupBy(*DAY_COLUMNS).agg(*totals)
+
+
 def lake_backfill(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Rebuild both fact folders of the lake from the archives; return rows and senders per stored day.
 
@@ -55,10 +58,9 @@ def lake_backfill(spark: SparkSession, data_dir: str, out_dir: str | None = None
     def rebuild(feed: Feed) -> DataFrame:
         facts = backfill(stores, feed, read_archive(spark, data_dir, feed))
         archive = read_archive(spark, data_dir, feed)
-        if latest_day := archive.select(utc_date("max(received_at)")).first()[0]:
+        if latest_day := archive.agg(utc_date(F.max("received_at"))).first()[0]:
             backfill(stores, feed, archive, latest_day)
-        days = facts.read().groupBy(F.lit(feed.fact_table).alias("table_name"), *DAY_COLUMNS)
-        return days.agg(F.expr("count(*) AS row_count"), F.expr(f"count(DISTINCT {feed.sender}) AS sender_count"))
+        return _day_totals(facts, feed).select(F.lit(feed.fact_table).alias("table_name"), "*")
 
     return reduce(DataFrame.unionByName, in_parallel(spark, rebuild, FEEDS))
 
@@ -67,11 +69,9 @@ def compact_facts(stores: Stores, feed: Feed, before: date = date.max) -> DataFr
     """Merge the small files of a feed's lake folder; return rows, senders and files before and after per day."""
     table = stores.lake.table(feed.fact_table, feed.wide_schema)
     days = compact(table, before)
-    contents = table.read().groupBy(*DAY_COLUMNS)
-    contents = contents.agg(F.expr("count(*) AS row_count"), F.expr(f"count(DISTINCT {feed.sender}) AS sender_count"))
     files = [(day.year, day.month, day.day, days[day].files, size.files) for day, size in day_sizes(table).items()]
     schema = f"{DAY_SCHEMA}, files_before BIGINT, files_after BIGINT"
-    return contents.join(local_rows(stores.spark, files, schema), list(DAY_COLUMNS))
+    return _day_totals(table, feed).join(local_rows(stores.spark, files, schema), list(DAY_COLUMNS))
 
 
 def star_schema_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -86,9 +86,9 @@ def star_schema_load(spark: SparkSession, data_dir: str, out_dir: str | None = N
     references = per_feed(lambda feed: with_cell(facts[feed.source], feed).select("zone_id", *CELL, "received_at"))
     usage = materialize(
         references.groupBy("zone_id", *CELL).agg(
-            F.expr(f"count_if(source = '{RIDES.source}') AS ride_rows"),
-            F.expr(f"count_if(source = '{DRIVERS.source}') AS driver_rows"),
-            F.expr("min(received_at) AS first_received"),
+            F.count_if(F.col("source") == RIDES.source).alias("ride_rows"),
+            F.count_if(F.col("source") == DRIVERS.source).alias("driver_rows"),
+            F.min("received_at").alias("first_received"),
         )
     )
     dimension = publish(usage.select(*CELL).withColumns(zone_columns()), f"{root}/dim_zones")
@@ -98,44 +98,28 @@ def star_schema_load(spark: SparkSession, data_dir: str, out_dir: str | None = N
 
 def check_zones(facts: DataFrame, dimension: DataFrame) -> None:
     """Fail unless every ``zone_id`` of the facts has exactly one row in the dimension."""
-    unique_zones = dimension.groupBy("zone_id").count().where("count = 1")
+    unique_zones = dimension.groupBy("zone_id").count().where(F.col("count") == 1)
     if orphan := facts.join(unique_zones, "zone_id", "left_anti").first():
         raise ValueError(f"Zone {orphan.zone_id} does not have exactly one row in dim_zones.")
 
 
 def ride_table(stores: Stores) -> ParquetTable:
-    """The current version of each ride, in hash buckets. A row tells which merge last changed it, and how."""
+    """The current version of each ride, by its day of arrival. A row tells which merge last changed it, and how."""
     version = f"{RIDES.wide_schema}, message_id BIGINT, received_at TIMESTAMP"
-    return stores.table("current_rides", f"{version}, action STRING, merge_id STRING, bucket INT", ["bucket"])
+    schema = f"{version}, action STRING, merge_id STRING, received_date DATE"
+    return stores.table("current_rides", schema, ["received_date"])
 
 
 def merge_rides(table: ParquetTable, rides: DataFrame) -> str:
     """Insert unknown valid rides and replace known ones by strictly newer versions. Returns the merge's id.
 
-    Stored and new versions meet in one aggregation, which combines a flood of resends before the shuffle.
+    Only the days that gain or lose a ride are rewritten.
     """
     merge_id = new_load_id()
-    incoming = rides.withColumns({name: F.expr(f"bigint({name})") for name in _RIDE_KEY}).selectExpr(
-        "*", f"pmod(hash(ride_id, user_id), {RIDE_BUCKETS}) AS bucket"
-    )
-
-    def merge(stored: DataFrame) -> DataFrame:
-        # Only stored versions have a merge_id. Nulls sort first, so a stored version wins against its equal.
-        version = "struct(received_at, message_id, merge_id, action, pickup_lat, pickup_long, timestamp)"
-        return (
-            stored.unionByName(incoming, allowMissingColumns=True)
-            .groupBy(*_RIDE_KEY, "bucket")
-            .agg(F.expr(f"max({version}) AS newest"), F.expr("count(merge_id) > 0 AS known"))
-            .selectExpr(
-                *_RIDE_KEY,
-                "newest.* EXCEPT (merge_id, action)",
-                "coalesce(newest.action, if(known, 'updated', 'inserted')) AS action",
-                f"coalesce(newest.merge_id, '{merge_id}') AS merge_id",
-                "bucket",
-            )
-        )
-
-    table.rewrite(table.touched_by(incoming), merge, merge_id)
+    table.folder.recover()
+    changes = ride_changes(table.read(), rides)
+    changes = changes.withColumns({"merge_id": F.lit(merge_id), "received_date": utc_date("received_at")})
+    table.upsert(materialize(changes) if table.folder.exists() else changes, RIDE_KEY, merge_id)
     return merge_id
 
 
@@ -146,9 +130,9 @@ def ride_fact_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = N
     """
     table = ride_table(Stores.open(spark, out_dir))
     merge_rides(table, valid_records(spark, data_dir, RIDES))
-    merge_id = merge_rides(table, materialize(accepted(topic_records(spark, data_dir, RIDES), RIDES)))
-    action = F.expr(f"if(merge_id = '{merge_id}', action, 'unchanged')")
-    return table.read().withColumn("action", action).drop("merge_id", "bucket")
+    merge_id = merge_rides(table, accepted(topic_records(spark, data_dir, RIDES), RIDES))
+    action = F.when(F.col("merge_id") == merge_id, F.col("action")).otherwise("unchanged")
+    return table.read().withColumn("action", action).drop("merge_id", "received_date")
 
 
 def reprocess_dead_letters(stores: Stores, letters: DataFrame) -> DataFrame:
@@ -157,24 +141,24 @@ def reprocess_dead_letters(stores: Stores, letters: DataFrame) -> DataFrame:
     A ledger notes each record under the run that first saw it, and the facts are appended from the ledger.
     A record is therefore never moved twice, though the queue has grown or an earlier run was stopped.
     """
-    records = letters.select(*dead_letters.RECORD).distinct().selectExpr("*", "struct(*) AS original")
-    outcomes = dead_letters.repair(records)
-    ledger = stores.table("dead_letter_ledger", outcomes.selectExpr("*", "'' AS run_id").schema, ["run_id"])
     run_id = new_load_id()
-    unseen = outcomes.join(ledger.read().select("original"), "original", "left_anti")
-    ledger.append(unseen.selectExpr("*", f"'{run_id}' AS run_id"), run_id)
+    records = letters.select(*dead_letters.RECORD).distinct().withColumn("original", F.struct(*dead_letters.RECORD))
+    outcomes = dead_letters.repair(records).withColumn("run_id", F.lit(run_id))
+    ledger = stores.table("dead_letter_ledger", outcomes.schema, ["run_id"])
+    ledger.append(outcomes.join(ledger.read().select("original"), "original", "left_anti"), run_id)
 
     noted = ledger.read()
+    recovered = noted.where(F.col("recovered"))
     feeds = {feed.source: feed for feed in FEEDS}
 
     def move(load: Row) -> None:
         feed = feeds[load.source]
-        rows = noted.where(f"recovered AND run_id = '{load.run_id}' AND source = '{load.source}'").select(*feed.fields)
-        stores.append_facts(feed.fact_table, rows, load["count"], f"recovered-{load.run_id}")
+        rows = recovered.where((F.col("run_id") == load.run_id) & (F.col("source") == load.source))
+        stores.append_facts(feed.fact_table, rows.select(*feed.fields), load["count"], f"recovered-{load.run_id}")
 
-    in_parallel(stores.spark, move, noted.where("recovered").groupBy("run_id", "source").count().collect())
+    in_parallel(stores.spark, move, recovered.groupBy("run_id", "source").count().collect())
     result = noted.drop("original", "run_id")
-    publish(result.where("NOT recovered").drop("recovered"), f"{stores.root}/quarantine")
+    publish(result.where(~F.col("recovered")).drop("recovered"), f"{stores.root}/quarantine")
     return result
 
 

@@ -1,6 +1,7 @@
 """Jobs on data quality: what is accepted and rejected, what senders really send, and what got lost."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from curbflow.operators import audits, dead_letters
 from curbflow.operators.parsing import payload_fields, with_event_time
@@ -43,7 +44,7 @@ def batch_quality_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 def payload_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fields and JSON types in use per topic, which shows what the fixed schemas drop or turn into null."""
     rides, drivers = (
-        payload_fields(read_topic(spark, data_dir, feed), feed).selectExpr(f"'{feed.topic}' AS topic", "*")
+        payload_fields(read_topic(spark, data_dir, feed), feed).select(F.lit(feed.topic).alias("topic"), "*")
         for feed in FEEDS
     )
     return rides.unionByName(drivers)

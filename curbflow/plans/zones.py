@@ -1,11 +1,9 @@
 """Jobs on where and when rides are asked for."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from curbflow.functions.grid import CELL, zone_columns
 from curbflow.operators import demand, regions, zones
-from curbflow.operators.runs import join_sessions, session_pieces
 from curbflow.plans.inputs import topic_records, usable_records, valid_records
 from curbflow.sinks.parquet import publish
 from curbflow.sinks.stores import Stores
@@ -13,8 +11,6 @@ from curbflow.sources.feeds import RIDES
 from curbflow.sources.tables import read_archive
 from curbflow.workspace import output_folder
 
-BURST_GAP_SECONDS = 300
-
 
 def zone_assign(spark: SparkSession, data_dir: str) -> DataFrame:
     """The grid cell, zone id and zone centre of every archived ride, valid or not."""
@@ -76,11 +72,4 @@ def approx_zone_riders(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 def rider_repeat_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bursts in which one rider made different requests at most five minutes apart, a sign of going unserved."""
-    rides = usable_records(spark, data_dir, RIDES)
-    requests = rides.groupBy("user_id", "ride_id").agg(F.expr("min(event_time) AS event_time"))
-    pieces = session_pieces(requests, "user_id", BURST_GAP_SECONDS, "count(*) AS requests")
-    return (
-        join_sessions(pieces, "user_id", BURST_GAP_SECONDS, "sum(requests) AS request_count")
-        .where("request_count > 1")
-        .withColumnsRenamed({"first_time": "first_request", "last_time": "last_request"})
-    )
+    return demand.request_bursts(usable_records(spark, data_dir, RIDES))

@@ -27,7 +27,8 @@ class AdviceBand(NamedTuple):
     text: str
 
 
-HOUR = 3600
+MINUTE = 60
+HOUR = 60 * MINUTE
 DAY = 24 * HOUR
 
 # The town that is served, and the side of its zones: about two kilometres.
@@ -52,6 +53,8 @@ PRICE_BANDS = (
     PriceBand(6, 2.0, "HIGH SURGE"),
     PriceBand(10, 2.5, "PEAK SURGE"),
 )
+NORMAL_MULTIPLIER = PRICE_BANDS[0].multiplier
+SURGE_FROM_RIDES = PRICE_BANDS[1].from_rides
 
 # The advice shown to drivers, from calm to busy.
 ADVICE_BANDS = (
@@ -64,6 +67,10 @@ ADVICE_BANDS = (
 REPORT_HOLDS_SECONDS = 300
 MAX_SPEED_KMH = 150
 
+# The longest pause within a driver's working session, and within a rider's burst of requests.
+SESSION_GAP_SECONDS = 600
+BURST_GAP_SECONDS = 300
+
 # How far a driver is sent to a pickup, and how old their position may be.
 PICKUP_REACH_METRES = 2000
 OFFER_HOLDS_SECONDS = 120

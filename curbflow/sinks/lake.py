@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from curbflow.functions.clock import utc_date
+from curbflow.functions.columns import ColumnOrName
 from curbflow.sinks.files import Files, Size
 from curbflow.sinks.parquet import ParquetTable, PartitionTest, partition_values
 from curbflow.workspace import local_rows
@@ -18,7 +19,7 @@ DAY_SCHEMA = "year INT, month INT, day INT"
 FILE_BYTES = 128 * 1024 * 1024
 
 
-def with_day_columns(rows: DataFrame, time: str) -> DataFrame:
+def with_day_columns(rows: DataFrame, time: ColumnOrName) -> DataFrame:
     """Add the lake's partition columns for the instant ``time``."""
     day = utc_date(time)
     return rows.withColumns({"year": F.year(day), "month": F.month(day), "day": F.day(day)})
@@ -46,7 +47,7 @@ class Lake:
 
     def append(self, name: str, rows: DataFrame, load_id: str) -> bool:
         """Add rows to today's folder; false if this load was stored already, on whatever day."""
-        dated = with_day_columns(rows, "current_timestamp()")
+        dated = with_day_columns(rows, F.current_timestamp())
         return ParquetTable(self._spark, f"{self._root}/{name}", dated.schema, DAY_COLUMNS).append(dated, load_id)
 
     def read(self, name: str, schema: str) -> DataFrame:
@@ -80,9 +81,9 @@ def compact(table: ParquetTable, before: date = date.max, file_bytes: int = FILE
     )
     dealt = (
         table.read(on_days(*wanted))
-        .withColumn("_place", F.expr("hash(_metadata.file_name, _metadata.row_index)"))
+        .withColumn("_place", F.hash("_metadata.file_name", "_metadata.row_index"))
         .join(F.broadcast(shares), list(DAY_COLUMNS))
-        .repartitionById(sum(wanted.values()), F.expr("_first_task + pmod(_place, _tasks)"))
+        .repartitionById(sum(wanted.values()), F.col("_first_task") + F.pmod("_place", "_tasks"))
     )
     table.replace(dealt.drop("_place", "_first_task", "_tasks"))
     return sizes

@@ -4,6 +4,7 @@ from collections.abc import Callable, Mapping, Sequence
 from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from curbflow.sinks.staging import StagedFolder, new_load_id
@@ -66,13 +67,21 @@ class ParquetTable:
         )
 
     def upsert(self, rows: DataFrame, key: Sequence[str], load_id: str) -> None:
-        """Insert rows, displacing stored rows with the same key. The key must determine the partition.
+        """Insert rows, displacing stored rows with the same key. Other partitions are not rewritten.
 
-        ``rows`` is read more than once, so it should be cached or materialized.
+        Unless the key includes the partition columns, a row can move, and the stored keys are searched for
+        the partition that it leaves. ``rows`` is read more than once if anything is stored, so it should be
+        cached or materialized.
         """
-        self.rewrite(
-            self.touched_by(rows), lambda stored: stored.join(rows, list(key), "left_anti").unionByName(rows), load_id
-        )
+        self.folder.recover()
+        places = rows.select(*self.partition_by)
+        if not set(self.partition_by) <= set(key):
+            places = self.read().join(rows, list(key), "left_semi").select(*self.partition_by).union(places)
+
+        def merge(stored: DataFrame) -> DataFrame:
+            return stored.join(rows, list(key), "left_anti").unionByName(rows)
+
+        self.rewrite(self.touched_by(places), merge, load_id)
 
     def clustered(self, rows: DataFrame) -> DataFrame:
         """Shuffle rows so that a small partition becomes one file, while many tasks share a large one."""
@@ -83,7 +92,7 @@ class ParquetTable:
 
         @cache
         def touched() -> set[tuple[str, ...]]:
-            values = rows.selectExpr(*(f"string({name})" for name in self.partition_by))
+            values = rows.select(*(F.col(name).cast("string") for name in self.partition_by))
             return set(map(tuple, values.distinct().collect()))
 
         return lambda partition: tuple(partition.values()) in touched()

@@ -7,13 +7,14 @@ from dataclasses import dataclass, field
 from threading import Lock
 from typing import Any, Protocol
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import IntegralType, StructType
 
 from curbflow.sinks.parquet import ParquetTable, no_rows
 from curbflow.sinks.staging import new_load_id
 from curbflow.workspace import is_local
 
-# Rows per insert, and the most connections that one write opens.
+# Rows per insert, and the most connections that one read or write opens.
 INSERT_ROWS = 1000
 MAX_CONNECTIONS = 4
 
@@ -103,8 +104,7 @@ class JdbcWarehouse:
             if _execute(connection, f"SELECT 1 FROM {RECEIPTS_TABLE} WHERE load_id = ?", receipt).next():
                 return False
         with self._staged(rows) as staging, self._transaction() as connection:
-            quote = connection.getMetaData().getIdentifierQuoteString()
-            columns = ", ".join(quote + column + quote for column in rows.columns)
+            columns = ", ".join(_quoted(connection, column) for column in rows.columns)
             _execute(connection, f"INSERT INTO {name} ({columns}) SELECT {columns} FROM {staging}")
             _execute(connection, f"INSERT INTO {RECEIPTS_TABLE} (load_id) VALUES (?)", receipt)
         return True
@@ -113,11 +113,18 @@ class JdbcWarehouse:
         empty = no_rows(self._spark, schema)
         if not self._exists(name):
             return empty
-        stored = self._reader().option("dbtable", name).load()
+        reader = self._spark.read.options(fetchsize=INSERT_ROWS, **self._database.options)
+        stored = reader.jdbc(self._database.url, name, predicates=self._shares(empty.schema))
         return stored.select(*(stored[column.name].cast(column.dataType) for column in empty.schema))
 
-    def _reader(self) -> DataFrameReader:
-        return self._spark.read.format("jdbc").options(fetchsize=INSERT_ROWS, **self._database.options)
+    def _shares(self, schema: StructType) -> list[str] | None:
+        """Conditions that deal a table's rows to the connections, by its first whole-number column."""
+        numbers = [column.name for column in schema if isinstance(column.dataType, IntegralType)]
+        if not numbers:
+            return None
+        with self._transaction() as connection:
+            number = _quoted(connection, numbers[0])
+        return [f"ABS(MOD(COALESCE({number}, 0), {MAX_CONNECTIONS})) = {share}" for share in range(MAX_CONNECTIONS)]
 
     def _insert(self, rows: DataFrame, name: str) -> None:
         writer = rows.write.format("jdbc").options(**self._database.options)
@@ -182,6 +189,12 @@ class JdbcWarehouse:
             link.commit()
 
 
+def _quoted(connection: Any, column: str) -> str:
+    """A column's name as Spark wrote it when it made the table."""
+    quote = connection.getMetaData().getIdentifierQuoteString()
+    return quote + column + quote
+
+
 def _execute(connection: Any, sql: str, *parameters: str) -> Any:
     """Run one statement and return its result set, if any. Both close with the connection."""
     statement = connection.prepareStatement(sql)

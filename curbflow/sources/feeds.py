@@ -1,11 +1,14 @@
 """What the ride feed and the driver feed carry, and which of their records are acceptable."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
-from curbflow.functions.bands import quoted
+from pyspark.sql import Column
+
 from curbflow.settings import DRIVER_STATUSES, SERVICE_AREA
 
+Rule = Callable[[Column], Column]
+
 
 @dataclass(frozen=True)
 class Feed:
@@ -22,7 +25,7 @@ class Feed:
     lat: str
     long: str
     fields: Mapping[str, str]
-    rules: Mapping[str, str]
+    rules: Mapping[str, Rule]
 
     @property
     def schema(self) -> str:
@@ -35,14 +38,24 @@ class Feed:
         return ", ".join(f"{name} {'BIGINT' if kind == 'INT' else kind}" for name, kind in self.fields.items())
 
 
-def is_town_latitude(column: str) -> str:
-    """The condition that a number is a latitude of the service area."""
-    return f"{column} BETWEEN {SERVICE_AREA.south}D AND {SERVICE_AREA.north}D"
+def is_present(value: Column) -> Column:
+    """Whether a field was sent, and with the right type."""
+    return value.isNotNull()
+
+
+def is_town_latitude(value: Column) -> Column:
+    """Whether a number is a latitude of the service area."""
+    return value.between(SERVICE_AREA.south, SERVICE_AREA.north)
+
+
+def is_town_longitude(value: Column) -> Column:
+    """Whether a number is a longitude of the service area."""
+    return value.between(SERVICE_AREA.west, SERVICE_AREA.east)
 
 
-def is_town_longitude(column: str) -> str:
-    """The condition that a number is a longitude of the service area."""
-    return f"{column} BETWEEN {SERVICE_AREA.west}D AND {SERVICE_AREA.east}D"
+def is_known_status(value: Column) -> Column:
+    """Whether a text is a driver status, letter for letter."""
+    return value.isin(*DRIVER_STATUSES)
 
 
 RIDES = Feed(
@@ -60,10 +73,10 @@ RIDES = Feed(
         "timestamp": "STRING",
     },
     rules={
-        "ride_id": "ride_id IS NOT NULL",
-        "user_id": "user_id IS NOT NULL",
-        "pickup_lat": is_town_latitude("pickup_lat"),
-        "pickup_long": is_town_longitude("pickup_long"),
+        "ride_id": is_present,
+        "user_id": is_present,
+        "pickup_lat": is_town_latitude,
+        "pickup_long": is_town_longitude,
     },
 )
 
@@ -82,10 +95,10 @@ DRIVERS = Feed(
         "timestamp": "STRING",
     },
     rules={
-        "driver_id": "driver_id IS NOT NULL",
-        "status": f"status IN ({', '.join(map(quoted, DRIVER_STATUSES))})",
-        "driver_lat": is_town_latitude("driver_lat"),
-        "driver_long": is_town_longitude("driver_long"),
+        "driver_id": is_present,
+        "status": is_known_status,
+        "driver_lat": is_town_latitude,
+        "driver_long": is_town_longitude,
     },
 )
 

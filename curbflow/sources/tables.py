@@ -4,6 +4,7 @@ from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from curbflow.sources.feeds import FEEDS, Feed
 
@@ -37,5 +38,5 @@ def read_dead_letters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def per_feed(build: Callable[[Feed], DataFrame]) -> DataFrame:
     """Stack what ``build`` gives for each feed under a leading ``source`` column."""
-    parts = (build(feed).selectExpr(f"'{feed.source}' AS source", "*") for feed in FEEDS)
+    parts = (build(feed).select(F.lit(feed.source).alias("source"), "*") for feed in FEEDS)
     return reduce(DataFrame.unionByName, parts)

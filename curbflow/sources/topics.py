@@ -3,6 +3,7 @@
 from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from curbflow.sources.feeds import Feed
 from curbflow.sources.tables import TOPIC_SCHEMA
@@ -38,8 +39,8 @@ def broker_topics(spark: SparkSession, servers: str, options: Mapping[str, str]
 
 def decode_records(records: DataFrame) -> DataFrame:
     """Turn broker records into messages. Offset and partition together make the message id."""
-    return records.selectExpr(
-        f"shiftleft(offset, {_PARTITION_BITS}) + partition AS message_id",
-        "string(value) AS value",
-        "timestamp AS received_at",
+    return records.select(
+        (F.shiftleft("offset", _PARTITION_BITS) + F.col("partition")).alias("message_id"),
+        F.col("value").cast("string"),
+        F.col("timestamp").alias("received_at"),
     )

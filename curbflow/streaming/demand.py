@@ -1,6 +1,6 @@
 """Streams that follow demand per zone: the ranking of all time, zone prices, and the last ten minutes."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from curbflow.functions.bands import recommendation
@@ -24,7 +24,7 @@ class ZoneRanking(Stream):
     schema = f"ranked_at TIMESTAMP, demand_rank BIGINT, {ZONE_SCHEMA}"
 
     def transform(self, topics: Topics) -> DataFrame:
-        return zone_demand(parsed(topics, RIDES)).selectExpr("*", "current_timestamp() AS ranked_at")
+        return zone_demand(parsed(topics, RIDES)).withColumn("ranked_at", F.current_timestamp())
 
     def store(self, batch: Batch) -> None:
         ranking = ranked(batch.rows, "ranked_at", known_rows=batch.size)
@@ -47,7 +47,7 @@ class _PerZoneAndWindow(Stream):
 
     def store(self, batch: Batch) -> None:
         rows = batch.rows.withColumns({"zone_id": zone_id(), "window_date": utc_date("window_start")}).drop(*CELL)
-        self.table.upsert(rows, ["zone_id", "window_start"], batch.load_id)
+        self.table.upsert(rows, ["window_date", "window_start", "zone_id"], batch.load_id)
 
     def stored(self) -> DataFrame:
         return self.table.read().drop("window_date")
@@ -60,7 +60,8 @@ class ZonePrices(_PerZoneAndWindow):
     schema = f"zone_id STRING, {PRICE_SCHEMA}"
 
     def transform(self, topics: Topics) -> DataFrame:
-        return with_price(per_window(with_cell(usable(topics, RIDES)), "count(*) AS ride_count", keys=CELL))
+        rides = with_cell(usable(topics, RIDES))
+        return with_price(per_window(rides, F.count("*").alias("ride_count"), keys=CELL))
 
 
 class RecentDemand(_PerZoneAndWindow):
@@ -73,13 +74,13 @@ class RecentDemand(_PerZoneAndWindow):
     def transform(self, topics: Topics) -> DataFrame:
         rides = with_cell(usable(topics, RIDES))
         demand = per_window(
-            rides, "count(*) AS ride_demand", keys=CELL, seconds=self.span_seconds, slide_seconds=WINDOW_SECONDS
+            rides, F.count("*").alias("ride_demand"), keys=CELL, seconds=self.span_seconds, slide_seconds=WINDOW_SECONDS
         )
         return demand.withColumn("recommendation", recommendation("ride_demand"))
 
     def stored(self) -> DataFrame:
-        rank = "row_number() OVER (PARTITION BY window_start ORDER BY ride_demand DESC, zone_id)"
-        return super().stored().selectExpr("*", f"bigint({rank}) AS demand_rank")
+        rank = F.row_number().over(Window.partitionBy("window_start").orderBy(F.desc("ride_demand"), "zone_id"))
+        return super().stored().withColumn("demand_rank", rank.cast("bigint"))
 
 
 def zone_demand_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -1,14 +1,16 @@
 """Streams that follow drivers. None of them drops a late report: results do not depend on arrival order."""
 
+from collections.abc import Mapping
 from functools import cache
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from curbflow.functions.clock import seconds_between, slot_number, slot_start, utc_date
+from curbflow.functions.clock import plus_seconds, seconds_between, slot_number, slot_start, utc_date
 from curbflow.functions.grid import zone_at
 from curbflow.operators.runs import join_sessions, session_pieces
-from curbflow.settings import DAY, EVENT_REFRESH_SECONDS, HOUR, REPORT_HOLDS_SECONDS
+from curbflow.operators.tracks import latest_report
+from curbflow.settings import DAY, EVENT_REFRESH_SECONDS, HOUR, REPORT_HOLDS_SECONDS, SESSION_GAP_SECONDS
 from curbflow.sinks.parquet import PartitionTest
 from curbflow.sinks.stores import Stores
 from curbflow.sources.feeds import DRIVERS
@@ -26,46 +28,43 @@ def _spans_near(pieces: DataFrame, gap_seconds: int) -> PartitionTest:
 
     @cache
     def days() -> list[int]:
-        gap = f"INTERVAL {gap_seconds} SECONDS"
-        ends = F.array(slot_number(f"first_time - {gap}", DAY), slot_number(f"last_time + {gap}", DAY))
-        return [row[0] for row in pieces.select(F.explode(ends)).distinct().collect()]
+        ends = plus_seconds("first_time", -gap_seconds), plus_seconds("last_time", gap_seconds)
+        end_days = pieces.select(F.explode(F.array(*(slot_number(end, DAY) for end in ends))))
+        return [day for (day,) in end_days.distinct().collect()]
 
     return lambda span: any(int(span["from_day"]) <= day <= int(span["to_day"]) for day in days())
 
 
 class DriverState(Stream):
-    """Upserts each driver's newest report into a table of hash buckets."""
+    """Upserts each driver's newest report. Drivers are stored by the day last seen, so idle ones are left alone."""
 
     name = "driver_state"
     output_mode = "update"
     refresh_seconds = EVENT_REFRESH_SECONDS
-    buckets = 8
 
     def __init__(self, stores: Stores):
         super().__init__(stores)
         self.table = stores.table(
             self.name,
             "driver_id INT, status STRING, driver_lat DOUBLE, driver_long DOUBLE, zone_id STRING, "
-            "last_seen TIMESTAMP, report_count BIGINT, bucket INT",
-            ["bucket"],
+            "last_seen TIMESTAMP, report_count BIGINT, seen_date DATE",
+            ["seen_date"],
         )
 
     def transform(self, topics: Topics) -> DataFrame:
-        newest = "max(struct(event_time, message_id, status, driver_lat, driver_long)) AS newest"
         return (
             usable(topics, DRIVERS)
             .groupBy("driver_id")
-            .agg(F.expr(newest), F.expr("count(*) AS report_count"))
-            .withColumn("zone_id", zone_at("newest.driver_lat", "newest.driver_long"))
-            .selectExpr(
+            .agg(latest_report("status", "driver_lat", "driver_long").alias("last"), F.count("*").alias("report_count"))
+            .select(
                 "driver_id",
-                "newest.status",
-                "newest.driver_lat",
-                "newest.driver_long",
-                "zone_id",
-                "newest.event_time AS last_seen",
+                "last.status",
+                "last.driver_lat",
+                "last.driver_long",
+                zone_at("last.driver_lat", "last.driver_long").alias("zone_id"),
+                F.col("last.event_time").alias("last_seen"),
                 "report_count",
-                f"pmod(hash(driver_id), {self.buckets}) AS bucket",
+                utc_date("last.event_time").alias("seen_date"),
             )
         )
 
@@ -73,7 +72,7 @@ class DriverState(Stream):
         self.table.upsert(batch.rows, ["driver_id"], batch.load_id)
 
     def stored(self) -> DataFrame:
-        return self.table.read().drop("bucket")
+        return self.table.read().drop("seen_date")
 
 
 class DriverSessions(Stream):
@@ -84,7 +83,7 @@ class DriverSessions(Stream):
     """
 
     name = "driver_sessions"
-    gap_seconds = 600
+    gap_seconds = SESSION_GAP_SECONDS
 
     def __init__(self, stores: Stores):
         super().__init__(stores)
@@ -96,11 +95,11 @@ class DriverSessions(Stream):
         )
 
     def transform(self, topics: Topics) -> DataFrame:
-        return usable(topics, DRIVERS).where("status <> 'offline'").select("driver_id", "event_time", "status")
+        return usable(topics, DRIVERS).where(F.col("status") != "offline").select("driver_id", "event_time", "status")
 
     def store(self, batch: Batch) -> None:
-        counts = ("count(*) AS report_count", "count_if(status = 'on_trip') AS on_trip_reports")
-        sums = ("sum(report_count) AS report_count", "sum(on_trip_reports) AS on_trip_reports")
+        counts = F.count("*").alias("report_count"), F.count_if(F.col("status") == "on_trip").alias("on_trip_reports")
+        sums = [F.sum(name).alias(name) for name in ("report_count", "on_trip_reports")]
         pieces = session_pieces(batch.rows, "driver_id", self.gap_seconds, *counts)
 
         def merge(stored: DataFrame) -> DataFrame:
@@ -149,11 +148,11 @@ class SilenceAlerts(Stream):
         return usable(topics, DRIVERS).drop("timestamp", "received_at")
 
     def store(self, batch: Batch) -> None:
-        last = "max(struct(event_time, message_id, status, driver_lat, driver_long)) AS last"
+        last = latest_report("status", "driver_lat", "driver_long").alias("last")
         pieces = session_pieces(batch.rows, "driver_id", self.gap_seconds, last)
         near = _spans_near(pieces, self.gap_seconds)
 
-        def near_or_open(span: dict[str, str]) -> bool:
+        def near_or_open(span: Mapping[str, str]) -> bool:
             return int(span["to_day"]) == _EVER or near(span)
 
         self.spells.rewrite(near_or_open, lambda stored: self._merge(stored, pieces), batch.load_id)
@@ -163,30 +162,35 @@ class SilenceAlerts(Stream):
         return self.alerts.read().drop(*_SPAN)
 
     def _merge(self, stored: DataFrame, pieces: DataFrame) -> DataFrame:
-        carried = ("max(last) AS last", "max(resumed_at) AS known_next", "min(from_day) AS known_from")
-        old_and_new = stored.unionByName(pieces, allowMissingColumns=True)
-        spells = join_sessions(old_and_new, "driver_id", self.gap_seconds, *carried)
-        in_time = "OVER (PARTITION BY driver_id ORDER BY first_time)"
+        """Join a batch's pieces with the stored spells, and work out anew when each spell's driver resumed."""
+        spells = join_sessions(
+            stored.unionByName(pieces, allowMissingColumns=True),
+            "driver_id",
+            self.gap_seconds,
+            F.max("last").alias("last"),
+            F.max("resumed_at").alias("resumed_at"),
+            F.min("from_day").alias("from_day"),
+        )
+        in_time = Window.partitionBy("driver_id").orderBy("first_time")
         # The next spell may lie in a partition that was not read; then the stored spell before it knows its start.
-        linked = spells.selectExpr(
-            "* EXCEPT (known_next, known_from)",
-            f"max(known_next) {in_time} AS known_next",
-            f"lead(first_time) {in_time} AS next_read",
-            f"coalesce(known_from, if(row_number() {in_time} = 1, {-_EVER}, NULL)) AS known_from",
-        ).selectExpr("*", "least(next_read, if(known_next > last_time, known_next, NULL)) AS resumed_at")
-        span = {
-            "from_day": F.least("known_from", slot_number("first_time", DAY)),
-            "to_day": F.coalesce(slot_number("resumed_at", DAY), F.lit(_EVER)),
-        }
-        return linked.withColumns(span).drop("known_next", "next_read", "known_from")
+        known_next = F.max("resumed_at").over(in_time)
+        resumed_at = F.least(F.lead("first_time").over(in_time), F.when(known_next > F.col("last_time"), known_next))
+        known_from = F.coalesce("from_day", F.when(F.row_number().over(in_time) == 1, -_EVER))
+        from_day = F.least(known_from, slot_number("first_time", DAY))
+        linked = spells.withColumns({"resumed_at": resumed_at, "from_day": from_day})
+        return linked.withColumn("to_day", F.coalesce(slot_number("resumed_at", DAY), F.lit(_EVER)))
 
     def _alerts(self, spells: DataFrame) -> DataFrame:
-        return (
-            spells.withColumn("now", spells.agg(F.max("last_time")).scalar())
-            .where(seconds_between("last_time", "coalesce(resumed_at, now)") > self.gap_seconds)
-            .where("last.status <> 'offline'")
-            .withColumn("zone_id", zone_at("last.driver_lat", "last.driver_long"))
-            .selectExpr("driver_id", "last_time AS last_seen", "last.status", "zone_id", "resumed_at", *_SPAN)
+        """The spells that ended without a sign-off and were followed by more than a gap of silence."""
+        now = spells.agg(F.max("last_time")).scalar()
+        silent_seconds = seconds_between("last_time", F.coalesce("resumed_at", now))
+        return spells.where((silent_seconds > self.gap_seconds) & (F.col("last.status") != "offline")).select(
+            "driver_id",
+            F.col("last_time").alias("last_seen"),
+            "last.status",
+            zone_at("last.driver_lat", "last.driver_long").alias("zone_id"),
+            "resumed_at",
+            *_SPAN,
         )
 
 
@@ -206,11 +210,11 @@ class ActiveDrivers(Stream):
         )
 
     def transform(self, topics: Topics) -> DataFrame:
-        estimate = f"hll_sketch_estimate(hll_sketch_agg(driver_id, {self.precision_bits})) AS driver_estimate"
+        estimate = F.hll_sketch_estimate(F.hll_sketch_agg("driver_id", self.precision_bits))
         return (
             usable(topics, DRIVERS)
             .groupBy(slot_start("event_time", HOUR).alias("hour_start"), "status")
-            .agg(F.expr("count(*) AS report_count"), F.expr(estimate))
+            .agg(F.count("*").alias("report_count"), estimate.alias("driver_estimate"))
             .withColumn("report_date", utc_date("hour_start"))
         )
 

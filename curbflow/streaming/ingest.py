@@ -67,7 +67,11 @@ class Quarantine(Stream):
         log.warning("%s: batch %d had %d rejects", self.feed.source, batch.epoch_id, batch.counts["rejects"])
 
     def stored(self) -> DataFrame:
-        return stored_dead_letters(self.stores).where(f"source = '{self.feed.source}'")
+        return self.dead_letters()
+
+    def dead_letters(self) -> DataFrame:
+        """This feed's part of the dead-letter table."""
+        return stored_dead_letters(self.stores).where(F.col("source") == self.feed.source)
 
 
 class Ingest(Quarantine):
@@ -105,10 +109,10 @@ class RideDedup(Stream):
         # request does not land on one task. A request is new while only one batch has seen it.
         return (
             accepted(parsed(topics, RIDES), RIDES)
-            .selectExpr("*", "current_timestamp() AS batch_time")
+            .withColumn("batch_time", F.current_timestamp())
             .groupBy(*RIDES.fields)
-            .agg(F.expr("min(batch_time) = max(batch_time) AS is_new"))
-            .where("is_new")
+            .agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
+            .where(F.col("is_new"))
             .drop("is_new")
         )
 

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from curbflow.functions.clock import slot_number
+from curbflow.functions.clock import plus_seconds, slot_number
 from curbflow.operators.nearest import nearest_drivers
 from curbflow.settings import DAY, EVENT_REFRESH_SECONDS, HOUR, OFFER_HOLDS_SECONDS
 from curbflow.sinks.stores import Stores
@@ -41,27 +41,27 @@ class RideOffers(Stream):
         return both.drop("user_id", "timestamp", "received_at")
 
     def counters(self) -> list[Column]:
-        return [F.expr("count(driver_id) AS reports")]
+        return [F.count("driver_id").alias("reports")]
 
     def store(self, batch: Batch) -> None:
         if batch.counts["reports"]:
-            reports = batch.rows.where("driver_id IS NOT NULL").select(*_REPORT)
+            reports = batch.rows.where(F.isnotnull("driver_id")).select(*_REPORT)
             slots = {"hour": slot_number("event_time", HOUR), "day": slot_number("event_time", DAY)}
             self.reports.append(reports.withColumns(slots), batch.load_id)
         if batch.counts["reports"] < batch.size:
-            rides = batch.rows.where("ride_id IS NOT NULL")
+            rides = batch.rows.where(F.isnotnull("ride_id"))
             self.offers.append(nearest_drivers(rides, self._reports_around(rides)), batch.load_id)
 
     def stored(self) -> DataFrame:
         return self.offers.read()
 
     def _reports_around(self, rides: DataFrame) -> DataFrame:
-        earliest = slot_number(f"event_time - INTERVAL {OFFER_HOLDS_SECONDS} SECONDS", HOUR)
+        earliest = slot_number(plus_seconds("event_time", -OFFER_HOLDS_SECONDS), HOUR)
         ends = rides.select(F.explode(F.array(earliest, slot_number("event_time", HOUR))))
         hours = [row[0] for row in ends.distinct().collect()]
         days = {str(hour * HOUR // DAY) for hour in hours}
         reports = self.reports.read(lambda partition: partition["day"] in days)
-        return reports.where(f"hour IN ({', '.join(map(str, hours))})")
+        return reports.where(F.col("hour").isin(hours))
 
 
 def ride_driver_match_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -1,9 +1,10 @@
 """Streams that price the town: running prices, final prices for billing, and alerts on a change of band."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from curbflow.functions.bands import surge_multiplier
-from curbflow.functions.clock import utc_date
+from curbflow.functions.clock import plus_seconds, slot_number, utc_date
 from curbflow.operators.parsing import timed
 from curbflow.operators.surge import PRICE_SCHEMA, PRICE_TABLE, current_prices, window_prices
 from curbflow.operators.windows import per_window
@@ -66,35 +67,38 @@ class PriceAlerts(Stream):
     def transform(self, topics: Topics) -> DataFrame:
         # The price also falls in a window without messages. Each window is therefore counted as the second
         # half of a span of twice its length, which the messages of the window before it open too.
-        parity = f"pmod(floor(unix_seconds({{}}) / {WINDOW_SECONDS}), 2)"
+        # Of a span's two halves, one has an even and one an odd window number.
+        def rides_if(condition: Column) -> Column:
+            return F.count(F.when(condition, F.col("ride_id")))
+
         spans = per_window(
             timed(parsed(topics, RIDES)),
-            f"count(ride_id) FILTER (WHERE {parity.format('event_time')} = 0) AS even_rides",
-            f"count(ride_id) FILTER (WHERE {parity.format('event_time')} = 1) AS odd_rides",
+            rides_if(_in_even_window("event_time")).alias("even_rides"),
+            rides_if(~_in_even_window("event_time")).alias("odd_rides"),
             seconds=2 * WINDOW_SECONDS,
             slide_seconds=WINDOW_SECONDS,
         )
-        return spans.selectExpr(
-            f"window_end - INTERVAL {WINDOW_SECONDS} SECONDS AS window_start",
-            "window_end",
-            f"if({parity.format('window_end')} = 0, odd_rides, even_rides) AS ride_count",
-        )
+        second_halves = spans.withColumn("window_start", plus_seconds("window_start", WINDOW_SECONDS))
+        rides = F.when(_in_even_window("window_start"), F.col("even_rides")).otherwise(F.col("odd_rides"))
+        return second_halves.select("window_start", "window_end", rides.alias("ride_count"))
 
     def store(self, batch: Batch) -> None:
-        counts = batch.rows.selectExpr("window_end", "ride_count AS rides")
+        counts = batch.rows.select("window_end", F.col("ride_count").alias("rides"))
         self.closed.append(counts.withColumn("end_date", utc_date("window_end")), batch.load_id)
+
         start_dates = batch.rows.select(utc_date("window_start").alias("end_date"))
-        before = self.closed.read(self.closed.touched_by(start_dates)).selectExpr("window_end AS window_start", "rides")
+        before = self.closed.read(self.closed.touched_by(start_dates)).withColumnRenamed("window_end", "window_start")
+        previous, own = surge_multiplier(F.zeroifnull("rides")), surge_multiplier("ride_count")
         changes = (
             batch.rows.join(before, "window_start", "left")
+            .where(own != previous)
             .select(
                 "window_start",
                 "ride_count",
-                surge_multiplier("coalesce(rides, 0)").alias("previous_multiplier"),
-                surge_multiplier("ride_count").alias("surge_multiplier"),
+                previous.alias("previous_multiplier"),
+                own.alias("surge_multiplier"),
+                F.when(own > previous, "up").otherwise("down").alias("direction"),
             )
-            .where("surge_multiplier <> previous_multiplier")
-            .selectExpr("*", "if(surge_multiplier > previous_multiplier, 'up', 'down') AS direction")
         )
         self.alerts.append(changes, batch.load_id)
 
@@ -102,6 +106,10 @@ class PriceAlerts(Stream):
         return self.alerts.read()
 
 
+def _in_even_window(time: str) -> Column:
+    return slot_number(time, WINDOW_SECONDS) % 2 == 0
+
+
 def surge_pricing_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Price every two-minute window by its ride requests, valid or not; return the current price of each."""
     return SurgePricing(Stores.open(spark, out_dir)).catch_up(data_dir)

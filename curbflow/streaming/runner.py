@@ -86,7 +86,7 @@ def start(stream: Stream, topics: Topics, live: bool = False, console: bool = Fa
         query_id = rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
         rows.persist()
         try:
-            counts = rows.agg(F.expr("count(*) AS size"), *stream.counters()).collect()[0].asDict()
+            counts = rows.agg(F.count("*").alias("size"), *stream.counters()).collect()[0].asDict()
             if size := counts.pop("size"):
                 if console:
                     print(f"{stream.name}, batch {epoch_id}: {size} rows")

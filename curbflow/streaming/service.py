@@ -4,6 +4,7 @@ from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from curbflow.operators.dead_letters import first_stored
 from curbflow.operators.surge import PRICE_TABLE
@@ -13,7 +14,7 @@ from curbflow.sources.feeds import DRIVERS, RIDES
 from curbflow.sources.topics import Topics, file_topics
 from curbflow.streaming.demand import ZoneRanking
 from curbflow.streaming.health import HealthLog
-from curbflow.streaming.ingest import Ingest, stored_dead_letters
+from curbflow.streaming.ingest import Ingest
 from curbflow.streaming.pricing import SurgePricing
 from curbflow.streaming.runner import Stream, run
 
@@ -35,17 +36,17 @@ class Service:
 
     def summary(self) -> DataFrame:
         """The size of each output, counting current versions and distinct rejects, and the rides that it sums to."""
-        letters = first_stored(stored_dead_letters(self.stores))
+        no_total = F.lit(None).cast("bigint")
         outputs = [
-            (RIDES.fact_table, self.rides.stored(), "NULL"),
-            (DRIVERS.fact_table, self.drivers.stored(), "NULL"),
-            (PRICE_TABLE, self.prices.stored(), "coalesce(sum(ride_count), 0)"),
-            (ZONE_TABLE, self.zones.stored(), "coalesce(sum(ride_demand), 0)"),
-            ("dead_letter_rides", letters.where(f"source = '{RIDES.source}'"), "NULL"),
-            ("dead_letter_drivers", letters.where(f"source = '{DRIVERS.source}'"), "NULL"),
+            (RIDES.fact_table, self.rides.stored(), no_total),
+            (DRIVERS.fact_table, self.drivers.stored(), no_total),
+            (PRICE_TABLE, self.prices.stored(), F.zeroifnull(F.sum("ride_count"))),
+            (ZONE_TABLE, self.zones.stored(), F.zeroifnull(F.sum("ride_demand"))),
+            ("dead_letter_rides", first_stored(self.rides.dead_letters()), no_total),
+            ("dead_letter_drivers", first_stored(self.drivers.dead_letters()), no_total),
         ]
         lines = (
-            rows.selectExpr(f"'{name}' AS output_name", "count(*) AS row_count", f"bigint({total}) AS ride_total")
+            rows.agg(F.lit(name).alias("output_name"), F.count("*").alias("row_count"), total.alias("ride_total"))
             for name, rows, total in outputs
         )
         return reduce(DataFrame.unionByName, lines)

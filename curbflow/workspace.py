@@ -66,6 +66,13 @@ def broadcast_if_small(rows: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataF
     return F.broadcast(stored) if stored.count() <= max_rows else stored.hint("merge")
 
 
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Shuffle groups over all cores before costly work. Left alone, Spark would size the tasks by bytes."""
+    spark = rows.sparkSession
+    tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return rows.repartition(tasks, *keys)
+
+
 def in_parallel(spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
     """Run independent Spark actions side by side in the caller's job group, so that none leaves the cluster idle."""
     with ThreadPoolExecutor(PARALLEL_ACTIONS) as pool:
