@@ -24,12 +24,13 @@ from curbflow.functions.clock import slot_start
 from curbflow.functions.geo import whole_metres
 from curbflow.functions.grid import CELL, cell_columns
 from curbflow.operators import solvers
+from curbflow.operators.joins import Lookup
 from curbflow.operators.nearest import into_cells_within
 from curbflow.operators.ordering import with_row_number
 from curbflow.operators.tracks import free_drivers
 from curbflow.settings import PICKUP_REACH_METRES, WINDOW_SECONDS
 from curbflow.sources.feeds import DRIVERS, RIDES, Feed
-from curbflow.workspace import broadcast_if_small, materialize, spread
+from curbflow.workspace import materialize, spread
 
 POINTS_PER_TASK = 100_000
 
@@ -85,10 +86,10 @@ def _without(points: DataFrame, pairs: DataFrame) -> DataFrame:
 
 def _split_by_size(points: DataFrame, limit: int) -> tuple[DataFrame, DataFrame | None]:
     """The points of the windows that fit a task, and those of the other windows if there are any."""
-    oversized = broadcast_if_small(points.groupBy("window_start").count().where(F.col("count") > limit))
-    if oversized.isEmpty():
+    oversized = Lookup(points.groupBy("window_start").count().where(F.col("count") > limit), ["window_start"])
+    if not oversized.size:
         return points, None
-    return points.join(oversized, "window_start", "left_anti"), points.join(oversized, "window_start", "left_semi")
+    return oversized.joined_to(points, "left_anti"), oversized.joined_to(points, "left_semi")
 
 
 def _solve(points: DataFrame, group: Sequence[str], reach: int) -> DataFrame:
@@ -172,7 +173,7 @@ class _Shrinker:
             "chunk", F.struct(*CELL, F.floor(index / self.chunk_size).alias("number"))
         )
         chunks = chunked.where(index % self.chunk_size == 0).select(*_TILE, "chunk")
-        in_reach = into_cells_within(others, "lat", "long", self.reach, degrees).join(broadcast_if_small(chunks), _TILE)
+        in_reach = Lookup(chunks, _TILE).joined_to(into_cells_within(others, "lat", "long", self.reach, degrees))
         return self._solve_chunks(chunked.drop("place", *CELL), in_reach.drop(*CELL), other_side)
 
     def _front_pairs(self, best_for_drivers: DataFrame, rides: DataFrame) -> DataFrame:
@@ -193,11 +194,11 @@ class _Shrinker:
         heat_count = F.ceil(F.count("*") / (4 * self.chunk_size)).alias("heats")
         every_heat = F.explode(F.sequence(F.lit(0), F.col("heats") - 1))
         while True:
-            heats = broadcast_if_small(others.groupBy(*_CHUNK).agg(heat_count))
-            dealt = others.join(heats, _CHUNK).withColumn("heat", F.pmod(F.xxhash64("id", "heats"), "heats"))
-            repeated = chunked.join(heats, _CHUNK).withColumn("heat", every_heat)
+            heats = Lookup(others.groupBy(*_CHUNK).agg(heat_count), _CHUNK)
+            dealt = heats.joined_to(others).withColumn("heat", F.pmod(F.xxhash64("id", "heats"), "heats"))
+            repeated = heats.joined_to(chunked, skewed=False).withColumn("heat", every_heat)
             solved = _solve(dealt.unionByName(repeated), [*_CHUNK, "heat"], self.reach)
             pairs = materialize(solved.where(F.isnotnull("driver_id")))
-            if heats.where(F.col("heats") > 1).isEmpty():
+            if heats.rows.where(F.col("heats") > 1).isEmpty():
                 return pairs.drop("chunk", "heat")
             others = _points(pairs, other_side, "chunk")

@@ -7,12 +7,12 @@ from pyspark.sql import functions as F
 
 from curbflow.functions.clock import seconds_between, slot_number, slot_start, utc_date
 from curbflow.functions.columns import all_of, sum_if
+from curbflow.operators.joins import Lookup
 from curbflow.operators.ordering import with_previous
 from curbflow.operators.parsing import timed
 from curbflow.operators.validation import is_valid
 from curbflow.settings import EVENT_REFRESH_SECONDS, HOUR
 from curbflow.sources.feeds import Feed
-from curbflow.workspace import broadcast_if_small
 
 
 def batch_quality(records: DataFrame, feed: Feed, batch_seconds: int = EVENT_REFRESH_SECONDS) -> DataFrame:
@@ -48,7 +48,8 @@ def id_conflicts(rides: DataFrame) -> DataFrame:
         .otherwise("replayed")
     )
     return (
-        rides.join(broadcast_if_small(repeated.select("ride_id")), "ride_id", "left_semi")
+        Lookup(repeated.select("ride_id"), ["ride_id"])
+        .joined_to(rides, "left_semi")
         .groupBy("ride_id")
         .agg(
             F.count("*").alias("row_count"),
@@ -72,22 +73,19 @@ def outages(records: DataFrame, silence_seconds: int = 300) -> DataFrame:
         .drop("slot")
     )
     gap = ["source", "gap_start", "gap_end", "gap_seconds"]
-    gap_hours = broadcast_if_small(
+    gap_hours = (
         with_previous(slots, "source", "gap_end", {"gap_start": "last_arrival"})
         .withColumn("gap_seconds", seconds_between("gap_start", "gap_end"))
         .where(F.col("gap_seconds") > silence_seconds)
         .select(*gap, F.explode(F.sequence(slot_number("gap_start", HOUR), slot_number("gap_end", HOUR))).alias("hour"))
     )
+    gaps = Lookup(gap_hours, ["source", "hour"])
     sent, gap_end = F.col("event_time"), F.col("gap_end")
-    delayed = (
-        timed(records)
-        .withColumn("hour", slot_number(sent, HOUR))
-        .join(gap_hours, ["source", "hour"])
-        .where((sent > F.col("gap_start")) & (sent < gap_end) & (F.col("received_at") >= gap_end))
-    )
+    held_up = (sent > F.col("gap_start")) & (sent < gap_end) & (F.col("received_at") >= gap_end)
+    delayed = gaps.joined_to(timed(records).withColumn("hour", slot_number(sent, HOUR))).where(held_up)
     return (
         delayed.select(*gap, "message_id")
-        .unionByName(gap_hours.select(*gap), allowMissingColumns=True)
+        .unionByName(gaps.rows.select(*gap), allowMissingColumns=True)
         .groupBy(*gap)
         .agg(F.count_distinct("message_id").alias("delayed_messages"))
     )

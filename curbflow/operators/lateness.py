@@ -12,11 +12,12 @@ from pyspark.sql import functions as F
 from curbflow.functions.bands import surge_multiplier
 from curbflow.functions.clock import plus_seconds, seconds_between, slot_start
 from curbflow.functions.columns import sum_if
+from curbflow.operators.joins import Lookup
 from curbflow.operators.ordering import with_running_max
 from curbflow.operators.surge import with_price
 from curbflow.operators.windows import per_window
 from curbflow.settings import LATENESS_SECONDS, NORMAL_MULTIPLIER, SUMMARY_REFRESH_SECONDS, WINDOW_SECONDS
-from curbflow.workspace import broadcast_if_small, materialize
+from curbflow.workspace import materialize
 
 TICK_SECONDS = SUMMARY_REFRESH_SECONDS
 
@@ -88,7 +89,7 @@ def dropped_rides(rides: DataFrame, arrived: DataFrame, lateness_seconds: int =
         "window_start": slot_start("event_time", WINDOW_SECONDS),
     }
     closed = arrived.where(_is_dropped(lateness_seconds)).select(*slots)
-    return rides.withColumns(slots).join(broadcast_if_small(closed), list(slots), "left_semi")
+    return Lookup(closed, list(slots)).joined_to(rides.withColumns(slots), "left_semi")
 
 
 def sweep(arrived: DataFrame, settings: Sequence[int]) -> DataFrame:

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from curbflow.functions.clock import MICROS, slot_number
 from curbflow.functions.geo import METRES_PER_DEGREE, short_metres, whole_metres
 from curbflow.functions.grid import CELL
+from curbflow.operators.joins import Lookup
 from curbflow.operators.ordering import with_next
 from curbflow.operators.tracks import STATUS_NO, tracks
 from curbflow.operators.zones import with_cell
@@ -68,15 +69,15 @@ def nearest_drivers(
     visits = into_cells_within(requests, "pickup_lat", "pickup_long", reach_metres, _LEVEL_DEGREES[0])
     offers, candidates = _offers(reports, holds_seconds), []
     for level, degrees in enumerate(_LEVEL_DEGREES):
-        offers = materialize(with_cell(offers, DRIVERS, degrees))
+        placed = Lookup(with_cell(offers, DRIVERS, degrees), _PLACE)
         if level:
-            visits = materialize(_promising_parts(visits, materialize(_parts(offers)), reach_metres))
-        crowded = materialize(offers.groupBy(*_PLACE).count().where(F.col("count") > crowd))
-        if crowded.isEmpty():
-            candidates.append(_meet(visits, offers))
+            visits = materialize(_promising_parts(visits, Lookup(_parts(placed.rows), _PLACE), reach_metres))
+        crowded = Lookup(placed.rows.groupBy(*_PLACE).count().where(F.col("count") > crowd), _PLACE)
+        if not crowded.size:
+            candidates.append(_meet(visits, placed))
             break
-        candidates.append(_meet(visits, materialize(offers.join(crowded, _PLACE, "left_anti"))))
-        offers = offers.join(crowded, _PLACE, "left_semi")
+        candidates.append(_meet(visits, Lookup(crowded.joined_to(placed.rows, "left_anti"), _PLACE)))
+        offers = crowded.joined_to(placed.rows, "left_semi")
     else:
         candidates.append(_meet_at_stands(visits, offers))
     return _choose(requests, candidates, reach_metres)
@@ -95,19 +96,31 @@ def _offers(reports: DataFrame, holds_seconds: int) -> DataFrame:
     )
 
 
-def _meet(visits: DataFrame, offers: DataFrame) -> DataFrame:
-    return visits.join(offers, _PLACE).where(F.col("asked_at").between(F.col("since"), F.col("until")))
+def _meet(visits: DataFrame, offers: Lookup) -> DataFrame:
+    """Each visit with the offers of its cell that stand at its instant."""
+    return offers.joined_to(visits).where(F.col("asked_at").between(F.col("since"), F.col("until"))).drop("until")
 
 
 def _meet_at_stands(visits: DataFrame, offers: DataFrame) -> DataFrame:
     """Of many drivers on one spot only the least id can win, and which that is depends on the instant alone."""
-    instants = materialize(visits.select(*_PLACE, "asked_at").distinct())
+    instants = visits.select(*_PLACE, "asked_at", _second_of_minute(F.col("asked_at")).alias("second")).distinct()
     first_in_line = (
-        _meet(instants, offers)
+        _meet(materialize(instants), Lookup(_front_of_lines(offers), [*_PLACE, "second"]))
         .groupBy(*_PLACE, "asked_at", "driver_lat", "driver_long")
         .agg(F.min("driver_id").alias("driver_id"), F.min_by("since", "driver_id").alias("since"))
     )
-    return visits.join(first_in_line, [*_PLACE, "asked_at"])
+    return Lookup(first_in_line, [*_PLACE, "asked_at"]).joined_to(visits)
+
+
+def _front_of_lines(offers: DataFrame) -> DataFrame:
+    """Each offer once per ``second`` in which no driver with a lesser id stands on the same spot throughout."""
+    since, until, second = F.col("since"), F.col("until"), F.col("second")
+    line = [*_PLACE, "second", "driver_lat", "driver_long"]
+    first, last = F.greatest(_second_of_minute(since), F.lit(0)), F.least(_second_of_minute(until), F.lit(MINUTE - 1))
+    waiting = offers.withColumn("second", F.explode(F.sequence(first, last)))
+    throughout = (_second_of_minute(since - 1) < second) & (second < _second_of_minute(until + 1))
+    leaders = Lookup(waiting.where(throughout).groupBy(*line).agg(F.min("driver_id").alias("leader")), line)
+    return leaders.joined_to(waiting, "left").where(F.col("driver_id") <= F.coalesce("leader", "driver_id"))
 
 
 def _second_of_minute(micros: Column) -> Column:
@@ -144,7 +157,7 @@ def _parts(offers: DataFrame) -> DataFrame:
     )
 
 
-def _promising_parts(visits: DataFrame, parts: DataFrame, reach_metres: int) -> DataFrame:
+def _promising_parts(visits: DataFrame, parts: Lookup, reach_metres: int) -> DataFrame:
     """Move visits from cells on to those of their parts that no other part is sure to beat.
 
     Visits meet the parts twice, to find each ride's bound and to apply it, so that the pairs are never shuffled.
@@ -155,7 +168,7 @@ def _promising_parts(visits: DataFrame, parts: DataFrame, reach_metres: int) ->
     at_least, at_most = (short_metres("pickup_lat", "pickup_long", *end) for end in (nearest_point, farthest_corner))
     second = _second_of_minute(F.col("asked_at"))
     bounds = (
-        visits.join(parts, _PLACE)
+        parts.joined_to(visits)
         .where(F.getbit("surely_free", second) == 1)
         .groupBy("message_id")
         .agg(F.min(at_most).alias("assured"))
@@ -163,8 +176,7 @@ def _promising_parts(visits: DataFrame, parts: DataFrame, reach_metres: int) ->
     # Whoever rounds to the same whole metre may still win the tie.
     limit = F.least(F.floor(F.col("assured") + _ROUNDING_METRES), F.lit(reach_metres)) + _ROUNDING_METRES
     return (
-        visits.join(bounds, "message_id", "left")
-        .join(parts, _PLACE)
+        parts.joined_to(visits.join(bounds, "message_id", "left"))
         .where((F.getbit("maybe_free", second) == 1) & (at_least <= limit))
         .withColumns({cell: F.col(f"part_{cell}") for cell in CELL})
         .select(*visits.columns)
@@ -184,7 +196,7 @@ def _choose(requests: DataFrame, candidates: Sequence[DataFrame], reach_metres:
         "reported_at": F.timestamp_micros(F.min_by("since", preference)),
     }
     return (
-        reduce(DataFrame.unionByName, (pairs.drop("until") for pairs in candidates))
+        reduce(DataFrame.unionByName, candidates)
         .where(north * north + east * east <= (reach_metres + 1) ** 2)
         .select("message_id", "ride_id", "driver_id", "since", distance.alias("distance_m"))
         .unionByName(requests.select("message_id", "ride_id"), allowMissingColumns=True)

@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 
 from curbflow.functions.clock import slot_number
 from curbflow.functions.columns import ColumnOrName
+from curbflow.operators.joins import Lookup
 from curbflow.settings import HOUR
-from curbflow.workspace import broadcast_if_small, materialize
+from curbflow.workspace import materialize
 
 SLICE_SECONDS = HOUR
 ONE_TASK_ROWS = 250_000
@@ -45,8 +46,11 @@ def with_row_number(
     rows_before = F.sum("_rows").over(in_group.orderBy("_slice")) - F.col("_rows")
     sizes = [F.sum("_rows").over(in_group).alias(group_size)] if group_size else []
     offsets = spans.select(*group, "_slice", (rows_before + 1 - F.col("_first_id")).alias("_offset"), *sizes)
-    # Without groups there is one offset per slice, however many rows there are.
-    numbered = sliced.join(broadcast_if_small(offsets) if group else F.broadcast(offsets), [*group, "_slice"])
+    if group:
+        numbered = Lookup(offsets, [*group, "_slice"]).joined_to(sliced, skewed=False)
+    else:
+        # There is one offset per slice, however many rows there are.
+        numbered = sliced.join(F.broadcast(offsets), "_slice")
     return numbered.withColumn(name, F.col("_id") + F.col("_offset")).drop("_slice", "_id", "_offset")
 
 

@@ -2,6 +2,8 @@
 
 import math
 import sys
+from bisect import bisect_left
+from collections import Counter
 from collections.abc import Callable
 
 import numpy as np
@@ -15,7 +17,9 @@ from curbflow.functions.geo import EARTH_RADIUS_KM
 # The code travels with the tasks, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-_EARTH_DIAMETER_METRES = 2000.0 * EARTH_RADIUS_KM
+_RADIUS = 1000.0 * EARTH_RADIUS_KM
+# The points to the north and to the south that a search looks at first.
+_FIRST_BAND = 512
 
 
 def per_row(solver: Callable, result_type: str) -> Callable[..., Column]:
@@ -41,6 +45,50 @@ def least_connected(links: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame({"block": links["block"].iat[0], "label": labels, "least": labels[root]})
 
 
+class _Points:
+    """The rides or the drivers of a group, searched in bands of latitude that widen until they are wide enough."""
+
+    def __init__(self, lat: np.ndarray, long: np.ndarray, origin: np.ndarray):
+        self._by_lat = np.argsort(lat)
+        self._place = np.argsort(self._by_lat)
+        self._north = (_RADIUS * np.radians(lat[self._by_lat])).tolist()
+        # With these two, one product gives the squared chords |p - q|^2 = -2 p.q + |q|^2 + |p|^2.
+        space = _in_space(lat[self._by_lat], long[self._by_lat]) - origin
+        norms, ones = (space * space).sum(axis=0), np.ones(len(lat))
+        self._as_start = np.array([*(-2 * space), ones, norms]).T
+        self._as_end = np.array([*space, norms, ones])
+        self.unpaired = set(range(len(lat)))
+
+    def remove(self, index: int) -> None:
+        """Put a paired point out of everyone's reach."""
+        self.unpaired.remove(index)
+        self._as_end[3, self._place[index]] = _RADIUS**2
+
+    def nearest_to(self, side: "_Points", index: int, reach: int) -> tuple[int, int]:
+        """The whole metres to the nearest of these points and its index, the least if tied; exact up to ``reach``."""
+        place = side._place[index]
+        north, start = side._north[place], side._as_start[place]
+        middle, width = bisect_left(self._north, north), _FIRST_BAND
+        while True:
+            low, high = max(middle - width, 0), middle + width
+            squares = start @ self._as_end[:, low:high]
+            least = max(squares[squares.argmin()], 0.0)
+            metres = int(2 * _RADIUS * math.asin(math.sqrt(least) / (2 * _RADIUS)) + 0.5)
+            to_south = north - self._north[low - 1] if low else math.inf
+            to_north = self._north[high] - north if high < len(self._north) else math.inf
+            if min(to_south, to_north) > min(metres, reach) + 1:
+                tied = max((2 * _RADIUS * math.sin((metres + 0.5) / (2 * _RADIUS))) ** 2, least)
+                candidates = self._by_lat[low:high][squares <= tied]
+                return metres, int(candidates[candidates.argmin()])
+            width *= 4
+
+
+def _in_space(lat: np.ndarray, long: np.ndarray) -> np.ndarray:
+    """Rows of x, y and z in metres from the centre of the earth."""
+    lat, long = np.radians(lat), np.radians(long)
+    return _RADIUS * np.array([np.cos(lat) * np.cos(long), np.cos(lat) * np.sin(long), np.sin(lat)])
+
+
 def nearest_first(
     ride_lat: np.ndarray, ride_long: np.ndarray, driver_lat: np.ndarray, driver_long: np.ndarray, reach: int
 ) -> np.ndarray:
@@ -52,84 +100,95 @@ def nearest_first(
     partners = np.full(len(ride_lat), -1, dtype=np.int32)
     if not len(ride_lat) or not len(driver_lat):
         return partners
-    lat, long = np.radians(np.concatenate([ride_lat, driver_lat])), np.radians(np.concatenate([ride_long, driver_long]))
-    space = np.array([np.cos(lat) * np.cos(long), np.cos(lat) * np.sin(long), np.sin(lat)])
-    space = (space - space[:, :1]) * (_EARTH_DIAMETER_METRES / 2)
-    norms, ones = (space * space).sum(axis=0), np.ones(len(lat))
-    # probes[i] @ points[side] gives the squared chords from point i to all points of that side.
-    probes = np.array([*(-2 * space), ones, norms]).T
-    both = np.array([*space, norms, ones])
-    points, first = (both[:, : len(ride_lat)], both[:, len(ride_lat) :]), (0, len(ride_lat))
-    gone = _EARTH_DIAMETER_METRES**2 / 2
-
-    def nearest(side: int, index: int) -> tuple[int, int, int]:
-        squares = probes[first[side] + index] @ points[1 - side]
-        chord = math.sqrt(max(squares[squares.argmin()], 0.0))
-        metres = int(_EARTH_DIAMETER_METRES * math.asin(chord / _EARTH_DIAMETER_METRES) + 0.5)
-        tied_chord = _EARTH_DIAMETER_METRES * math.sin((metres + 0.5) / _EARTH_DIAMETER_METRES)
-        other = int((squares <= max(tied_chord, chord * (1 + 1e-15)) ** 2).argmax())
-        return (metres, other, index) if side else (metres, index, other)
-
-    fewer = int(len(driver_lat) < len(ride_lat))
-    for start in range(points[fewer].shape[1]):
-        chain = [(fewer, start, (reach + 1, 0, 0))] if points[fewer][3, start] < gone else []
+    origin = _in_space(ride_lat[:1], ride_long[:1])
+    rides, drivers = _Points(ride_lat, ride_long, origin), _Points(driver_lat, driver_long, origin)
+    fewer = rides if len(ride_lat) <= len(driver_lat) else drivers
+    for start in sorted(fewer.unpaired):
+        # Each step holds a point and the pair by which it was reached, as (metres, ride, driver).
+        chain = [(fewer, start, (int(reach) + 1, 0, 0))] if start in fewer.unpaired else []
         while chain:
-            side, index, arrived_by = chain[-1]
-            pair = nearest(side, index)
-            if pair < arrived_by:
-                chain.append((1 - side, pair[2 - side], pair))
+            side, index, reached_by = chain[-1]
+            opposite = drivers if side is rides else rides
+            metres, other = opposite.nearest_to(side, index, reached_by[0])
+            pair = (metres, index, other) if side is rides else (metres, other, index)
+            if pair < reached_by:
+                chain.append((opposite, other, pair))
                 continue
             if len(chain) > 1:
-                _, ride, driver = arrived_by
+                _, ride, driver = reached_by
                 partners[ride] = driver
-                points[0][3, ride] = points[1][3, driver] = gone
+                rides.remove(ride)
+                drivers.remove(driver)
             del chain[-2:]
     return partners
 
 
-def cheapest_moves(lat_cell: np.ndarray, long_cell: np.ndarray, shortage: np.ndarray) -> list[dict[str, int]]:
-    """Bring as many spare drivers as possible to lacking zones in the fewest steps; zones go by their index.
+class _Transport:
+    """A transport problem, solved by the primal-dual method.
 
-    This is the primal-dual method: drivers are sent along routes whose cost equals the difference of two
-    prices, undoing earlier moves where that helps, and the prices rise whenever no such route is left.
+    Drivers are sent along the routes that have no slack between their cost and the prices at their ends,
+    undoing earlier moves where that helps. The prices rise whenever no such route leads to a lacking zone.
     """
-    sources, targets = np.flatnonzero(shortage < 0), np.flatnonzero(shortage > 0)
-    steps = abs(lat_cell[sources, None] - lat_cell[targets]) + abs(long_cell[sources, None] - long_cell[targets])
-    spare, lacking = (-shortage[sources]).tolist(), shortage[targets].tolist()
-    received: list[dict[int, int]] = [{} for _ in targets]
-    slack, routes = steps.copy(), [[] for _ in sources]
-    while any(spare) and any(lacking):
-        # Search from all zones with spare drivers, noting how each source and target was reached.
-        via_target, via_source = {source: None for source, left in enumerate(spare) if left}, {}
-        queue = list(via_target)
+
+    def __init__(self, spare: list[int], lacking: list[int], costs: np.ndarray):
+        self._spare, self._lacking, self._slack = spare, lacking, costs.copy()
+        self._routes: list[list[int]] = [[] for _ in spare]
+        self._received: list[Counter[int]] = [Counter() for _ in lacking]
+
+    def solve(self) -> list[Counter[int]]:
+        """For each target, the drivers that it gets from each source."""
+        while any(self._spare) and any(self._lacking):
+            via_target, via_source = self._search()
+            open_targets = [target for target in via_source if self._lacking[target]]
+            for target in open_targets:
+                self._send(target, via_target, via_source)
+            if not open_targets:
+                self._raise_prices(list(via_target), list(via_source))
+        return self._received
+
+    def _search(self) -> tuple[dict[int, int | None], dict[int, int]]:
+        """Starting at all spare drivers, the target by which each source is reached, and the other way round."""
+        via_target = {source: None for source, left in enumerate(self._spare) if left}
+        via_source, queue = {}, list(via_target)
         for source in queue:
-            for target in routes[source]:
+            for target in self._routes[source]:
                 if target not in via_source:
                     via_source[target] = source
-                    freed = [other for other, sent in received[target].items() if sent and other not in via_target]
+                    senders = self._received[target]
+                    freed = [other for other in senders if senders[other] and other not in via_target]
                     via_target.update(dict.fromkeys(freed, target))
                     queue += freed
-        open_targets = [target for target in via_source if lacking[target]]
-        for target in open_targets:
-            path = [(via_source[target], target)]
-            while (earlier := via_target[path[-1][0]]) is not None:
-                path.append((via_source[earlier], earlier))
-            undone = [(source, via_target[source]) for source, _ in path[:-1]]
-            amount = min(lacking[target], spare[path[-1][0]], *(received[to][source] for source, to in undone))
-            for sign, moves in ((1, path), (-1, undone)):
-                for source, to in moves:
-                    received[to][source] = received[to].get(source, 0) + sign * amount
-            lacking[target] -= amount
-            spare[path[-1][0]] -= amount
-        if not open_targets:
-            unreached = np.ones(len(targets), dtype=bool)
-            unreached[list(via_source)] = False
-            rise = slack[queue][:, unreached].min()
-            slack[queue] -= rise
-            slack[:, ~unreached] += rise
-            routes = [[] for _ in sources]
-            for source, target in np.argwhere(slack == 0).tolist():
-                routes[source].append(target)
+        return via_target, via_source
+
+    def _send(self, target: int, via_target: dict[int, int | None], via_source: dict[int, int]) -> None:
+        """Move as many drivers as the path to ``target`` allows."""
+        made, undone = [(via_source[target], target)], []
+        while (earlier := via_target[origin := made[-1][0]]) is not None:
+            undone.append((origin, earlier))
+            made.append((via_source[earlier], earlier))
+        drivers = min(self._lacking[target], self._spare[origin], *(self._received[to][start] for start, to in undone))
+        for start, to in made:
+            self._received[to][start] += drivers
+        for start, to in undone:
+            self._received[to][start] -= drivers
+        self._lacking[target] -= drivers
+        self._spare[origin] -= drivers
+
+    def _raise_prices(self, sources: list[int], targets: list[int]) -> None:
+        """Take slack off the routes from the reached sources to the unreached targets, until one has none."""
+        rise = np.delete(self._slack[sources], targets, axis=1).min()
+        self._slack[sources] -= rise
+        self._slack[:, targets] += rise
+        self._routes = [[] for _ in self._spare]
+        for source, target in np.argwhere(self._slack == 0).tolist():
+            self._routes[source].append(target)
+
+
+def cheapest_moves(lat_cell: np.ndarray, long_cell: np.ndarray, shortage: np.ndarray) -> list[dict[str, int]]:
+    """Bring as many spare drivers as possible to lacking zones in the fewest steps; zones go by their index."""
+    sources, targets = np.flatnonzero(shortage < 0), np.flatnonzero(shortage > 0)
+    steps = abs(lat_cell[sources, None] - lat_cell[targets]) + abs(long_cell[sources, None] - long_cell[targets])
+    received = _Transport((-shortage[sources]).tolist(), shortage[targets].tolist(), steps).solve()
     return [
         {"source": sources[source], "target": targets[target], "drivers": drivers, "steps": steps[source, target]}
         for target, senders in enumerate(received)

@@ -8,11 +8,12 @@ from curbflow.functions.clock import slot_start
 from curbflow.functions.columns import sum_if
 from curbflow.functions.grid import CELL, block_steps, zone_id
 from curbflow.operators import solvers
+from curbflow.operators.joins import Lookup
 from curbflow.operators.tracks import free_drivers
 from curbflow.operators.zones import with_cell
 from curbflow.settings import HOUR, WINDOW_SECONDS
 from curbflow.sources.feeds import DRIVERS
-from curbflow.workspace import broadcast_if_small, spread
+from curbflow.workspace import spread
 
 _MOVES_TYPE = "ARRAY<STRUCT<source: INT, target: INT, drivers: BIGINT, steps: INT>>"
 
@@ -49,7 +50,8 @@ def nearby_advice(rides: DataFrame, reports: DataFrame) -> DataFrame:
     )
     drivers = with_cell(free_drivers(reports, HOUR, "hour_start"), DRIVERS)
     demand = F.zeroifnull("target.rides")
-    return drivers.join(broadcast_if_small(choices), ["hour_start", *CELL], "left").select(
+    advised = Lookup(choices, ["hour_start", *CELL]).joined_to(drivers, "left")
+    return advised.select(
         "driver_id",
         "hour_start",
         zone_id().alias("zone_id"),

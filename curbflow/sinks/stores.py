@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 from curbflow.sinks.lake import Lake
 from curbflow.sinks.parquet import ParquetTable
 from curbflow.sinks.warehouse import Database, JdbcWarehouse, ParquetWarehouse, Store
-from curbflow.workspace import output_folder
+from curbflow.workspace import in_parallel, output_folder
 
 log = logging.getLogger(__name__)
 
@@ -55,9 +55,9 @@ class Stores:
         return f"{self.root}/checkpoints/{stream}"
 
     def append_facts(self, table: str, rows: DataFrame, row_count: int, load_id: str) -> None:
-        """Add a load to the warehouse and then to the lake."""
-        self.append_to_warehouse(table, rows, row_count, load_id)
-        self._append("lake", self.lake, table, rows, row_count, load_id)
+        """Add cached rows to warehouse and lake side by side. If one write fails, the other is still finished."""
+        stores = {"warehouse": self.warehouse, "lake": self.lake}
+        in_parallel(self.spark, lambda kind: self._append(kind, stores[kind], table, rows, row_count, load_id), stores)
 
     def append_to_warehouse(self, table: str, rows: DataFrame, row_count: int, load_id: str) -> None:
         """Add a load to the warehouse alone."""

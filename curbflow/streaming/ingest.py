@@ -16,6 +16,7 @@ from curbflow.sources.feeds import DRIVERS, FEEDS, RIDES, Feed
 from curbflow.sources.tables import dead_letter_schema
 from curbflow.sources.topics import Topics, file_topics
 from curbflow.streaming.runner import Batch, Stream, parsed, run
+from curbflow.workspace import in_parallel
 
 log = logging.getLogger(__name__)
 
@@ -85,9 +86,11 @@ class Ingest(Quarantine):
         return parsed(topics, self.feed).select(*self.feed.fields)
 
     def store(self, batch: Batch) -> None:
+        in_parallel(self.stores.spark, lambda write: write(batch), [self._store_facts, super().store])
+
+    def _store_facts(self, batch: Batch) -> None:
         facts = accepted(batch.rows, self.feed).to(StructType.fromDDL(self.feed.wide_schema))
         self.stores.append_facts(self.feed.fact_table, facts, batch.size - batch.counts["rejects"], batch.load_id)
-        super().store(batch)
 
     def stored(self) -> DataFrame:
         return self.facts_in(self.stores.warehouse)

@@ -9,11 +9,9 @@ from typing import TypeVar
 import pyarrow as pa
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-BROADCAST_ROWS = 1_000_000
 PARALLEL_ACTIONS = 8
 
 Item = TypeVar("Item")
@@ -57,15 +55,6 @@ def local_rows(spark: SparkSession, rows: Sequence[Sequence[object]], schema: St
     return spark.createDataFrame(table, schema)
 
 
-def broadcast_if_small(rows: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
-    """Count a narrow join side: it is broadcast up to ``max_rows``, and shuffled beyond.
-
-    Beyond the limit the side is a plain scan, which lets adaptive execution split hot join keys.
-    """
-    stored = materialize(rows)
-    return F.broadcast(stored) if stored.count() <= max_rows else stored.hint("merge")
-
-
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Shuffle groups over all cores before costly work. Left alone, Spark would size the tasks by bytes."""
     spark = rows.sparkSession

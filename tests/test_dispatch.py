@@ -4,6 +4,7 @@ import math
 import random
 from collections import Counter, defaultdict
 from itertools import permutations
+from unittest.mock import patch
 
 import numpy as np
 import pytest
@@ -74,7 +75,7 @@ def test_assignment_is_the_same_when_a_window_exceeds_a_task(spark, tmp_path, la
     assert_same_rows(rows_of(assigned), greedy_pairs(data_dir))
 
 
-@pytest.mark.parametrize("layout", ["mixed", "crowd"])
+@pytest.mark.parametrize("layout", ["mixed", "crowd", "stands"])
 def test_nearest_driver_is_the_same_when_crowded_cells_are_split(spark, tmp_path, layout):
     data_dir = busy_minutes(tmp_path, layout, rides=200, drivers=150, seconds=400)
     rides, reports = (timed(accepted(topic_records(spark, data_dir, feed), feed)) for feed in FEEDS)
@@ -95,15 +96,16 @@ lattice_positions = st.lists(
 
 
 @settings(database=None, deadline=None, derandomize=True, max_examples=300)
-@given(lattice_positions, lattice_positions)
-def test_solver_breaks_ties_by_ride_and_then_by_driver(rides, drivers):
+@given(lattice_positions, lattice_positions, st.sampled_from([1, 2, 512]))
+def test_solver_breaks_ties_by_ride_and_then_by_driver(rides, drivers, first_band):
     expected = [-1] * len(rides)
     pairs = sorted((metres(a, b), r, d) for r, a in enumerate(rides) for d, b in enumerate(drivers))
     for distance, ride_no, driver_no in pairs:
         if distance <= 2000 and expected[ride_no] < 0 and driver_no not in expected:
             expected[ride_no] = driver_no
     columns = (np.array([position[axis] for position in side]) for side in (rides, drivers) for axis in (0, 1))
-    assert solvers.nearest_first(*columns, 2000).tolist() == expected
+    with patch.object(solvers, "_FIRST_BAND", first_band):
+        assert solvers.nearest_first(*columns, 2000).tolist() == expected
 
 
 def steps_between(first: tuple[int, int], second: tuple[int, int]) -> int:

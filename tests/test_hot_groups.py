@@ -5,6 +5,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from curbflow.operators import joins
 from curbflow.operators.ordering import with_next, with_previous, with_row_number, with_running_max
 from curbflow.operators.regions import dense_regions
 from curbflow.operators.tracks import status_periods
@@ -56,6 +57,27 @@ def test_running_maximum_equals_that_of_a_plain_window(skewed):
     assert_same_rows(rows_of(with_running_max(rising, "most", "value", "time")), rows_of(plain))
 
 
+@pytest.fixture
+def large_lookup(spark, monkeypatch) -> joins.Lookup:
+    """Two rows for each key but 1 and 3: too many to broadcast, while those of the hottest key are not."""
+    monkeypatch.setattr(joins, "BROADCAST_ROWS", 2)
+    monkeypatch.setattr(joins, "HOT_KEYS", 1)
+    rows = [(key, note) for key in (0, 2, 9, None) for note in "ab"]
+    return joins.Lookup(local_rows(spark, rows, "key INT, note STRING"), ["key"])
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_large_lookup_gives_what_a_plain_join_gives(skewed, large_lookup, how):
+    rows = skewed.withColumn("key", F.nullif("key", F.lit(3)))
+    assert_same_rows(rows_of(large_lookup.joined_to(rows, how)), rows_of(rows.join(large_lookup.rows, "key", how)))
+
+
+def test_copies_of_a_hot_key_stay_spread_in_a_join(spark, large_lookup):
+    rows = spark.range(1200, numPartitions=8).select(F.when(F.col("id") % 100 == 0, 2).otherwise(0).alias("key"))
+    per_task = large_lookup.joined_to(rows, "left_semi").withColumn("task", F.spark_partition_id()).groupBy("task")
+    assert max(size for _, size in rows_of(per_task.count())) <= 1200 / 8
+
+
 def test_runs_reach_through_many_slices(spark, tmp_path):
     def status(step: int) -> str:
         return "available" if step in (0, 14, 15, 70) or step > 100 else "on_trip"

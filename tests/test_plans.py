@@ -6,8 +6,9 @@ from unittest.mock import MagicMock
 import pytest
 from pyspark.sql import DataFrame
 
+from curbflow.operators import joins
 from curbflow.plans import dashboard, fleet, pricing, quality, zones
-from curbflow.workspace import broadcast_if_small, materialize, shared_folder
+from curbflow.workspace import materialize, shared_folder
 
 
 def plan_of(result: DataFrame, capsys) -> str:
@@ -47,8 +48,9 @@ def test_each_payload_is_parsed_once(spark, sample_dir, capsys):
 
 
 @pytest.mark.parametrize("max_rows, join", [(10, "BroadcastHashJoin"), (9, "SortMergeJoin")])
-def test_join_side_is_broadcast_only_up_to_its_limit(spark, capsys, max_rows, join):
-    assert join in plan_of(spark.range(100).join(broadcast_if_small(spark.range(10), max_rows), "id"), capsys)
+def test_join_side_is_broadcast_only_up_to_its_limit(spark, capsys, monkeypatch, max_rows, join):
+    monkeypatch.setattr(joins, "BROADCAST_ROWS", max_rows)
+    assert join in plan_of(joins.Lookup(spark.range(10), ["id"]).joined_to(spark.range(100)), capsys)
 
 
 def test_intermediate_results_lie_in_the_shared_folder(spark):
