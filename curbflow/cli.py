@@ -79,6 +79,10 @@ def _publish_current(options: argparse.Namespace) -> None:
     publish_current_zones(stores)
 
 
+def _audit(options: argparse.Namespace) -> None:
+    Service(_stores(options)).agreement().show(truncate=False)
+
+
 def _stores(options: argparse.Namespace) -> Stores:
     return Stores.open(open_session(options.master), options.out_dir)
 
@@ -130,6 +134,9 @@ def _parser() -> argparse.ArgumentParser:
     current = commands.add_parser("current", help="reduce the price and zone histories to their current rows")
     current.set_defaults(command=_publish_current)
 
-    for command in (serve, refill, compact, current):
+    audit = commands.add_parser("audit", help="compare the fact tables of warehouse and lake")
+    audit.set_defaults(command=_audit)
+
+    for command in (serve, refill, compact, current, audit):
         command.add_argument("--out-dir", required=True, help=_OUT_DIR_HELP)
     return parser

@@ -11,7 +11,7 @@ from curbflow.operators.joins import Lookup
 from curbflow.operators.ordering import with_previous
 from curbflow.operators.parsing import timed
 from curbflow.operators.validation import is_valid
-from curbflow.settings import EVENT_REFRESH_SECONDS, HOUR
+from curbflow.settings import EVENT_REFRESH_SECONDS, HOUR, LATENESS_SECONDS
 from curbflow.sources.feeds import Feed
 
 
@@ -109,6 +109,38 @@ def reconcile(messages: DataFrame, archive: DataFrame) -> DataFrame:
     )
 
 
+def agreement(warehouse: DataFrame, lake: DataFrame) -> DataFrame:
+    """In one row: the rows of a table in each store, and how many of them the other store lacks. Copies count."""
+    both = warehouse.withColumn("_in_lake", F.lit(False)).unionByName(lake.withColumn("_in_lake", F.lit(True)))
+    copies = both.groupBy(*warehouse.columns).agg(
+        F.count_if(~F.col("_in_lake")).alias("_warehouse"), F.count_if("_in_lake").alias("_lake")
+    )
+    shared = F.least("_warehouse", "_lake")
+    counts = {
+        "warehouse_rows": F.col("_warehouse"),
+        "lake_rows": F.col("_lake"),
+        "only_in_warehouse": F.col("_warehouse") - shared,
+        "only_in_lake": F.col("_lake") - shared,
+    }
+    return copies.agg(*(F.zeroifnull(F.sum(count)).alias(name) for name, count in counts.items()))
+
+
+def fast_clocks(records: DataFrame, feed: Feed, tolerance_seconds: int = LATENESS_SECONDS) -> DataFrame:
+    """Per sender, the messages dated more than ``tolerance_seconds`` after their own arrival."""
+    lead = seconds_between("received_at", "event_time")
+    return (
+        timed(records)
+        .where(lead > tolerance_seconds)
+        .groupBy(F.col(feed.sender).alias("sender_id"))
+        .agg(
+            F.count_distinct("message_id").alias("message_count"),
+            F.max(lead).alias("max_lead_seconds"),
+            F.min("received_at").alias("first_received"),
+            F.max("received_at").alias("last_received"),
+        )
+    )
+
+
 def delay_quantiles(records: DataFrame, percents: Sequence[int] = (50, 95, 99), accuracy: int = 4000) -> DataFrame:
     """Per ``source`` and day of arrival, quantiles of the delay whose rank is off by ``1 / accuracy`` at most."""
     delay = seconds_between("event_time", "received_at")

@@ -11,7 +11,7 @@ from curbflow.functions.columns import sum_if
 from curbflow.operators.ordering import with_row_number
 from curbflow.operators.validation import is_valid
 from curbflow.operators.windows import per_window
-from curbflow.settings import PRICE_BANDS, SURGE_FROM_RIDES, WINDOW_SECONDS, PriceBand
+from curbflow.settings import LATENESS_SECONDS, PRICE_BANDS, SURGE_FROM_RIDES, WINDOW_SECONDS, PriceBand
 from curbflow.sources.feeds import RIDES
 
 PRICE_TABLE = "fact_surge_pricing"
@@ -20,9 +20,11 @@ PRICE_SCHEMA = (
 )
 
 
-def window_counts(rides: DataFrame) -> DataFrame:
+def window_counts(
+    rides: DataFrame, seconds: int = WINDOW_SECONDS, lateness_seconds: int = LATENESS_SECONDS
+) -> DataFrame:
     """``ride_count`` per window. A record without a ride id opens its window but is not counted."""
-    return per_window(rides, F.count("ride_id").alias("ride_count"))
+    return per_window(rides, F.count("ride_id").alias("ride_count"), seconds=seconds, lateness_seconds=lateness_seconds)
 
 
 def with_price(counts: DataFrame, bands: Sequence[PriceBand] = PRICE_BANDS) -> DataFrame:
@@ -35,9 +37,14 @@ def with_price(counts: DataFrame, bands: Sequence[PriceBand] = PRICE_BANDS) -> D
     )
 
 
-def window_prices(rides: DataFrame, bands: Sequence[PriceBand] = PRICE_BANDS) -> DataFrame:
+def window_prices(
+    rides: DataFrame,
+    bands: Sequence[PriceBand] = PRICE_BANDS,
+    seconds: int = WINDOW_SECONDS,
+    lateness_seconds: int = LATENESS_SECONDS,
+) -> DataFrame:
     """The price of every window that holds a record, for a table or a stream."""
-    return with_price(window_counts(rides), bands)
+    return with_price(window_counts(rides, seconds, lateness_seconds), bands)
 
 
 def current_prices(versions: DataFrame) -> DataFrame:
@@ -52,6 +59,13 @@ def current_prices(versions: DataFrame) -> DataFrame:
     )
 
 
+def newer_prices(versions: DataFrame, prices: DataFrame) -> DataFrame:
+    """Those of ``prices`` whose window an append-only price table lacks, or holds only with lesser counts."""
+    stored = versions.groupBy("window_start").agg(F.max("ride_count").alias("stored_count"))
+    is_newer = F.isnull("stored_count") | (F.col("ride_count") > F.col("stored_count"))
+    return prices.join(stored, "window_start", "left").where(is_newer).drop("stored_count")
+
+
 def episodes(rides: DataFrame) -> DataFrame:
     """Unbroken stretches of windows with a raised price, each with its busiest window.
 

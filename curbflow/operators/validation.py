@@ -31,6 +31,11 @@ def rejected(records: DataFrame, feed: Feed) -> DataFrame:
     return records.where(~is_valid(feed))
 
 
+def explained_rejects(records: DataFrame, feed: Feed) -> DataFrame:
+    """The rejects, repeats included, each with the rules it breaks."""
+    return rejected(records, feed).withColumn("failed_rules", failed_rules(feed))
+
+
 def reject_report(records: DataFrame, feed: Feed) -> DataFrame:
     """Each distinct reject with the rules it breaks and the number of its copies."""
     return (

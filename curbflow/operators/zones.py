@@ -1,5 +1,7 @@
 """Ride demand per zone, and its ranking. Records outside the town or without a position form zones too."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -7,7 +9,7 @@ from curbflow.functions.bands import recommendation
 from curbflow.functions.clock import slot_end
 from curbflow.functions.grid import CELL, ZONE, cell_columns, zone_columns
 from curbflow.operators.ordering import with_row_number
-from curbflow.settings import HOUR, ZONE_DEGREES
+from curbflow.settings import ADVICE_BANDS, HOUR, ZONE_DEGREES, AdviceBand
 from curbflow.sources.feeds import RIDES, Feed
 from curbflow.workspace import materialize
 
@@ -23,14 +25,17 @@ def with_cell(records: DataFrame, feed: Feed = RIDES, degrees: float = ZONE_DEGR
     return records.withColumns(cell_columns(feed.lat, feed.long, degrees))
 
 
-def _describe(cells: DataFrame, *keys: str) -> DataFrame:
-    described = cells.withColumns({**zone_columns(), "recommendation": recommendation("ride_demand")})
-    return described.select(*keys, *DEMAND_COLUMNS)
-
-
-def zone_demand(rides: DataFrame) -> DataFrame:
+def zone_demand(
+    rides: DataFrame, degrees: float = ZONE_DEGREES, bands: Sequence[AdviceBand] = ADVICE_BANDS
+) -> DataFrame:
     """Each zone's rides of all time with the advice that follows, for a table or a stream."""
-    return _describe(with_cell(rides).groupBy(*CELL).agg(F.count("ride_id").alias("ride_demand")))
+    return (
+        with_cell(rides, degrees=degrees)
+        .groupBy(*CELL)
+        .agg(F.count("ride_id").alias("ride_demand"))
+        .withColumns({**zone_columns(degrees), "recommendation": recommendation("ride_demand", bands)})
+        .select(*DEMAND_COLUMNS)
+    )
 
 
 def busiest_first() -> list[Column]:
@@ -74,5 +79,9 @@ def hourly_snapshots(rides: DataFrame) -> DataFrame:
     totals = changes.join(calendar, "snapshot_end").withColumns(
         {"ride_demand": F.sum("rides").over(in_zone), "holds_to_age": F.lead("age", default=0).over(in_zone) + 1}
     )
-    repeated = totals.select(*CELL, "ride_demand", F.explode(F.sequence("holds_to_age", "age")).alias("age"))
-    return _describe(repeated.join(calendar, "age"), "snapshot_end")
+    return (
+        totals.withColumns({**zone_columns(), "recommendation": recommendation("ride_demand")})
+        .select(*DEMAND_COLUMNS, F.explode(F.sequence("holds_to_age", "age")).alias("age"))
+        .join(calendar, "age")
+        .select("snapshot_end", *DEMAND_COLUMNS)
+    )

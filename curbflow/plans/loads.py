@@ -10,7 +10,7 @@ from curbflow.functions.clock import utc_date
 from curbflow.functions.grid import CELL, zone_at, zone_columns
 from curbflow.operators import dead_letters
 from curbflow.operators.merging import RIDE_KEY, ride_changes
-from curbflow.operators.validation import accepted, failed_rules, rejected
+from curbflow.operators.validation import accepted, explained_rejects
 from curbflow.operators.zones import with_cell
 from curbflow.plans.inputs import topic_records, valid_records
 from curbflow.sinks.lake import DAY_COLUMNS, DAY_SCHEMA, compact, day_sizes, on_days, with_day_columns
@@ -33,10 +33,7 @@ def backfill(stores: Stores, feed: Feed, records: DataFrame, day: date | None =
     dated = with_day_columns(records, "received_at").select(*feed.fields, *DAY_COLUMNS)
     facts = stores.lake.table(feed.fact_table, feed.wide_schema)
     rejects = stores.lake.table(f"rejected_{feed.source}", f"{feed.wide_schema}, failed_rules STRING")
-    loads = {
-        facts: accepted(dated, feed),
-        rejects: rejected(dated, feed).withColumn("failed_rules", failed_rules(feed)),
-    }
+    loads = {facts: accepted(dated, feed), rejects: explained_rejects(dated, feed)}
     reloaded = on_days(day) if day else None
     in_parallel(stores.spark, lambda table: table.replace(table.clustered(loads[table]), clear=reloaded), loads)
     return facts

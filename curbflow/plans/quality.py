@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from curbflow.operators import audits, dead_letters
-from curbflow.operators.parsing import payload_fields, with_event_time
-from curbflow.operators.validation import reject_report
+from curbflow.operators.parsing import parse_messages, payload_fields, with_event_time
+from curbflow.operators.validation import explained_rejects, reject_report
 from curbflow.plans.inputs import both_archives, topic_records, valid_records
-from curbflow.sources.feeds import DRIVERS, FEEDS, RIDES
+from curbflow.sources.feeds import DRIVERS, FEEDS, RIDES, Feed
 from curbflow.sources.tables import per_feed, read_archive, read_dead_letters, read_topic
 
 
@@ -31,6 +31,20 @@ def drivers_rejected(spark: SparkSession, data_dir: str) -> DataFrame:
     return reject_report(read_archive(spark, data_dir, DRIVERS), DRIVERS)
 
 
+def rejected_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every invalid message of both topics with the rules it breaks and its payload as it was sent.
+
+    Dead letters hold parsed fields only, in which all unreadable messages look alike. The payload shows a
+    sender what went wrong.
+    """
+
+    def rejects(feed: Feed) -> DataFrame:
+        records = parse_messages(read_topic(spark, data_dir, feed), feed, keep_payload=True)
+        return explained_rejects(records, feed).select("message_id", "received_at", "failed_rules", "value")
+
+    return per_feed(rejects)
+
+
 def event_time_parse(spark: SparkSession, data_dir: str) -> DataFrame:
     """The instant that each archived record's time text stands for; null where there is none."""
     return with_event_time(both_archives(spark, data_dir)).select("source", "message_id", "event_time")
@@ -72,6 +86,15 @@ def dead_letter_triage(spark: SparkSession, data_dir: str) -> DataFrame:
     return dead_letters.triage(read_dead_letters(spark, data_dir))
 
 
+def fast_clock_senders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The riders and drivers whose clocks run ahead by more than the allowed lateness.
+
+    One ride dated in the future moves the watermark of live pricing, which then drops everyone else's punctual
+    rides until it is caught up with. Valid or not makes no difference; messages without a sender share one row.
+    """
+    return per_feed(lambda feed: audits.fast_clocks(read_archive(spark, data_dir, feed), feed))
+
+
 def approx_delay_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The median, 95th and 99th percentile of the time from sending to arrival, per feed and day."""
     return audits.delay_quantiles(both_archives(spark, data_dir))

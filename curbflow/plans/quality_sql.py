@@ -22,8 +22,8 @@ from curbflow.plans.inputs_sql import (
 
 BOTH_ARCHIVES = timed(
     f"""(
-        SELECT 'ride_events' AS source, message_id, "timestamp", received_at FROM {RIDE_ARCHIVE}
-        UNION ALL SELECT 'driver_events', message_id, "timestamp", received_at FROM {DRIVER_ARCHIVE}
+        SELECT 'ride_events' AS source, message_id, user_id AS sender_id, "timestamp", received_at FROM {RIDE_ARCHIVE}
+        UNION ALL SELECT 'driver_events', message_id, driver_id, "timestamp", received_at FROM {DRIVER_ARCHIVE}
     )""",
     keep_unreadable=True,
 )
@@ -46,6 +46,20 @@ REJECTED_REPORTS = f"""
     SELECT {DRIVER_FIELDS}, {_broken(DRIVER_RULES)} AS failed_rules, count(*) AS row_count
     FROM driver_events WHERE NOT {REPORT_IS_VALID} GROUP BY ALL"""
 
+REJECTED_MESSAGES = f"""
+    SELECT 'ride_events' AS source, message_id, received_at, {_broken(RIDE_RULES)} AS failed_rules, value
+    FROM {RIDE_MESSAGES} JOIN (SELECT message_id, value FROM ride_requests) USING (message_id)
+    WHERE NOT {RIDE_IS_VALID}
+    UNION ALL SELECT 'driver_events', message_id, received_at, {_broken(DRIVER_RULES)}, value
+    FROM {DRIVER_MESSAGES} JOIN (SELECT message_id, value FROM driver_locations) USING (message_id)
+    WHERE NOT {REPORT_IS_VALID}"""
+
+FAST_CLOCKS = f"""
+    SELECT source, sender_id, count(DISTINCT message_id) AS message_count,
+        max({seconds("received_at", "event_time")}) AS max_lead_seconds,
+        min(received_at) AS first_received, max(received_at) AS last_received
+    FROM {BOTH_ARCHIVES} WHERE event_time > received_at + INTERVAL 30 SECONDS GROUP BY ALL"""
+
 EVENT_TIMES = f"SELECT source, message_id, event_time FROM {BOTH_ARCHIVES}"
 
 

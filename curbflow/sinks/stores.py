@@ -16,6 +16,9 @@ from curbflow.workspace import in_parallel, output_folder
 
 log = logging.getLogger(__name__)
 
+WAREHOUSE = "warehouse"
+LAKE = "lake"
+
 
 class Write(NamedTuple):
     """One attempt to store a load. A failed or repeated load writes no rows."""
@@ -54,22 +57,21 @@ class Stores:
         """The folder from which a stream resumes."""
         return f"{self.root}/checkpoints/{stream}"
 
-    def append_facts(self, table: str, rows: DataFrame, row_count: int, load_id: str) -> None:
-        """Add cached rows to warehouse and lake side by side. If one write fails, the other is still finished."""
-        stores = {"warehouse": self.warehouse, "lake": self.lake}
-        in_parallel(self.spark, lambda kind: self._append(kind, stores[kind], table, rows, row_count, load_id), stores)
+    def by_kind(self) -> dict[str, Store]:
+        """The two stores that hold the fact tables."""
+        return {WAREHOUSE: self.warehouse, LAKE: self.lake}
 
-    def append_to_warehouse(self, table: str, rows: DataFrame, row_count: int, load_id: str) -> None:
-        """Add a load to the warehouse alone."""
-        self._append("warehouse", self.warehouse, table, rows, row_count, load_id)
+    def append_facts(self, table: str, rows: DataFrame, row_count: int, load_id: str) -> None:
+        """Add a load to warehouse and lake side by side. If one write fails, the other is still finished."""
+        in_parallel(self.spark, lambda kind: self.append_to(kind, table, rows, row_count, load_id), self.by_kind())
 
-    def _append(self, kind: str, store: Store, table: str, rows: DataFrame, row_count: int, load_id: str) -> None:
-        """An empty load is skipped. A failure is passed on, so that the load is tried again."""
+    def append_to(self, kind: str, table: str, rows: DataFrame, row_count: int, load_id: str) -> None:
+        """Add a load to one store, unless it is empty. A failure is passed on, so that the load is tried again."""
         if not row_count:
             return
         started, written, failed = time.perf_counter(), 0, True
         try:
-            written = row_count if store.append(table, rows, load_id) else 0
+            written = row_count if self.by_kind()[kind].append(table, rows, load_id) else 0
             failed = False
         finally:
             write = Write(load_id, kind, table, written, time.perf_counter() - started, failed)

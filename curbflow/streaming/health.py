@@ -13,7 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.listener import StreamingQueryProgress
 
 from curbflow.sinks.staging import new_load_id
-from curbflow.sinks.stores import Stores, Write
+from curbflow.sinks.stores import LAKE, WAREHOUSE, Stores, Write
 from curbflow.streaming.runner import load_id_of
 
 _SCHEMA = pa.schema(
@@ -86,7 +86,7 @@ class HealthLog:
     def _row(self, stream: str, query_id: object, batch_id: int) -> dict:
         writes = self._writes.pop(load_id_of(query_id, batch_id), [])
         row = {"stream": stream, "batch_id": batch_id, "completed": False}
-        for store in ("warehouse", "lake"):
+        for store in (WAREHOUSE, LAKE):
             row[f"{store}_rows"] = sum(write.rows_written for write in writes if write.store == store)
             row[f"{store}_seconds"] = math.fsum(write.seconds for write in writes if write.store == store)
         return row | {"failed_writes": sum(write.failed for write in writes)}

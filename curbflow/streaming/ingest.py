@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 from curbflow.operators.dead_letters import DEAD_LETTER_TABLE, as_dead_letters, first_stored
 from curbflow.operators.validation import accepted, is_valid
 from curbflow.settings import EVENT_REFRESH_SECONDS
-from curbflow.sinks.stores import Stores
+from curbflow.sinks.stores import WAREHOUSE, Stores
 from curbflow.sinks.warehouse import Store
 from curbflow.sources.feeds import DRIVERS, FEEDS, RIDES, Feed
 from curbflow.sources.tables import dead_letter_schema
@@ -64,7 +64,7 @@ class Quarantine(Stream):
             return
         failed_at = datetime.now(timezone.utc).strftime("%Y-%m-%d %H:%M:%S.%f")
         letters = as_dead_letters(batch.rows, self.feed, failed_at, batch.epoch_id)
-        self.stores.append_to_warehouse(DEAD_LETTER_TABLE, letters, batch.counts["distinct_rejects"], batch.load_id)
+        self.stores.append_to(WAREHOUSE, DEAD_LETTER_TABLE, letters, batch.counts["distinct_rejects"], batch.load_id)
         log.warning("%s: batch %d had %d rejects", self.feed.source, batch.epoch_id, batch.counts["rejects"])
 
     def stored(self) -> DataFrame:
@@ -120,7 +120,7 @@ class RideDedup(Stream):
         )
 
     def store(self, batch: Batch) -> None:
-        self.stores.append_to_warehouse(self.name, batch.rows, batch.size, batch.load_id)
+        self.stores.append_to(WAREHOUSE, self.name, batch.rows, batch.size, batch.load_id)
 
     def stored(self) -> DataFrame:
         return self.stores.warehouse.read(self.name, RIDES.schema)

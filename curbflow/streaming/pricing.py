@@ -9,7 +9,7 @@ from curbflow.operators.parsing import timed
 from curbflow.operators.surge import PRICE_SCHEMA, PRICE_TABLE, current_prices, window_prices
 from curbflow.operators.windows import per_window
 from curbflow.settings import WINDOW_SECONDS
-from curbflow.sinks.stores import Stores
+from curbflow.sinks.stores import WAREHOUSE, Stores
 from curbflow.sources.feeds import RIDES
 from curbflow.sources.topics import Topics
 from curbflow.streaming.runner import Batch, Stream, parsed
@@ -40,7 +40,7 @@ class FinalPrices(Stream):
         return window_prices(timed(parsed(topics, RIDES)))
 
     def store(self, batch: Batch) -> None:
-        self.stores.append_to_warehouse(self.name, batch.rows, batch.size, batch.load_id)
+        self.stores.append_to(WAREHOUSE, self.name, batch.rows, batch.size, batch.load_id)
 
     def stored(self) -> DataFrame:
         return self.stores.warehouse.read(self.name, PRICE_SCHEMA)

@@ -6,8 +6,9 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from curbflow.operators import audits
 from curbflow.operators.dead_letters import first_stored
-from curbflow.operators.surge import PRICE_TABLE
+from curbflow.operators.surge import PRICE_SCHEMA, PRICE_TABLE
 from curbflow.operators.zones import ZONE_TABLE
 from curbflow.sinks.stores import Stores
 from curbflow.sources.feeds import DRIVERS, RIDES
@@ -51,16 +52,42 @@ class Service:
         )
         return reduce(DataFrame.unionByName, lines)
 
+    def agreement(self) -> DataFrame:
+        """Per fact table, its rows in warehouse and lake and the rows that only one of them holds."""
+        schemas = {
+            RIDES.fact_table: RIDES.wide_schema,
+            DRIVERS.fact_table: DRIVERS.wide_schema,
+            PRICE_TABLE: PRICE_SCHEMA,
+            ZONE_TABLE: self.zones.schema,
+        }
 
-def all_streams_run(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Run the four streams together over a backlog and report how much each output holds."""
+        def compare(table: str) -> DataFrame:
+            contents = (store.read(table, schemas[table]) for store in (self.stores.warehouse, self.stores.lake))
+            return audits.agreement(*contents).select(F.lit(table).alias("table_name"), "*")
+
+        return reduce(DataFrame.unionByName, map(compare, schemas))
+
+
+def _caught_up(spark: SparkSession, data_dir: str, out_dir: str | None) -> Service:
     service = Service(Stores.open(spark, out_dir))
     service.run(file_topics(spark, data_dir))
-    return service.summary()
+    return service
+
+
+def all_streams_run(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Run the four streams together over a backlog and report how much each output holds."""
+    return _caught_up(spark, data_dir, out_dir).summary()
+
+
+def fact_store_agreement(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Catch the four streams up, then compare warehouse and lake row by row for each fact table.
+
+    Streams keep both stores equal. A difference points to a backfill, which rebuilds the lake alone, or to a
+    change made from outside.
+    """
+    return _caught_up(spark, data_dir, out_dir).agreement()
 
 
 def stream_health_metrics(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Run the four streams and return, per stream and batch, input rate, write times, state size and failures."""
-    service = Service(Stores.open(spark, out_dir))
-    service.run(file_topics(spark, data_dir))
-    return service.health.table.read()
+    return _caught_up(spark, data_dir, out_dir).health.table.read()

@@ -12,3 +12,8 @@ OUTPUT_SUMMARY = f"""
     UNION ALL SELECT 'fact_zone_demand', count(*), coalesce(sum(ride_demand), 0)::BIGINT FROM ({ZONE_RANKING})
     UNION ALL SELECT 'dead_letter_rides', count(*), NULL FROM rejects WHERE source = 'ride_events'
     UNION ALL SELECT 'dead_letter_drivers', count(*), NULL FROM rejects WHERE source = 'driver_events'"""
+
+STORE_AGREEMENT = f"""
+    SELECT output_name AS table_name, row_count AS warehouse_rows, row_count AS lake_rows,
+        0::BIGINT AS only_in_warehouse, 0::BIGINT AS only_in_lake
+    FROM ({OUTPUT_SUMMARY}) WHERE output_name LIKE 'fact%'"""

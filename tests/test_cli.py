@@ -40,3 +40,6 @@ def test_all_streams_run_side_by_side_and_their_stores_can_be_tidied(spark, inbo
     main(["current", "--out-dir", out_dir])
     assert spark.read.parquet(f"{out_dir}/lake/fact_rides").where("year = 2025").count() == 2
     assert [spark.read.parquet(f"{out_dir}/current_{name}").count() for name in ("prices", "zones")] == [2, 1]
+
+    main(["audit", "--out-dir", out_dir])
+    assert "|fact_rides|2|4|0|2|" in capsys.readouterr().out.replace(" ", "")

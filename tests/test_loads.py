@@ -5,15 +5,16 @@ from pathlib import Path
 
 import pytest
 
-from curbflow.operators.surge import PRICE_SCHEMA, PRICE_TABLE, current_prices
+from curbflow.operators.surge import PRICE_SCHEMA, PRICE_TABLE, current_prices, window_prices
 from curbflow.operators.zones import ZONE_SCHEMA, ZONE_TABLE
 from curbflow.plans import dashboard, dashboard_sql, loads, pricing, zones
 from curbflow.settings import DAY
+from curbflow.sinks.stores import WAREHOUSE
 from curbflow.sources.feeds import DRIVERS, RIDES
 from curbflow.streaming.ingest import Ingest
 from curbflow.workspace import local_rows
 from tests.compare import assert_matches_sql, assert_same_rows, rows_of
-from tests.tables import archived, at, letter, letter_table, report, ride, write_tables
+from tests.tables import archived, at, letter, letter_table, report, ride, usable, write_tables
 
 
 def files_in(*parts: str) -> list[Path]:
@@ -68,6 +69,17 @@ def test_merge_takes_only_strictly_newer_versions_and_can_be_repeated(spark, sto
     assert_same_rows(rows_of(table.read()), merged)
 
 
+def test_merge_rewrites_only_the_days_that_gain_or_lose_a_ride(spark, stores):
+    table = loads.ride_table(stores)
+    loads.merge_rides(table, archived(spark, RIDES, [ride(0, ride_id=1), ride(DAY, ride_id=2)]))
+    other_day = files_in(table.path, "received_date=2025-03-10")
+
+    loads.merge_rides(table, archived(spark, RIDES, [ride(2 * DAY, ride_id=1), ride(0, ride_id=2)]))
+    days = rows_of(table.read().select("ride_id", "received_date"))
+    assert sorted(days) == [(1, date(2025, 3, 11)), (2, date(2025, 3, 10))]
+    assert other_day and files_in(table.path, "received_date=2025-03-10") == other_day
+
+
 def test_reprocessing_moves_each_record_once_though_the_queue_grows(spark, stores):
     letters = [
         letter(ride(pickup_lat=79.05, pickup_long=21.15)),
@@ -111,16 +123,29 @@ def test_refresh_replaces_all_dashboard_tables(spark, awkward_dir, tmp_path):
     assert spark.read.parquet(f"{out_dir}/dashboard/dash_latest_rides").count() == 1
 
 
-def test_late_correction_saves_dropped_rides_and_corrects_the_stored_price(spark, tmp_path):
+def test_late_correction_saves_dropped_rides_and_corrects_the_stored_price(spark, stores, tmp_path):
     on_time = [ride(10), ride(20), ride(150)]
     just_in_time, too_late = ride(30, received_at=at(169)), ride(40, ride_id=4, received_at=at(170))
-    data_dir, out_dir = write_tables(tmp_path / "in", [*on_time, just_in_time, too_late]), str(tmp_path / "out")
+    data_dir = write_tables(tmp_path / "in", [*on_time, just_in_time, too_late])
+    stores.warehouse.append(PRICE_TABLE, pricing.surge_update_log(spark, data_dir).drop("tick_start"), "published")
     for _ in range(2):
-        assert rows_of(pricing.surge_late_correction(spark, data_dir, out_dir)) == [(at(0), 1, 3, 4, 1.5, 1.5, False)]
-
-    assert rows_of(spark.read.parquet(f"{out_dir}/late_rides").select("ride_id")) == [(4,)]
-    prices = spark.read.parquet(f"{out_dir}/window_prices").select("window_start", "ride_count")
-    assert sorted(rows_of(prices)) == [(at(0), 4), (at(120), 1)]
+        corrections = pricing.surge_late_correction(spark, data_dir, stores.root)
+        assert rows_of(corrections) == [(at(0), 1, 3, 4, 1.5, 1.5, False)]
+
+    assert rows_of(spark.read.parquet(f"{stores.root}/late_rides").select("ride_id")) == [(4,)]
+    in_warehouse, in_lake = (
+        sorted(rows_of(store.read(PRICE_TABLE, PRICE_SCHEMA).select("window_start", "ride_count")))
+        for store in (stores.warehouse, stores.lake)
+    )
+    assert in_warehouse == [(at(0), 1), (at(0), 2), (at(0), 3), (at(0), 4), (at(120), 1)]
+    assert in_lake == [(at(0), 4), (at(120), 1)]
+
+
+def test_merged_prices_never_lower_a_stored_count(spark, stores):
+    for rides in ([ride(0)] * 3, [ride(0), ride(120)]):
+        pricing.merge_prices(stores, WAREHOUSE, window_prices(usable(spark, RIDES, rides)))
+    stored = stores.warehouse.read(PRICE_TABLE, PRICE_SCHEMA).select("window_start", "ride_count")
+    assert sorted(rows_of(stored)) == [(at(0), 3), (at(120), 1)]
 
 
 def test_current_versions_are_those_with_the_greatest_count(spark, stores):

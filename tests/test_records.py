@@ -1,13 +1,17 @@
 """Parsing, validating and repairing single records. The broken payloads and statuses are made up for the tests."""
 
 import math
+from dataclasses import replace
 
 from curbflow.operators import dead_letters
-from curbflow.operators.parsing import parse_messages, payload_fields
+from curbflow.operators.parsing import parse_messages, payload_fields, timed
+from curbflow.operators.surge import window_prices
 from curbflow.operators.validation import accepted, reject_report
+from curbflow.operators.zones import zone_demand
+from curbflow.settings import AdviceBand
 from curbflow.sources.feeds import DRIVERS, RIDES
 from tests.compare import assert_same_rows, rows_of
-from tests.tables import archived, letter, letter_table, report, ride, topic_table
+from tests.tables import archived, at, letter, letter_table, report, ride, topic_table
 
 NOTHING = (None,) * 5
 
@@ -78,6 +82,16 @@ def test_bounds_are_included_and_the_clock_is_not_checked(spark):
     ]
 
 
+def test_another_town_can_have_its_own_area_grid_windows_and_advice(spark):
+    feed = replace(RIDES, rules={**RIDES.rules, "pickup_lat": lambda lat: lat.between(-34.0, -33.0)})
+    records = [ride(0, pickup_lat=-33.9), ride(299, pickup_lat=-33.6), ride(0)]
+    rides = timed(accepted(archived(spark, RIDES, records), feed))
+
+    assert rows_of(window_prices(rides, seconds=300)) == [(at(0), at(300), 2, 1.0, "NORMAL")]
+    zones = zone_demand(rides, degrees=0.5, bands=[AdviceBand(0, "wait"), AdviceBand(2, "go")])
+    assert rows_of(zones) == [("Z_-68_158", -33.75, 79.25, 2, "go")]
+
+
 def test_status_must_be_spelt_exactly(spark):
     statuses = ["available", "on_trip", "offline", "Offline", "offline ", "оffline", "", None]
     reports = archived(spark, DRIVERS, [report(status=status) for status in statuses])

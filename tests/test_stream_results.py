@@ -42,6 +42,7 @@ EXPECTED = {
     fleet.driver_silence_alerts_stream: fleet_sql.SILENCE_ALERTS,
     matching.ride_driver_match_stream: matching_sql.NEAREST_DRIVERS,
     service.all_streams_run: service_sql.OUTPUT_SUMMARY,
+    service.fact_store_agreement: service_sql.STORE_AGREEMENT,
 }
 
 WITHOUT_LATENESS_LIMIT = {
