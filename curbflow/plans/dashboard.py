@@ -15,37 +15,58 @@ from curbflow.workspace import materialize, output_folder
 
 
 def dash_total_rides(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The card with the number of accepted ride requests."""
+    """The card with the number of accepted ride requests.
+
+    Repeated rows all count, as they do in the fact table.
+    """
     return visuals.total_rides(read_archive(spark, data_dir, RIDES))
 
 
 def dash_current_surge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The card and indicator with the latest window's multiplier and how far it is above normal."""
+    """The card and indicator with the latest window's multiplier and how far it is above normal.
+
+    The latest window goes by event time, not by arrival. Without any readable clock there is no row.
+    """
     return visuals.current_surge(window_counts(timed_records(spark, data_dir, RIDES)))
 
 
 def dash_driver_status(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ring chart of accepted position reports by status."""
+    """The ring chart of accepted position reports by status.
+
+    It counts reports. For drivers by status, see ``fleet_status_timeline``.
+    """
     return visuals.driver_status(read_archive(spark, data_dir, DRIVERS))
 
 
 def dash_demand_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The line of ride requests per two-minute window."""
+    """The line of ride requests per two-minute window.
+
+    It counts what pricing counts, valid or not. Windows without a record get no point.
+    """
     return visuals.demand_trend(window_counts(timed_records(spark, data_dir, RIDES)))
 
 
 def dash_top_zones(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The bars of the ten busiest zones."""
+    """The bars of the ten busiest zones.
+
+    Every record with a ride id counts, valid or not. Zones that tie are ranked by id.
+    """
     return visuals.top_zones(zone_demand(read_archive(spark, data_dir, RIDES)))
 
 
 def dash_zone_map(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The map with each zone's demand at its centre."""
+    """The map with each zone's demand at its centre.
+
+    Zones outside the service area are drawn too; those without a centre cannot be.
+    """
     return visuals.zone_map(zone_demand(read_archive(spark, data_dir, RIDES)))
 
 
 def dash_latest_rides(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The table of the ten latest accepted ride requests."""
+    """The table of the ten latest accepted ride requests.
+
+    They are ordered by event time, then ride id and message id. Rides with an unreadable clock come last.
+    """
     return visuals.latest_rides(read_archive(spark, data_dir, RIDES))
 
 

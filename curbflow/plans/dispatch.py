@@ -17,7 +17,11 @@ def _rides_and_reports(spark: SparkSession, data_dir: str) -> tuple[DataFrame, D
 
 
 def zone_supply_demand(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rides against free drivers per zone and two-minute window, showing where cars are short."""
+    """Rides against free drivers per zone and two-minute window, showing where cars are short.
+
+    A driver is free if their last report in the window says available, and counts where they sent it. A negative
+    ``shortage`` means spare drivers.
+    """
     return supply.balance(*_rides_and_reports(spark, data_dir)).select(
         "window_start",
         zone_id().alias("zone_id"),
@@ -29,12 +33,18 @@ def zone_supply_demand(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def driver_zone_recommendation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each driver who ends an hour free, the zone within one step that had the most rides in that hour."""
+    """For each driver who ends an hour free, the zone within one step that had the most rides in that hour.
+
+    In a tie the driver is told to stay.
+    """
     return supply.nearby_advice(*_rides_and_reports(spark, data_dir))
 
 
 def ride_driver_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pair rides and free drivers of each window one to one, nearest first and up to 2 km apart."""
+    """Pair rides and free drivers of each window one to one, nearest first and up to 2 km apart.
+
+    Each valid ride message gets one row. Those left without a driver show the demand that could not be served.
+    """
     return assign_drivers(*_rides_and_reports(spark, data_dir))
 
 

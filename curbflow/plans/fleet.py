@@ -10,13 +10,21 @@ from curbflow.workspace import output_folder
 
 
 def driver_status_history(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Store and return each driver's statuses as periods of validity without gaps or overlaps."""
+    """Store and return each driver's statuses as periods of validity without gaps or overlaps.
+
+    A period lasts until the driver reports another status, however long they are silent. The last one is open and
+    marked ``is_current``.
+    """
     periods = tracks.status_periods(usable_records(spark, data_dir, DRIVERS))
     return publish(periods, f"{output_folder(spark, out_dir)}/driver_status_history")
 
 
 def driver_utilization_daily(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per driver and day, the time spent waiting, on trips and offline, and the share of work spent on trips."""
+    """Per driver and day, the time spent waiting, on trips and offline, and the share of work spent on trips.
+
+    A report speaks for its driver until the next, but for five minutes at most. Its time goes to the date on which
+    it was sent.
+    """
     return tracks.daily_utilization(usable_records(spark, data_dir, DRIVERS))
 
 
@@ -26,20 +34,36 @@ def fleet_status_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def driver_gps_jumps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Valid positions that cannot be true because reaching them takes more than 150 km/h."""
+    """Valid positions that cannot be true because reaching them takes more than 150 km/h.
+
+    Each report is compared with the driver's one before. Single jumps point to a bad fix, and many to a shared
+    login.
+    """
     return tracks.jumps(usable_records(spark, data_dir, DRIVERS))
 
 
 def driver_trips(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Trips rebuilt from position reports, with their times, zones, and driven and direct distance."""
+    """Trips rebuilt from position reports, with their times, zones, and driven and direct distance.
+
+    A trip is a chain of two or more ``on_trip`` reports. It breaks at another status, a silence of over five
+    minutes or an impossible jump.
+    """
     return trips.trips(usable_records(spark, data_dir, DRIVERS))
 
 
 def trip_zone_flows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where trips go from each zone, how far that is and how long it takes."""
+    """Where trips go from each zone, how far that is and how long it takes.
+
+    There is a row for each ordered pair of zones with a trip. ``origin_share`` is its part of all trips from its
+    start.
+    """
     return trips.zone_flows(driver_trips(spark, data_dir))
 
 
 def zone_travel_times(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The quickest time from each zone to each other, chaining the median times of observed trips."""
+    """The quickest time from each zone to each other, chaining the median times of observed trips.
+
+    ``direct_seconds`` is the time of trips that went straight there, if any did. Of equally quick paths, the one
+    with the fewest links counts. Unreachable zones have no row.
+    """
     return trips.quickest_paths(trip_zone_flows(spark, data_dir))

@@ -23,21 +23,36 @@ def _cutoff(spark: SparkSession, data_dir: str, feed: Feed) -> int:
 
 
 def zone_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each zone's hourly demand three days ahead, beside the actual rides and a flat baseline."""
+    """Each zone's hourly demand three days ahead, beside the actual rides and a flat baseline.
+
+    It learns from the valid rides before the held-out days only, and covers the zones that had such a ride.
+    """
     rides = usable_records(spark, data_dir, RIDES)
     return forecast_hours(rides, _cutoff(spark, data_dir, RIDES), HELD_OUT_DAYS * DAY // HOUR)
 
 
 def zone_surge_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The chance that a zone with rides reaches a raised price in the next two minutes, beside the outcome."""
+    """The chance that a zone with rides reaches a raised price in the next two minutes, beside the outcome.
+
+    There is a row for each held-out zone and window with a valid ride. Its probability uses no ride after that
+    window.
+    """
     return predict_surges(usable_records(spark, data_dir, RIDES), _cutoff(spark, data_dir, RIDES))
 
 
 def trip_duration_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The predicted duration of each held-out trip, beside the actual one and the mean of earlier trips."""
+    """The predicted duration of each held-out trip, beside the actual one and the mean of earlier trips.
+
+    A prediction uses only when and where the trip starts and where it ends, so it can tell when a busy driver will
+    be free. Without earlier trips it is null.
+    """
     return predict_durations(trips(usable_records(spark, data_dir, DRIVERS)), _cutoff(spark, data_dir, DRIVERS))
 
 
 def pickup_stand_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The 25 places where waiting drivers are nearest to the pickups, with the rides that each would serve."""
+    """The 25 places where waiting drivers are nearest to the pickups, with the rides that each would serve.
+
+    Stands are numbered from south to north, and ``squared_error`` is in square degrees. With fewer than 25 zones in
+    use there is one stand for each.
+    """
     return place_stands(valid_records(spark, data_dir, RIDES))

@@ -72,7 +72,10 @@ def compact_facts(stores: Stores, feed: Feed, before: date = date.max) -> DataFr
 
 
 def star_schema_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Load ride and driver facts with their zone, and the zone dimension; return the zones with their use."""
+    """Load ride and driver facts with their zone, and the zone dimension; return the zones with their use.
+
+    Facts are the valid records, repeats included. The load fails unless each of them finds exactly one zone.
+    """
     root = f"{output_folder(spark, out_dir)}/star"
 
     def load_facts(feed: Feed) -> tuple[str, DataFrame]:
@@ -160,5 +163,9 @@ def reprocess_dead_letters(stores: Stores, letters: DataFrame) -> DataFrame:
 
 
 def dead_letter_reprocess(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Mend swapped coordinates and misspelt statuses in the dead letters, and move what now passes to the facts."""
+    """Mend swapped coordinates and misspelt statuses in the dead letters, and move what now passes to the facts.
+
+    Returns each record after repair, with ``recovered``; rows that a replayed batch stored again are one record.
+    The others stay in ``quarantine``, and a second run adds nothing.
+    """
     return reprocess_dead_letters(Stores.open(spark, out_dir), read_dead_letters(spark, data_dir))

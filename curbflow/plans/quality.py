@@ -46,12 +46,19 @@ def rejected_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def event_time_parse(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The instant that each archived record's time text stands for; null where there is none."""
+    """The instant that each archived record's time text stands for; null where there is none.
+
+    Fractions, ``T``, ``Z``, offsets and missing trailing parts are understood. Text without a zone is UTC.
+    """
     return with_event_time(both_archives(spark, data_dir)).select("source", "message_id", "event_time")
 
 
 def batch_quality_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per feed and five seconds of arrivals: how many messages came, passed and went to quarantine."""
+    """Per feed and five seconds of arrivals: how many messages came, passed and went to quarantine.
+
+    Five seconds are one batch of live ingest. ``dead_letter_rows`` takes equal rejects of a batch once, as the
+    quarantine does, and ``all_null_rows`` are the messages of which nothing could be read.
+    """
     return per_feed(lambda feed: audits.batch_quality(topic_records(spark, data_dir, feed), feed))
 
 
@@ -65,24 +72,38 @@ def payload_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ride_id_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Why a ride id occurs several times: stored twice, sent twice, amended, or given to another rider."""
+    """Why a ride id occurs several times: stored twice, sent twice, amended, or given to another rider.
+
+    ``kind`` names the gravest explanation that applies: ``id_reused``, ``amended``, ``resent`` or ``replayed``.
+    """
     return audits.id_conflicts(read_archive(spark, data_dir, RIDES))
 
 
 def feed_outages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The times at which a feed was silent for over five minutes, and how many messages came afterwards."""
+    """The times at which a feed was silent for over five minutes, and how many messages came afterwards.
+
+    ``delayed_messages`` were sent during the silence and arrived after it. Many of them mean that the feed was held
+    up; none, that it was quiet or lost its messages.
+    """
     return audits.outages(both_archives(spark, data_dir))
 
 
 def archive_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The messages of each topic that its archive has lost or holds more than once."""
+    """The messages of each topic that its archive has lost or holds more than once.
+
+    Messages are matched by id. Those newer than the archive's last arrival are not due yet, and archived ones that
+    the topic has forgotten cannot be checked.
+    """
     return per_feed(
         lambda feed: audits.reconcile(read_topic(spark, data_dir, feed), read_archive(spark, data_dir, feed))
     )
 
 
 def dead_letter_triage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Quarantined rows per source, day and broken rules, with and without those that replays stored again."""
+    """Quarantined rows per source, day and broken rules, with and without those that replays stored again.
+
+    The queue does not say why a record failed, so each is checked again by the rules of its source.
+    """
     return dead_letters.triage(read_dead_letters(spark, data_dir))
 
 
@@ -96,7 +117,11 @@ def fast_clock_senders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_delay_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The median, 95th and 99th percentile of the time from sending to arrival, per feed and day."""
+    """The median, 95th and 99th percentile of the time from sending to arrival, per feed and day.
+
+    Each figure is a delay that really occurred, of nearly the right rank. Faulty clocks are not filtered out, so
+    delays can be negative.
+    """
     return audits.delay_quantiles(both_archives(spark, data_dir))
 
 

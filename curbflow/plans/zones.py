@@ -13,7 +13,10 @@ from curbflow.workspace import output_folder
 
 
 def zone_assign(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The grid cell, zone id and zone centre of every archived ride, valid or not."""
+    """The grid cell, zone id and zone centre of every archived ride, valid or not.
+
+    A missing or absurd coordinate has no cell and no centre, and is left out of the id.
+    """
     cells = zones.with_cell(read_archive(spark, data_dir, RIDES)).select("message_id", *CELL)
     return cells.withColumns(zone_columns())
 
@@ -24,7 +27,10 @@ def zone_recommendation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def zone_snapshot_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The running zone ranking of the topic as it stood at the end of every hour with a message."""
+    """The running zone ranking of the topic as it stood at the end of every hour with a message.
+
+    Hours go by arrival. Each snapshot lists every zone seen so far, also those that did not change.
+    """
     return zones.ranked(zones.hourly_snapshots(topic_records(spark, data_dir, RIDES)), "snapshot_end")
 
 
@@ -35,41 +41,67 @@ def publish_current_zones(stores: Stores) -> DataFrame:
 
 
 def demand_weekly_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each zone's usual demand by weekday and hour, and its peak, for planning shifts."""
+    """Each zone's usual demand by weekday and hour, and its peak, for planning shifts.
+
+    ``mean_rides`` is per date of that weekday on which the town had a valid ride. Monday is 1.
+    """
     return demand.weekly_profile(usable_records(spark, data_dir, RIDES))
 
 
 def zone_grid_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rides and riders per map cell at five zoom levels, from half a kilometre to districts."""
+    """Rides and riders per map cell at five zoom levels, from half a kilometre to districts.
+
+    Only valid rides count. Level 2 gives the usual zones, and ``parent_share`` is a cell's part of the cell one
+    level up.
+    """
     return demand.grid_pyramid(valid_records(spark, data_dir, RIDES))
 
 
 def zone_hotspot_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per day, how far each zone and its neighbours stand out from the town, whatever the day's volume."""
+    """Per day, how far each zone and its neighbours stand out from the town, whatever the day's volume.
+
+    All 256 zones of the town are scored, empty ones too. From 1.96 standard deviations a zone is a hotspot.
+    """
     return demand.hotspot_scores(usable_records(spark, data_dir, RIDES))
 
 
 def zone_demand_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The hours in which a zone had far more or far fewer rides than it usually has at that time of day."""
+    """The hours in which a zone had far more or far fewer rides than it usually has at that time of day.
+
+    The usual is the median over all dates with a valid ride, in which an hour without rides counts as 0.
+    """
     return demand.anomalies(usable_records(spark, data_dir, RIDES))
 
 
 def hotspot_regions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Crowds as regions of dense demand that hang together in space and time, regardless of zone borders."""
+    """Crowds as regions of dense demand that hang together in space and time, regardless of zone borders.
+
+    A cell of half a kilometre and ten minutes is dense from three valid rides, and joins any dense cell that it
+    touches, even at a corner. A region is named by its first cell and centred on its pickups.
+    """
     return regions.dense_regions(usable_records(spark, data_dir, RIDES))
 
 
 def zone_map_sample(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Up to twenty fairly drawn pickups per zone, each weighted by the rides that it stands for."""
+    """Up to twenty fairly drawn pickups per zone, each weighted by the rides that it stands for.
+
+    The map can then show single rides in quiet and busy zones alike. The draw is the same in every run.
+    """
     return demand.sample_per_zone(valid_records(spark, data_dir, RIDES))
 
 
 def approx_zone_riders(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Store a small sketch of the riders per zone and day, and estimate distinct riders and all totals from those."""
+    """Store a small sketch of the riders per zone and day, and estimate distinct riders and all totals from those.
+
+    Rows over all zones or all dates say ``all``. Ride counts are exact; riders are typically within one percent.
+    """
     sketches = demand.rider_sketches(usable_records(spark, data_dir, RIDES))
     return demand.rider_totals(publish(sketches, f"{output_folder(spark, out_dir)}/rider_sketches"))
 
 
 def rider_repeat_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Bursts in which one rider made different requests at most five minutes apart, a sign of going unserved."""
+    """Bursts in which one rider made different requests at most five minutes apart, a sign of going unserved.
+
+    A request counts once, at its first sending, however often it was resent or amended.
+    """
     return demand.request_bursts(usable_records(spark, data_dir, RIDES))

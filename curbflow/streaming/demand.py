@@ -84,15 +84,25 @@ class RecentDemand(_PerZoneAndWindow):
 
 
 def zone_demand_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Rank zones by all ride requests so far, with advice for drivers; return the last stored ranking."""
+    """Rank zones by all ride requests so far, with advice for drivers; return the last stored ranking.
+
+    Every message with a ride id counts, valid or not and whatever its time. Messages that lack a coordinate form
+    zones without a centre.
+    """
     return ZoneRanking(Stores.open(spark, out_dir)).catch_up(data_dir)
 
 
 def zone_surge_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """A price per zone and two-minute window, so that a crowd in one place does not raise fares elsewhere."""
+    """A price per zone and two-minute window, so that a crowd in one place does not raise fares elsewhere.
+
+    Only valid rides count. The stored table has one current row for each zone and window with such a ride.
+    """
     return ZonePrices(Stores.open(spark, out_dir)).catch_up(data_dir)
 
 
 def zone_sliding_demand_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Every two minutes, rank zones by their rides of the last ten, so that advice follows the present."""
+    """Every two minutes, rank zones by their rides of the last ten, so that advice follows the present.
+
+    Only valid rides count, each in five overlapping windows. Zones that tie are ranked by id.
+    """
     return RecentDemand(Stores.open(spark, out_dir)).catch_up(data_dir)

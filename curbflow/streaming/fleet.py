@@ -226,20 +226,34 @@ class ActiveDrivers(Stream):
 
 
 def driver_state_upsert_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Each driver's present status, position and zone. A late report is counted but sets nothing back."""
+    """Each driver's present status, position and zone. A late report is counted but sets nothing back.
+
+    The present is the valid report with the latest event time, and of several the one with the greatest message id.
+    """
     return DriverState(Stores.open(spark, out_dir)).catch_up(data_dir)
 
 
 def driver_sessions_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Drivers' working sessions, open ones too. A pause of more than ten minutes ends a session."""
+    """Drivers' working sessions, open ones too. A pause of more than ten minutes ends a session.
+
+    Offline reports are ignored. A session runs from its first report to its last, and counts all its messages and
+    those sent on a trip.
+    """
     return DriverSessions(Stores.open(spark, out_dir)).catch_up(data_dir)
 
 
 def driver_silence_alerts_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """An alert for each time that a driver went silent for over five minutes without signing off."""
+    """An alert for each time that a driver went silent for over five minutes without signing off.
+
+    It tells when and where the driver was last seen, and ``resumed_at`` is null while they are still silent. Time
+    passes with the newest report of anyone, not with the wall clock.
+    """
     return SilenceAlerts(Stores.open(spark, out_dir)).catch_up(data_dir)
 
 
 def approx_active_drivers_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Per hour and status, the exact number of reports and an estimate of the drivers who sent them."""
+    """Per hour and status, the exact number of reports and an estimate of the drivers who sent them.
+
+    A driver counts under each status that they reported in the hour. The typical error is below one percent.
+    """
     return ActiveDrivers(Stores.open(spark, out_dir)).catch_up(data_dir)

@@ -142,22 +142,38 @@ def parse_driver_json(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 
 def ride_ingest_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Store valid rides in warehouse and lake, quarantine the rest, and return the stored rides."""
+    """Store valid rides in warehouse and lake, quarantine the rest, and return the stored rides.
+
+    There is one row per valid message, so a ride that was sent twice is stored twice. The time text is kept as it
+    came, and is not checked.
+    """
     return Ingest(Stores.open(spark, out_dir), RIDES).catch_up(data_dir)
 
 
 def driver_ingest_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Store valid position reports in warehouse and lake, quarantine the rest, and return the stored reports."""
+    """Store valid position reports in warehouse and lake, quarantine the rest, and return the stored reports.
+
+    There is one row per valid message, resends included. A status must be spelt exactly; the time text is not
+    checked.
+    """
     return Ingest(Stores.open(spark, out_dir), DRIVERS).catch_up(data_dir)
 
 
 def dead_letter_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Quarantine the rejects of both feeds in one table; return each distinct one as it was first stored."""
+    """Quarantine the rejects of both feeds in one table; return each distinct one as it was first stored.
+
+    A row fills the fields of its own ``source`` only. All unreadable messages of a feed come down to one row of
+    nulls.
+    """
     stores = Stores.open(spark, out_dir)
     run([Quarantine(stores, feed) for feed in FEEDS], file_topics(spark, data_dir))
     return first_stored(stored_dead_letters(stores))
 
 
 def ride_dedup_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Valid rides without their resends: messages that agree in all five fields are stored once."""
+    """Valid rides without their resends: messages that agree in all five fields are stored once.
+
+    A resend is caught however much later it comes, also after a restart. A known ride id with another rider, pickup
+    or time text is a new request.
+    """
     return RideDedup(Stores.open(spark, out_dir)).catch_up(data_dir)

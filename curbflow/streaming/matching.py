@@ -4,8 +4,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from curbflow.functions.clock import plus_seconds, slot_number
+from curbflow.operators.joins import Lookup
 from curbflow.operators.nearest import nearest_drivers
-from curbflow.settings import DAY, EVENT_REFRESH_SECONDS, HOUR, OFFER_HOLDS_SECONDS
+from curbflow.settings import DAY, EVENT_REFRESH_SECONDS, HOUR, MINUTE, OFFER_HOLDS_SECONDS
 from curbflow.sinks.stores import Stores
 from curbflow.sources.feeds import DRIVERS, RIDES
 from curbflow.sources.topics import Topics
@@ -17,7 +18,7 @@ _REPORT = ("message_id", "driver_id", "driver_lat", "driver_long", "status", "ev
 class RideOffers(Stream):
     """Reads both topics under one checkpoint, and answers each ride from the reports received up to its batch.
 
-    Reports are kept in a table by day, and a batch reads back only the hours that its rides fall into. A
+    Reports are kept in a table by day, and a batch reads back only the minutes before its rides. A
     stream-stream join would instead pair every ride with every report of the last two minutes around it.
     """
 
@@ -56,14 +57,20 @@ class RideOffers(Stream):
         return self.offers.read()
 
     def _reports_around(self, rides: DataFrame) -> DataFrame:
-        earliest = slot_number(plus_seconds("event_time", -OFFER_HOLDS_SECONDS), HOUR)
-        ends = rides.select(F.explode(F.array(earliest, slot_number("event_time", HOUR))))
-        hours = [row[0] for row in ends.distinct().collect()]
+        """Days pick the folders, hours let the scan skip files, and minutes pick the rows."""
+        earliest = plus_seconds("event_time", -OFFER_HOLDS_SECONDS)
+        needed = F.sequence(slot_number(earliest, MINUTE), slot_number("event_time", MINUTE))
+        minutes = Lookup(rides.select(F.explode(needed).alias("minute")).distinct(), ["minute"])
+        hours = [hour for (hour,) in minutes.rows.select(F.floor(F.col("minute") * MINUTE / HOUR)).distinct().collect()]
         days = {str(hour * HOUR // DAY) for hour in hours}
-        reports = self.reports.read(lambda partition: partition["day"] in days)
-        return reports.where(F.col("hour").isin(hours))
+        reports = self.reports.read(lambda partition: partition["day"] in days).where(F.col("hour").isin(hours))
+        return minutes.joined_to(reports.withColumn("minute", slot_number("event_time", MINUTE)), "left_semi")
 
 
 def ride_driver_match_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """For each valid ride, the nearest driver within 2 km who reported as available in the two minutes before."""
+    """For each valid ride, the nearest driver within 2 km who reported as available in the two minutes before.
+
+    Only a driver's latest report before the request counts. A ride without such a driver is kept with nulls. These
+    are offers: one driver can get many.
+    """
     return RideOffers(Stores.open(spark, out_dir)).catch_up(data_dir)

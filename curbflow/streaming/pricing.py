@@ -111,15 +111,25 @@ def _in_even_window(time: str) -> Column:
 
 
 def surge_pricing_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Price every two-minute window by its ride requests, valid or not; return the current price of each."""
+    """Price every two-minute window by its ride requests, valid or not; return the current price of each.
+
+    Requests count if they have a ride id and a readable clock. Nothing in the first backlog is late; after it, a
+    window closes 30 seconds of event time past its end.
+    """
     return SurgePricing(Stores.open(spark, out_dir)).catch_up(data_dir)
 
 
 def surge_closed_windows_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Prices that billing can rely on: each window is published once, when it can no longer change."""
+    """Prices that billing can rely on: each window is published once, when it can no longer change.
+
+    That is the case once any ride is dated 30 seconds past the window's end. Open windows are not returned.
+    """
     return FinalPrices(Stores.open(spark, out_dir)).catch_up(data_dir)
 
 
 def surge_change_alerts_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """An alert for every closed window, even an empty one, in which the price went up or down."""
+    """An alert for every closed window, even an empty one, in which the price went up or down.
+
+    A window without messages has the normal price, so the end of a rush raises an alert too.
+    """
     return PriceAlerts(Stores.open(spark, out_dir)).catch_up(data_dir)

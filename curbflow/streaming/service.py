@@ -75,7 +75,11 @@ def _caught_up(spark: SparkSession, data_dir: str, out_dir: str | None) -> Servi
 
 
 def all_streams_run(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Run the four streams together over a backlog and report how much each output holds."""
+    """Run the four streams together over a backlog and report how much each output holds.
+
+    The six rows cover the four fact tables and each feed's dead letters. Prices and zones count in their current
+    version only, and also give the rides that they sum to.
+    """
     return _caught_up(spark, data_dir, out_dir).summary()
 
 
@@ -89,5 +93,8 @@ def fact_store_agreement(spark: SparkSession, data_dir: str, out_dir: str | None
 
 
 def stream_health_metrics(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Run the four streams and return, per stream and batch, input rate, write times, state size and failures."""
+    """Run the four streams and return, per stream and batch, input rate, write times, state size and failures.
+
+    A batch whose write failed is listed as not ``completed``. The rows are kept in ``stream_health``.
+    """
     return _caught_up(spark, data_dir, out_dir).health.table.read()
