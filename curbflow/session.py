@@ -4,10 +4,14 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+from curbflow.workspace import is_local
+
 DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.streaming.metricsEnabled": "true",
+    # Each stream has its own pool, so that prices do not wait behind the backlog of an ingest.
+    "spark.scheduler.mode": "FAIR",
     # Intermediate results leave the shared folder once nothing refers to them.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Timestamps in this form carry statistics, by which readers skip files.
@@ -23,4 +27,8 @@ DEFAULTS = {
 def open_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """The running session, or a new one. Without ``master``, the one given to ``spark-submit`` holds."""
     builder = SparkSession.builder.appName("curbflow").config(map={**DEFAULTS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    if is_local(spark) and spark.conf.get("spark.sql.shuffle.partitions", None) is None:
+        # A stream keeps a state store per partition, and Spark's 200 are far too many for one machine.
+        spark.conf.set("spark.sql.shuffle.partitions", spark.sparkContext.defaultParallelism)
+    return spark

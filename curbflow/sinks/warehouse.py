@@ -66,6 +66,9 @@ class Database:
     def options(self) -> dict[str, str]:
         """The same as options of Spark's JDBC source."""
         options = {"url": self.url, "user": self.user, "password": self.password, "driver": self.driver_class}
+        if self.url.startswith("jdbc:derby:"):
+            # Spark stores text there as CLOB, which Derby cannot compare.
+            options["pushDownPredicate"] = "false"
         return {name: value for name, value in options.items() if value is not None}
 
 

@@ -1,25 +1,39 @@
 """Streaming readers. Each yields ``message_id``, ``value`` and ``received_at`` for a feed."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Mapping
+from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from curbflow.sources.feeds import Feed
 from curbflow.sources.tables import TOPIC_SCHEMA
+from curbflow.workspace import parallel_tasks
 
-Topics = Callable[[Feed], DataFrame]
+# The size of one portion of a backlog, for each task that the cluster runs at a time.
+PORTION_BYTES_PER_TASK = 256 * 1024 * 1024
+PORTION_MESSAGES_PER_TASK = 5_000_000
 
 _PARTITION_BITS = 16
 
 
+class Topics(Protocol):
+    """A place from which the feeds can be read as streams."""
+
+    def __call__(self, feed: Feed, in_portions: bool = False) -> DataFrame:
+        """The messages of a feed. A backlog is one batch, unless it is asked for ``in_portions``."""
+
+
 def file_topics(spark: SparkSession, data_dir: str, options: Mapping[str, str] | None = None) -> Topics:
-    """Topics that arrive as Parquet files. Unless ``options`` limit a batch, a backlog is one batch."""
+    """Topics that arrive as Parquet files. ``options`` are passed on to Spark's file source."""
+    options = options or {}
 
-    def subscribe(feed: Feed) -> DataFrame:
+    def subscribe(feed: Feed, in_portions: bool = False) -> DataFrame:
+        reader = spark.readStream.schema(TOPIC_SCHEMA)
+        if in_portions and "maxfilespertrigger" not in map(str.lower, options):
+            reader = reader.option("maxBytesPerTrigger", PORTION_BYTES_PER_TASK * parallel_tasks(spark))
         # The braces make a glob, which the file source accepts for a single file as for a folder.
-        path = f"{data_dir}/{{{feed.topic}.parquet}}"
-        return spark.readStream.schema(TOPIC_SCHEMA).options(**(options or {})).parquet(path)
+        return reader.options(**options).parquet(f"{data_dir}/{{{feed.topic}.parquet}}")
 
     return subscribe
 
@@ -30,8 +44,10 @@ def broker_topics(spark: SparkSession, servers: str, options: Mapping[str, str]
     The session needs the ``spark-sql-kafka`` connector; ``options`` are passed on to it.
     """
 
-    def subscribe(feed: Feed) -> DataFrame:
+    def subscribe(feed: Feed, in_portions: bool = False) -> DataFrame:
         settings = {"kafka.bootstrap.servers": servers, "subscribe": feed.topic, "startingOffsets": "latest"}
+        if in_portions:
+            settings["maxOffsetsPerTrigger"] = str(PORTION_MESSAGES_PER_TASK * parallel_tasks(spark))
         return decode_records(spark.readStream.format("kafka").options(**{**settings, **(options or {})}).load())
 
     return subscribe

@@ -21,6 +21,7 @@ class ZoneRanking(Stream):
 
     name = "zone_ranking"
     output_mode = "complete"
+    in_portions = True
     schema = f"ranked_at TIMESTAMP, demand_rank BIGINT, {ZONE_SCHEMA}"
 
     def transform(self, topics: Topics) -> DataFrame:

@@ -40,6 +40,7 @@ class DriverState(Stream):
 
     name = "driver_state"
     output_mode = "update"
+    in_portions = True
     refresh_seconds = EVENT_REFRESH_SECONDS
 
     def __init__(self, stores: Stores):
@@ -83,6 +84,7 @@ class DriverSessions(Stream):
     """
 
     name = "driver_sessions"
+    in_portions = True
     gap_seconds = SESSION_GAP_SECONDS
 
     def __init__(self, stores: Stores):
@@ -127,6 +129,7 @@ class SilenceAlerts(Stream):
     """
 
     name = "silence_alerts"
+    in_portions = True
     gap_seconds = REPORT_HOLDS_SECONDS
 
     def __init__(self, stores: Stores):
@@ -199,6 +202,7 @@ class ActiveDrivers(Stream):
 
     name = "active_drivers"
     output_mode = "update"
+    in_portions = True
     precision_bits = 14
 
     def __init__(self, stores: Stores):

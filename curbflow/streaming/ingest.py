@@ -25,6 +25,7 @@ class Archiver(Stream):
     """Keeps every message of a feed as a typed record, valid or not, in the layout that batch jobs read."""
 
     refresh_seconds = EVENT_REFRESH_SECONDS
+    in_portions = True
 
     def __init__(self, stores: Stores, feed: Feed):
         super().__init__(stores)
@@ -46,6 +47,7 @@ class Quarantine(Stream):
     """Sends the rejects of a feed to the dead-letter table; equal rejects of one batch are stored once."""
 
     refresh_seconds = EVENT_REFRESH_SECONDS
+    in_portions = True
 
     def __init__(self, stores: Stores, feed: Feed):
         super().__init__(stores)
@@ -106,6 +108,7 @@ class RideDedup(Stream):
     name = "unique_rides"
     output_mode = "update"
     refresh_seconds = EVENT_REFRESH_SECONDS
+    in_portions = True
 
     def transform(self, topics: Topics) -> DataFrame:
         # Unlike dropDuplicates, an aggregation combines copies before the shuffle, so a flood of one

@@ -4,6 +4,7 @@ import math
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -33,11 +34,16 @@ class Batch:
 
 
 class Stream(ABC):
-    """A streaming job: what it computes from the topics, and how it stores each batch of that."""
+    """A streaming job: what it computes from the topics, and how it stores each batch of that.
+
+    A job whose result does not depend on where batches are cut takes a large backlog ``in_portions``. That
+    bounds what is cached at a time, and what has to be done again after a failure.
+    """
 
     name: str
     output_mode = "append"
     refresh_seconds = SUMMARY_REFRESH_SECONDS
+    in_portions = False
 
     def __init__(self, stores: Stores):
         self.stores = stores
@@ -83,7 +89,9 @@ def start(stream: Stream, topics: Topics, live: bool = False, console: bool = Fa
     """Start a stream under its own name and checkpoint. Unless ``live``, it ends with the present backlog."""
 
     def on_batch(rows: DataFrame, epoch_id: int) -> None:
-        query_id = rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+        context = rows.sparkSession.sparkContext
+        context.setLocalProperty("spark.scheduler.pool", stream.name)
+        query_id = context.getLocalProperty("sql.streaming.queryId")
         rows.persist()
         try:
             counts = rows.agg(F.count("*").alias("size"), *stream.counters()).collect()[0].asDict()
@@ -97,7 +105,8 @@ def start(stream: Stream, topics: Topics, live: bool = False, console: bool = Fa
             rows.unpersist()
 
     trigger = {"processingTime": f"{stream.refresh_seconds} seconds"} if live else {"availableNow": True}
-    writer = stream.transform(topics).writeStream.foreachBatch(on_batch).trigger(**trigger)
+    output = stream.transform(partial(topics, in_portions=stream.in_portions))
+    writer = output.writeStream.foreachBatch(on_batch).trigger(**trigger)
     checkpoint = stream.stores.checkpoint(stream.name)
     return writer.start(queryName=stream.name, outputMode=stream.output_mode, checkpointLocation=checkpoint)
 

@@ -55,11 +55,14 @@ def local_rows(spark: SparkSession, rows: Sequence[Sequence[object]], schema: St
     return spark.createDataFrame(table, schema)
 
 
+def parallel_tasks(spark: SparkSession) -> int:
+    """The tasks that keep the cluster busy, also if it has yet to allocate most of its executors."""
+    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Shuffle groups over all cores before costly work. Left alone, Spark would size the tasks by bytes."""
-    spark = rows.sparkSession
-    tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    return rows.repartition(tasks, *keys)
+    return rows.repartition(parallel_tasks(rows.sparkSession), *keys)
 
 
 def in_parallel(spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:

@@ -14,16 +14,17 @@ from curbflow.operators.zones import ZONE_TABLE
 from curbflow.plans.dashboard import dash_total_rides
 from curbflow.sinks.stores import Stores
 from curbflow.sinks.warehouse import Database
+from curbflow.sources import topics
 from curbflow.sources.feeds import DRIVERS, RIDES
 from curbflow.sources.topics import broker_topics, decode_records, file_topics
-from curbflow.streaming import runner
+from curbflow.streaming import runner, service_sql
 from curbflow.streaming.demand import ZonePrices, ZoneRanking
 from curbflow.streaming.fleet import DriverSessions, DriverState, SilenceAlerts
 from curbflow.streaming.ingest import Archiver, Ingest, RideDedup, stored_dead_letters
 from curbflow.streaming.matching import RideOffers
 from curbflow.streaming.pricing import PriceAlerts, SurgePricing
 from curbflow.streaming.service import Service, stream_health_metrics
-from tests.compare import assert_same_rows, rows_of
+from tests.compare import assert_matches_sql, assert_same_rows, rows_of
 from tests.tables import at, report, ride
 
 
@@ -203,6 +204,24 @@ def test_health_table_tells_input_writes_and_state_of_each_batch(spark, inbox):
     assert first_batches.where(measured).count() == 4
 
 
+def test_large_backlog_is_ingested_in_portions_but_priced_as_a_whole(stores, inbox, monkeypatch):
+    monkeypatch.setattr(topics, "PORTION_BYTES_PER_TASK", 1)
+    for seconds in (900, 901, 0):
+        inbox.deliver(RIDES, [ride(seconds), ride(seconds, user_id=None)])
+
+    assert Ingest(stores, RIDES).catch_up(inbox.folder).count() == 3
+    assert stored_dead_letters(stores).select("epoch_id").distinct().count() == 3
+    prices = SurgePricing(stores).catch_up(inbox.folder)
+    assert sorted(rows_of(prices.select("window_start", "ride_count"))) == [(at(0), 2), (at(840), 4)]
+
+
+def test_four_streams_share_one_database(spark, awkward_dir, tmp_path):
+    service = Service(Stores.open(spark, str(tmp_path / "out"), Database.embedded(spark)))
+    service.run(file_topics(spark, awkward_dir))
+    assert_matches_sql(service.summary(), service_sql.OUTPUT_SUMMARY, awkward_dir)
+    assert_matches_sql(service.agreement(), service_sql.STORE_AGREEMENT, awkward_dir)
+
+
 def test_broker_subscription_starts_at_the_newest_message():
     spark = MagicMock()
     broker_topics(spark, "broker.invalid:9092", {"maxOffsetsPerTrigger": "1000"})(DRIVERS)
