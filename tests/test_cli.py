@@ -1,5 +1,7 @@
 """The command line, run inside the tests' own session."""
 
+from pathlib import Path
+
 import pytest
 
 from curbflow import catalog
@@ -15,6 +17,11 @@ def test_every_job_is_listed_with_its_purpose(capsys):
     assert listed.keys() == catalog.jobs().keys() >= {"all_streams_run", "dash_top_zones", "trip_duration_model"}
 
 
+def test_every_job_is_documented():
+    documented = (Path(__file__).parents[1] / "JOBS.md").read_text()
+    assert [name for name in catalog.jobs() if f"`{name}`" not in documented] == []
+
+
 def test_job_result_is_shown_or_saved(spark, tmp_path, capsys):
     data_dir = write_tables(tmp_path / "in", [ride()] * 3)
     main(["run", "surge_pricing", data_dir])
