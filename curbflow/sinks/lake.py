@@ -3,7 +3,6 @@
 import math
 from collections.abc import Mapping
 from datetime import date
-from itertools import accumulate
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,12 +11,15 @@ from curbflow.functions.clock import utc_date
 from curbflow.functions.columns import ColumnOrName
 from curbflow.sinks.files import Files, Size
 from curbflow.sinks.parquet import ParquetTable, PartitionTest, partition_values
-from curbflow.workspace import local_rows
+from curbflow.sinks.staging import new_load_id
+from curbflow.workspace import in_parallel
 
 DAY_COLUMNS = ("year", "month", "day")
 DAY_SCHEMA = "year INT, month INT, day INT"
 FILE_BYTES = 128 * 1024 * 1024
 
+_NO_MARKER_FILE = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
+
 
 def with_day_columns(rows: DataFrame, time: ColumnOrName) -> DataFrame:
     """Add the lake's partition columns for the instant ``time``."""
@@ -64,26 +66,22 @@ def day_sizes(table: ParquetTable) -> dict[date, Size]:
 def compact(table: ParquetTable, before: date = date.max, file_bytes: int = FILE_BYTES) -> dict[date, Size]:
     """Rewrite the days before ``before`` that have more files than they need. Returns the sizes found at the start.
 
-    A day that streams still append to must be left out. A large day is dealt evenly to as many
-    tasks as it needs files, by each row's place in its file, so that equal rows spread too.
+    A day that streams still append to must be left out. Each day is written by as many tasks as it needs
+    files, which string its small files together without a shuffle.
     """
     table.folder.recover()
     sizes = day_sizes(table)
     needed = {day: math.ceil(size.bytes / file_bytes) for day, size in sizes.items() if day < before}
-    wanted = {day: files for day, files in needed.items() if files < sizes[day].files}
-    if not wanted:
-        return sizes
-    first_tasks = accumulate(wanted.values(), initial=0)
-    shares = local_rows(
-        table.spark,
-        [(day.year, day.month, day.day, first, files) for (day, files), first in zip(wanted.items(), first_tasks)],
-        f"{DAY_SCHEMA}, _first_task INT, _tasks INT",
-    )
-    dealt = (
-        table.read(on_days(*wanted))
-        .withColumn("_place", F.hash("_metadata.file_name", "_metadata.row_index"))
-        .join(F.broadcast(shares), list(DAY_COLUMNS))
-        .repartitionById(sum(wanted.values()), F.col("_first_task") + F.pmod("_place", "_tasks"))
-    )
-    table.replace(dealt.drop("_place", "_first_task", "_tasks"))
+    scattered = [day for day, files in needed.items() if files < sizes[day].files]
+
+    def write_day(day: date, draft: str) -> None:
+        folder = f"/year={day.year}/month={day.month}/day={day.day}"
+        rows = table.spark.read.schema(table.schema).parquet(table.path + folder).drop(*DAY_COLUMNS)
+        rows.coalesce(needed[day]).write.options(**_NO_MARKER_FILE).parquet(draft + folder)
+
+    def write(draft: str) -> None:
+        in_parallel(table.spark, lambda day: write_day(day, draft), scattered)
+
+    if scattered:
+        table.folder.replace(write, new_load_id())
     return sizes

@@ -48,6 +48,17 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def materialize_as_table(rows: DataFrame) -> DataFrame:
+    """Like ``materialize``, for rows that go through a loop of joins many times.
+
+    A checkpoint keeps Spark's estimate of its size, which each join multiplies, until planning spends minutes
+    on that number alone. A written table starts again from its true size.
+    """
+    folder = output_folder(rows.sparkSession)
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
 def local_rows(spark: SparkSession, rows: Sequence[Sequence[object]], schema: StructType | str) -> DataFrame:
     """A handful of rows as a DataFrame. Going through Arrow spares the start of Python workers."""
     schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema

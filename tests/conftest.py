@@ -13,6 +13,7 @@ from tests.tables import Inbox, write_tables
 
 SETTINGS = {
     "spark.sql.shuffle.partitions": "8",
+    "spark.default.parallelism": "8",
     "spark.ui.showConsoleProgress": "false",
     "spark.driver.memory": "2g",
     # On a local disk, the default manager starts a process for every file that it renames.

@@ -2,6 +2,7 @@
 
 import math
 import random
+import re
 from collections import Counter, defaultdict
 from itertools import permutations
 from unittest.mock import patch
@@ -11,7 +12,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from curbflow.operators import solvers
+from curbflow.operators import joins, solvers
 from curbflow.operators.assignment import assign_drivers
 from curbflow.operators.nearest import nearest_drivers
 from curbflow.operators.parsing import timed
@@ -75,6 +76,21 @@ def test_assignment_is_the_same_when_a_window_exceeds_a_task(spark, tmp_path, la
     assert_same_rows(rows_of(assigned), greedy_pairs(data_dir))
 
 
+def test_size_estimates_stay_small_enough_to_plan_with_while_a_window_is_shrunk(spark, tmp_path, capsys):
+    data_dir = busy_minutes(tmp_path, "crowd", rides=150, drivers=130, seconds=110)
+    assign_drivers(*(usable_records(spark, data_dir, feed) for feed in FEEDS), limit=110).explain("cost")
+    digits = re.findall(r"sizeInBytes=[\d.]+E\+(\d+)", capsys.readouterr().out)
+    assert max(map(int, digits), default=0) < 60
+
+
+def test_nearest_driver_is_the_same_when_offers_are_too_many_to_broadcast(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(joins, "BROADCAST_ROWS", 100)
+    monkeypatch.setattr(joins, "HOT_KEYS", 3)
+    data_dir = busy_minutes(tmp_path, "town", rides=200, drivers=150, seconds=400)
+    rides, reports = (timed(accepted(topic_records(spark, data_dir, feed), feed)) for feed in FEEDS)
+    assert_matches_sql(nearest_drivers(rides, reports, crowd=8), matching_sql.NEAREST_DRIVERS, data_dir)
+
+
 @pytest.mark.parametrize("layout", ["mixed", "crowd", "stands"])
 def test_nearest_driver_is_the_same_when_crowded_cells_are_split(spark, tmp_path, layout):
     data_dir = busy_minutes(tmp_path, layout, rides=200, drivers=150, seconds=400)
