@@ -15,7 +15,8 @@ def distance_km(from_lat: ColumnOrName, from_long: ColumnOrName, to_lat: ColumnO
     """The haversine distance."""
     north = F.sin(F.radians(as_column(to_lat) - as_column(from_lat)) / 2)
     east = F.sin(F.radians(as_column(to_long) - as_column(from_long)) / 2)
-    return 2 * EARTH_RADIUS_KM * F.asin(F.sqrt(north * north + _narrowing(from_lat, to_lat) * east * east))
+    narrowing = F.cos(F.radians(from_lat)) * F.cos(F.radians(to_lat))
+    return 2 * EARTH_RADIUS_KM * F.asin(F.sqrt(north * north + narrowing * east * east))
 
 
 def whole_metres(
@@ -23,16 +24,3 @@ def whole_metres(
 ) -> Column:
     """The distance rounded half up to metres."""
     return (distance_km(from_lat, from_long, to_lat, to_long) * 1000 + 0.5).cast("int")
-
-
-def short_metres(
-    from_lat: ColumnOrName, from_long: ColumnOrName, to_lat: ColumnOrName, to_long: ColumnOrName
-) -> Column:
-    """A distance that is quicker to compute, and within a millimetre of the true one up to ten kilometres."""
-    north, east = as_column(to_lat) - as_column(from_lat), as_column(to_long) - as_column(from_long)
-    return METRES_PER_DEGREE * F.sqrt(north * north + _narrowing(from_lat, to_lat) * east * east)
-
-
-def _narrowing(from_lat: ColumnOrName, to_lat: ColumnOrName) -> Column:
-    """The square of the factor by which a degree of longitude is shorter than at the equator."""
-    return F.cos(F.radians(from_lat)) * F.cos(F.radians(to_lat))

@@ -30,7 +30,7 @@ from curbflow.operators.ordering import with_row_number
 from curbflow.operators.tracks import free_drivers
 from curbflow.settings import PICKUP_REACH_METRES, WINDOW_SECONDS
 from curbflow.sources.feeds import DRIVERS, RIDES, Feed
-from curbflow.workspace import materialize, materialize_as_table, spread
+from curbflow.workspace import materialize, materialize_measured, spread
 
 POINTS_PER_TASK = 100_000
 
@@ -198,7 +198,7 @@ class _Shrinker:
             dealt = heats.joined_to(others).withColumn("heat", F.pmod(F.xxhash64("id", "heats"), "heats"))
             repeated = heats.joined_to(chunked, skewed=False).withColumn("heat", every_heat)
             solved = _solve(dealt.unionByName(repeated), [*_CHUNK, "heat"], self.reach)
-            pairs = materialize_as_table(solved.where(F.isnotnull("driver_id")))
+            pairs = materialize_measured(solved.where(F.isnotnull("driver_id")))
             if heats.rows.where(F.col("heats") > 1).isEmpty():
                 return pairs.drop("chunk", "heat")
             others = _points(pairs, other_side, "chunk")

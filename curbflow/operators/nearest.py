@@ -1,38 +1,46 @@
 """The nearest free driver for each ride, without comparing all rides with all drivers around them.
 
 An *offer* is an available report with the time for which it stands. Offers are sorted into map cells per
-minute, and a ride *visits* the cells within its reach. A cell with few offers is compared directly. A crowded
-cell is split into sixteen parts, and a ride follows only those that could still hold its nearest driver, so
-the work per ride grows with the logarithm of the drivers' density. The result is exact.
+minute, and a ride *visits* the cells within its reach. A cell with few offers is compared in full. Of a crowded
+cell, only a sample with the least driver ids is. The rest is split into sixteen parts, and a ride goes on to
+those parts only that could beat its best offer so far, by distance or else by id. The work per ride thus grows
+with the logarithm of the drivers' density, even where thousands of them tie. The result is exact.
 """
 
 import math
-from collections.abc import Sequence
 from functools import reduce
+from itertools import count
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from curbflow.functions.clock import MICROS, slot_number
-from curbflow.functions.geo import METRES_PER_DEGREE, short_metres, whole_metres
+from curbflow.functions.columns import ColumnOrName, as_column
+from curbflow.functions.geo import METRES_PER_DEGREE, distance_km, whole_metres
 from curbflow.functions.grid import CELL
 from curbflow.operators.joins import Lookup
-from curbflow.operators.ordering import with_next
+from curbflow.operators.ordering import with_next, with_row_number
 from curbflow.operators.tracks import STATUS_NO, tracks
 from curbflow.operators.zones import with_cell
 from curbflow.settings import MINUTE, OFFER_HOLDS_SECONDS, PICKUP_REACH_METRES, SERVICE_AREA
 from curbflow.sources.feeds import DRIVERS
-from curbflow.workspace import materialize
+from curbflow.workspace import materialize_measured
 
 # Up to about this many offers, comparing them all is cheaper than the shuffles that splitting their cell takes.
 CROWDED_CELL_OFFERS = 512
 
 _PLACE = ["minute", *CELL]
+_OFFER_ORDER = ["driver_id", "since"]
+# Cells start at about four kilometres. After eight splits they are a few centimetres wide.
+_LARGEST_CELL_DEGREES = 0.04
 _SPLIT_BITS = 2
-# Cell sizes from about four kilometres down to about a metre.
-_LEVEL_DEGREES = [0.04 / 2 ** (_SPLIT_BITS * level) for level in range(7)]
-# Half a metre, and a little for the error of short distances.
-_ROUNDING_METRES = 0.51
+_USEFUL_SPLITS = 8
+# Spark applies a rank limit up to this one before the shuffle.
+_EARLY_RANK_LIMIT = 1000
+# The slots in which rides meet offers that stand for less than a second.
+_BRIEF_SLOT_MICROS = 10_000
+# On a sphere, a box can come this much nearer than its point with the nearest latitude and longitude.
+_CURVATURE_METRES = 0.001
 # A degree of longitude where the town has it shortest.
 _METRES_PER_LONG_DEGREE = METRES_PER_DEGREE * math.cos(math.radians(max(SERVICE_AREA.north, -SERVICE_AREA.south)))
 
@@ -65,22 +73,31 @@ def nearest_drivers(
         "pickup_long",
         F.unix_micros("event_time").alias("asked_at"),
         slot_number("event_time", MINUTE).alias("minute"),
+        F.lit(None).cast("bigint").alias("to_beat"),
     )
-    visits = into_cells_within(requests, "pickup_lat", "pickup_long", reach_metres, _LEVEL_DEGREES[0])
-    offers, candidates = _offers(reports, holds_seconds), []
-    for level, degrees in enumerate(_LEVEL_DEGREES):
-        placed = Lookup(with_cell(offers, DRIVERS, degrees), _PLACE)
-        if level:
-            visits = materialize(_promising_parts(visits, Lookup(_parts(placed.rows), _PLACE), reach_metres))
-        crowded = Lookup(placed.rows.groupBy(*_PLACE).count().where(F.col("count") > crowd), _PLACE)
+    visits = into_cells_within(requests, "pickup_lat", "pickup_long", reach_metres, _LARGEST_CELL_DEGREES)
+    offers, candidates = _into_cells(_offers(reports, holds_seconds), splits=0), []
+    for splits in count():
+        crowded = Lookup(offers.rows.groupBy(*_PLACE).count().where(F.col("count") > crowd), _PLACE)
         if not crowded.size:
-            candidates.append(_meet(visits, placed))
+            candidates.append(_meet(visits, offers, reach_metres))
             break
-        candidates.append(_meet(visits, Lookup(crowded.joined_to(placed.rows, "left_anti"), _PLACE)))
-        offers = crowded.joined_to(placed.rows, "left_semi")
-    else:
-        candidates.append(_meet_at_stands(visits, offers))
-    return _choose(requests, candidates, reach_metres)
+        # No split thins out a queue on one spot, so in the end the samples grow instead.
+        sample_size = max(crowd // 8, 1) * 4 ** max(splits - _USEFUL_SPLITS, 0)
+        compared, rest = _take_samples(offers.rows, crowded, sample_size)
+        best = materialize_measured(_best_per_ride(_meet(visits, Lookup(compared, _PLACE), reach_metres)))
+        candidates.append(best)
+        if not splits:
+            is_brief = F.col("until") - F.col("since") < MICROS - 1
+            candidates.append(_meet_briefly(visits, rest.where(is_brief), reach_metres))
+            rest = rest.where(~is_brief)
+        offers = _into_cells(rest, splits + 1)
+        onward = Lookup(_promising_parts(visits, best, offers.rows, reach_metres), _PLACE)
+        if onward.size <= crowd:
+            candidates.append(_meet(offers.rows, onward, reach_metres))
+            break
+        visits = onward.rows
+    return _outcomes(requests, reduce(DataFrame.unionByName, candidates), reach_metres)
 
 
 def _offers(reports: DataFrame, holds_seconds: int) -> DataFrame:
@@ -96,52 +113,67 @@ def _offers(reports: DataFrame, holds_seconds: int) -> DataFrame:
     )
 
 
-def _meet(visits: DataFrame, offers: Lookup) -> DataFrame:
-    """Each visit with the offers of its cell that stand at its instant."""
-    return offers.joined_to(visits).where(F.col("asked_at").between(F.col("since"), F.col("until"))).drop("until")
+def _into_cells(offers: DataFrame, splits: int) -> Lookup:
+    return Lookup(with_cell(offers, DRIVERS, _LARGEST_CELL_DEGREES / 2 ** (_SPLIT_BITS * splits)), _PLACE)
+
+
+def _take_samples(offers: DataFrame, crowded: Lookup, size: int) -> tuple[DataFrame, DataFrame]:
+    """The offers to compare now, which are those of calm cells and the first ``size`` of crowded ones, and the rest."""
+    crowds = crowded.joined_to(offers, "left_semi").select(*_PLACE, *_OFFER_ORDER)
+    if size <= _EARLY_RANK_LIMIT:
+        numbered = crowds.withColumn("number", F.row_number().over(Window.partitionBy(*_PLACE).orderBy(*_OFFER_ORDER)))
+    else:
+        numbered = with_row_number(crowds, "number", _OFFER_ORDER, _PLACE)
+    order = F.struct(*_OFFER_ORDER)
+    sample_ends = materialize_measured(numbered.where(F.col("number") == size).select(*_PLACE, order.alias("end")))
+    marked = Lookup(sample_ends, _PLACE).joined_to(offers, "left")
+    waits = (order > F.col("end")).eqNullSafe(True)
+    return marked.where(~waits).drop("end"), marked.where(waits).drop("end")
+
 
+def _meet(one_side: DataFrame, other_side: Lookup, reach_metres: int) -> DataFrame:
+    """Pair visits with the offers that stand at their instant and may be in reach, and add ``distance_m``.
 
-def _meet_at_stands(visits: DataFrame, offers: DataFrame) -> DataFrame:
-    """Of many drivers on one spot only the least id can win, and which that is depends on the instant alone."""
-    instants = visits.select(*_PLACE, "asked_at", _second_of_minute(F.col("asked_at")).alias("second")).distinct()
-    first_in_line = (
-        _meet(materialize(instants), Lookup(_front_of_lines(offers), [*_PLACE, "second"]))
-        .groupBy(*_PLACE, "asked_at", "driver_lat", "driver_long")
-        .agg(F.min("driver_id").alias("driver_id"), F.min_by("since", "driver_id").alias("since"))
+    A flat-map distance, which is quick and never too long, weeds out the far ones first.
+    """
+    north = (F.col("driver_lat") - F.col("pickup_lat")) * METRES_PER_DEGREE
+    east = (F.col("driver_long") - F.col("pickup_long")) * _METRES_PER_LONG_DEGREE
+    distance = whole_metres("pickup_lat", "pickup_long", "driver_lat", "driver_long")
+    return (
+        other_side.joined_to(one_side)
+        .where(F.col("asked_at").between(F.col("since"), F.col("until")))
+        .where(north * north + east * east <= (reach_metres + 1) ** 2)
+        .select("message_id", "ride_id", "driver_id", "since", distance.alias("distance_m"))
     )
-    return Lookup(first_in_line, [*_PLACE, "asked_at"]).joined_to(visits)
 
 
-def _front_of_lines(offers: DataFrame) -> DataFrame:
-    """Each offer once per ``second`` in which no driver with a lesser id stands on the same spot throughout."""
-    since, until, second = F.col("since"), F.col("until"), F.col("second")
-    line = [*_PLACE, "second", "driver_lat", "driver_long"]
-    first, last = F.greatest(_second_of_minute(since), F.lit(0)), F.least(_second_of_minute(until), F.lit(MINUTE - 1))
-    waiting = offers.withColumn("second", F.explode(F.sequence(first, last)))
-    throughout = (_second_of_minute(since - 1) < second) & (second < _second_of_minute(until + 1))
-    leaders = Lookup(waiting.where(throughout).groupBy(*line).agg(F.min("driver_id").alias("leader")), line)
-    return leaders.joined_to(waiting, "left").where(F.col("driver_id") <= F.coalesce("leader", "driver_id"))
+def _meet_briefly(visits: DataFrame, offers: DataFrame, reach_metres: int) -> DataFrame:
+    """A shared login makes a flood of offers that each end at once. Time tells those apart better than place."""
+    asked, first, last = (F.floor(F.col(time) / _BRIEF_SLOT_MICROS) for time in ("asked_at", "since", "until"))
+    per_slot = Lookup(offers.withColumn("slot", F.explode(F.sequence(first, last))), [*_PLACE, "slot"])
+    return _meet(visits.withColumn("slot", asked), per_slot, reach_metres)
 
 
-def _second_of_minute(micros: Column) -> Column:
-    """The second, counted from the start of the row's ``minute``, that holds a microsecond."""
-    return F.floor((micros - F.col("minute") * (MINUTE * MICROS)) / MICROS).cast("int")
+def _preference(metres: ColumnOrName = "distance_m", driver_id: ColumnOrName = "driver_id") -> Column:
+    """Distance and 32-bit driver id packed into one number, which keeps aggregations hash-based. Less is better."""
+    return F.shiftleft(as_column(metres).cast("bigint"), 32) + as_column(driver_id)
 
 
-def _seconds_mask(first_micro: Column, last_micro: Column) -> Column:
-    """One bit for each second of the row's minute from the one that holds ``first_micro`` to that of ``last_micro``."""
-    first = F.greatest(_second_of_minute(first_micro), F.lit(0))
-    end = F.least(_second_of_minute(last_micro) + 1, F.lit(MINUTE))
-    first_bit, end_bit = (F.call_function("shiftleft", F.lit(1).cast("bigint"), second) for second in (first, end))
-    return F.when(end > first, end_bit - first_bit).otherwise(0)
+def _best_per_ride(candidates: DataFrame) -> DataFrame:
+    best = (F.min_by(name, _preference()).alias(name) for name in ("driver_id", "since", "distance_m"))
+    return candidates.groupBy("message_id", "ride_id").agg(*best)
 
 
-def _parts(offers: DataFrame) -> DataFrame:
-    """Per cell, the box around its offers and the seconds in which one stands, filed under the cell one size up.
+def _second_of_minute(micros: str) -> Column:
+    """The second, counted from the start of the row's ``minute``, that holds a microsecond."""
+    return F.floor((F.col(micros) - F.col("minute") * (MINUTE * MICROS)) / MICROS).cast("int")
 
-    An offer stands for a part of each second in ``maybe_free``, and for the whole of each in ``surely_free``.
-    """
-    since, until = F.col("since"), F.col("until")
+
+def _parts(offers: DataFrame) -> DataFrame:
+    """Per cell, filed under the cell one size up: the box around its offers, their least id, and their seconds."""
+    first = F.greatest(_second_of_minute("since"), F.lit(0))
+    end = F.least(_second_of_minute("until") + 1, F.lit(MINUTE))
+    first_bit, end_bit = (F.call_function("shiftleft", F.lit(1).cast("bigint"), second) for second in (first, end))
     return (
         offers.groupBy(*_PLACE)
         .agg(
@@ -149,57 +181,36 @@ def _parts(offers: DataFrame) -> DataFrame:
             F.max("driver_lat").alias("north"),
             F.min("driver_long").alias("west"),
             F.max("driver_long").alias("east"),
-            F.bit_or(_seconds_mask(since, until)).alias("maybe_free"),
-            F.bit_or(_seconds_mask(since + (MICROS - 1), until - (MICROS - 1))).alias("surely_free"),
+            F.min("driver_id").alias("least_id"),
+            F.bit_or(end_bit - first_bit).alias("second_bits"),
         )
         .withColumnsRenamed({cell: f"part_{cell}" for cell in CELL})
         .withColumns({cell: F.shiftright(f"part_{cell}", _SPLIT_BITS) for cell in CELL})
     )
 
 
-def _promising_parts(visits: DataFrame, parts: Lookup, reach_metres: int) -> DataFrame:
-    """Move visits from cells on to those of their parts that no other part is sure to beat.
-
-    Visits meet the parts twice, to find each ride's bound and to apply it, so that the pairs are never shuffled.
-    """
-    axes = [tuple(map(F.col, names)) for names in (("pickup_lat", "south", "north"), ("pickup_long", "west", "east"))]
-    nearest_point = [F.least(F.greatest(pickup, low), high) for pickup, low, high in axes]
-    farthest_corner = [F.when(2 * pickup < low + high, high).otherwise(low) for pickup, low, high in axes]
-    at_least, at_most = (short_metres("pickup_lat", "pickup_long", *end) for end in (nearest_point, farthest_corner))
-    second = _second_of_minute(F.col("asked_at"))
-    bounds = (
-        parts.joined_to(visits)
-        .where(F.getbit("surely_free", second) == 1)
-        .groupBy("message_id")
-        .agg(F.min(at_most).alias("assured"))
-    )
-    # Whoever rounds to the same whole metre may still win the tie.
-    limit = F.least(F.floor(F.col("assured") + _ROUNDING_METRES), F.lit(reach_metres)) + _ROUNDING_METRES
+def _promising_parts(visits: DataFrame, best: DataFrame, offers: DataFrame, reach_metres: int) -> DataFrame:
+    """Move visits from cells on to those of their parts that could hold a better offer than the ride has found."""
+    south, north, west, east = map(F.col, ("south", "north", "west", "east"))
+    nearest_point = F.least(F.greatest("pickup_lat", south), north), F.least(F.greatest("pickup_long", west), east)
+    margin = F.when(south < north, _CURVATURE_METRES).otherwise(0.0)
+    least_metres = F.floor(distance_km("pickup_lat", "pickup_long", *nearest_point) * 1000 + 0.5 - margin)
+    could_win = F.isnull("to_beat") | (_preference(least_metres, "least_id") < F.col("to_beat"))
+    informed = visits.join(best.select("message_id", _preference().alias("found")), "message_id", "left")
     return (
-        parts.joined_to(visits.join(bounds, "message_id", "left"))
-        .where((F.getbit("maybe_free", second) == 1) & (at_least <= limit))
+        Lookup(_parts(offers), _PLACE)
+        .joined_to(informed.withColumn("to_beat", F.least("to_beat", "found")))
+        .where(F.getbit("second_bits", _second_of_minute("asked_at")) == 1)
+        .where(could_win & (least_metres <= reach_metres))
         .withColumns({cell: F.col(f"part_{cell}") for cell in CELL})
         .select(*visits.columns)
     )
 
 
-def _choose(requests: DataFrame, candidates: Sequence[DataFrame], reach_metres: int) -> DataFrame:
-    """Keep each ride's best candidate. A flat-map distance, which is never too long, weeds out most of them first."""
-    north = (F.col("driver_lat") - F.col("pickup_lat")) * METRES_PER_DEGREE
-    east = (F.col("driver_long") - F.col("pickup_long")) * _METRES_PER_LONG_DEGREE
-    distance = whole_metres("pickup_lat", "pickup_long", "driver_lat", "driver_long")
-    # Distance and 32-bit driver id are packed into one number, which keeps the aggregation hash-based.
-    preference = F.shiftleft(F.col("distance_m").cast("bigint"), 32) + F.col("driver_id")
-    best = {
-        "driver_id": F.min_by("driver_id", preference),
-        "distance_m": F.min("distance_m"),
-        "reported_at": F.timestamp_micros(F.min_by("since", preference)),
-    }
-    return (
-        reduce(DataFrame.unionByName, candidates)
-        .where(north * north + east * east <= (reach_metres + 1) ** 2)
-        .select("message_id", "ride_id", "driver_id", "since", distance.alias("distance_m"))
-        .unionByName(requests.select("message_id", "ride_id"), allowMissingColumns=True)
-        .groupBy("message_id", "ride_id")
-        .agg(*(F.when(best["distance_m"] <= reach_metres, value).alias(name) for name, value in best.items()))
-    )
+def _outcomes(requests: DataFrame, candidates: DataFrame, reach_metres: int) -> DataFrame:
+    """Every ride, with its best candidate if that is in reach."""
+    everyone = candidates.unionByName(requests.select("message_id", "ride_id"), allowMissingColumns=True)
+    in_reach = F.col("distance_m") <= reach_metres
+    offer = (F.when(in_reach, F.col(name)).alias(name) for name in ("driver_id", "distance_m", "reported_at"))
+    best = _best_per_ride(everyone).withColumn("reported_at", F.timestamp_micros("since"))
+    return best.select("message_id", "ride_id", *offer)

@@ -48,15 +48,18 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def materialize_as_table(rows: DataFrame) -> DataFrame:
-    """Like ``materialize``, for rows that go through a loop of joins many times.
+def materialize_measured(rows: DataFrame) -> DataFrame:
+    """Like ``materialize``, for rows that are joined with their own offspring in a loop.
 
     A checkpoint keeps Spark's estimate of its size, which each join multiplies, until planning spends minutes
-    on that number alone. A written table starts again from its true size.
+    on that number alone. Passing through the cache replaces the estimate by the true size.
     """
-    folder = output_folder(rows.sparkSession)
-    rows.write.parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+    rows.persist()
+    try:
+        rows.count()
+        return materialize(rows.select("*"))
+    finally:
+        rows.unpersist()
 
 
 def local_rows(spark: SparkSession, rows: Sequence[Sequence[object]], schema: StructType | str) -> DataFrame:
