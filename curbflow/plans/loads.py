@@ -83,9 +83,9 @@ def star_schema_load(spark: SparkSession, data_dir: str, out_dir: str | None = N
         return feed.source, publish(zoned, f"{root}/{feed.fact_table}")
 
     facts = dict(in_parallel(spark, load_facts, FEEDS))
-    references = per_feed(lambda feed: with_cell(facts[feed.source], feed).select("zone_id", *CELL, "received_at"))
+    zone_uses = per_feed(lambda feed: with_cell(facts[feed.source], feed).select("zone_id", *CELL, "received_at"))
     usage = materialize(
-        references.groupBy("zone_id", *CELL).agg(
+        zone_uses.groupBy("zone_id", *CELL).agg(
             F.count_if(F.col("source") == RIDES.source).alias("ride_rows"),
             F.count_if(F.col("source") == DRIVERS.source).alias("driver_rows"),
             F.min("received_at").alias("first_received"),

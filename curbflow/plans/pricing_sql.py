@@ -45,7 +45,7 @@ QUOTES = f"""
     FROM (SELECT DISTINCT * FROM {timed(RIDE_ARCHIVE)} WHERE ride_id IS NOT NULL) QUALIFY {RIDE_IS_VALID}"""
 
 
-def _judged_messages(*lateness_seconds: int) -> str:
+def _kept_or_dropped(*lateness_seconds: int) -> str:
     return f"""(
         SELECT *, coalesce(window_end <= clock - to_seconds(lateness_seconds), false) AS dropped
         FROM (
@@ -63,7 +63,7 @@ UPDATE_LOG = f"""
     SELECT *, {PRICE} FROM (
         SELECT DISTINCT tick_start, window_start, window_end,
             count(ride_id) OVER (PARTITION BY window_start ORDER BY tick_start) AS ride_count
-        FROM {_judged_messages(30)} WHERE NOT dropped
+        FROM {_kept_or_dropped(30)} WHERE NOT dropped
     )"""
 
 LATE_CORRECTIONS = f"""
@@ -73,7 +73,7 @@ LATE_CORRECTIONS = f"""
         {multiplier("published_count")} AS published_multiplier,
         {multiplier("corrected_count")} AS corrected_multiplier,
         published_multiplier IS DISTINCT FROM corrected_multiplier AS price_changed
-    FROM {_judged_messages(30)} GROUP BY window_start HAVING bool_or(dropped)"""
+    FROM {_kept_or_dropped(30)} GROUP BY window_start HAVING bool_or(dropped)"""
 
 LATENESS_SWEEP = f"""
     SELECT lateness_seconds, coalesce(sum(kept), 0)::BIGINT AS kept_messages,
@@ -82,5 +82,5 @@ LATENESS_SWEEP = f"""
     FROM (SELECT unnest([0, 30, 60, 120, 300, 900, 3600]) AS lateness_seconds) LEFT JOIN (
         SELECT lateness_seconds, count(*) FILTER (NOT dropped) AS kept, count(*) FILTER (dropped) AS late,
             count(ride_id) FILTER (NOT dropped) AS kept_rides, count(ride_id) AS rides
-        FROM {_judged_messages(0, 30, 60, 120, 300, 900, 3600)} GROUP BY lateness_seconds, window_start
+        FROM {_kept_or_dropped(0, 30, 60, 120, 300, 900, 3600)} GROUP BY lateness_seconds, window_start
     ) USING (lateness_seconds) GROUP BY lateness_seconds"""
