@@ -2,10 +2,11 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import AtomicType
 
-from curbflow.workspace import materialize
+from curbflow.workspace import materialize, parallel_tasks
 
 # Lookups are narrow, so this many rows make a broadcast of a few tens of megabytes.
 BROADCAST_ROWS = 500_000
@@ -13,18 +14,24 @@ BROADCAST_ROWS = 500_000
 # No key outside the commonest thousand can hold more than a thousandth of the rows.
 HOT_KEYS = 1000
 
+_SALT = "_lookup_salt"
+
 
 class Lookup:
     """The lesser side of a join, computed once into ``rows`` and counted in ``size``.
 
     Up to ``BROADCAST_ROWS`` it is broadcast. Beyond that, both sides are shuffled, except for the rows of the
-    commonest keys: they stay where they are, and meet just their own part of the lookup.
+    commonest keys: they stay where they are, and meet just their own part of the lookup. If even that part is too
+    large to broadcast, they are salted.
+
+    Where rows hold lists, ``weight`` tells for how many narrow rows each counts.
     """
 
-    def __init__(self, rows: DataFrame, keys: Sequence[str]):
+    def __init__(self, rows: DataFrame, keys: Sequence[str], weight: Column | None = None):
         self.keys = list(keys)
         self.rows = materialize(rows)
-        self.size = self.rows.count()
+        self.size = self.rows.count() if weight is None else self.rows.agg(F.sum(weight)).first()[0] or 0
+        self._weight = weight
 
     def joined_to(self, rows: DataFrame, how: str = "inner", skewed: bool = True) -> DataFrame:
         """An inner or any kind of left join, with ``rows`` on the left.
@@ -38,7 +45,15 @@ class Lookup:
 
         commonest = rows.groupBy(*self.keys).count().orderBy(F.desc("count")).limit(HOT_KEYS)
         hot_keys = F.broadcast(materialize(commonest.select(*self.keys)))
-        hot_lookup = Lookup(self.rows.join(hot_keys, self.keys, "left_semi"), self.keys)
+        hot_lookup = Lookup(self.rows.join(hot_keys, self.keys, "left_semi"), self.keys, self._weight)
         hot_rows, other_rows = (rows.join(hot_keys, self.keys, side) for side in ("left_semi", "left_anti"))
-        joined_in_place = hot_lookup.joined_to(hot_rows, how, skewed=False)
-        return joined_in_place.unionByName(self.joined_to(other_rows, how, skewed=False))
+        join_hot = hot_lookup.joined_to if hot_lookup.size <= BROADCAST_ROWS else hot_lookup._salted_join
+        return join_hot(hot_rows, how).unionByName(self.joined_to(other_rows, how, skewed=False))
+
+    def _salted_join(self, rows: DataFrame, how: str) -> DataFrame:
+        """Deal ``rows`` over all tasks, each of which gets the whole lookup. A retried task deals them alike."""
+        salts = parallel_tasks(rows.sparkSession)
+        values = (rows[index] for index, column in enumerate(rows.schema) if isinstance(column.dataType, AtomicType))
+        dealt = rows.withColumn(_SALT, F.pmod(F.hash(F.spark_partition_id(), *values), F.lit(salts)))
+        copies = self.rows.withColumn(_SALT, F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+        return dealt.join(copies.hint("merge"), [*self.keys, _SALT], how).drop(_SALT)

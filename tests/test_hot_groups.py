@@ -1,6 +1,7 @@
 """Operators that cut a large group into slices give what one pass over the whole group gives."""
 
 import random
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -78,6 +79,27 @@ def test_copies_of_a_hot_key_stay_spread_in_a_join(spark, large_lookup):
     assert max(size for _, size in rows_of(per_task.count())) <= 1200 / 8
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi"])
+def test_a_hot_key_stays_spread_when_its_lookup_is_too_large_to_broadcast(spark, large_lookup, monkeypatch, how):
+    monkeypatch.setattr(joins, "BROADCAST_ROWS", 1)
+    rows = spark.range(1200, numPartitions=8).withColumn("key", F.when(F.col("id") % 100 == 0, 3).otherwise(0))
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
+    try:
+        joined = rows_of(large_lookup.joined_to(rows, how).withColumn("task", F.spark_partition_id()))
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert_same_rows([row[:-1] for row in joined], rows_of(rows.join(large_lookup.rows, "key", how)))
+    assert max(Counter(row[-1] for row in joined).values()) < len(joined) / 2
+
+
+def test_rows_with_lists_count_for_their_weight(spark, monkeypatch):
+    monkeypatch.setattr(joins, "BROADCAST_ROWS", 5)
+    lists = spark.range(2).withColumn("items", F.sequence(F.lit(1), F.lit(10)))
+    lookup = joins.Lookup(lists, ["id"], weight=F.size("items"))
+    assert lookup.size == 20
+    assert lookup.joined_to(spark.range(3)).count() == 2
+
+
 def test_runs_reach_through_many_slices(spark, tmp_path):
     def status(step: int) -> str:
         return "available" if step in (0, 14, 15, 70) or step > 100 else "on_trip"
