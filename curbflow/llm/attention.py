@@ -4,12 +4,15 @@ It has token and position embeddings, one attention head and one feed-forward la
 one head, the query and key matrices act only as their product, as do the value and output matrices, so each product
 is one weight. The output is a softmax in two steps, first over classes of similar frequency and then within the
 class (Goodman, 2001). Corpus frequencies are its bias, so the untrained model is the unigram model of the corpus.
+
+The windows of a batch lie along the last axis of every array, which gives numpy long loops. In subscripts, d is the
+width, q a scored position, k any position and b the window.
 """
 
 import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from itertools import pairwise
+from itertools import pairwise, starmap
 from typing import NamedTuple
 
 import numpy as np
@@ -18,11 +21,12 @@ from curbflow.llm.arrays import Ragged, run_starts
 
 Weights = dict[str, np.ndarray]
 
-_WINDOWS_PER_BATCH = 2048
+# No power of two, at which the rows of an array would compete for the same lines of the cache.
+_WINDOWS_PER_BATCH = 2000
 # Logits are held within this bound, which keeps every exponential finite and above zero.
-_LOGIT_BOUND = np.float32(30)
-# The place of a 32-bit float's exponent, and the bits of 1.0.
-_EXPONENT_UNIT, _ONE = 1 << 23, 127 << 23
+_LOGIT_BOUND = 60
+# By how much the bits of a 32-bit float grow when it is multiplied by e, and the bits of 1.0.
+_BITS_PER_NAT, _ONE = (1 << 23) / math.log(2), 127 << 23
 
 
 @dataclass(frozen=True)
@@ -47,11 +51,15 @@ class Architecture:
 
 
 class Windows(NamedTuple):
-    """A batch: the input symbols, the symbols to predict, and which of those lie inside their text."""
+    """A batch of input symbols, with the ``targets`` to predict, sorted by class, and their ``places`` in the texts.
+
+    ``order`` sorts the scored positions likewise; those beyond the end of their text come last and have no target.
+    """
 
     inputs: np.ndarray
+    order: np.ndarray
     targets: np.ndarray
-    scored: np.ndarray
+    places: np.ndarray
 
 
 class _Activations(NamedTuple):
@@ -72,9 +80,9 @@ class AttentionModel:
     def __init__(self, counts: np.ndarray, shape: Architecture = Architecture(), seed: int = 0):
         if not 0 < shape.stride <= shape.window:
             raise ValueError("The stride must be positive and no longer than the window.")
-        self.shape = shape
+        self.shape, self.id_type = shape, np.min_scalar_type(len(counts) - 1)
         listed = np.argsort(-counts, kind="stable")[: min(shape.shortlist, len(counts) - 1)]
-        self._symbol_of = np.zeros(len(counts), np.intp)
+        self._symbol_of = np.zeros(len(counts), np.min_scalar_type(len(listed)))
         self._symbol_of[listed] = 1 + np.arange(len(listed))
         mass = np.bincount(self._symbol_of, counts + 1.0)
         self._log_share = np.log((counts + 1.0) / mass[self._symbol_of])
@@ -83,12 +91,12 @@ class AttentionModel:
         # Classes with equal sums of root frequencies make the two softmax steps cheapest.
         roots = np.sqrt(mass)
         opens_class = run_starts(((np.cumsum(roots) - roots) / roots.sum() * shape.classes).astype(int))
-        self._class_of = (np.cumsum(opens_class) - 1).astype(np.uint16)
+        self._class_of = (np.cumsum(opens_class) - 1).astype(np.min_scalar_type(shape.classes))
         self._members = [slice(*ends) for ends in pairwise([*np.flatnonzero(opens_class).tolist(), len(mass)])]
         class_mass = np.bincount(self._class_of, mass)
         self._class_prior = (class_mass / mass.sum()).astype(np.float32)
         self._symbol_prior = (mass / class_mass[self._class_of]).astype(np.float32)
-        self._causal = np.tri(shape.window, dtype=np.float32)[shape.overlap :]
+        self._future = ~np.tri(shape.window, dtype=bool)[shape.overlap :]
 
         random, width = np.random.default_rng(seed), shape.width
         layout = {
@@ -107,13 +115,13 @@ class AttentionModel:
 
     def log_probabilities(self, texts: Ragged) -> Ragged:
         """The natural logarithm of each token's probability, given the tokens before it in its window."""
-        symbols = texts.with_values(self._symbol_of[texts.values])
+        symbols = texts.with_values(self._symbol_of.take(texts.values))
         owners, starts = symbols.pieces(self.shape.stride)
-        result = self._log_share[texts.values]
+        result = self._log_share.take(texts.values)
         for first in range(0, len(starts), _WINDOWS_PER_BATCH):
             batch = slice(first, first + _WINDOWS_PER_BATCH)
-            chances = self._chances(self._windows(symbols, owners[batch], starts[batch]))
-            result[starts[first] : starts[first] + len(chances)] += np.log(chances)
+            windows = self._windows(symbols, owners[batch], starts[batch])
+            result[windows.places] += np.log(self._chances(windows))
         return texts.with_values(result)
 
     def trained(self, corpus: Iterable[Ragged], rate: float = 0.03) -> tuple[Weights, int]:
@@ -122,7 +130,7 @@ class AttentionModel:
         moments = {name: (np.zeros_like(value), np.zeros_like(value)) for name, value in weights.items()}
         tokens = 0
         for step, windows in enumerate(self.batches(corpus), start=1):
-            tokens += int(windows.scored.sum())
+            tokens += len(windows.targets)
             pace = rate * (1 - 0.99**step) / (1 + step / 100) ** 0.5
             for name, gradient in self.gradients(weights, windows).items():
                 mean, square = moments[name]
@@ -136,9 +144,9 @@ class AttentionModel:
 
         Batches grow from small ones, and slowly in an untrained model, so that a small corpus gets many steps.
         """
-        random, size, growth = np.random.default_rng(0), 0, 48 if self.weights["classes"].any() else 2
+        random, size, growth = np.random.default_rng(0), 0, 200 if self.weights["classes"].any() else 2
         for texts in corpus:
-            symbols = texts.with_values(self._symbol_of[texts.values])
+            symbols = texts.with_values(self._symbol_of.take(texts.values))
             owners, starts = symbols.pieces(self.shape.stride)
             order = random.permutation(len(starts))
             while len(order):
@@ -152,128 +160,150 @@ class AttentionModel:
         by_window, by_token = seen.queries.shape, seen.states.shape
         gradients, d_states = self._output_gradients(weights, seen.states, windows)
 
-        d_inner = d_states @ weights["contract"].T
+        d_inner = weights["contract"] @ d_states
         d_inner *= seen.inner > 0
-        d_mixed = d_states + d_inner @ weights["expand"].T
-        d_context = d_mixed @ weights["value"].T * seen.scale
+        d_mixed = d_states + weights["expand"] @ d_inner
+        d_context = (weights["value"] @ d_mixed).reshape(by_window) * seen.scale
 
-        d_logits = d_context.reshape(by_window) @ seen.embedded.swapaxes(1, 2)
-        d_logits -= _row_sums(d_context * seen.context).reshape(*by_window[:2], 1)
+        d_logits = _against_each(d_context, seen.embedded)
+        d_logits -= np.einsum("dqb,dqb->qb", d_context, seen.context)[:, None]
         d_logits *= seen.attention
-        d_queries = (d_logits @ seen.embedded).reshape(by_token)
-        d_embedded = seen.attention.swapaxes(1, 2) @ d_context.reshape(by_window)
-        d_embedded += d_logits.swapaxes(1, 2) @ seen.queries
-        d_embedded[:, self.shape.overlap :] += (d_mixed + d_queries @ weights["query"].T).reshape(by_window)
+        d_queries = _weighted_sums(d_logits, seen.embedded).reshape(by_token)
+        d_embedded = _spread_back(seen.attention, d_context) + _spread_back(d_logits, seen.queries)
+        d_embedded[:, self.shape.overlap :] += (d_mixed + weights["query"] @ d_queries).reshape(by_window)
 
-        inputs, columns = windows.inputs.ravel(), d_embedded.reshape(-1, self.shape.width).T
-        by_symbol = [np.bincount(inputs, column, len(weights["tokens"])) for column in columns]
+        d_tokens = np.zeros_like(weights["tokens"], order="F")
+        for column, values in zip(d_tokens.T, d_embedded):
+            np.add.at(column, windows.inputs.ravel(), values.ravel())
         return gradients | {
-            "tokens": np.stack(by_symbol, axis=1).astype(columns.dtype),
-            "positions": d_embedded.sum(axis=0),
-            "query": seen.current.T @ d_queries,
-            "value": seen.context.T @ d_mixed,
-            "expand": seen.mixed.T @ d_inner,
-            "contract": seen.inner.T @ d_states,
+            "tokens": d_tokens,
+            "positions": np.einsum("dkb->kd", d_embedded),
+            "query": seen.current @ d_queries.T,
+            "value": seen.context.reshape(by_token) @ d_mixed.T,
+            "expand": seen.mixed @ d_inner.T,
+            "contract": seen.inner @ d_states.T,
         }
 
     def _windows(self, symbols: Ragged, owners: np.ndarray, starts: np.ndarray) -> Windows:
         """The windows that score from ``starts`` on. Before a text's first token they hold the start symbol."""
         lead = self.shape.overlap + 1
-        places = starts[:, None] + np.arange(-lead, self.shape.stride)
-        sequence = symbols.values.take(places, mode="clip")
-        sequence[:, :lead][places[:, :lead] < symbols.offsets[owners, None]] = self._start
-        scored = places[:, lead:] < symbols.offsets[owners + 1, None]
-        return Windows(np.ascontiguousarray(sequence[:, :-1]), sequence[:, lead:].ravel(), scored.ravel())
+        places = starts + np.arange(-lead, self.shape.stride)[:, None]
+        sequence = symbols.values.take(places, mode="clip").astype(np.intp)
+        sequence[:lead][places[:lead] < symbols.offsets[owners]] = self._start
+        targets, outside = sequence[lead:].ravel(), (places[lead:] >= symbols.offsets[owners + 1]).ravel()
+        classes = self._class_of.take(targets)
+        classes[outside] = len(self._members)
+        order = np.argsort(classes, kind="stable")
+        scored = order[: len(order) - np.count_nonzero(outside)]
+        return Windows(sequence[:-1], order, targets[scored], places[lead:].take(scored))
 
     def _attend(self, weights: Weights, inputs: np.ndarray) -> _Activations:
         width = self.shape.width
-        embedded = weights["tokens"].take(inputs, axis=0)
-        embedded += weights["positions"]
-        current = embedded[:, self.shape.overlap :].reshape(-1, width)
-        queries = (current @ weights["query"]).reshape(len(inputs), -1, width)
-        attention = _exponentiate(queries @ embedded.swapaxes(1, 2))
-        attention *= self._causal
-        scale = np.repeat(1 / _row_sums(attention), width).reshape(-1, width)
-        context = (attention @ embedded).reshape(-1, width) * scale
-        mixed = current + context @ weights["value"]
-        inner = np.maximum(mixed @ weights["expand"], 0)
-        states = mixed + inner @ weights["contract"]
+        embedded = weights["tokens"].take(inputs, axis=0).transpose(2, 0, 1).copy()
+        embedded += weights["positions"].T[:, :, None]
+        current = embedded[:, self.shape.overlap :].reshape(width, -1)
+        queries = (weights["query"].T @ current).reshape(width, self.shape.stride, -1)
+        attention = _exponentiate(_against_each(queries * _BITS_PER_NAT, embedded))
+        attention[self._future] = 0
+        scale = 1 / attention.sum(axis=1)
+        context = _weighted_sums(attention, embedded) * scale
+        mixed = current + weights["value"].T @ context.reshape(width, -1)
+        inner = weights["expand"].T @ mixed
+        np.maximum(inner, np.zeros_like(inner[0]), out=inner)
+        states = mixed + weights["contract"].T @ inner
         return _Activations(embedded, current, queries, attention, scale, context, mixed, inner, states)
 
     def _output_steps(
-        self, weights: Weights, states: np.ndarray, targets: np.ndarray
+        self, weights: Weights, states: np.ndarray, windows: Windows
     ) -> Iterator[tuple[str, slice, slice, "_Softmax"]]:
-        """The softmax over classes, then that of each class, each with the weight, its rows and the targets concerned.
-
-        The targets must be in the order of their classes.
-        """
-        classes, everything = self._class_of[targets].astype(np.intp), slice(None)
-        yield "classes", everything, everything, _Softmax(weights["classes"], self._class_prior, states, classes)
+        """The softmax over classes and then each class's own, with its weight's name and rows, and its targets."""
+        targets, columns = windows.targets, np.arange(len(windows.targets))
+        classes = self._class_of.take(targets).astype(np.intp)
+        states = states.take(windows.order[: len(targets)], axis=1)
+        step = _Softmax(weights["classes"], self._class_prior, states, classes, columns)
+        yield "classes", slice(None), slice(len(targets)), step
         bounds = np.searchsorted(classes, np.arange(len(self._members) + 1)).tolist()
-        for members, (start, end) in zip(self._members, pairwise(bounds)):
-            if start < end:
-                outputs, prior, own = weights["symbols"][members], self._symbol_prior[members], slice(start, end)
-                yield "symbols", members, own, _Softmax(outputs, prior, states[own], targets[own] - members.start)
-
-    def _by_class(self, windows: Windows) -> tuple[np.ndarray, np.ndarray]:
-        """The places of the scored targets in the order of their classes, and the way back for every place."""
-        order = np.argsort(np.where(windows.scored, self._class_of[windows.targets], len(self._members)), kind="stable")
-        back = np.empty_like(order)
-        back[order] = np.arange(len(order))
-        return order[: np.count_nonzero(windows.scored)], back
+        for members, own in zip(self._members, starmap(slice, pairwise(bounds))):
+            outputs, prior = weights["symbols"][members], self._symbol_prior[members]
+            step = _Softmax(outputs, prior, states[:, own], targets[own] - members.start, columns)
+            yield "symbols", members, own, step
 
     def _chances(self, windows: Windows) -> np.ndarray:
-        """The probability of each scored target."""
-        places, back = self._by_class(windows)
-        states, chances = self._attend(self.weights, windows.inputs).states.take(places, axis=0), np.ones(len(places))
-        for *_, own, step in self._output_steps(self.weights, states, windows.targets[places]):
+        """The probability of each target."""
+        states, chances = self._attend(self.weights, windows.inputs).states, np.ones(len(windows.targets))
+        for *_, own, step in self._output_steps(self.weights, states, windows):
             chances[own] *= step.chances()
-        return chances[back[windows.scored]]
+        return chances
 
     def _output_gradients(self, weights: Weights, states: np.ndarray, windows: Windows) -> tuple[Weights, np.ndarray]:
-        places, back = self._by_class(windows)
         gradients = {name: np.zeros_like(weights[name]) for name in ("classes", "symbols")}
-        d_states = np.zeros_like(states)
-        for name, rows, own, step in self._output_steps(weights, states.take(places, axis=0), windows.targets[places]):
+        d_states, back = np.zeros_like(states), np.empty_like(windows.order)
+        for name, rows, own, step in self._output_steps(weights, states, windows):
             gradients[name][rows], d_own = step.gradients()
-            d_states[: len(places)][own] += d_own
-        return gradients, d_states.take(back, axis=0)
+            d_states[:, own] += d_own
+        back[windows.order] = np.arange(len(back))
+        return gradients, d_states.take(back, axis=1)
 
 
 class _Softmax:
-    """Probabilities in proportion to ``prior * exp(outputs @ state)``, of which one per state is wanted."""
+    """Probabilities in proportion to ``prior * exp(outputs @ state)``, of which one per state is wanted.
+
+    ``columns`` counts from 0 at least as far as there are states.
+    """
 
-    def __init__(self, outputs: np.ndarray, prior: np.ndarray, states: np.ndarray, targets: np.ndarray):
+    def __init__(
+        self, outputs: np.ndarray, prior: np.ndarray, states: np.ndarray, targets: np.ndarray, columns: np.ndarray
+    ):
         self._outputs, self._prior, self._states = outputs, prior[:, None], states
-        self._odds = _exponentiate(outputs @ states.T)
+        self._odds = _exponentiate(outputs * _BITS_PER_NAT @ states)
         self._totals = prior @ self._odds
-        self._wanted = targets * len(states) + np.arange(len(states))
-        self._wanted_prior = prior[targets]
+        self._wanted = targets * len(targets) + columns[: len(targets)]
+        self._wanted_prior = prior.take(targets)
 
     def chances(self) -> np.ndarray:
-        return self._wanted_prior * self._odds.take(self._wanted) / self._totals
+        return self._wanted_prior * self._odds.take(self._wanted) / self._totals.astype(np.float64)
 
     def gradients(self) -> tuple[np.ndarray, np.ndarray]:
-        """Of the negative log-likelihood, by the outputs and by the states."""
-        errors = self._odds * (1 / self._totals)
-        errors.ravel()[self._wanted] -= 1 / self._wanted_prior
-        return self._prior * (errors @ self._states), errors.T @ (self._prior * self._outputs)
+        """Of the negative log-likelihood, by the outputs and by the states. This uses the softmax up."""
+        errors, scale = self._odds, 1 / self._totals
+        np.subtract.at(errors.ravel(), self._wanted, self._totals / self._wanted_prior)
+        return self._prior * (errors @ (self._states * scale).T), (self._prior * self._outputs).T @ errors * scale
+
+
+def _against_each(queries: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    """The product of each scored position with each position up to it. What the mask hides is left at zero."""
+    products = np.zeros((queries.shape[1], *keys.shape[1:]), keys.dtype)
+    for back in range(1, len(products) + 1):
+        visible = keys.shape[1] + 1 - back
+        np.einsum("db,dkb->kb", queries[:, -back], keys[:, :visible], out=products[-back, :visible])
+    return products
+
+
+def _weighted_sums(attention: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """For each scored position, the sum of the values up to it, weighted by its attention."""
+    sums = np.empty_like(values[:, : len(attention)])
+    for back in range(1, len(attention) + 1):
+        visible = values.shape[1] + 1 - back
+        np.einsum("kb,dkb->db", attention[-back, :visible], values[:, :visible], out=sums[:, -back])
+    return sums
+
+
+def _spread_back(attention: np.ndarray, sums: np.ndarray) -> np.ndarray:
+    """The transpose of ``_weighted_sums``."""
+    values = np.empty((len(sums), *attention.shape[1:]), sums.dtype)
+    for back in range(1, attention.shape[1] + 1):
+        np.einsum("qb,dqb->db", attention[-back:, -back], sums[:, -back:], out=values[:, -back])
+    return values
 
 
 def _exponentiate(logits: np.ndarray) -> np.ndarray:
-    """The exponential, linear between powers of two, written straight into a float's bits (Schraudolph, 1999).
+    """The exponential of logits that come multiplied by ``_BITS_PER_NAT``.
 
-    It is within 7 % of the true one and several times faster. Every softmax divides by the sum of these same values,
-    so its probabilities still add up to one.
+    It is linear between powers of two and written straight into a float's bits (Schraudolph, 1999), which is within
+    7 % of the truth and several times faster. Every softmax divides by the sum of these same values, so its
+    probabilities still add up to one.
     """
-    if logits.max() > _LOGIT_BOUND or logits.min() < -_LOGIT_BOUND:
-        np.clip(logits, -_LOGIT_BOUND, _LOGIT_BOUND, out=logits)
-    logits *= _EXPONENT_UNIT / math.log(2)
+    np.clip(logits, -_LOGIT_BOUND * _BITS_PER_NAT, _LOGIT_BOUND * _BITS_PER_NAT, out=logits)
     bits = logits.astype(np.int32)
     bits += _ONE
     return bits.view(np.float32)
-
-
-def _row_sums(values: np.ndarray) -> np.ndarray:
-    """For short rows a product with ones is many times faster than ``sum``."""
-    return values.reshape(-1, values.shape[-1]) @ np.ones(values.shape[-1], values.dtype)

@@ -11,7 +11,7 @@ from curbflow.llm.lines import dedup_lines
 from curbflow.llm.near_duplicates import DocumentRule, near_duplicate_components
 from curbflow.llm.neighbours import nearest_neighbours
 from curbflow.llm.quality import score_quality
-from curbflow.llm.scoring import fit_language_model, score_texts
+from curbflow.llm.scoring import fit_language_model, score_corpus
 from curbflow.llm.secret_scan import FORMS, find_secrets
 from curbflow.llm.vocabulary import Vocabulary
 
@@ -58,10 +58,10 @@ def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_likelihoods(spark: SparkSession, data_dir: str, tokenizer_path: str | None = None) -> DataFrame:
     """The probability of every document under models learnt from six sevenths of them."""
     docs = read_table(spark, data_dir, "documents")
-    model = fit_language_model(docs.where(~held_out(7)), Vocabulary.load(tokenizer_path).merges)
+    model = fit_language_model(docs, Vocabulary.load(tokenizer_path).merges, training=~held_out(7))
     train_tokens = F.lit(model.counts.tokens).cast("bigint").alias("train_tokens")
     figures = "n_tokens", "n_known", train_tokens, "base_score", "score", "n_subwords", "perplexity"
-    return score_texts(docs, model).select("doc_id", held_out(7).alias("held_out"), *figures)
+    return score_corpus(model).select("doc_id", held_out(7).alias("held_out"), *figures)
 
 
 def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:

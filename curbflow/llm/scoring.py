@@ -78,13 +78,14 @@ class Lexicon:
         common, others = np.flatnonzero(places >= 0), np.flatnonzero(places < 0)
         known = self._subwords.take(places[common])
         fresh = self._merges.merge_words(Ragged.of_bytes(words.distinct.take(others)))
-        values = np.concatenate([known.values, fresh.values], dtype=np.int32)
+        end = len(self._merges.lengths)
+        values = np.concatenate([known.values, fresh.values]).astype(np.min_scalar_type(end))
         rows = np.empty_like(places)
         rows[np.concatenate([common, others])] = np.arange(len(places))
 
         tokens = Ragged.of_sizes(values, np.concatenate([known.sizes, fresh.sizes])).take(rows[words.indexes.values])
         offsets = tokens.offsets[words.indexes.offsets]
-        ended = np.insert(tokens.values, offsets[1:], len(self._merges.lengths))
+        ended = np.insert(tokens.values, offsets[1:], end)
         return words, self._counts[places], Ragged(ended, offsets + np.arange(len(offsets)))
 
     def _find(self, words: pa.Array) -> np.ndarray:
@@ -103,38 +104,42 @@ class Lexicon:
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """What ``fit_language_model`` learns."""
+    """What ``fit_language_model`` learns. ``corpus`` holds the rows that it was given, already cut into subwords."""
 
     counts: WordCounts
     lexicon: Broadcast
     network: AttentionModel
+    corpus: DataFrame
 
 
-def fit_language_model(docs: DataFrame, merges: Merges, shape: Architecture = Architecture()) -> LanguageModel:
-    """Learn from the whole ``text`` of every row. Null is the empty text, and repeated rows count again.
+def fit_language_model(
+    docs: DataFrame, merges: Merges, training: Column | None = None, shape: Architecture = Architecture()
+) -> LanguageModel:
+    """Learn from the whole ``text`` of every row, or of those that ``training`` marks.
 
     The texts are dealt into shards by a hash of ``doc_id`` and text. The network trains on the first shard; from
     there a replica trains on each other shard, and their weights are averaged. The common start keeps the replicas
-    close enough for that. Without any text the model is uniform.
+    close enough for that. Null is the empty text, repeated rows count again, and without rows the model is uniform.
     """
-    texts = docs.select("doc_id", text_of("text").alias("text"))
-    counts = count_words(texts)
-    shared_merges = share(docs.sparkSession, merges)
+    texts = docs.select(
+        "doc_id", text_of("text").alias("text"), F.lit(True if training is None else training).alias("learn")
+    )
+    counts, shared_merges = count_words(texts.where("learn")), share(docs.sparkSession, merges)
     subword_counts = np.append(_count_subwords(counts.table, shared_merges, len(merges.lengths)), counts.texts)
-    network = AttentionModel(subword_counts, shape)
 
     def cut(words: pa.Array) -> list[pa.Array]:
         return [shared_merges.value.merge_words(Ragged.of_bytes(words)).to_arrow()]
 
     common = annotate(counts.table.where(counts.is_common), cut, "subwords ARRAY<INT>", "word")
     lexicon = share(docs.sparkSession, Lexicon(common.toArrow(), merges))
+    corpus, network = _encode(texts, lexicon), AttentionModel(subword_counts, shape)
 
     shards = min(shard_count(subword_counts.sum(), TOKENS_PER_REPLICA), MAX_REPLICAS)
-    dealt = texts.withColumn("shard", F.pmod(F.xxhash64("doc_id", "text"), F.lit(shards)).cast("int"))
-    network.weights = _train(dealt.where("shard = 0"), 1, lexicon, network)
+    dealt = corpus.where("learn").withColumn("shard", F.pmod(F.hash("doc_id", "subwords"), F.lit(shards)))
+    network.weights = _train(dealt.where("shard = 0"), 1, network)
     if shards > 1:
-        network.weights = _train(dealt.where("shard > 0"), shards - 1, lexicon, network)
-    return LanguageModel(counts, lexicon, network)
+        network.weights = _train(dealt.where("shard > 0"), shards - 1, network)
+    return LanguageModel(counts, lexicon, network, corpus)
 
 
 def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -146,12 +151,42 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
     consists of its end. Rows with null or repeated ids are each scored by themselves, other columns are ignored,
     and no rows give no rows.
     """
-    counts = model.counts
-    schema = "words BIGINT, known BIGINT, weight DOUBLE, others ARRAY<STRING>, score DOUBLE, n_subwords BIGINT"
-    scored = annotate(docs.select("doc_id", "text"), partial(_score, model.lexicon, model.network), schema, "text")
-    scored = stored(scored.drop("text").withColumn("row", F.monotonically_increasing_id()))
+    return _scores(_encode(docs.select("doc_id", "text"), model.lexicon), model.counts, model.network)
+
+
+def score_corpus(model: LanguageModel) -> DataFrame:
+    """Like ``score_texts`` for all rows that the model was given, learnt from or not, without cutting them again."""
+    return _scores(model.corpus, model.counts, model.network)
+
+
+def _encode(texts: DataFrame, lexicon: Broadcast) -> DataFrame:
+    """Replace ``text`` by its packed subwords, the totals of its common words, and its ``others``."""
+
+    def read(slab: pa.Array) -> tuple:
+        (distinct, indexes), counts, subwords = lexicon.value.read(slab)
+        weights = indexes.with_values(np.log10(counts + 1.0).take(indexes.values)).reduce(np.add)
+        others = indexes.where((counts == 0).take(indexes.values))
+        other_words = pa.ListArray.from_arrays(others.offsets, distinct.take(others.values))
+        packed = [row.tobytes() for row in subwords.rows()]
+        return indexes.sizes, indexes.sizes - others.sizes, weights, other_words, packed, subwords.sizes
+
+    schema = "words BIGINT, known BIGINT, weight DOUBLE, others ARRAY<STRING>, subwords BINARY, n_subwords BIGINT"
+    return stored(annotate(texts, read, schema, "text").drop("text").withColumn("row", F.monotonically_increasing_id()))
 
-    rare = scored.select("row", F.explode("others").alias("word")).join(counts.table.where(~counts.is_common), "word")
+
+def _unpack(packed: pa.Array, network: AttentionModel) -> Ragged:
+    content = Ragged.of_bytes(packed)
+    return Ragged(content.values.view(network.id_type), content.offsets // network.id_type.itemsize)
+
+
+def _scores(encoded: DataFrame, counts: WordCounts, network: AttentionModel) -> DataFrame:
+    @F.arrow_udf("double")
+    def log10_probability(packed: pa.Array) -> pa.Array:
+        sums = [network.log_probabilities(_unpack(slab, network)).reduce(np.add) for slab in slabs(packed)]
+        return pa.array(np.concatenate(sums) / math.log(10))
+
+    scored = encoded.withColumn("score", log10_probability.asNondeterministic()("subwords"))
+    rare = encoded.select("row", F.explode("others").alias("word")).join(counts.table.where(~counts.is_common), "word")
     sums = F.count("*").alias("rare_known"), F.sum(F.log10(F.col("count") + 1)).alias("rare_weight")
     n_tokens = F.col("words") + 1
     weight = F.col("weight") + F.zeroifnull("rare_weight") + math.log10(counts.texts + 1)
@@ -201,11 +236,12 @@ def _count_subwords(words: DataFrame, merges: Broadcast, size: int) -> np.ndarra
     return counts
 
 
-def _train(texts: DataFrame, replicas: int, lexicon: Broadcast, network: AttentionModel) -> Weights:
+def _train(texts: DataFrame, replicas: int, network: AttentionModel) -> Weights:
     """The average of the replicas' weights, each counted by its tokens. A replica streams through its shard."""
-    shards = texts.repartitionById(replicas, "shard").sortWithinPartitions(draw("doc_id", "text")).select("text")
-    train = partial(_train_replica, lexicon, network)
-    trained = shards.mapInArrow(train, "name STRING, tokens BIGINT, values ARRAY<FLOAT>")
+    shards = texts.repartitionById(replicas, "shard").sortWithinPartitions(
+        draw("doc_id", "subwords")
+    ).select("subwords")
+    trained = shards.mapInArrow(partial(_train_replica, network), "name STRING, tokens BIGINT, values ARRAY<FLOAT>")
     cells = trained.where("tokens > 0").selectExpr("name", "tokens", "posexplode(values) AS (place, value)")
     mean = F.sum(F.col("value").cast("double") * F.col("tokens")) / F.sum("tokens")
     means = cells.groupBy("name", "place").agg(mean.cast("float").alias("mean")).toArrow().sort_by("place")
@@ -217,19 +253,8 @@ def _train(texts: DataFrame, replicas: int, lexicon: Broadcast, network: Attenti
     }
 
 
-def _train_replica(
-    lexicon: Broadcast, network: AttentionModel, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    corpus = (lexicon.value.read(slab)[-1] for batch in batches for slab in slabs(batch["text"]))
+def _train_replica(network: AttentionModel, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    corpus = (_unpack(slab, network) for batch in batches for slab in slabs(batch["subwords"]))
     weights, tokens = network.trained(corpus)
     values = Ragged.of_rows([value.ravel() for value in weights.values()], np.float32).to_arrow()
     yield pa.record_batch({"name": list(weights), "tokens": [tokens] * len(weights), "values": values})
-
-
-def _score(lexicon: Broadcast, network: AttentionModel, texts: pa.Array) -> tuple:
-    (distinct, indexes), counts, subwords = lexicon.value.read(texts)
-    weights = indexes.with_values(np.log10(counts + 1.0)[indexes.values]).reduce(np.add)
-    others = indexes.where((counts == 0)[indexes.values])
-    other_words = pa.ListArray.from_arrays(others.offsets, distinct.take(others.values))
-    score = network.log_probabilities(subwords).reduce(np.add) / math.log(10)
-    return indexes.sizes, indexes.sizes - others.sizes, weights, other_words, score, subwords.sizes

@@ -56,8 +56,8 @@ def test_batches_score_every_token_once_as_if_each_text_were_alone(network, monk
 
 def test_gradients_equal_finite_differences(network, monkeypatch):
     logits = np.linspace(-20, 20, 999, dtype=np.float32)
-    assert np.allclose(attention._exponentiate(logits.copy()), np.exp(logits), rtol=0.07, atol=0)
-    monkeypatch.setattr(attention, "_exponentiate", np.exp)
+    assert np.allclose(attention._exponentiate(logits * attention._BITS_PER_NAT), np.exp(logits), rtol=0.07, atol=0)
+    monkeypatch.setattr(attention, "_exponentiate", lambda scaled: np.exp(scaled / attention._BITS_PER_NAT))
     network.weights = {name: value.astype(np.float64) for name, value in network.weights.items()}
     texts = sequences([5, 11, 0, 7, 7, 3, 10], [2, 9])
     (windows,) = network.batches([texts])
