@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from curbflow.llm.arrays import Ragged, grouped, odd_numbers, run_starts, scramble
 from curbflow.llm.frames import shard_count, stored
 from curbflow.llm.tasks import per_group
+from curbflow.workspace import parallel_tasks
 
 ENTRIES_PER_SHARD = 500_000
 
@@ -58,9 +59,11 @@ def candidate_groups(items: DataFrame, buckets_of: BucketsOf, entries: int) -> D
     However many items of a batch share a bucket, just one goes to the bucket's shard. The others learn the leader
     through a join, so no task ever holds a crowded bucket.
     """
-    deal = partial(_deal, buckets_of, shard_count(entries, ENTRIES_PER_SHARD))
+    tasks = parallel_tasks(items.sparkSession)
+    deal = partial(_deal, buckets_of, tasks * shard_count(entries, tasks * ENTRIES_PER_SHARD))
     # The order brings copies together, and lets a retried task form the same batches.
-    packed = items.sortWithinPartitions("member").mapInArrow(deal, "shard BIGINT, entries BINARY")
+    packed = items.sortWithinPartitions("member").mapInArrow(deal, "shard INT, entries BINARY")
+    packed = packed.repartitionById(tasks, "shard")
     found = stored(per_group(packed, "shard", _find_leaders, "bucket BIGINT, member BIGINT, leader BIGINT"))
     settled, leaders, followers = (found.where(F.isnull(name)).drop(name) for name in ("bucket", "member", "leader"))
     pairs = settled.unionByName(followers.join(leaders, "bucket").drop("bucket"))
@@ -79,7 +82,8 @@ def _deal(buckets_of: BucketsOf, shards: int, batches: Iterator[pa.RecordBatch])
         entries["role"] = _FOLLOWER
         entries["role"][smallest] = np.where(sharing.sizes > 1, _DELEGATE, _ALONE)
 
-        targets = np.where(entries["role"] == _FOLLOWER, entries["member"], entries["bucket"]) % shards
+        addresses = np.where(entries["role"] == _FOLLOWER, entries["member"], entries["bucket"])
+        targets = (addresses % shards).astype(np.int32)
         parcels = grouped(targets)
         packed = [parcel.tobytes() for parcel in parcels.with_values(entries.take(parcels.values)).rows()]
         yield pa.record_batch({"shard": targets[parcels.values[parcels.offsets[:-1]]], "entries": packed})

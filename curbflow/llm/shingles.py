@@ -53,9 +53,10 @@ def shingles(units: Ragged, width: int) -> Ragged:
     if missing.any():
         padded = np.insert(units.values, np.repeat(units.offsets[1:], missing), 0)
         units = Ragged.of_sizes(padded, units.sizes + missing)
-    hashes, inside = units.values.copy(), np.ones(len(units.values), bool)
-    for step in range(1, width):
-        hashes *= _MULTIPLIER
-        hashes[:-step] += units.values[step:]
-        inside[units.offsets[1:][filled] - step] = False
-    return Ragged.of_sizes(scramble(hashes[inside]), (units.sizes - width + 1) * filled)
+    hashes, covered = units.values, 1
+    while step := min(covered, width - covered):
+        hashes = hashes[:-step] * pow(_MULTIPLIER, covered, 1 << 64) + hashes[step:]
+        covered += step
+    inside = np.ones(len(units.values), bool)
+    inside[units.offsets[1:][filled, None] - np.arange(1, width)] = False
+    return Ragged.of_sizes(scramble(hashes[inside[: len(hashes)]]), (units.sizes - width + 1) * filled)
