@@ -8,7 +8,7 @@ without rows returns none.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from curbflow.llm.bpe import encode
+from curbflow.llm.bpe import round_trip
 from curbflow.llm.decontamination import drop_contaminated
 from curbflow.llm.jobs import read_table
 from curbflow.llm.language import fit_languages, keep_known_languages
@@ -45,8 +45,11 @@ def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each text by its ``token_ids`` and ``n_tokens``. A null or empty text has no tokens."""
-    return encode(docs, Vocabulary.load()).drop("text")
+    """Replace each text by its ``token_ids``, with their number and checksums of them and of their decoding.
+
+    A null or empty text has no tokens.
+    """
+    return round_trip(docs, Vocabulary.load(), keep_ids=True).drop("text")
 
 
 STAGES = [

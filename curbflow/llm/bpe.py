@@ -159,8 +159,8 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, chunk_chars: int = CHUNK_CHA
         parts = [[] for _ in range(len(texts))]
         for index, ids, _ in stream_ids(shared.value, texts.to_pylist(), chunk_chars):
             parts[index].append(ids)
-        rows = Ragged.of_rows([np.concatenate(part, dtype=np.int32) for part in parts], np.int32)
-        return rows.to_arrow(), rows.sizes
+        lists = _id_lists(parts)
+        return lists, lists.value_lengths().to_numpy()
 
     return annotate(docs, token_ids, "token_ids ARRAY<INT>, n_tokens BIGINT", "text")
 
@@ -184,21 +184,33 @@ def decode(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     return rows.withColumn("decoded", decoded(F.array_compact(F.coalesce("token_ids", F.array()))))
 
 
-def round_trip_digests(docs: DataFrame, vocabulary: Vocabulary, chunk_chars: int = CHUNK_CHARS) -> DataFrame:
-    """Every row with ``n_tokens``, ``ids_sha256`` and ``decoded_sha256``, by which two tokenizations can be compared.
+def round_trip(
+    docs: DataFrame, vocabulary: Vocabulary, keep_ids: bool = False, chunk_chars: int = CHUNK_CHARS
+) -> DataFrame:
+    """Encode and decode every row, and add ``n_tokens``, ``ids_sha256`` and ``decoded_sha256``.
 
-    The ids, as little-endian 32-bit integers, and their decoding, as UTF-8, are hashed as they are emitted and are
-    never held whole. Odd rows are treated as by ``encode``.
+    The checksums, of the ids as little-endian 32-bit integers and of their decoding as UTF-8, let a consumer verify
+    that it reads the tokens alike. They are taken as the ids are emitted. Only ``keep_ids`` holds a text's ids whole,
+    as ``token_ids``. Odd rows are treated as by ``encode``.
     """
     shared = share(docs.sparkSession, vocabulary)
 
-    def digests(texts: pa.Array) -> tuple[list[int], list[str], list[str]]:
+    def transduce(texts: pa.Array) -> list:
         counts, decoders = [0] * len(texts), [Decoder(shared.value) for _ in range(len(texts))]
         of_ids, of_text = ([hashlib.sha256() for _ in decoders] for _ in range(2))
+        kept = [[] for _ in decoders]
         for index, ids, last in stream_ids(shared.value, texts.to_pylist(), chunk_chars):
             counts[index] += len(ids)
             of_ids[index].update(ids.astype("<u4"))
             of_text[index].update(decoders[index].feed(ids, last).encode())
-        return counts, [state.hexdigest() for state in of_ids], [state.hexdigest() for state in of_text]
+            if keep_ids:
+                kept[index].append(ids)
+        columns = [counts, *([state.hexdigest() for state in states] for states in (of_ids, of_text))]
+        return [*columns, _id_lists(kept)] if keep_ids else columns
 
-    return annotate(docs, digests, "n_tokens BIGINT, ids_sha256 STRING, decoded_sha256 STRING", "text")
+    schema = "n_tokens BIGINT, ids_sha256 STRING, decoded_sha256 STRING"
+    return annotate(docs, transduce, f"{schema}, token_ids ARRAY<INT>" if keep_ids else schema, "text")
+
+
+def _id_lists(parts: list[list[np.ndarray]]) -> pa.ListArray:
+    return Ragged.of_rows([np.concatenate(own, dtype=np.int32) for own in parts], np.int32).to_arrow()

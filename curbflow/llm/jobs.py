@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from curbflow.llm.bpe import round_trip_digests
+from curbflow.llm.bpe import round_trip
 from curbflow.llm.decontamination import flag_contaminated
 from curbflow.llm.extraction import extract_main_text
 from curbflow.llm.language import fit_languages, identify_languages
@@ -46,7 +46,7 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_token_digests(spark: SparkSession, data_dir: str, tokenizer_path: str | None = None) -> DataFrame:
     """For every document, the number of its tokens and checksums of their ids and of their decoding."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
-    return round_trip_digests(docs, Vocabulary.load(tokenizer_path)).drop("text")
+    return round_trip(docs, Vocabulary.load(tokenizer_path)).drop("text")
 
 
 def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
