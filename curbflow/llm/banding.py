@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from curbflow.llm.arrays import Ragged, grouped, odd_numbers, run_starts, scramble
 from curbflow.llm.frames import shard_count, stored
-from curbflow.llm.tasks import per_group
+from curbflow.llm.tasks import per_group, per_task
 from curbflow.workspace import parallel_tasks
 
 ENTRIES_PER_SHARD = 500_000
@@ -62,7 +62,7 @@ def candidate_groups(items: DataFrame, buckets_of: BucketsOf, entries: int) -> D
     tasks = parallel_tasks(items.sparkSession)
     deal = partial(_deal, buckets_of, tasks * shard_count(entries, tasks * ENTRIES_PER_SHARD))
     # The order brings copies together, and lets a retried task form the same batches.
-    packed = items.sortWithinPartitions("member").mapInArrow(deal, "shard INT, entries BINARY")
+    packed = per_task(items.sortWithinPartitions("member"), deal, "shard INT, entries BINARY")
     packed = packed.repartitionById(tasks, "shard")
     found = stored(per_group(packed, "shard", _find_leaders, "bucket BIGINT, member BIGINT, leader BIGINT"))
     settled, leaders, followers = (found.where(F.isnull(name)).drop(name) for name in ("bucket", "member", "leader"))

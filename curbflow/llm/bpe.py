@@ -23,6 +23,8 @@ from curbflow.llm.vocabulary import Vocabulary
 CHUNK_CHARS = 8192
 CHUNK_TOKENS = 8192
 
+# The texts that are encoded in step. As Python strings, their words take many times the room.
+_SLAB_BYTES = 3 << 19
 # Word patterns decide where a word ends from at most so many characters after it.
 _PATTERN_LOOKAHEAD = 4
 # Finds the last character that composes with nothing before it: no mark, and no Hangul vowel or final consonant.
@@ -162,7 +164,7 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, chunk_chars: int = CHUNK_CHA
         lists = _id_lists(parts)
         return lists, lists.value_lengths().to_numpy()
 
-    return annotate(docs, token_ids, "token_ids ARRAY<INT>, n_tokens BIGINT", "text")
+    return annotate(docs, token_ids, "token_ids ARRAY<INT>, n_tokens BIGINT", "text", _SLAB_BYTES)
 
 
 def decode(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -209,7 +211,7 @@ def round_trip(
         return [*columns, _id_lists(kept)] if keep_ids else columns
 
     schema = "n_tokens BIGINT, ids_sha256 STRING, decoded_sha256 STRING"
-    return annotate(docs, transduce, f"{schema}, token_ids ARRAY<INT>" if keep_ids else schema, "text")
+    return annotate(docs, transduce, f"{schema}, token_ids ARRAY<INT>" if keep_ids else schema, "text", _SLAB_BYTES)
 
 
 def _id_lists(parts: list[list[np.ndarray]]) -> pa.ListArray:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from curbflow.llm.arrays import Ragged, distinct
 from curbflow.llm.frames import digest, sample, stored
 from curbflow.llm.shingles import shingles, split_words
-from curbflow.llm.tasks import annotate, share
+from curbflow.llm.tasks import annotate, per_task, share
 
 WORD_BUCKETS = 1 << 18
 
@@ -159,7 +159,7 @@ def _fit(examples: DataFrame, max_examples: int) -> Classifier:
             yield pa.record_batch({"order": batch["order"], "row": list(rows)})
 
     rows = examples.selectExpr("digest.high AS order", "label", "style", "buckets")
-    rows = rows.mapInArrow(with_word_measures, "order BIGINT, row ARRAY<DOUBLE>").orderBy("order").limit(max_examples)
+    rows = per_task(rows, with_word_measures, "order BIGINT, row ARRAY<DOUBLE>").orderBy("order").limit(max_examples)
     table = Ragged.of_lists(rows.toArrow()["row"].combine_chunks()).values
     table = table.reshape(-1, 1 + _STYLE_MEASURES + _WORD_MEASURES)
     return Classifier(words, Regression.fit(table[:, 1:], table[:, 0]))

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from curbflow.llm.arrays import Ragged, distinct, grouped, odd_numbers
 from curbflow.llm.frames import digest, looked_up, shard_count, spare_name, stored, text_of
 from curbflow.llm.shingles import shingles, split_words
-from curbflow.llm.tasks import share, slabs
+from curbflow.llm.tasks import per_task, share, slabs
 
 # So much item text is indexed and broadcast at a time. A larger benchmark takes one pass per block.
 BLOCK_BYTES = 8 << 20
@@ -176,7 +176,7 @@ def _leaks(docs: DataFrame, items: DataFrame, rule: LeakRule) -> DataFrame:
     for block in range(blocks):
         chosen = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).distinct()
         index = share(docs.sparkSession, ItemIndex(chosen.toArrow(), rule))
-        found.append(stored(texts.mapInArrow(partial(_search, index), schema)))
+        found.append(stored(per_task(texts, partial(_search, index), schema)))
         index.unpersist()
     return reduce(DataFrame.union, found)
 

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from curbflow.llm.arrays import Ragged, run_starts
 from curbflow.llm.frames import sample, shard_count, stored
 from curbflow.llm.polytopes import CrossPolytopes
-from curbflow.llm.tasks import per_group
+from curbflow.llm.tasks import per_group, per_task
 from curbflow.operators.joins import Lookup
 
 # A crowded bucket is cut into cells of about so many rows and so many queries.
@@ -192,7 +192,7 @@ def _needed_probes(vectors: DataFrame, queries: DataFrame, hashes: CrossPolytope
 
     schema = f"{vectors.schema.toDDL()}, query BIGINT, score DOUBLE"
     rank = F.row_number().over(Window.partitionBy("query").orderBy(F.desc("score"), "vec_id"))
-    truth = vectors.mapInArrow(brute_force, schema).withColumn("rank", rank).where(F.col("rank") <= search.k).toArrow()
+    truth = per_task(vectors, brute_force, schema).withColumn("rank", rank).where(F.col("rank") <= search.k).toArrow()
     if not len(truth):
         return 1
     units, homes = _units(sampled["embedding"]), hashes.probes(_units(truth["embedding"]), 1)

@@ -9,6 +9,7 @@ import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +23,7 @@ from curbflow.llm.attention import Architecture, AttentionModel, Weights
 from curbflow.llm.frames import draw, shard_count, stored, text_of
 from curbflow.llm.merges import Merges
 from curbflow.llm.shingles import Words, hash_strings, split_words
-from curbflow.llm.tasks import annotate, share, slabs
+from curbflow.llm.tasks import annotate, per_task, share, slabs
 
 # At most so many of the commonest words, each at most so long, are broadcast. All others are joined.
 COMMON_WORDS = 750_000
@@ -32,7 +33,7 @@ TOKENS_PER_REPLICA = 2_000_000
 MAX_REPLICAS = 10_000
 
 # Counting needs little memory, and the more text is counted at once, the fewer rows are shuffled.
-_COUNTING_BYTES = 16 << 20
+_SLABS_PER_TALLY = 4
 
 
 @dataclass(frozen=True)
@@ -203,7 +204,7 @@ def _scores(encoded: DataFrame, counts: WordCounts, network: AttentionModel) ->
 
 def count_words(texts: DataFrame) -> WordCounts:
     """Exact counts of the words in ``text``. Each task adds up its own before the shuffle."""
-    tallies = texts.select("text").mapInArrow(_tally, "word STRING, count BIGINT")
+    tallies = per_task(texts.select("text"), _tally, "word STRING, count BIGINT")
     table = stored(tallies.groupBy("word").agg(F.sum("count").alias("count")))
     figures = F.count("*").alias("distinct"), F.sum("count").alias("words"), F.min("count").alias("least")
     bands = table.groupBy(F.floor(4 * F.log2("count"))).agg(*figures).collect()
@@ -216,10 +217,9 @@ def count_words(texts: DataFrame) -> WordCounts:
 
 
 def _tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for slab in slabs(batch["text"], _COUNTING_BYTES):
-            words = split_words(slab)
-            yield pa.record_batch({"word": words.distinct, "count": np.bincount(words.indexes.values)})
+    for parts in batched((slab for batch in batches for slab in slabs(batch["text"])), _SLABS_PER_TALLY):
+        words = split_words(pa.concat_arrays(parts))
+        yield pa.record_batch({"word": words.distinct, "count": np.bincount(words.indexes.values)})
 
 
 def _count_subwords(words: DataFrame, merges: Broadcast, size: int) -> np.ndarray:
@@ -230,7 +230,7 @@ def _count_subwords(words: DataFrame, merges: Broadcast, size: int) -> np.ndarra
             np.add.at(totals, tokens.values, np.repeat(batch["count"].to_numpy(), tokens.sizes))
         yield pa.record_batch({"token": np.flatnonzero(totals), "count": totals[totals > 0]})
 
-    found = words.mapInArrow(tally, "token BIGINT, count BIGINT").groupBy("token").agg(F.sum("count")).toArrow()
+    found = per_task(words, tally, "token BIGINT, count BIGINT").groupBy("token").agg(F.sum("count")).toArrow()
     counts = np.zeros(size, np.int64)
     counts[found[0].to_numpy()] = found[1].to_numpy()
     return counts
@@ -241,7 +241,7 @@ def _train(texts: DataFrame, replicas: int, network: AttentionModel) -> Weights:
     shards = texts.repartitionById(replicas, "shard").sortWithinPartitions(
         draw("doc_id", "subwords")
     ).select("subwords")
-    trained = shards.mapInArrow(partial(_train_replica, network), "name STRING, tokens BIGINT, values ARRAY<FLOAT>")
+    trained = per_task(shards, partial(_train_replica, network), "name STRING, tokens BIGINT, values ARRAY<FLOAT>")
     cells = trained.where("tokens > 0").selectExpr("name", "tokens", "posexplode(values) AS (place, value)")
     mean = F.sum(F.col("value").cast("double") * F.col("tokens")) / F.sum("tokens")
     means = cells.groupBy("name", "place").agg(mean.cast("float").alias("mean")).toArrow().sort_by("place")

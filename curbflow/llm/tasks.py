@@ -17,6 +17,9 @@ from curbflow.llm.frames import text_of, with_derived
 
 SLAB_BYTES = 4 << 20
 
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+Batches = Iterator[pa.RecordBatch]
 # Takes texts and gives one sequence of values for each column of a result.
 TextFunction = Callable[[pa.Array], Sequence]
 
@@ -42,26 +45,41 @@ def slabs(texts: pa.Array, size: int = SLAB_BYTES) -> Iterator[pa.Array]:
     return (texts[start:end] for start, end in pairwise([*starts.tolist(), len(texts)]))
 
 
-def per_text(function: TextFunction, schema: str, text: str) -> Column:
+def per_text(function: TextFunction, schema: str, text: str, slab_bytes: int = SLAB_BYTES) -> Column:
     """What ``function`` makes of each text, as a struct. It sees null as the empty text."""
     struct = StructType.fromDDL(schema)
     fields = list(to_arrow_type(struct))
 
     def compute(texts: pa.Array) -> pa.Array:
+        _share_one_heap()
         parts = [pa.array([], pa.struct(fields))]
-        for slab in slabs(texts):
+        for slab in slabs(texts, slab_bytes):
             columns = [pa.array(values, field.type) for values, field in zip(function(slab), fields, strict=True)]
             parts.append(pa.StructArray.from_arrays(columns, fields=fields))
         return pa.concat_arrays(parts)
 
+    _limit_batches(SparkSession.active())
     # The mark keeps the optimizer from copying the call into a filter, which would compute it twice.
     return F.arrow_udf(compute, struct).asNondeterministic()(text_of(text))
 
 
-def annotate(docs: DataFrame, function: TextFunction, schema: str, text: str) -> DataFrame:
+def annotate(
+    docs: DataFrame, function: TextFunction, schema: str, text: str, slab_bytes: int = SLAB_BYTES
+) -> DataFrame:
     """Add the columns that ``function`` computes, in place of any with the same names. Nothing is shuffled."""
-    names = StructType.fromDDL(schema).names
-    return with_derived(docs, per_text(function, schema, text), lambda result: {name: result[name] for name in names})
+    names, result = StructType.fromDDL(schema).names, per_text(function, schema, text, slab_bytes)
+    return with_derived(docs, result, lambda fields: {name: fields[name] for name in names})
+
+
+def per_task(rows: DataFrame, function: Callable[[Batches], Batches], schema: str) -> DataFrame:
+    """What ``function`` makes of the batches of each task."""
+
+    def apply(batches: Batches) -> Batches:
+        _share_one_heap()
+        return function(batches)
+
+    _limit_batches(rows.sparkSession)
+    return rows.mapInArrow(apply, schema)
 
 
 def per_group(
@@ -69,8 +87,19 @@ def per_group(
 ) -> DataFrame:
     """What ``function`` makes of the rows of each ``key``. The caller sees to it that no group is large."""
 
-    # Spark reads the type hints, and fails on a partial function, which has none.
     def apply(group: pa.Table) -> pa.Table:
+        _share_one_heap()
         return function(group)
 
     return rows.groupBy(key).applyInArrow(apply, schema)
+
+
+def _limit_batches(spark: SparkSession) -> None:
+    """Spark's default suits narrow rows. Of documents it sends tens of megabytes, which both sides then buffer."""
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, SLAB_BYTES)
+
+
+def _share_one_heap() -> None:
+    """Workers live long. With an allocator each, Arrow and numpy would both hold on to the most they ever needed."""
+    pa.set_memory_pool(pa.system_memory_pool())
