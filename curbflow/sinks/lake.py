@@ -59,8 +59,8 @@ class Lake:
 
 def day_sizes(table: ParquetTable) -> dict[date, Size]:
     """The files and bytes of each stored day."""
-    files = Files(table.spark, table.path)
-    return {_day_of(partition_values(suffix)): files.size(table.path + suffix) for suffix in table.folder.partitions()}
+    files, locations = Files(table.spark, table.path), table.folder.locations()
+    return {_day_of(partition_values(suffix)): files.size(base + suffix) for suffix, base in locations.items()}
 
 
 def compact(table: ParquetTable, before: date = date.max, file_bytes: int = FILE_BYTES) -> dict[date, Size]:

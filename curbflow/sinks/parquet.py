@@ -1,7 +1,9 @@
 """Tables as plain Parquet folders, with appends, replacements and upserts that are safe to repeat."""
 
+import math
+from collections import defaultdict
 from collections.abc import Callable, Mapping, Sequence
-from functools import cache
+from functools import cache, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,6 +12,8 @@ from pyspark.sql.types import StructType
 from curbflow.sinks.staging import StagedFolder, new_load_id
 from curbflow.workspace import in_parallel
 
+ROWS_PER_WRITE_TASK = 250_000
+
 PartitionTest = Callable[[Mapping[str, str]], bool]
 
 
@@ -18,6 +22,11 @@ def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
     return spark.createDataFrame([], schema).limit(0)
 
 
+def in_few_files(rows: DataFrame, row_count: int) -> DataFrame:
+    """Rows that are ready to be written, in as few tasks as their number calls for."""
+    return rows.coalesce(math.ceil(row_count / ROWS_PER_WRITE_TASK))
+
+
 def partition_values(suffix: str) -> dict[str, str]:
     """The values by column in a path such as ``/year=2025/month=3``."""
     return dict(part.split("=") for part in suffix.split("/")[1:])
@@ -35,13 +44,15 @@ class ParquetTable:
 
     def read(self, only: PartitionTest | None = None) -> DataFrame:
         """The stored rows. With ``only``, the files of other partitions are not even listed."""
-        if only:
-            paths = [self.path + partition for partition in self._partitions(only)]
-        else:
-            paths = [self.path] if self.folder.exists() else []
-        if not paths:
-            return no_rows(self.spark, self.schema)
-        return self.spark.read.schema(self.schema).option("basePath", self.path).parquet(*paths)
+        paths = defaultdict(list)
+        if only or self.folder.is_changing():
+            for partition, base in self.folder.locations().items():
+                if not only or only(partition_values(partition)):
+                    paths[base].append(base + partition)
+        elif self.folder.exists():
+            paths[self.path].append(self.path)
+        parts = [self.spark.read.schema(self.schema).option("basePath", base).parquet(*paths[base]) for base in paths]
+        return reduce(DataFrame.unionByName, parts) if parts else no_rows(self.spark, self.schema)
 
     def append(self, rows: DataFrame, load_id: str) -> bool:
         """Add rows; false if this load was stored already."""
@@ -118,4 +129,10 @@ def publish_together(spark: SparkSession, tables: Mapping[str, DataFrame], path:
         in_parallel(spark, lambda name: tables[name].write.parquet(f"{draft}/{name}"), tables)
 
     StagedFolder(spark, path).replace(write, new_load_id())
-    return {name: spark.read.schema(rows.schema).parquet(f"{path}/{name}") for name, rows in tables.items()}
+    return read_together(spark, {name: rows.schema for name, rows in tables.items()}, path)
+
+
+def read_together(spark: SparkSession, schemas: Mapping[str, StructType | str], path: str) -> dict[str, DataFrame]:
+    """The tables that were last published together at ``path``, also if that was stopped while moving them in."""
+    folder = StagedFolder(spark, path).locations().get("", path)
+    return {name: spark.read.schema(schema).parquet(f"{folder}/{name}") for name, schema in schemas.items()}

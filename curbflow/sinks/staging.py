@@ -2,7 +2,8 @@
 
 Spark writes a load as a draft beside the folder. One rename commits it, and further renames move it in.
 A load that was stopped before its commit is written anew; after its commit, only the remaining renames
-are done. Nothing is deleted: displaced files stay in ``_loads/<folder>/replaced``.
+are done, and readers see all of a replacement meanwhile.
+Nothing is deleted: displaced files stay in ``_loads/<folder>/replaced``.
 """
 
 import uuid
@@ -31,11 +32,25 @@ class StagedFolder:
         self._files = Files(spark, path)
 
     def exists(self) -> bool:
-        return self._files.exists(self._path)
+        return self._files.exists(self._path) or self.is_changing()
+
+    def is_changing(self) -> bool:
+        """Whether a replacement is committed but not yet wholly moved in."""
+        return bool(self._files.names(f"{self._loads}/replacing"))
+
+    def locations(self) -> dict[str, str]:
+        """Each stored partition with the folder that it lies in. A committed replacement counts, moved in or not."""
+        found = dict.fromkeys(self._files.descend(self._path, self._depth), self._path)
+        for load_id in self._files.names(f"{self._loads}/replacing"):
+            load = f"{self._loads}/replacing/{load_id}"
+            for partition in self._files.descend(f"{load}/emptied", self._depth):
+                found.pop(partition, None)
+            found |= dict.fromkeys(self._files.descend(f"{load}/content", self._depth), f"{load}/content")
+        return found
 
     def partitions(self) -> list[str]:
-        """The stored partitions as suffixes to the path, such as ``/year=2025/month=3``."""
-        return self._files.descend(self._path, self._depth)
+        """The stored partitions as suffixes to their folder, such as ``/year=2025/month=3``."""
+        return list(self.locations())
 
     def holds(self, load_id: str) -> bool:
         """Whether a load is completely stored."""
