@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from curbflow.sinks.lake import Lake
-from curbflow.sinks.parquet import ParquetTable
+from curbflow.sinks.parquet import ParquetTable, in_few_files
+from curbflow.sinks.versioned import VersionedTable
 from curbflow.sinks.warehouse import Database, JdbcWarehouse, ParquetWarehouse, Store
 from curbflow.workspace import in_parallel, output_folder
 
@@ -53,6 +54,10 @@ class Stores:
         """A table that one job keeps for itself."""
         return ParquetTable(self.spark, f"{self.root}/{name}", schema, partition_by)
 
+    def keyed_table(self, name: str, schema: str, key: Sequence[str]) -> VersionedTable:
+        """A table in which one stream keeps a current row per key."""
+        return VersionedTable(self.spark, f"{self.root}/{name}", schema, key)
+
     def checkpoint(self, stream: str) -> str:
         """The folder from which a stream resumes."""
         return f"{self.root}/checkpoints/{stream}"
@@ -71,7 +76,7 @@ class Stores:
             return
         started, written, failed = time.perf_counter(), 0, True
         try:
-            written = row_count if self.by_kind()[kind].append(table, rows, load_id) else 0
+            written = row_count if self.by_kind()[kind].append(table, in_few_files(rows, row_count), load_id) else 0
             failed = False
         finally:
             write = Write(load_id, kind, table, written, time.perf_counter() - started, failed)

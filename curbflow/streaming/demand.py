@@ -4,12 +4,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from curbflow.functions.bands import recommendation
-from curbflow.functions.clock import utc_date
 from curbflow.functions.grid import CELL, zone_id
 from curbflow.operators.surge import PRICE_SCHEMA, with_price
 from curbflow.operators.windows import per_window
 from curbflow.operators.zones import ZONE_SCHEMA, ZONE_TABLE, ranked, with_cell, zone_demand
 from curbflow.settings import WINDOW_SECONDS
+from curbflow.sinks.parquet import in_few_files
 from curbflow.sinks.stores import Stores
 from curbflow.sources.feeds import RIDES
 from curbflow.sources.topics import Topics
@@ -37,21 +37,20 @@ class ZoneRanking(Stream):
 
 
 class _PerZoneAndWindow(Stream):
-    """Keeps one current row per zone and window. A batch rewrites only the dates that it touches."""
+    """Keeps one current row per zone and window. A batch writes only the rows that it changes."""
 
     output_mode = "update"
     schema: str
 
     def __init__(self, stores: Stores):
         super().__init__(stores)
-        self.table = stores.table(self.name, f"{self.schema}, window_date DATE", ["window_date"])
+        self.table = stores.keyed_table(self.name, self.schema, ["window_start", "zone_id"])
 
     def store(self, batch: Batch) -> None:
-        rows = batch.rows.withColumns({"zone_id": zone_id(), "window_date": utc_date("window_start")}).drop(*CELL)
-        self.table.upsert(rows, ["window_date", "window_start", "zone_id"], batch.load_id)
+        self.table.put(in_few_files(batch.rows, batch.size).withColumn("zone_id", zone_id()), batch.load_id)
 
     def stored(self) -> DataFrame:
-        return self.table.read().drop("window_date")
+        return self.table.read()
 
 
 class ZonePrices(_PerZoneAndWindow):

@@ -1,42 +1,24 @@
 """Streams that follow drivers. None of them drops a late report: results do not depend on arrival order."""
 
-from collections.abc import Mapping
-from functools import cache
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from curbflow.functions.clock import plus_seconds, seconds_between, slot_number, slot_start, utc_date
+from curbflow.functions.clock import seconds_between, slot_number, slot_start
 from curbflow.functions.grid import zone_at
+from curbflow.operators.periods import covering_ranges, overlaps
 from curbflow.operators.runs import join_sessions, session_pieces
 from curbflow.operators.tracks import latest_report
-from curbflow.settings import DAY, EVENT_REFRESH_SECONDS, HOUR, REPORT_HOLDS_SECONDS, SESSION_GAP_SECONDS
-from curbflow.sinks.parquet import PartitionTest
+from curbflow.settings import EVENT_REFRESH_SECONDS, HOUR, REPORT_HOLDS_SECONDS, SESSION_GAP_SECONDS
+from curbflow.sinks.parquet import in_few_files
 from curbflow.sinks.stores import Stores
 from curbflow.sources.feeds import DRIVERS
 from curbflow.sources.topics import Topics
 from curbflow.streaming.runner import Batch, Stream, usable
-
-# Periods are stored by the days, counted from 1970, that they span.
-_SPAN = ("from_day", "to_day")
-_SPAN_SCHEMA = "from_day BIGINT, to_day BIGINT"
-_EVER = 99_999_999
-
-
-def _spans_near(pieces: DataFrame, gap_seconds: int) -> PartitionTest:
-    """Picks the stored periods that could lie within one gap of a batch's reports."""
-
-    @cache
-    def days() -> list[int]:
-        ends = plus_seconds("first_time", -gap_seconds), plus_seconds("last_time", gap_seconds)
-        end_days = pieces.select(F.explode(F.array(*(slot_number(end, DAY) for end in ends))))
-        return [day for (day,) in end_days.distinct().collect()]
-
-    return lambda span: any(int(span["from_day"]) <= day <= int(span["to_day"]) for day in days())
+from curbflow.workspace import materialize
 
 
 class DriverState(Stream):
-    """Upserts each driver's newest report. Drivers are stored by the day last seen, so idle ones are left alone."""
+    """Upserts each driver's newest report. A batch writes only the drivers who reported in it."""
 
     name = "driver_state"
     output_mode = "update"
@@ -45,11 +27,11 @@ class DriverState(Stream):
 
     def __init__(self, stores: Stores):
         super().__init__(stores)
-        self.table = stores.table(
+        self.table = stores.keyed_table(
             self.name,
             "driver_id INT, status STRING, driver_lat DOUBLE, driver_long DOUBLE, zone_id STRING, "
-            "last_seen TIMESTAMP, report_count BIGINT, seen_date DATE",
-            ["seen_date"],
+            "last_seen TIMESTAMP, report_count BIGINT",
+            ["driver_id"],
         )
 
     def transform(self, topics: Topics) -> DataFrame:
@@ -65,19 +47,18 @@ class DriverState(Stream):
                 zone_at("last.driver_lat", "last.driver_long").alias("zone_id"),
                 F.col("last.event_time").alias("last_seen"),
                 "report_count",
-                utc_date("last.event_time").alias("seen_date"),
             )
         )
 
     def store(self, batch: Batch) -> None:
-        self.table.upsert(batch.rows, ["driver_id"], batch.load_id)
+        self.table.put(in_few_files(batch.rows, batch.size), batch.load_id)
 
     def stored(self) -> DataFrame:
-        return self.table.read().drop("seen_date")
+        return self.table.read()
 
 
 class DriverSessions(Stream):
-    """Merges each batch into the stored sessions of the days that it touches.
+    """Merges each batch into the stored sessions of its drivers around its times.
 
     The table is the state. Spark's session windows would hold back open sessions or else emit all of
     history with every batch, and they would refuse a late report that bridges two closed sessions.
@@ -89,11 +70,11 @@ class DriverSessions(Stream):
 
     def __init__(self, stores: Stores):
         super().__init__(stores)
-        self.table = stores.table(
+        self.table = stores.keyed_table(
             self.name,
             "driver_id INT, session_start TIMESTAMP, session_end TIMESTAMP, report_count BIGINT, "
-            f"on_trip_reports BIGINT, {_SPAN_SCHEMA}",
-            _SPAN,
+            "on_trip_reports BIGINT, first_slot BIGINT, last_slot BIGINT",
+            ["driver_id", "session_start"],
         )
 
     def transform(self, topics: Topics) -> DataFrame:
@@ -103,29 +84,29 @@ class DriverSessions(Stream):
         counts = F.count("*").alias("report_count"), F.count_if(F.col("status") == "on_trip").alias("on_trip_reports")
         sums = [F.sum(name).alias(name) for name in ("report_count", "on_trip_reports")]
         pieces = session_pieces(batch.rows, "driver_id", self.gap_seconds, *counts)
-
-        def merge(stored: DataFrame) -> DataFrame:
-            earlier = stored.withColumnsRenamed({"session_start": "first_time", "session_end": "last_time"})
-            return (
-                join_sessions(earlier.drop(*_SPAN).unionByName(pieces), "driver_id", self.gap_seconds, *sums)
-                .withColumns({"from_day": slot_number("first_time", DAY), "to_day": slot_number("last_time", DAY)})
-                .withColumnsRenamed({"first_time": "session_start", "last_time": "session_end"})
-            )
-
-        self.table.rewrite(_spans_near(pieces, self.gap_seconds), merge, batch.load_id)
+        slots = {f"{end}_slot": slot_number(f"{end}_time", self.gap_seconds) for end in ("first", "last")}
+
+        ranges = [] if self.table.is_empty() else covering_ranges(pieces.withColumns(slots), "first_slot")
+        near = overlaps("first_slot", "last_slot", [(low - 1, high + 1) for low, high in ranges])
+        before = self.table.read(lambda stored: stored.where(near).join(pieces, "driver_id", "left_semi"))
+        earlier = before.drop(*slots).withColumnsRenamed({"session_start": "first_time", "session_end": "last_time"})
+        after = (
+            join_sessions(earlier.unionByName(pieces), "driver_id", self.gap_seconds, *sums)
+            .withColumns(slots)
+            .withColumnsRenamed({"first_time": "session_start", "last_time": "session_end"})
+        )
+        self.table.update(before, after, batch.load_id)
 
     def stored(self) -> DataFrame:
-        return self.table.read().drop(*_SPAN)
+        return self.table.read().drop("first_slot", "last_slot")
 
 
 class SilenceAlerts(Stream):
     """Keeps each driver's spells of steady reporting, and an alert for each that broke off while working.
 
     The clock is the newest report of anyone, so a silent driver is noticed without sending again. A later
-    report fills in ``resumed_at``, and a late one that closes the gap withdraws the alert.
-
-    A spell is stored under the days from its start to the start of the next; a driver's first reaches back
-    and their last reaches on for ever. Any new report thus finds the spells that it changes by its day.
+    report fills in ``resumed_at``, and a late one that closes the gap withdraws the alert. A batch concerns the
+    drivers who report in it and those who were not yet overdue, and writes only what changes for them.
     """
 
     name = "silence_alerts"
@@ -134,17 +115,16 @@ class SilenceAlerts(Stream):
 
     def __init__(self, stores: Stores):
         super().__init__(stores)
-        self.spells = stores.table(
+        self.spells = stores.keyed_table(
             "reporting_spells",
             "driver_id INT, first_time TIMESTAMP, last_time TIMESTAMP, last STRUCT<"
-            "event_time: TIMESTAMP, message_id: BIGINT, status: STRING, driver_lat: DOUBLE, driver_long: DOUBLE>, "
-            f"resumed_at TIMESTAMP, {_SPAN_SCHEMA}",
-            _SPAN,
+            "event_time: TIMESTAMP, message_id: BIGINT, status: STRING, driver_lat: DOUBLE, driver_long: DOUBLE>",
+            ["driver_id", "first_time"],
         )
-        self.alerts = stores.table(
+        self.alerts = stores.keyed_table(
             self.name,
-            f"driver_id INT, last_seen TIMESTAMP, status STRING, zone_id STRING, resumed_at TIMESTAMP, {_SPAN_SCHEMA}",
-            _SPAN,
+            "driver_id INT, last_seen TIMESTAMP, status STRING, zone_id STRING, resumed_at TIMESTAMP",
+            ["driver_id", "last_seen"],
         )
 
     def transform(self, topics: Topics) -> DataFrame:
@@ -152,48 +132,35 @@ class SilenceAlerts(Stream):
 
     def store(self, batch: Batch) -> None:
         last = latest_report("status", "driver_lat", "driver_long").alias("last")
-        pieces = session_pieces(batch.rows, "driver_id", self.gap_seconds, last)
-        near = _spans_near(pieces, self.gap_seconds)
+        pieces, known = session_pieces(batch.rows, "driver_id", self.gap_seconds, last), self.spells.log.read()
+        recent = known.where(seconds_between("last_time", known.agg(F.max("last_time")).scalar()) <= self.gap_seconds)
+        drivers = pieces.select("driver_id").union(recent.select("driver_id")).distinct()
 
-        def near_or_open(span: Mapping[str, str]) -> bool:
-            return int(span["to_day"]) == _EVER or near(span)
+        def concerned(stored: DataFrame) -> DataFrame:
+            return stored.join(drivers, "driver_id", "left_semi")
 
-        self.spells.rewrite(near_or_open, lambda stored: self._merge(stored, pieces), batch.load_id)
-        self.alerts.replace(self._alerts(self.spells.read(near_or_open)), batch.load_id, clear=near_or_open)
+        before = self.spells.read(concerned)
+        both = before.unionByName(pieces)
+        after = materialize(join_sessions(both, "driver_id", self.gap_seconds, F.max("last").alias("last")))
+        # The spells come last, because a replay tells from them who was not yet overdue.
+        self.alerts.update(self.alerts.read(concerned), self._alerts(after), batch.load_id)
+        self.spells.update(before, after, batch.load_id)
 
     def stored(self) -> DataFrame:
-        return self.alerts.read().drop(*_SPAN)
-
-    def _merge(self, stored: DataFrame, pieces: DataFrame) -> DataFrame:
-        """Join a batch's pieces with the stored spells, and work out anew when each spell's driver resumed."""
-        spells = join_sessions(
-            stored.unionByName(pieces, allowMissingColumns=True),
-            "driver_id",
-            self.gap_seconds,
-            F.max("last").alias("last"),
-            F.max("resumed_at").alias("resumed_at"),
-            F.min("from_day").alias("from_day"),
-        )
-        in_time = Window.partitionBy("driver_id").orderBy("first_time")
-        # The next spell may lie in a partition that was not read; then the stored spell before it knows its start.
-        known_next = F.max("resumed_at").over(in_time)
-        resumed_at = F.least(F.lead("first_time").over(in_time), F.when(known_next > F.col("last_time"), known_next))
-        known_from = F.coalesce("from_day", F.when(F.row_number().over(in_time) == 1, -_EVER))
-        from_day = F.least(known_from, slot_number("first_time", DAY))
-        linked = spells.withColumns({"resumed_at": resumed_at, "from_day": from_day})
-        return linked.withColumn("to_day", F.coalesce(slot_number("resumed_at", DAY), F.lit(_EVER)))
+        return self.alerts.read()
 
     def _alerts(self, spells: DataFrame) -> DataFrame:
         """The spells that ended without a sign-off and were followed by more than a gap of silence."""
         now = spells.agg(F.max("last_time")).scalar()
+        resumed_at = F.lead("first_time").over(Window.partitionBy("driver_id").orderBy("first_time"))
         silent_seconds = seconds_between("last_time", F.coalesce("resumed_at", now))
-        return spells.where((silent_seconds > self.gap_seconds) & (F.col("last.status") != "offline")).select(
+        linked = spells.withColumn("resumed_at", resumed_at)
+        return linked.where((silent_seconds > self.gap_seconds) & (F.col("last.status") != "offline")).select(
             "driver_id",
             F.col("last_time").alias("last_seen"),
             "last.status",
             zone_at("last.driver_lat", "last.driver_long").alias("zone_id"),
             "resumed_at",
-            *_SPAN,
         )
 
 
@@ -207,10 +174,10 @@ class ActiveDrivers(Stream):
 
     def __init__(self, stores: Stores):
         super().__init__(stores)
-        self.table = stores.table(
+        self.table = stores.keyed_table(
             self.name,
-            "hour_start TIMESTAMP, status STRING, report_count BIGINT, driver_estimate BIGINT, report_date DATE",
-            ["report_date"],
+            "hour_start TIMESTAMP, status STRING, report_count BIGINT, driver_estimate BIGINT",
+            ["hour_start", "status"],
         )
 
     def transform(self, topics: Topics) -> DataFrame:
@@ -219,14 +186,13 @@ class ActiveDrivers(Stream):
             usable(topics, DRIVERS)
             .groupBy(slot_start("event_time", HOUR).alias("hour_start"), "status")
             .agg(F.count("*").alias("report_count"), estimate.alias("driver_estimate"))
-            .withColumn("report_date", utc_date("hour_start"))
         )
 
     def store(self, batch: Batch) -> None:
-        self.table.upsert(batch.rows, ["hour_start", "status"], batch.load_id)
+        self.table.put(in_few_files(batch.rows, batch.size), batch.load_id)
 
     def stored(self) -> DataFrame:
-        return self.table.read().drop("report_date")
+        return self.table.read()
 
 
 def driver_state_upsert_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql.types import StructType
 from curbflow.operators.dead_letters import DEAD_LETTER_TABLE, as_dead_letters, first_stored
 from curbflow.operators.validation import accepted, is_valid
 from curbflow.settings import EVENT_REFRESH_SECONDS
+from curbflow.sinks.parquet import in_few_files
 from curbflow.sinks.stores import WAREHOUSE, Stores
 from curbflow.sinks.warehouse import Store
 from curbflow.sources.feeds import DRIVERS, FEEDS, RIDES, Feed
@@ -37,7 +38,7 @@ class Archiver(Stream):
         return parsed(topics, self.feed)
 
     def store(self, batch: Batch) -> None:
-        self.table.append(batch.rows, batch.load_id)
+        self.table.append(in_few_files(batch.rows, batch.size), batch.load_id)
 
     def stored(self) -> DataFrame:
         return self.table.read()
@@ -103,12 +104,18 @@ class Ingest(Quarantine):
 
 
 class RideDedup(Stream):
-    """Stores each valid request once. Copies may come any time later, so its state has no expiry."""
+    """Stores each valid request once. Copies may come any time later, so its state has no expiry and is on disk."""
 
     name = "unique_rides"
     output_mode = "update"
     refresh_seconds = EVENT_REFRESH_SECONDS
     in_portions = True
+    settings = {
+        "spark.sql.streaming.stateStore.providerClass": (
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+        ),
+        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    }
 
     def transform(self, topics: Topics) -> DataFrame:
         # Unlike dropDuplicates, an aggregation combines copies before the shuffle, so a flood of one

@@ -9,6 +9,7 @@ from curbflow.operators.parsing import timed
 from curbflow.operators.surge import PRICE_SCHEMA, PRICE_TABLE, current_prices, window_prices
 from curbflow.operators.windows import per_window
 from curbflow.settings import WINDOW_SECONDS
+from curbflow.sinks.parquet import in_few_files
 from curbflow.sinks.stores import WAREHOUSE, Stores
 from curbflow.sources.feeds import RIDES
 from curbflow.sources.topics import Topics
@@ -83,7 +84,7 @@ class PriceAlerts(Stream):
         return second_halves.select("window_start", "window_end", rides.alias("ride_count"))
 
     def store(self, batch: Batch) -> None:
-        counts = batch.rows.select("window_end", F.col("ride_count").alias("rides"))
+        counts = in_few_files(batch.rows, batch.size).select("window_end", F.col("ride_count").alias("rides"))
         self.closed.append(counts.withColumn("end_date", utc_date("window_end")), batch.load_id)
 
         start_dates = batch.rows.select(utc_date("window_start").alias("end_date"))
@@ -100,7 +101,7 @@ class PriceAlerts(Stream):
                 F.when(own > previous, "up").otherwise("down").alias("direction"),
             )
         )
-        self.alerts.append(changes, batch.load_id)
+        self.alerts.append(in_few_files(changes, batch.size), batch.load_id)
 
     def stored(self) -> DataFrame:
         return self.alerts.read()

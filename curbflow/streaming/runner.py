@@ -1,6 +1,5 @@
 """Starting streams, handing their batches to the stores, and watching over them."""
 
-import math
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
@@ -17,8 +16,6 @@ from curbflow.sinks.stores import Stores
 from curbflow.sources.feeds import Feed
 from curbflow.sources.topics import Topics, file_topics
 
-ROWS_PER_WRITE_TASK = 250_000
-
 _POLL_SECONDS = 0.25
 
 
@@ -37,13 +34,15 @@ class Stream(ABC):
     """A streaming job: what it computes from the topics, and how it stores each batch of that.
 
     A job whose result does not depend on where batches are cut takes a large backlog ``in_portions``. That
-    bounds what is cached at a time, and what has to be done again after a failure.
+    bounds what is cached at a time, and what has to be done again after a failure. Its ``settings`` hold
+    for it alone, and only where the session has none of its own.
     """
 
     name: str
     output_mode = "append"
     refresh_seconds = SUMMARY_REFRESH_SECONDS
     in_portions = False
+    settings: Mapping[str, str] = {}
 
     def __init__(self, stores: Stores):
         self.stores = stores
@@ -99,8 +98,7 @@ def start(stream: Stream, topics: Topics, live: bool = False, console: bool = Fa
                 if console:
                     print(f"{stream.name}, batch {epoch_id}: {size} rows")
                     rows.show(truncate=False)
-                sized = rows.coalesce(math.ceil(size / ROWS_PER_WRITE_TASK))
-                stream.store(Batch(sized, size, counts, epoch_id, load_id_of(query_id, epoch_id)))
+                stream.store(Batch(rows, size, counts, epoch_id, load_id_of(query_id, epoch_id)))
         finally:
             rows.unpersist()
 
@@ -108,7 +106,16 @@ def start(stream: Stream, topics: Topics, live: bool = False, console: bool = Fa
     output = stream.transform(partial(topics, in_portions=stream.in_portions))
     writer = output.writeStream.foreachBatch(on_batch).trigger(**trigger)
     checkpoint = stream.stores.checkpoint(stream.name)
-    return writer.start(queryName=stream.name, outputMode=stream.output_mode, checkpointLocation=checkpoint)
+    # A query takes a copy of the session's settings as it starts.
+    conf = output.sparkSession.conf
+    own_settings = [key for key in stream.settings if conf.get(key, None) is None]
+    try:
+        for key in own_settings:
+            conf.set(key, stream.settings[key])
+        return writer.start(queryName=stream.name, outputMode=stream.output_mode, checkpointLocation=checkpoint)
+    finally:
+        for key in own_settings:
+            conf.unset(key)
 
 
 def run(

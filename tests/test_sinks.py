@@ -6,10 +6,10 @@ from pathlib import Path
 
 import pytest
 
-from curbflow.sinks import warehouse
+from curbflow.sinks import versioned, warehouse
 from curbflow.sinks.files import Files
 from curbflow.sinks.lake import compact, day_sizes, on_days
-from curbflow.sinks.parquet import ParquetTable, publish_together
+from curbflow.sinks.parquet import ParquetTable, publish_together, read_together
 from curbflow.sinks.staging import StagedFolder
 from curbflow.sinks.warehouse import Database, JdbcWarehouse
 from curbflow.workspace import local_rows
@@ -100,6 +100,28 @@ def test_tables_published_together_stay_as_they_were_if_one_fails(spark, tmp_pat
     assert spark.read.parquet(f"{path}/left").count() == 1
 
 
+@pytest.mark.parametrize("rename_no", range(4))
+def test_tables_published_together_can_be_read_wherever_that_is_stopped(spark, tmp_path, rename_no):
+    path, names = str(tmp_path / "served"), ("left", "right")
+    publish_together(spark, dict.fromkeys(names, spark.range(1)), path)
+    assert stops_at_rename(lambda: publish_together(spark, dict.fromkeys(names, spark.range(2)), path), rename_no)
+    tables = read_together(spark, dict.fromkeys(names, "id BIGINT"), path)
+    assert [rows.count() for rows in tables.values()] == [2 if rename_no else 1] * 2
+
+
+def test_keyed_table_merges_recent_versions_and_leaves_the_bulk_alone(spark, stores, monkeypatch):
+    monkeypatch.setattr(versioned, "MAX_VERSIONS", 4)
+    table = stores.keyed_table("keyed", "id BIGINT, value INT", ["id"])
+    table.put(spark.range(20_000).selectExpr("id", "0 AS value"), "bulk")
+    bulk = set(table.log.read().inputFiles())
+    table.update(table.read().where("id < 2"), spark.range(1).selectExpr("id", "0 AS value"), "removal")
+    for value in (1, 2, 3, 4, 5, 2):
+        table.put(spark.range(2, 3).selectExpr("id", f"{value} AS value"), f"load-{value}")
+
+    assert sorted(rows_of(table.read().where("id < 4"))) == [(0, 0), (2, 5), (3, 0)]
+    assert len(table.log.folder.partitions()) < 4 and bulk < set(table.log.read().inputFiles())
+
+
 @pytest.fixture
 def scattered(spark, stores) -> ParquetTable:
     """A lake table with three days of six files each, and many equal rows."""
@@ -126,9 +148,13 @@ def test_compaction_gives_a_large_day_several_files(scattered):
     assert scattered.read().count() == 1800
 
 
-def test_compaction_that_is_stopped_midway_loses_no_day(scattered):
+@pytest.mark.parametrize("rename_no", range(8))
+def test_compaction_that_is_stopped_midway_hides_and_loses_no_day(scattered, rename_no):
     before = rows_of(scattered.read())
-    assert stops_at_rename(lambda: compact(scattered), 4)
+    assert stops_at_rename(lambda: compact(scattered), rename_no)
+    assert_same_rows(rows_of(scattered.read()), before)
+    assert scattered.read(on_days(date(2025, 3, 2))).count() == 600
+
     compact(scattered)
     assert files_per_day(scattered) == [1, 1, 1]
     assert_same_rows(rows_of(scattered.read()), before)
