@@ -3,15 +3,19 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from curbflow.functions.clock import plus_seconds, slot_number
+from curbflow.functions.clock import MICROS, plus_seconds, slot_number
 from curbflow.operators.joins import Lookup
 from curbflow.operators.nearest import nearest_drivers
-from curbflow.settings import DAY, EVENT_REFRESH_SECONDS, HOUR, MINUTE, OFFER_HOLDS_SECONDS
+from curbflow.operators.periods import covering_ranges, overlaps
+from curbflow.settings import DAY, EVENT_REFRESH_SECONDS, LATENESS_SECONDS, MINUTE, OFFER_HOLDS_SECONDS
+from curbflow.sinks.parquet import in_few_files
 from curbflow.sinks.stores import Stores
 from curbflow.sources.feeds import DRIVERS, RIDES
 from curbflow.sources.topics import Topics
 from curbflow.streaming.runner import Batch, Stream, usable
+from curbflow.workspace import spread
 
+_RIDE = ("message_id", "ride_id", "pickup_lat", "pickup_long", "event_time", "arrival")
 _REPORT = ("message_id", "driver_id", "driver_lat", "driver_long", "status", "event_time")
 
 
@@ -20,6 +24,9 @@ class RideOffers(Stream):
 
     Reports are kept in a table by day, and a batch reads back only the minutes before its rides. A
     stream-stream join would instead pair every ride with every report of the last two minutes around it.
+
+    A ride stays open for the allowed lateness after its arrival. Reports that come meanwhile have it answered
+    again, so its outcome does not depend on where batches are cut.
     """
 
     name = "ride_offers"
@@ -30,41 +37,58 @@ class RideOffers(Stream):
         self.reports = stores.table(
             "position_reports",
             "message_id BIGINT, driver_id INT, driver_lat DOUBLE, driver_long DOUBLE, status STRING, "
-            "event_time TIMESTAMP, hour BIGINT, day BIGINT",
+            "event_time TIMESTAMP, minute BIGINT, day BIGINT",
             ["day"],
         )
-        self.offers = stores.table(
-            self.name, "message_id BIGINT, ride_id INT, driver_id INT, distance_m INT, reported_at TIMESTAMP"
+        self.offers = stores.keyed_table(
+            self.name,
+            "message_id BIGINT, ride_id INT, driver_id INT, distance_m INT, reported_at TIMESTAMP",
+            ["message_id"],
+        )
+        self.rides = stores.table(
+            "offered_rides",
+            "message_id BIGINT, ride_id INT, pickup_lat DOUBLE, pickup_long DOUBLE, "
+            "event_time TIMESTAMP, arrival BIGINT",
         )
 
     def transform(self, topics: Topics) -> DataFrame:
         both = usable(topics, RIDES).unionByName(usable(topics, DRIVERS), allowMissingColumns=True)
-        return both.drop("user_id", "timestamp", "received_at")
+        return both.withColumn("arrival", F.unix_micros("received_at")).drop("user_id", "timestamp", "received_at")
 
     def counters(self) -> list[Column]:
-        return [F.count("driver_id").alias("reports")]
+        first_arrival = F.min(F.when(F.isnotnull("driver_id"), F.col("arrival")))
+        return [F.count("driver_id").alias("reports"), first_arrival.alias("first_arrival")]
 
     def store(self, batch: Batch) -> None:
-        if batch.counts["reports"]:
-            reports = batch.rows.where(F.isnotnull("driver_id")).select(*_REPORT)
-            slots = {"hour": slot_number("event_time", HOUR), "day": slot_number("event_time", DAY)}
-            self.reports.append(reports.withColumns(slots), batch.load_id)
-        if batch.counts["reports"] < batch.size:
-            rides = batch.rows.where(F.isnotnull("ride_id"))
-            self.offers.append(nearest_drivers(rides, self._reports_around(rides)), batch.load_id)
+        rides = new_rides = batch.rows.where(F.isnotnull("ride_id")).select(*_RIDE)
+        reports, reopens = batch.counts["reports"], False
+        if reports:
+            slots = {"minute": slot_number("event_time", MINUTE), "day": slot_number("event_time", DAY)}
+            rows = batch.rows.where(F.isnotnull("driver_id")).select(*_REPORT).withColumns(slots)
+            self.reports.append(in_few_files(rows, reports), batch.load_id)
+            open_rides = self.rides.read().where(
+                F.col("arrival") >= batch.counts["first_arrival"] - LATENESS_SECONDS * MICROS
+            )
+            if reopens := not open_rides.isEmpty():
+                rides = rides.unionByName(open_rides).distinct()
+        if reports < batch.size:
+            self.rides.append(in_few_files(new_rides, batch.size - reports), batch.load_id)
+        if reports < batch.size or reopens:
+            outcomes = nearest_drivers(spread(rides, "message_id"), self._reports_around(rides))
+            self.offers.put(outcomes, batch.load_id)
 
     def stored(self) -> DataFrame:
         return self.offers.read()
 
     def _reports_around(self, rides: DataFrame) -> DataFrame:
-        """Days pick the folders, hours let the scan skip files, and minutes pick the rows."""
+        """A few ranges of minutes pick the folders and let the scan skip files, and a join picks the rows."""
         earliest = plus_seconds("event_time", -OFFER_HOLDS_SECONDS)
         needed = F.sequence(slot_number(earliest, MINUTE), slot_number("event_time", MINUTE))
         minutes = Lookup(rides.select(F.explode(needed).alias("minute")).distinct(), ["minute"])
-        hours = [hour for (hour,) in minutes.rows.select(F.floor(F.col("minute") * MINUTE / HOUR)).distinct().collect()]
-        days = {str(hour * HOUR // DAY) for hour in hours}
-        reports = self.reports.read(lambda partition: partition["day"] in days).where(F.col("hour").isin(hours))
-        return minutes.joined_to(reports.withColumn("minute", slot_number("event_time", MINUTE)), "left_semi")
+        ranges = covering_ranges(minutes.rows, "minute")
+        days = [range(first * MINUTE // DAY, last * MINUTE // DAY + 1) for first, last in ranges]
+        reports = self.reports.read(lambda partition: any(int(partition["day"]) in span for span in days))
+        return minutes.joined_to(reports.where(overlaps("minute", "minute", ranges)), "left_semi")
 
 
 def ride_driver_match_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
