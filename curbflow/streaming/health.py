@@ -1,21 +1,31 @@
 """A table that tells, for every stream and batch, how the run went."""
 
+import logging
 import math
 import time
 from collections import defaultdict
 from collections.abc import Sequence
 from datetime import datetime
 from queue import SimpleQueue
+from threading import Condition
 
 import pyarrow as pa
 from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.listener import StreamingQueryProgress
+from pyspark.sql.streaming.listener import (
+    QueryProgressEvent,
+    QueryStartedEvent,
+    QueryTerminatedEvent,
+    StreamingQueryListener,
+    StreamingQueryProgress,
+)
 
 from curbflow.sinks.staging import new_load_id
 from curbflow.sinks.stores import LAKE, WAREHOUSE, Stores, Write
 from curbflow.streaming.runner import load_id_of
 
+log = logging.getLogger(__name__)
+
 _SCHEMA = pa.schema(
     {
         "stream": pa.string(),
@@ -37,28 +47,66 @@ _SCHEMA = pa.schema(
     }
 )
 
+# How long to wait for Spark to deliver the last reports of streams that have stopped.
+_DELIVERY_SECONDS = 60
 
-class HealthLog:
-    """Joins Spark's progress reports with the stores' write log. Pass it to ``run`` as ``watch``.
 
-    Spark remembers a stream's last hundred batches, so ``flush_seconds`` must be shorter than those take.
-    """
+class _ProgressListener(StreamingQueryListener):
+    """Keeps the report of every batch until it is taken, where Spark itself remembers only the last hundred."""
+
+    def __init__(self):
+        self._reports: list[StreamingQueryProgress] = []
+        self._ended_runs: set[str] = set()
+        self._changed = Condition()
+
+    def onQueryStarted(self, event: QueryStartedEvent) -> None:
+        pass
+
+    def onQueryProgress(self, event: QueryProgressEvent) -> None:
+        # An idle stream reports too, but without having run a batch.
+        if "addBatch" in event.progress.durationMs:
+            with self._changed:
+                self._reports.append(event.progress)
+
+    def onQueryTerminated(self, event: QueryTerminatedEvent) -> None:
+        with self._changed:
+            self._ended_runs.add(str(event.runId))
+            self._changed.notify_all()
+
+    def take(self, runs: set[str], ended: bool) -> list[StreamingQueryProgress]:
+        """The new reports of some runs; all that remain, if they have ``ended``."""
+        with self._changed:
+            if ended and not self._changed.wait_for(lambda: runs <= self._ended_runs, _DELIVERY_SECONDS):
+                log.warning("Spark has not reported the end of every stream; their last batches may be missing.")
+            reports, self._reports = self._reports, []
+        return [report for report in reports if str(report.runId) in runs]
+
+
+class HealthLog:
+    """Joins Spark's progress reports with the stores' write log. Enter it, and pass it to ``run`` as ``watch``."""
 
     def __init__(self, stores: Stores, flush_seconds: float = 60):
         self.table = stores.table("stream_health", from_arrow_schema(_SCHEMA))
         self._flush_seconds = flush_seconds
         self._flushed_at = time.monotonic()
-        self._last_batch: dict[str, int] = {}
+        self._listener = _ProgressListener()
         self._incoming: SimpleQueue[Write] = SimpleQueue()
         self._writes: dict[str, list[Write]] = defaultdict(list)
         stores.on_write = self._incoming.put
 
+    def __enter__(self) -> "HealthLog":
+        self.table.spark.streams.addListener(self._listener)
+        return self
+
+    def __exit__(self, *failure: object) -> None:
+        self.table.spark.streams.removeListener(self._listener)
+
     def __call__(self, queries: Sequence[StreamingQuery]) -> None:
         ended = not any(query.isActive for query in queries)
         if not ended and time.monotonic() - self._flushed_at < self._flush_seconds:
             return
         self._flushed_at = time.monotonic()
-        reports = [report for query in queries for report in self._new_reports(query)]
+        reports = self._listener.take({query.runId for query in queries}, ended)
         while not self._incoming.empty():
             write = self._incoming.get()
             self._writes[write.load_id].append(write)
@@ -69,14 +117,6 @@ class HealthLog:
             figures = self.table.spark.createDataFrame(pa.Table.from_pylist(rows, _SCHEMA))
             self.table.append(figures.coalesce(1), new_load_id())
 
-    def _new_reports(self, query: StreamingQuery) -> list[StreamingQueryProgress]:
-        """An idle stream reports too, but without having run a batch."""
-        seen = self._last_batch.get(query.id, -1)
-        batches = (report for report in query.recentProgress if "addBatch" in report.durationMs)
-        reports = [report for report in batches if report.batchId > seen]
-        self._last_batch[query.id] = max((report.batchId for report in reports), default=seen)
-        return reports
-
     def _unfinished(self, queries: Sequence[StreamingQuery]) -> list[dict]:
         """A batch that failed leaves writes but no progress report."""
         names = {query.id: query.name for query in queries}
@@ -93,12 +133,13 @@ class HealthLog:
 
 
 def _progress_figures(report: StreamingQueryProgress) -> dict:
-    """The first batch of a run has no earlier one to measure arrivals against; its own length stands in."""
+    """The first batch of a run has no earlier one to measure arrivals against, so its input rate is unknown."""
+    is_measured = report.inputRowsPerSecond > 0 or not report.numInputRows
     return {
         "completed": True,
         "started_at": datetime.fromisoformat(report.timestamp),
         "input_rows": report.numInputRows,
-        "input_rows_per_second": report.inputRowsPerSecond or report.processedRowsPerSecond,
+        "input_rows_per_second": report.inputRowsPerSecond if is_measured else None,
         "processed_rows_per_second": report.processedRowsPerSecond,
         "batch_seconds": report.batchDuration / 1000,
         "state_rows": sum(state.numRowsTotal for state in report.stateOperators),

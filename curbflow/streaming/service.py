@@ -33,7 +33,8 @@ class Service:
 
     def run(self, topics: Topics, live: bool = False, console: bool = False, also: Sequence[Stream] = ()) -> None:
         """Work off the backlog and, if ``live``, go on. ``console`` also prints each batch. Any failure ends all."""
-        run([self.prices, self.zones, self.rides, self.drivers, *also], topics, live, console, watch=self.health)
+        with self.health:
+            run([self.prices, self.zones, self.rides, self.drivers, *also], topics, live, console, watch=self.health)
 
     def summary(self) -> DataFrame:
         """The size of each output, counting current versions and distinct rejects, and the rides that it sums to."""

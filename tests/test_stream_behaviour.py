@@ -6,9 +6,12 @@ from datetime import UTC, datetime
 from pathlib import Path
 from unittest.mock import MagicMock
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
+from curbflow.operators import nearest
 from curbflow.operators.surge import PRICE_SCHEMA, PRICE_TABLE
 from curbflow.operators.zones import ZONE_TABLE
 from curbflow.plans.dashboard import dash_total_rides
@@ -146,6 +149,52 @@ def test_ride_is_offered_to_a_driver_who_reported_in_an_earlier_run(stores, inbo
     assert_same_rows(rows_of(offers), [(1, 7, 0, at(midnight - 30)), (2, None, None, None)])
 
 
+def test_ride_is_answered_again_for_reports_that_come_within_the_allowed_lateness(stores, inbox):
+    def offers_after(feed, *records) -> list[tuple]:
+        inbox.deliver(feed, records)
+        return rows_of(RideOffers(stores).catch_up(inbox.folder).select("driver_id", "distance_m"))
+
+    assert offers_after(RIDES, ride(100)) == [(None, None)]
+    assert offers_after(DRIVERS, report(98, driver_id=7, received_at=at(105))) == [(7, 0)]
+    assert offers_after(DRIVERS, report(99, driver_id=7, status="on_trip", received_at=at(130))) == [(None, None)]
+    assert offers_after(DRIVERS, report(99, driver_id=8, received_at=at(131))) == [(None, None)]
+
+
+def test_rides_at_one_hub_meet_the_offers_in_many_tasks(stores, inbox, monkeypatch):
+    meet, tasks = nearest._meet, []
+
+    def watched(*arguments):
+        pairs = meet(*arguments)
+        tasks.append(pairs.select(F.spark_partition_id()).distinct().count())
+        return pairs
+
+    monkeypatch.setattr(nearest, "_meet", watched)
+    inbox.deliver(RIDES, [ride(10, ride_id=number) for number in range(400)])
+    inbox.deliver(DRIVERS, [report(driver_id=number) for number in range(5)])
+    assert RideOffers(stores).catch_up(inbox.folder).where("driver_id = 0").count() == 400
+    assert min(tasks) >= 8
+
+
+@pytest.mark.parametrize("kind", [DriverState, DriverSessions, SilenceAlerts], ids=lambda kind: kind.name)
+def test_a_batch_writes_what_it_changes_however_large_the_fleet(stores, inbox, kind):
+    def rows_on_disk_after(*reports) -> int:
+        inbox.deliver(DRIVERS, reports)
+        assert kind(stores).catch_up(inbox.folder).count() >= 20_000
+        return sum(pq.read_metadata(file).num_rows for file in Path(stores.root).rglob("*.parquet"))
+
+    at_first = rows_on_disk_after(*(report(driver_id=number) for number in range(20_000)), report(400, driver_id=-1))
+    assert 0 < rows_on_disk_after(report(410)) - at_first <= 2
+
+
+def test_resends_are_remembered_on_disk_across_a_restart(stores, inbox):
+    for rides in ([ride(), ride()], [ride(), ride(ride_id=2)]):
+        inbox.deliver(RIDES, rides)
+        stored = RideDedup(stores).catch_up(inbox.folder)
+    assert sorted(rows_of(stored.select("ride_id"))) == [(1,), (2,)]
+    assert "RocksDBStateStoreProvider" in Path(stores.checkpoint(RideDedup.name), "offsets", "1").read_text()
+    assert all(stores.spark.conf.get(key, None) is None for key in RideDedup.settings)
+
+
 def test_batch_jobs_can_read_the_archive_that_a_stream_keeps(stores, inbox):
     inbox.deliver(RIDES, [ride(), ride(), ride(user_id=None)])
     Archiver(stores, RIDES).catch_up(inbox.folder)
@@ -200,10 +249,24 @@ def test_health_table_tells_input_writes_and_state_of_each_batch(spark, inbox):
         ("surge_pricing", 3, 2, 2, 2),
         ("zone_ranking", 3, 1, 1, 1),
     ]
-    measured = "completed AND input_rows_per_second > 0 AND warehouse_seconds > 0 AND lake_seconds > 0"
+    measured = "completed AND processed_rows_per_second > 0 AND warehouse_seconds > 0 AND lake_seconds > 0"
     assert first_batches.where(measured).count() == 4
 
 
+def test_health_table_holds_more_batches_than_spark_remembers(stores, inbox):
+    for seconds in range(5):
+        inbox.deliver(DRIVERS, [report(seconds)])
+    service = Service(stores)
+    stores.spark.conf.set("spark.sql.streaming.numRecentProgressUpdates", 2)
+    try:
+        service.run(file_topics(stores.spark, inbox.folder, {"maxFilesPerTrigger": "1"}))
+    finally:
+        stores.spark.conf.unset("spark.sql.streaming.numRecentProgressUpdates")
+    batches = service.health.table.read().where("stream = 'ingest_driver_locations' AND completed")
+    assert sorted(rows_of(batches.select("batch_id"))) == [(number,) for number in range(6)]
+    assert batches.where("input_rows_per_second > 0").count() >= 4
+
+
 def test_large_backlog_is_ingested_in_portions_but_priced_as_a_whole(stores, inbox, monkeypatch):
     monkeypatch.setattr(topics, "PORTION_BYTES_PER_TASK", 1)
     for seconds in (900, 901, 0):
