@@ -34,7 +34,7 @@ def backfill(stores: Stores, feed: Feed, records: DataFrame, day: date | None =
     facts = stores.lake.table(feed.fact_table, feed.wide_schema)
     rejects = stores.lake.table(f"rejected_{feed.source}", f"{feed.wide_schema}, failed_rules STRING")
     loads = {facts: accepted(dated, feed), rejects: explained_rejects(dated, feed)}
-    reloaded = on_days(day) if day else None
+    reloaded = on_days(day) if day else facts.touched_by(dated)
     in_parallel(stores.spark, lambda table: table.replace(table.clustered(loads[table]), clear=reloaded), loads)
     return facts
 

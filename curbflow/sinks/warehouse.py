@@ -4,6 +4,7 @@ import os
 from collections.abc import Iterator, Mapping
 from contextlib import closing, contextmanager
 from dataclasses import dataclass, field
+from itertools import pairwise
 from threading import Lock
 from typing import Any, Protocol
 
@@ -117,17 +118,22 @@ class JdbcWarehouse:
         if not self._exists(name):
             return empty
         reader = self._spark.read.options(fetchsize=INSERT_ROWS, **self._database.options)
-        stored = reader.jdbc(self._database.url, name, predicates=self._shares(empty.schema))
+        stored = reader.jdbc(self._database.url, name, predicates=self._shares(name, empty.schema))
         return stored.select(*(stored[column.name].cast(column.dataType) for column in empty.schema))
 
-    def _shares(self, schema: StructType) -> list[str] | None:
-        """Conditions that deal a table's rows to the connections, by its first whole-number column."""
+    def _shares(self, name: str, schema: StructType) -> list[str] | None:
+        """Conditions that deal a table's rows to the connections, by ranges of its first whole-number column."""
         numbers = [column.name for column in schema if isinstance(column.dataType, IntegralType)]
         if not numbers:
             return None
         with self._transaction() as connection:
             number = _quoted(connection, numbers[0])
-        return [f"ABS(MOD(COALESCE({number}, 0), {MAX_CONNECTIONS})) = {share}" for share in range(MAX_CONNECTIONS)]
+            ends = _execute(connection, f"SELECT MIN({number}), MAX({number}) FROM {name}")
+            ends.next()
+            least, greatest = ends.getLong(1), ends.getLong(2)
+        cuts = [least + (greatest - least) * share // MAX_CONNECTIONS for share in range(1, MAX_CONNECTIONS)]
+        between = [f"{number} >= {low} AND {number} < {high}" for low, high in pairwise(cuts)]
+        return [f"({number} < {cuts[0]} OR {number} IS NULL)", *between, f"{number} >= {cuts[-1]}"]
 
     def _insert(self, rows: DataFrame, name: str) -> None:
         writer = rows.write.format("jdbc").options(**self._database.options)

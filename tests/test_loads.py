@@ -1,5 +1,6 @@
 """Loading jobs can be repeated, change only what they should, and leave the tables that they promise."""
 
+import logging
 from datetime import date
 from pathlib import Path
 
@@ -35,6 +36,20 @@ def test_backfill_of_one_day_replaces_that_day_alone(spark, stores):
     assert rows_of(rejects.read()) == []
 
 
+def test_backfill_of_a_corrected_archive_leaves_no_stale_facts_or_rejects(spark, stores):
+    loads.backfill(stores, RIDES, archived(spark, RIDES, [ride(0), ride(DAY, user_id=None), ride(2 * DAY)]))
+    facts = loads.backfill(stores, RIDES, archived(spark, RIDES, [ride(0, ride_id=None), ride(DAY)]))
+    rejects = stores.lake.table("rejected_ride_events", f"{RIDES.wide_schema}, failed_rules STRING")
+    assert sorted(rows_of(facts.read().select("day"))) == [(10,), (11,)]
+    assert rows_of(rejects.read().select("day", "failed_rules")) == [(9, "ride_id")]
+
+
+def test_published_prices_are_sent_twice_and_stored_once(spark, tmp_path, caplog):
+    with caplog.at_level(logging.INFO, "curbflow"):
+        assert pricing.surge_database_publish(spark, write_tables(tmp_path, [ride(0), ride(500)])).count() == 2
+    assert [message.split(" added ")[1][0] for message in caplog.messages if " added " in message] == ["2", "0"]
+
+
 def test_stream_backfill_and_compaction_share_one_lake(spark, stores, inbox):
     ingest = Ingest(stores, RIDES)
     for ride_id in (1, 2):
