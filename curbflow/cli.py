@@ -40,7 +40,7 @@ def _run_job(options: argparse.Namespace) -> None:
     if options.out_dir and not catalog.stores_output(job):
         raise SystemExit(f"{options.job} keeps no tables of its own; use --save to keep its result.")
     folders = [options.data_dir, options.out_dir] if options.out_dir else [options.data_dir]
-    result = job(open_session(options.master), *folders)
+    result = job(open_session(options.master, dict(options.conf)), *folders)
     if options.save:
         result.write.parquet(options.save)
     else:
@@ -84,7 +84,7 @@ def _audit(options: argparse.Namespace) -> None:
 
 
 def _stores(options: argparse.Namespace) -> Stores:
-    return Stores.open(open_session(options.master), options.out_dir)
+    return Stores.open(open_session(options.master, dict(options.conf)), options.out_dir)
 
 
 def _key_and_value(text: str) -> tuple[str, str]:
@@ -97,6 +97,14 @@ def _key_and_value(text: str) -> tuple[str, str]:
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="curbflow", description="Ride-hailing analytics on Spark.")
     parser.add_argument("--master", help="the Spark master, unless spark-submit names it")
+    parser.add_argument(
+        "--conf",
+        type=_key_and_value,
+        action="append",
+        default=[],
+        metavar="KEY=VALUE",
+        help="a Spark setting, such as spark.jars.packages for a connector or spark.checkpoint.dir",
+    )
     parser.add_argument("--log-file", help="also write the log to this file")
     commands = parser.add_subparsers(required=True)
 

@@ -50,3 +50,8 @@ def test_all_streams_run_side_by_side_and_their_stores_can_be_tidied(spark, inbo
 
     main(["audit", "--out-dir", out_dir])
     assert "|fact_rides|2|4|0|2|" in capsys.readouterr().out.replace(" ", "")
+
+
+def test_settings_reach_the_session(spark, tmp_path):
+    main(["--conf", "spark.curbflow.note=a=b", "run", "dash_total_rides", write_tables(tmp_path)])
+    assert spark.conf.get("spark.curbflow.note") == "a=b"
