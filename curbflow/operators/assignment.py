@@ -9,6 +9,8 @@ learns its *best case*. From there:
 * A ride and a driver who are each other's best case are a pair of the result.
 * The drivers with the shortest best cases, solved as one chunk, get their true rides up to the first
   distance at which another driver could step in.
+* A crowd on one spot is served in the order of its ids, by the other side in the order of distance, as far as
+  nobody else could be as near to those. However large the crowd, that is one join by rank.
 * Short pairs do not depend on longer ones, so a dense window is worked off in steps of growing reach.
 """
 
@@ -17,11 +19,11 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from curbflow.functions.clock import slot_start
-from curbflow.functions.geo import whole_metres
+from curbflow.functions.geo import distance_km, whole_metres
 from curbflow.functions.grid import CELL, cell_columns
 from curbflow.operators import solvers
 from curbflow.operators.joins import Lookup
@@ -38,6 +40,8 @@ _PAIR = ["window_start", "message_id", "driver_id", "distance_m"]
 _PAIR_ORDER = ["distance_m", "message_id", "driver_id"]
 _OUTCOME = ["message_id", "ride_id", "window_start", "driver_id", "distance_m"]
 _TILE = ["window_start", *CELL]
+_CROWD = ["window_start", "crowd"]
+_CROWDS_PER_PASS = 4
 _CHUNK = ["window_start", "chunk"]
 # A tile is a little over twice the reach wide, so a point is in reach of four tiles at most.
 _TILE_DEGREES_PER_METRE = 2e-5
@@ -146,13 +150,19 @@ class _Shrinker:
         return max(self.limit // 5, 1)
 
     def pairs(self, points: DataFrame) -> DataFrame:
-        """Set aside hopeless rides, then hopeless drivers and sure pairs, in turn until all windows fit."""
-        found, best_for_rides = [], None
+        """Serve crowds, set aside hopeless rides, then hopeless drivers and sure pairs, until all windows fit."""
+        found, best_for_rides, crowds_served = [], None, False
         while True:
             small, large = _split_by_size(points, self.limit)
             found.append(_solve(small, ["window_start"], self.reach).where(F.isnotnull("driver_id")).select(*_PAIR))
             if large is None:
                 return reduce(DataFrame.unionByName, found)
+            if not crowds_served:
+                crowds_served = True
+                if (pairs := self._crowd_pairs(large)) is not None:
+                    found.append(pairs)
+                    points = _without(large, pairs)
+                    continue
             rides, drivers = large.where(F.col("is_ride")), large.where(~F.col("is_ride"))
             if best_for_rides is None:
                 best_for_rides = self._best_cases(rides, drivers, other_side=DRIVERS)
@@ -162,7 +172,38 @@ class _Shrinker:
             mutual = best_for_drivers.select(*_PAIR).join(best_for_rides, _PAIR, "left_semi")
             found.append(materialize(mutual.unionByName(self._front_pairs(best_for_drivers, rides)).distinct()))
             points = _without(rides.unionByName(_points(best_for_drivers, DRIVERS)), found[-1])
-            best_for_rides = None
+            best_for_rides, crowds_served = None, False
+
+    def _crowd_pairs(self, points: DataFrame) -> DataFrame | None:
+        """The sure pairs of each window's largest crowds, if any spot holds more of one side than a chunk."""
+        spot = F.struct("is_ride", "lat", "long")
+        sizes = points.groupBy("window_start", spot.alias("spot")).count().where(F.col("count") > self.chunk_size)
+        number = F.row_number().over(Window.partitionBy("window_start").orderBy(F.desc("count"), "spot"))
+        crowds = Lookup(sizes.withColumn("crowd", number).where(F.col("crowd") <= _CROWDS_PER_PASS), ["window_start"])
+        if not crowds.size:
+            return None
+
+        ends = "lat", "long", "spot.lat", "spot.long"
+        metres, opposite, inside = 1000 * distance_km(*ends), F.expr("is_ride != spot.is_ride"), spot == F.col("spot")
+        around = crowds.joined_to(points).withColumn("distance_m", whole_metres(*ends))
+        gap = F.min(F.when(~opposite & ~inside, metres)).alias("gap")
+        around = Lookup(around.groupBy(*_CROWD).agg(gap), _CROWD).joined_to(around)
+        # The crowd's nearest rival is no nearer to anyone than the gap less their own distance from the crowd.
+        could_tie = F.col("gap") - metres < F.col("distance_m") + 0.501
+        contested = F.least(F.min(F.when(opposite & could_tie, F.col("distance_m"))), F.lit(self.reach + 1))
+        around = Lookup(around.groupBy(*_CROWD).agg(contested.alias("contested")), _CROWD).joined_to(around)
+        queuing = around.where(inside | opposite & (F.col("distance_m") < F.col("contested")))
+        queuing = materialize_measured(queuing.select(*_CROWD, "is_ride", "id", "distance_m"))
+        pairs = (
+            with_row_number(queuing, "place", ["distance_m", "id"], [*_CROWD, "is_ride"])
+            .groupBy(*_CROWD, "place")
+            .agg(
+                F.max(F.when(F.col("is_ride"), F.col("id"))).alias("message_id"),
+                F.max(F.when(~F.col("is_ride"), F.col("id"))).alias("driver_id"),
+                F.max("distance_m").alias("distance_m"),
+            )
+        )
+        return materialize_measured(pairs.dropna().select(*_PAIR).distinct())
 
     def _best_cases(self, side: DataFrame, others: DataFrame, other_side: Feed) -> DataFrame:
         """The pair that each point of a side gets when only its own chunk of its map tile competes."""

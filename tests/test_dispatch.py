@@ -12,7 +12,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from curbflow.operators import joins, nearest, solvers
+from curbflow.operators import assignment, joins, nearest, solvers
 from curbflow.operators.assignment import assign_drivers
 from curbflow.operators.nearest import nearest_drivers
 from curbflow.operators.parsing import timed
@@ -81,6 +81,24 @@ def test_assignment_is_the_same_when_a_window_exceeds_a_task(spark, tmp_path, ca
     assert max(map(int, digits), default=0) < 100
 
 
+@pytest.mark.parametrize("crowded, size", [(FEEDS, 150), (FEEDS, 600), ([RIDES], 400), ([DRIVERS], 400)])
+def test_a_crowd_on_one_spot_takes_no_more_passes_as_it_grows(spark, tmp_path, crowded, size):
+    chance = random.Random(0)
+
+    def placed(record: dict, feed, number: int) -> dict:
+        if feed in crowded and number >= 5:
+            return record
+        return record | dict(zip((feed.lat, feed.long), spot(chance, "town" if number < 5 else "crowd")))
+
+    rides = [placed(ride(ride_id=number), RIDES, number) for number in range(size)]
+    reports = [placed(report(driver_id=size - number), DRIVERS, number) for number in range(size + 10)]
+    data_dir, shrinker = write_tables(tmp_path, rides, reports), assignment._Shrinker
+    with patch.object(shrinker, "_front_pairs", autospec=True, side_effect=shrinker._front_pairs) as passes:
+        assigned = assign_drivers(*(usable_records(spark, data_dir, feed) for feed in FEEDS), limit=100)
+    assert_same_rows(rows_of(assigned), greedy_pairs(data_dir))
+    assert passes.call_count <= 1
+
+
 def test_nearest_driver_is_the_same_when_offers_are_too_many_to_broadcast(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(joins, "BROADCAST_ROWS", 100)
     monkeypatch.setattr(joins, "HOT_KEYS", 3)
