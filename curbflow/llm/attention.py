@@ -24,7 +24,7 @@ Weights = dict[str, np.ndarray]
 # No power of two, at which the rows of an array would compete for the same lines of the cache.
 _WINDOWS_PER_BATCH = 2000
 # Logits are held within this bound, which keeps every exponential finite and above zero.
-_LOGIT_BOUND = 60
+_LOGIT_BOUND = 40
 # By how much the bits of a 32-bit float grow when it is multiplied by e, and the bits of 1.0.
 _BITS_PER_NAT, _ONE = (1 << 23) / math.log(2), 127 << 23
 
@@ -74,6 +74,22 @@ class _Activations(NamedTuple):
     states: np.ndarray
 
 
+class _Choice(NamedTuple):
+    """For the ``own`` targets of one class: the ``odds`` of every class and then of its ``members``, a row each.
+
+    A probability is prior times odds times scale. ``wanted`` is where the targets are among the flattened odds.
+    """
+
+    number: int
+    members: slice
+    own: slice
+    outputs: np.ndarray
+    odds: np.ndarray
+    class_scale: np.ndarray
+    symbol_scale: np.ndarray
+    wanted: np.ndarray
+
+
 class AttentionModel:
     """A model for subwords that occur ``counts`` times in the corpus."""
 
@@ -94,6 +110,7 @@ class AttentionModel:
         self._class_of = (np.cumsum(opens_class) - 1).astype(np.min_scalar_type(shape.classes))
         self._members = [slice(*ends) for ends in pairwise([*np.flatnonzero(opens_class).tolist(), len(mass)])]
         class_mass = np.bincount(self._class_of, mass)
+        self._prior = mass / mass.sum()
         self._class_prior = (class_mass / mass.sum()).astype(np.float32)
         self._symbol_prior = (mass / class_mass[self._class_of]).astype(np.float32)
         self._future = ~np.tri(shape.window, dtype=bool)[shape.overlap :]
@@ -213,61 +230,46 @@ class AttentionModel:
         states = mixed + weights["contract"].T @ inner
         return _Activations(embedded, current, queries, attention, scale, context, mixed, inner, states)
 
-    def _output_steps(
-        self, weights: Weights, states: np.ndarray, windows: Windows
-    ) -> Iterator[tuple[str, slice, slice, "_Softmax"]]:
-        """The softmax over classes and then each class's own, with its weight's name and rows, and its targets."""
-        targets, columns = windows.targets, np.arange(len(windows.targets))
-        classes = self._class_of.take(targets).astype(np.intp)
-        states = states.take(windows.order[: len(targets)], axis=1)
-        step = _Softmax(weights["classes"], self._class_prior, states, classes, columns)
-        yield "classes", slice(None), slice(len(targets)), step
-        bounds = np.searchsorted(classes, np.arange(len(self._members) + 1)).tolist()
-        for members, own in zip(self._members, starmap(slice, pairwise(bounds))):
-            outputs, prior = weights["symbols"][members], self._symbol_prior[members]
-            step = _Softmax(outputs, prior, states[:, own], targets[own] - members.start, columns)
-            yield "symbols", members, own, step
+    def _choices(self, weights: Weights, states: np.ndarray, windows: Windows) -> Iterator[_Choice]:
+        """Class by class, both softmax steps for its targets. The states must be in the targets' order."""
+        columns, classes = np.arange(len(windows.targets)), len(self._members)
+        bounds = np.searchsorted(self._class_of.take(windows.targets), np.arange(classes + 1)).tolist()
+        for number, (members, own) in enumerate(zip(self._members, starmap(slice, pairwise(bounds)))):
+            outputs = np.concatenate([weights["classes"], weights["symbols"][members]])
+            odds = _exponentiate(outputs * _BITS_PER_NAT @ states[:, own])
+            class_scale = 1 / (self._class_prior @ odds[:classes])
+            symbol_scale = 1 / (self._symbol_prior[members] @ odds[classes:])
+            wanted = (windows.targets[own] + (classes - members.start)) * odds.shape[1] + columns[: odds.shape[1]]
+            yield _Choice(number, members, own, outputs, odds, class_scale, symbol_scale, wanted)
 
     def _chances(self, windows: Windows) -> np.ndarray:
         """The probability of each target."""
-        states, chances = self._attend(self.weights, windows.inputs).states, np.ones(len(windows.targets))
-        for *_, own, step in self._output_steps(self.weights, states, windows):
-            chances[own] *= step.chances()
+        states = self._attend(self.weights, windows.inputs).states.take(windows.order, axis=1)
+        chances = self._prior.take(windows.targets)
+        for choice in self._choices(self.weights, states, windows):
+            chances[choice.own] *= choice.odds[choice.number] * choice.class_scale
+            chances[choice.own] *= choice.odds.take(choice.wanted) * choice.symbol_scale
         return chances
 
     def _output_gradients(self, weights: Weights, states: np.ndarray, windows: Windows) -> tuple[Weights, np.ndarray]:
         gradients = {name: np.zeros_like(weights[name]) for name in ("classes", "symbols")}
-        d_states, back = np.zeros_like(states), np.empty_like(windows.order)
-        for name, rows, own, step in self._output_steps(weights, states, windows):
-            gradients[name][rows], d_own = step.gradients()
-            d_states[:, own] += d_own
+        states, classes = states.take(windows.order, axis=1), len(self._members)
+        certainties = 1 / self._symbol_prior.take(windows.targets)
+        for choice in self._choices(weights, states, windows):
+            errors, prior = choice.odds, np.concatenate([self._class_prior, self._symbol_prior[choice.members]])
+            errors[:classes] *= choice.class_scale
+            errors[classes:] *= choice.symbol_scale
+            errors[choice.number] -= 1 / prior[choice.number]
+            np.subtract.at(errors.ravel(), choice.wanted, certainties[choice.own])
+            d_outputs = (states[:, choice.own] @ errors.T * prior).T
+            gradients["classes"] += d_outputs[:classes]
+            gradients["symbols"][choice.members] = d_outputs[classes:]
+            # These states are done with, and give their place to their gradients.
+            states[:, choice.own] = choice.outputs.T * prior @ errors
+        states[:, len(windows.targets) :] = 0
+        back = np.empty_like(windows.order)
         back[windows.order] = np.arange(len(back))
-        return gradients, d_states.take(back, axis=1)
-
-
-class _Softmax:
-    """Probabilities in proportion to ``prior * exp(outputs @ state)``, of which one per state is wanted.
-
-    ``columns`` counts from 0 at least as far as there are states.
-    """
-
-    def __init__(
-        self, outputs: np.ndarray, prior: np.ndarray, states: np.ndarray, targets: np.ndarray, columns: np.ndarray
-    ):
-        self._outputs, self._prior, self._states = outputs, prior[:, None], states
-        self._odds = _exponentiate(outputs * _BITS_PER_NAT @ states)
-        self._totals = prior @ self._odds
-        self._wanted = targets * len(targets) + columns[: len(targets)]
-        self._wanted_prior = prior.take(targets)
-
-    def chances(self) -> np.ndarray:
-        return self._wanted_prior * self._odds.take(self._wanted) / self._totals.astype(np.float64)
-
-    def gradients(self) -> tuple[np.ndarray, np.ndarray]:
-        """Of the negative log-likelihood, by the outputs and by the states. This uses the softmax up."""
-        errors, scale = self._odds, 1 / self._totals
-        np.subtract.at(errors.ravel(), self._wanted, self._totals / self._wanted_prior)
-        return self._prior * (errors @ (self._states * scale).T), (self._prior * self._outputs).T @ errors * scale
+        return gradients, states.take(back, axis=1)
 
 
 def _against_each(queries: np.ndarray, keys: np.ndarray) -> np.ndarray:

@@ -20,10 +20,11 @@ from pyspark.sql import functions as F
 
 from curbflow.llm.arrays import Ragged
 from curbflow.llm.attention import Architecture, AttentionModel, Weights
-from curbflow.llm.frames import draw, shard_count, stored, text_of
+from curbflow.llm.frames import digest, shard_count, stored, text_of
 from curbflow.llm.merges import Merges
 from curbflow.llm.shingles import Words, hash_strings, split_words
 from curbflow.llm.tasks import annotate, per_task, share, slabs
+from curbflow.operators.joins import Lookup
 
 # At most so many of the commonest words, each at most so long, are broadcast. All others are joined.
 COMMON_WORDS = 750_000
@@ -118,25 +119,28 @@ def fit_language_model(
 ) -> LanguageModel:
     """Learn from the whole ``text`` of every row, or of those that ``training`` marks.
 
-    The texts are dealt into shards by a hash of ``doc_id`` and text. The network trains on the first shard; from
-    there a replica trains on each other shard, and their weights are averaged. The common start keeps the replicas
-    close enough for that. Null is the empty text, repeated rows count again, and without rows the model is uniform.
+    Word counts take every row. The network takes every distinct text, so that a flood of copies cannot dominate
+    it. The texts are dealt into shards by their hash. The network trains on the first shard; from there a replica
+    trains on each other shard, and their weights are averaged. The common start keeps the replicas close enough
+    for that. Null is the empty text, and without rows the model is uniform.
     """
     texts = docs.select(
         "doc_id", text_of("text").alias("text"), F.lit(True if training is None else training).alias("learn")
     )
     counts, shared_merges = count_words(texts.where("learn")), share(docs.sparkSession, merges)
-    subword_counts = np.append(_count_subwords(counts.table, shared_merges, len(merges.lengths)), counts.texts)
 
     def cut(words: pa.Array) -> list[pa.Array]:
         return [shared_merges.value.merge_words(Ragged.of_bytes(words)).to_arrow()]
 
     common = annotate(counts.table.where(counts.is_common), cut, "subwords ARRAY<INT>", "word")
     lexicon = share(docs.sparkSession, Lexicon(common.toArrow(), merges))
-    corpus, network = _encode(texts, lexicon), AttentionModel(subword_counts, shape)
+    corpus = _encode(texts, lexicon)
+    lessons = _one_per_text(corpus.where("learn"))
+    subword_counts = _count_subwords(lessons, len(merges.lengths) + 1)
+    network = AttentionModel(subword_counts, shape)
 
     shards = min(shard_count(subword_counts.sum(), TOKENS_PER_REPLICA), MAX_REPLICAS)
-    dealt = corpus.where("learn").withColumn("shard", F.pmod(F.hash("doc_id", "subwords"), F.lit(shards)))
+    dealt = lessons.withColumn("shard", F.pmod(F.hash("digest"), F.lit(shards)))
     network.weights = _train(dealt.where("shard = 0"), 1, network)
     if shards > 1:
         network.weights = _train(dealt.where("shard > 0"), shards - 1, network)
@@ -172,26 +176,37 @@ def _encode(texts: DataFrame, lexicon: Broadcast) -> DataFrame:
         return indexes.sizes, indexes.sizes - others.sizes, weights, other_words, packed, subwords.sizes
 
     schema = "words BIGINT, known BIGINT, weight DOUBLE, others ARRAY<STRING>, subwords BINARY, n_subwords BIGINT"
-    return stored(annotate(texts, read, schema, "text").drop("text").withColumn("row", F.monotonically_increasing_id()))
+    encoded = annotate(texts.withColumn("digest", digest("text")), read, schema, "text").drop("text")
+    return stored(encoded.withColumn("row", F.monotonically_increasing_id()))
 
 
-def _unpack(packed: pa.Array, network: AttentionModel) -> Ragged:
+def _one_per_text(encoded: DataFrame) -> DataFrame:
+    """One row of each group of copies. Only their digests are shuffled to find them."""
+    copies = encoded.groupBy("digest").agg(
+        F.min("row").alias("first"), F.max("row").alias("last")
+    ).where("first < last")
+    return Lookup(copies.drop("last"), ["digest"]).joined_to(encoded, "left").where("first IS NULL OR row = first")
+
+
+def _unpack(packed: pa.Array, id_type: np.dtype) -> Ragged:
     content = Ragged.of_bytes(packed)
-    return Ragged(content.values.view(network.id_type), content.offsets // network.id_type.itemsize)
+    return Ragged(content.values.view(id_type), content.offsets // id_type.itemsize)
 
 
 def _scores(encoded: DataFrame, counts: WordCounts, network: AttentionModel) -> DataFrame:
     @F.arrow_udf("double")
     def log10_probability(packed: pa.Array) -> pa.Array:
-        sums = [network.log_probabilities(_unpack(slab, network)).reduce(np.add) for slab in slabs(packed)]
+        sums = [network.log_probabilities(_unpack(slab, network.id_type)).reduce(np.add) for slab in slabs(packed)]
         return pa.array(np.concatenate(sums) / math.log(10))
 
-    scored = encoded.withColumn("score", log10_probability.asNondeterministic()("subwords"))
-    rare = encoded.select("row", F.explode("others").alias("word")).join(counts.table.where(~counts.is_common), "word")
+    texts = _one_per_text(encoded)
+    scored = texts.select("row", "digest", log10_probability.asNondeterministic()("subwords").alias("score"))
+    rare = texts.select("row", F.explode("others").alias("word")).join(counts.table.where(~counts.is_common), "word")
     sums = F.count("*").alias("rare_known"), F.sum(F.log10(F.col("count") + 1)).alias("rare_weight")
+    scored = stored(scored.join(rare.groupBy("row").agg(*sums), "row", "left").drop("row"))
     n_tokens = F.col("words") + 1
     weight = F.col("weight") + F.zeroifnull("rare_weight") + math.log10(counts.texts + 1)
-    return scored.join(rare.groupBy("row").agg(*sums), "row", "left").select(
+    return encoded.join(scored, "digest").select(
         "doc_id",
         n_tokens.alias("n_tokens"),
         (F.col("known") + F.zeroifnull("rare_known") + int(counts.texts > 0)).alias("n_known"),
@@ -222,15 +237,15 @@ def _tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({"word": words.distinct, "count": np.bincount(words.indexes.values)})
 
 
-def _count_subwords(words: DataFrame, merges: Broadcast, size: int) -> np.ndarray:
+def _count_subwords(encoded: DataFrame, size: int) -> np.ndarray:
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals = np.zeros(size, np.int64)
         for batch in batches:
-            tokens = merges.value.merge_words(Ragged.of_bytes(batch["word"]))
-            np.add.at(totals, tokens.values, np.repeat(batch["count"].to_numpy(), tokens.sizes))
+            totals += np.bincount(_unpack(batch["subwords"], np.min_scalar_type(size - 1)).values, minlength=size)
         yield pa.record_batch({"token": np.flatnonzero(totals), "count": totals[totals > 0]})
 
-    found = per_task(words, tally, "token BIGINT, count BIGINT").groupBy("token").agg(F.sum("count")).toArrow()
+    tallies = per_task(encoded.select("subwords"), tally, "token BIGINT, count BIGINT")
+    found = tallies.groupBy("token").agg(F.sum("count")).toArrow()
     counts = np.zeros(size, np.int64)
     counts[found[0].to_numpy()] = found[1].to_numpy()
     return counts
@@ -239,7 +254,7 @@ def _count_subwords(words: DataFrame, merges: Broadcast, size: int) -> np.ndarra
 def _train(texts: DataFrame, replicas: int, network: AttentionModel) -> Weights:
     """The average of the replicas' weights, each counted by its tokens. A replica streams through its shard."""
     shards = texts.repartitionById(replicas, "shard").sortWithinPartitions(
-        draw("doc_id", "subwords")
+        "digest.high"
     ).select("subwords")
     trained = per_task(shards, partial(_train_replica, network), "name STRING, tokens BIGINT, values ARRAY<FLOAT>")
     cells = trained.where("tokens > 0").selectExpr("name", "tokens", "posexplode(values) AS (place, value)")
@@ -254,7 +269,7 @@ def _train(texts: DataFrame, replicas: int, network: AttentionModel) -> Weights:
 
 
 def _train_replica(network: AttentionModel, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    corpus = (_unpack(slab, network) for batch in batches for slab in slabs(batch["subwords"]))
+    corpus = (_unpack(slab, network.id_type) for batch in batches for slab in slabs(batch["subwords"]))
     weights, tokens = network.trained(corpus)
     values = Ragged.of_rows([value.ravel() for value in weights.values()], np.float32).to_arrow()
     yield pa.record_batch({"name": list(weights), "tokens": [tokens] * len(weights), "values": values})
