@@ -104,3 +104,17 @@ def document_unique_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def page_articles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of every web page."""
     return extract_main_text(read_table(spark, data_dir, "pages"))
+
+
+JOBS = (
+    page_articles,
+    document_languages,
+    document_quality,
+    document_secrets,
+    document_unique_lines,
+    document_components,
+    document_contamination,
+    document_likelihoods,
+    document_token_digests,
+    embedding_neighbours,
+)
