@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from curbflow.operators import tracks, trips
+from curbflow.operators.waits import wait_curves
 from curbflow.plans.inputs import usable_records
 from curbflow.sinks.parquet import publish
 from curbflow.sources.feeds import DRIVERS
@@ -67,3 +68,11 @@ def zone_travel_times(spark: SparkSession, data_dir: str) -> DataFrame:
     with the fewest links counts. Unreachable zones have no row.
     """
     return trips.quickest_paths(trip_zone_flows(spark, data_dir))
+
+
+def zone_driver_wait_curves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per zone, the share of free drivers who are still waiting for a trip after each number of minutes.
+
+    A wait that ends in a sign-off or in silence counts for as long as it was seen, as the Kaplan-Meier estimate has it.
+    """
+    return wait_curves(usable_records(spark, data_dir, DRIVERS))

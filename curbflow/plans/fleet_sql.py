@@ -1,6 +1,6 @@
 """The results of the fleet jobs in DuckDB SQL."""
 
-from curbflow.plans.inputs_sql import km, seconds, slot, tracks
+from curbflow.plans.inputs_sql import km, seconds, slot, tracks, zoned
 
 _IN_TIME = "(PARTITION BY driver_id ORDER BY event_time)"
 
@@ -79,3 +79,27 @@ TRAVEL_TIMES = f"""
     SELECT a AS start_zone_id, b AS end_zone_id, cost // 1000 AS travel_seconds, (cost % 1000)::INT AS link_count,
         direct_seconds
     FROM paths LEFT JOIN links USING (a, b)"""
+
+WAIT_CURVES = f"""
+    WITH steps AS (
+        SELECT *,
+            coalesce(lag(status) OVER w = 'available' AND {seconds("lag(event_time) OVER w", "event_time")} <= 300,
+                false) AS continued,
+            if(lead(status) OVER w = 'on_trip' AND {seconds("event_time", "lead(event_time) OVER w")} <= 300,
+                lead(event_time) OVER w, NULL) AS hired_at
+        FROM {zoned(tracks(), "driver")} WINDOW w AS (PARTITION BY driver_id ORDER BY event_time)),
+    numbered AS (
+        SELECT *, count_if(NOT continued) OVER (PARTITION BY driver_id ORDER BY event_time) AS wait
+        FROM steps WHERE status = 'available'),
+    waits AS (
+        SELECT arg_min(zone_id, event_time) AS zone_id, max(hired_at) IS NOT NULL AS hired,
+            ceil({seconds("min(event_time)", "coalesce(max(hired_at), max(event_time))")} / 60)::BIGINT AS wait_minutes
+        FROM numbered GROUP BY driver_id, wait),
+    lengths AS (
+        SELECT zone_id, wait_minutes,
+            (sum(count(*)) OVER (PARTITION BY zone_id ORDER BY wait_minutes DESC))::BIGINT AS waits_at_risk,
+            count(*) FILTER (hired) AS hired_waits, count(*) FILTER (NOT hired) AS censored_waits
+        FROM waits GROUP BY zone_id, wait_minutes)
+    SELECT *,
+        product(1 - hired_waits / waits_at_risk) OVER (PARTITION BY zone_id ORDER BY wait_minutes) AS still_waiting
+    FROM lengths"""

@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 from curbflow.functions.clock import utc_date
 from curbflow.functions.grid import CELL, zone_at, zone_columns
 from curbflow.operators import dead_letters
+from curbflow.operators.expectations import check_loads
+from curbflow.operators.joins import Lookup
 from curbflow.operators.merging import RIDE_KEY, ride_changes
 from curbflow.operators.validation import accepted, explained_rejects
 from curbflow.operators.zones import with_cell
@@ -62,6 +64,36 @@ def lake_backfill(spark: SparkSession, data_dir: str, out_dir: str | None = None
     return reduce(DataFrame.unionByName, in_parallel(spark, rebuild, FEEDS))
 
 
+def gate_loads(stores: Stores, feed: Feed, records: DataFrame) -> DataFrame:
+    """Publish the days that pass their checks and hold the others in ``held_<source>``. Returns the checks."""
+    dated = with_day_columns(records, "received_at").withColumn("load_date", utc_date("received_at"))
+    checks = materialize(check_loads(dated, feed))
+    history = stores.table(f"checks_{feed.source}", checks.schema, ["load_date"])
+    history.replace(history.clustered(checks))
+    verdicts = Lookup(checks.groupBy("load_date").agg(F.bool_and("passed").alias("passed")), ["load_date"])
+    passing, failing = (verdicts.joined_to(dated).where(F.col("passed") == outcome) for outcome in (True, False))
+
+    facts = stores.lake.table(feed.fact_table, feed.wide_schema)
+    rejects = stores.lake.table(f"rejected_{feed.source}", f"{feed.wide_schema}, failed_rules STRING")
+    held = stores.lake.table(f"held_{feed.source}", f"message_id BIGINT, {feed.wide_schema}, received_at TIMESTAMP")
+    passing, reloaded = passing.select(*feed.fields, *DAY_COLUMNS), facts.touched_by(dated)
+    loads = {facts: accepted(passing, feed), rejects: explained_rejects(passing, feed)}
+    loads[held] = failing.select(*records.columns, *DAY_COLUMNS)
+    in_parallel(stores.spark, lambda table: table.replace(table.clustered(loads[table]), clear=reloaded), loads)
+
+    published = facts.read().groupBy(F.make_date(*DAY_COLUMNS).alias("load_date")).count()
+    return checks.join(published, "load_date", "left").withColumn("published_rows", F.zeroifnull("count")).drop("count")
+
+
+def daily_quality_gate(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Check each archive's days against seven expectations, publish those that pass all, and hold back the others.
+
+    A check tolerates five percent of failing rows. The result lists every check with the day's published rows.
+    """
+    stores = Stores.open(spark, out_dir)
+    return per_feed(lambda feed: gate_loads(stores, feed, read_archive(spark, data_dir, feed)))
+
+
 def compact_facts(stores: Stores, feed: Feed, before: date = date.max) -> DataFrame:
     """Merge the small files of a feed's lake folder; return rows, senders and files before and after per day."""
     table = stores.lake.table(feed.fact_table, feed.wide_schema)

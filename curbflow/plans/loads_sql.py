@@ -2,10 +2,15 @@
 
 from curbflow.plans.inputs_sql import (
     ALL_FIELDS,
+    DRIVER_ARCHIVE,
+    DRIVER_RULES,
     REPORT_IS_VALID,
+    RIDE_ARCHIVE,
     RIDE_FIELDS,
     RIDE_IS_VALID,
     RIDE_MESSAGES,
+    RIDE_RULES,
+    timed,
     valid_reports,
     valid_rides,
     zoned,
@@ -51,3 +56,24 @@ REPAIRED_DEAD_LETTERS = f"""
         )
         FROM (SELECT DISTINCT source, epoch_id, {ALL_FIELDS} FROM dead_letter_queue)
     )"""
+
+
+def _load_checks(source: str, archive: str, rules: tuple[str, ...]) -> str:
+    broken = ", ".join(f"count(*) FILTER (NOT coalesce({rule}, false)) AS {rule.split()[0]}" for rule in rules)
+    return f"""
+    SELECT '{source}' AS source, load_date, check_name, row_count, failed_rows, 20 * failed_rows <= row_count AS passed,
+        if(bool_and(passed) OVER (PARTITION BY load_date), valid_rows, 0) AS published_rows
+    FROM (
+        UNPIVOT (
+            SELECT received_at::DATE AS load_date, count(*) AS row_count,
+                count(*) FILTER ({" AND ".join(rules)}) AS valid_rows, {broken},
+                count(*) - count(event_time) AS "timestamp",
+                count(*) FILTER (received_at > event_time + INTERVAL 30 SECONDS) AS on_time,
+                count(*) - count(DISTINCT message_id) AS "unique"
+            FROM {timed(archive, keep_unreadable=True)} GROUP BY 1)
+        ON COLUMNS(* EXCLUDE (load_date, row_count, valid_rows)) INTO NAME check_name VALUE failed_rows)"""
+
+
+LOAD_CHECKS = f"""
+    {_load_checks("ride_events", RIDE_ARCHIVE, RIDE_RULES)}
+    UNION ALL {_load_checks("driver_events", DRIVER_ARCHIVE, DRIVER_RULES)}"""

@@ -50,6 +50,14 @@ def test_published_prices_are_sent_twice_and_stored_once(spark, tmp_path, caplog
     assert [message.split(" added ")[1][0] for message in caplog.messages if " added " in message] == ["2", "0"]
 
 
+def test_quality_gate_publishes_a_day_at_the_tolerance_and_holds_a_worse_one_whole(spark, stores):
+    rides = [ride(0)] * 19 + [ride(0, user_id=None)] + [ride(DAY)] * 18 + [ride(DAY, user_id=None)]
+    checks = loads.gate_loads(stores, RIDES, archived(spark, RIDES, rides)).where("check_name = 'user_id'")
+    assert sorted(rows_of(checks.select("passed", "published_rows"))) == [(False, 0), (True, 19)]
+    kept_apart = [stores.lake.read(f"{name}_ride_events", RIDES.wide_schema).count() for name in ("rejected", "held")]
+    assert kept_apart == [1, 19]
+
+
 def test_stream_backfill_and_compaction_share_one_lake(spark, stores, inbox):
     ingest = Ingest(stores, RIDES)
     for ride_id in (1, 2):
