@@ -5,8 +5,8 @@ one head, the query and key matrices act only as their product, as do the value
 is one weight. The output is a softmax in two steps, first over classes of similar frequency and then within the
 class (Goodman, 2001). Corpus frequencies are its bias, so the untrained model is the unigram model of the corpus.
 
-The windows of a batch lie along the last axis of every array, which gives numpy long loops. In subscripts, d is the
-width, q a scored position, k any position and b the window.
+A batch passes through the layers in tiles that stay in a core's cache, with one row per scored position. Only the
+output takes the whole batch at once, with one column per position, so that even rare classes give numpy long loops.
 """
 
 import math
@@ -23,10 +23,12 @@ Weights = dict[str, np.ndarray]
 
 # No power of two, at which the rows of an array would compete for the same lines of the cache.
 _WINDOWS_PER_BATCH = 2000
+_WINDOWS_PER_TILE = 400
 # Logits are held within this bound, which keeps every exponential finite and above zero.
 _LOGIT_BOUND = 40
-# By how much the bits of a 32-bit float grow when it is multiplied by e, and the bits of 1.0.
-_BITS_PER_NAT, _ONE = (1 << 23) / math.log(2), 127 << 23
+_BITS_PER_NAT = 1 / math.log(2)
+# Of a 32-bit float: the bits before its mantissa, and the exponent that stands for zero.
+_HEAD_BITS, _EXPONENT_BIAS = 9, 127
 
 
 @dataclass(frozen=True)
@@ -64,6 +66,7 @@ class Windows(NamedTuple):
 
 class _Activations(NamedTuple):
     embedded: np.ndarray
+    keys: np.ndarray
     current: np.ndarray
     queries: np.ndarray
     attention: np.ndarray
@@ -113,7 +116,7 @@ class AttentionModel:
         self._prior = mass / mass.sum()
         self._class_prior = (class_mass / mass.sum()).astype(np.float32)
         self._symbol_prior = (mass / class_mass[self._class_of]).astype(np.float32)
-        self._future = ~np.tri(shape.window, dtype=bool)[shape.overlap :]
+        self._visible = np.tri(shape.window, dtype=np.float32)[shape.overlap :]
 
         random, width = np.random.default_rng(seed), shape.width
         layout = {
@@ -173,62 +176,77 @@ class AttentionModel:
 
     def gradients(self, weights: Weights, windows: Windows) -> Weights:
         """The gradients of the batch's negative log-likelihood."""
-        seen = self._attend(weights, windows.inputs)
-        by_window, by_token = seen.queries.shape, seen.states.shape
-        gradients, d_states = self._output_gradients(weights, seen.states, windows)
-
-        d_inner = weights["contract"] @ d_states
-        d_inner *= seen.inner > 0
-        d_mixed = d_states + weights["expand"] @ d_inner
-        d_context = (weights["value"] @ d_mixed).reshape(by_window) * seen.scale
-
-        d_logits = _against_each(d_context, seen.embedded)
-        d_logits -= np.einsum("dqb,dqb->qb", d_context, seen.context)[:, None]
-        d_logits *= seen.attention
-        d_queries = _weighted_sums(d_logits, seen.embedded).reshape(by_token)
-        d_embedded = _spread_back(seen.attention, d_context) + _spread_back(d_logits, seen.queries)
-        d_embedded[:, self.shape.overlap :] += (d_mixed + weights["query"] @ d_queries).reshape(by_window)
-
-        d_tokens = np.zeros_like(weights["tokens"], order="F")
-        for column, values in zip(d_tokens.T, d_embedded):
-            np.add.at(column, windows.inputs.ravel(), values.ravel())
+        tiles = [self._attend(weights, inputs) for inputs in _tiles(windows.inputs)]
+        gradients, d_states = self._output_gradients(weights, _ordered_states(tiles, windows), windows)
+        d_tiles = _tiles(d_states.reshape(len(windows.inputs), -1))
+        by_tile, d_inputs = zip(*(self._back_propagate(weights, *tile) for tile in zip(tiles, d_tiles)))
+        d_embedded = np.concatenate(d_inputs)
         return gradients | {
-            "tokens": d_tokens,
-            "positions": np.einsum("dkb->kd", d_embedded),
-            "query": seen.current @ d_queries.T,
-            "value": seen.context.reshape(by_token) @ d_mixed.T,
-            "expand": seen.mixed @ d_inner.T,
-            "contract": seen.inner @ d_states.T,
+            "tokens": _sums_by_symbol(windows.inputs, d_embedded, len(weights["tokens"])),
+            "positions": d_embedded.sum(axis=0),
+            **{name: sum(tile[name] for tile in by_tile) for name in by_tile[0]},
         }
 
     def _windows(self, symbols: Ragged, owners: np.ndarray, starts: np.ndarray) -> Windows:
         """The windows that score from ``starts`` on. Before a text's first token they hold the start symbol."""
         lead = self.shape.overlap + 1
-        places = starts + np.arange(-lead, self.shape.stride)[:, None]
+        places = starts[:, None] + np.arange(-lead, self.shape.stride)
         sequence = symbols.values.take(places, mode="clip").astype(np.intp)
-        sequence[:lead][places[:lead] < symbols.offsets[owners]] = self._start
-        targets, outside = sequence[lead:].ravel(), (places[lead:] >= symbols.offsets[owners + 1]).ravel()
+        sequence[:, :lead][places[:, :lead] < symbols.offsets[owners, None]] = self._start
+        targets, places = sequence[:, lead:].ravel(), places[:, lead:].copy()
+        outside = (places >= symbols.offsets[owners + 1, None]).ravel()
         classes = self._class_of.take(targets)
         classes[outside] = len(self._members)
         order = np.argsort(classes, kind="stable")
         scored = order[: len(order) - np.count_nonzero(outside)]
-        return Windows(sequence[:-1], order, targets[scored], places[lead:].take(scored))
+        return Windows(sequence[:, :-1].copy(), order, targets.take(scored), places.take(scored))
 
     def _attend(self, weights: Weights, inputs: np.ndarray) -> _Activations:
-        width = self.shape.width
-        embedded = weights["tokens"].take(inputs, axis=0).transpose(2, 0, 1).copy()
-        embedded += weights["positions"].T[:, :, None]
-        current = embedded[:, self.shape.overlap :].reshape(width, -1)
-        queries = (weights["query"].T @ current).reshape(width, self.shape.stride, -1)
-        attention = _exponentiate(_against_each(queries * _BITS_PER_NAT, embedded))
-        attention[self._future] = 0
-        scale = 1 / attention.sum(axis=1)
-        context = _weighted_sums(attention, embedded) * scale
-        mixed = current + weights["value"].T @ context.reshape(width, -1)
-        inner = weights["expand"].T @ mixed
-        np.maximum(inner, np.zeros_like(inner[0]), out=inner)
-        states = mixed + weights["contract"].T @ inner
-        return _Activations(embedded, current, queries, attention, scale, context, mixed, inner, states)
+        width, window = self.shape.width, self.shape.window
+        embedded = weights["tokens"].take(inputs, axis=0)
+        embedded += weights["positions"]
+        keys = embedded.mT.copy()
+        current = embedded[:, self.shape.overlap :].reshape(-1, width)
+        queries = (current @ weights["query"]).reshape(len(inputs), -1, width)
+        attention = _exponentiate(queries * _BITS_PER_NAT @ keys)
+        attention *= self._visible
+        scale = 1 / _row_sums(attention.reshape(-1, window), width)
+        context = (attention @ embedded).reshape(-1, width)
+        context *= scale
+        mixed = context @ weights["value"]
+        mixed += current
+        inner = mixed @ weights["expand"]
+        by_window = inner.reshape(len(inputs), -1)
+        np.maximum(by_window, np.zeros_like(by_window[0]), out=by_window)
+        states = inner @ weights["contract"]
+        states += mixed
+        return _Activations(embedded, keys, current, queries, attention, scale, context, mixed, inner, states)
+
+    def _back_propagate(self, weights: Weights, seen: _Activations, d_states: np.ndarray) -> tuple[Weights, np.ndarray]:
+        """From the gradients of a tile's states to those of the layers' weights and of its embedded inputs."""
+        d_states = d_states.reshape(seen.states.shape)
+        d_inner = d_states @ weights["contract"].T.copy()
+        d_inner *= seen.inner > 0
+        d_mixed = d_inner @ weights["expand"].T.copy()
+        d_mixed += d_states
+        d_context = d_mixed @ weights["value"].T.copy()
+        d_context *= seen.scale
+
+        d_sums = d_context.reshape(seen.queries.shape)
+        d_logits = d_sums @ seen.keys
+        d_logits -= _row_sums(d_context * seen.context, self.shape.window).reshape(d_logits.shape)
+        d_logits *= seen.attention
+        d_queries = (d_logits @ seen.embedded).reshape(d_states.shape)
+        d_embedded = seen.attention.mT @ d_sums
+        d_embedded += d_logits.mT @ seen.queries
+        d_embedded[:, self.shape.overlap :] += (d_queries @ weights["query"].T.copy() + d_mixed).reshape(d_sums.shape)
+        gradients = {
+            "query": seen.current.T @ d_queries,
+            "value": seen.context.T @ d_mixed,
+            "expand": seen.mixed.T @ d_inner,
+            "contract": (d_states.T @ seen.inner).T,
+        }
+        return gradients, d_embedded
 
     def _choices(self, weights: Weights, states: np.ndarray, windows: Windows) -> Iterator[_Choice]:
         """Class by class, both softmax steps for its targets. The states must be in the targets' order."""
@@ -244,7 +262,7 @@ class AttentionModel:
 
     def _chances(self, windows: Windows) -> np.ndarray:
         """The probability of each target."""
-        states = self._attend(self.weights, windows.inputs).states.take(windows.order, axis=1)
+        states = _ordered_states((self._attend(self.weights, inputs) for inputs in _tiles(windows.inputs)), windows)
         chances = self._prior.take(windows.targets)
         for choice in self._choices(self.weights, states, windows):
             chances[choice.own] *= choice.odds[choice.number] * choice.class_scale
@@ -253,7 +271,7 @@ class AttentionModel:
 
     def _output_gradients(self, weights: Weights, states: np.ndarray, windows: Windows) -> tuple[Weights, np.ndarray]:
         gradients = {name: np.zeros_like(weights[name]) for name in ("classes", "symbols")}
-        states, classes = states.take(windows.order, axis=1), len(self._members)
+        classes = len(self._members)
         certainties = 1 / self._symbol_prior.take(windows.targets)
         for choice in self._choices(weights, states, windows):
             errors, prior = choice.odds, np.concatenate([self._class_prior, self._symbol_prior[choice.members]])
@@ -269,43 +287,43 @@ class AttentionModel:
         states[:, len(windows.targets) :] = 0
         back = np.empty_like(windows.order)
         back[windows.order] = np.arange(len(back))
-        return gradients, states.take(back, axis=1)
+        return gradients, np.stack(states, axis=1).take(back, axis=0)
+
+
+def _tiles(rows: np.ndarray) -> list[np.ndarray]:
+    return [rows[first : first + _WINDOWS_PER_TILE] for first in range(0, len(rows), _WINDOWS_PER_TILE)]
 
 
-def _against_each(queries: np.ndarray, keys: np.ndarray) -> np.ndarray:
-    """The product of each scored position with each position up to it. What the mask hides is left at zero."""
-    products = np.zeros((queries.shape[1], *keys.shape[1:]), keys.dtype)
-    for back in range(1, len(products) + 1):
-        visible = keys.shape[1] + 1 - back
-        np.einsum("db,dkb->kb", queries[:, -back], keys[:, :visible], out=products[-back, :visible])
-    return products
+def _ordered_states(tiles: Iterable[_Activations], windows: Windows) -> np.ndarray:
+    """The states of all tiles as columns, in the order of the targets."""
+    return np.concatenate([tile.states for tile in tiles]).take(windows.order, axis=0).T.copy()
 
 
-def _weighted_sums(attention: np.ndarray, values: np.ndarray) -> np.ndarray:
-    """For each scored position, the sum of the values up to it, weighted by its attention."""
-    sums = np.empty_like(values[:, : len(attention)])
-    for back in range(1, len(attention) + 1):
-        visible = values.shape[1] + 1 - back
-        np.einsum("kb,dkb->db", attention[-back, :visible], values[:, :visible], out=sums[:, -back])
-    return sums
+def _row_sums(rows: np.ndarray, copies: int) -> np.ndarray:
+    """Each row's sum in so many columns. On short rows, a product is much faster than summing and broadcasting."""
+    return rows @ np.ones((rows.shape[1], copies), rows.dtype)
 
 
-def _spread_back(attention: np.ndarray, sums: np.ndarray) -> np.ndarray:
-    """The transpose of ``_weighted_sums``."""
-    values = np.empty((len(sums), *attention.shape[1:]), sums.dtype)
-    for back in range(1, attention.shape[1] + 1):
-        np.einsum("qb,dqb->db", attention[-back:, -back], sums[:, -back:], out=values[:, -back])
-    return values
+def _sums_by_symbol(symbols: np.ndarray, vectors: np.ndarray, size: int) -> np.ndarray:
+    """For each of ``size`` symbols, the sum of the vectors at its places."""
+    sums = np.zeros((vectors.shape[-1], size), vectors.dtype)
+    for total, values in zip(sums, vectors.reshape(symbols.size, -1).T):
+        np.add.at(total, symbols.ravel(), values)
+    return sums.T
 
 
 def _exponentiate(logits: np.ndarray) -> np.ndarray:
-    """The exponential of logits that come multiplied by ``_BITS_PER_NAT``.
+    """The exponential, in place, of logits that come multiplied by ``_BITS_PER_NAT``.
 
     It is linear between powers of two and written straight into a float's bits (Schraudolph, 1999), which is within
     7 % of the truth and several times faster. Every softmax divides by the sum of these same values, so its
     probabilities still add up to one.
     """
-    np.clip(logits, -_LOGIT_BOUND * _BITS_PER_NAT, _LOGIT_BOUND * _BITS_PER_NAT, out=logits)
-    bits = logits.astype(np.int32)
-    bits += _ONE
-    return bits.view(np.float32)
+    bound = _LOGIT_BOUND * _BITS_PER_NAT
+    if logits.size and (logits.max() > bound or logits.min() < -bound):
+        np.clip(logits, -bound, bound, out=logits)
+    # The sum's mantissa is the biased exponent as a fixed-point number, and the shift moves that into place.
+    logits += (1 << _HEAD_BITS) + _EXPONENT_BIAS
+    bits = logits.view(np.uint32)
+    bits <<= _HEAD_BITS
+    return logits

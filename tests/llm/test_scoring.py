@@ -70,6 +70,19 @@ def test_gradients_equal_finite_differences(network, monkeypatch):
             assert gradient[place] == pytest.approx((losses[0] - losses[1]) / 2e-6, abs=1e-4), name
 
 
+def test_gradients_do_not_depend_on_how_a_batch_is_tiled(network, monkeypatch):
+    (windows,) = network.batches([sequences(*np.random.default_rng(2).integers(12, size=(9, 14)))])
+    whole = network.gradients(network.weights, windows)
+    monkeypatch.setattr(attention, "_WINDOWS_PER_TILE", 4)
+    for name, gradient in network.gradients(network.weights, windows).items():
+        assert np.allclose(gradient, whole[name], rtol=1e-3, atol=1e-3), name
+
+
+def test_extreme_logits_have_finite_odds_above_zero():
+    logits = np.array([-1e30, -500, 0, 500, 1e30], np.float32)
+    assert np.allclose(attention._exponentiate(logits), np.exp([-40, -40, 0, 40, 40]), rtol=0.07, atol=0)
+
+
 def test_attention_learns_what_the_last_token_alone_cannot_tell():
     pairs = np.random.default_rng(0).integers(8, size=(20_000, 2))
     texts = sequences(*np.tile(pairs, 12))
