@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from curbflow.functions.grid import CELL, zone_columns
-from curbflow.operators import demand, regions, zones
+from curbflow.operators import backtest, demand, regions, zones
 from curbflow.plans.inputs import topic_records, usable_records, valid_records
 from curbflow.sinks.parquet import publish
 from curbflow.sinks.stores import Stores
@@ -34,6 +34,16 @@ def zone_snapshot_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return zones.ranked(zones.hourly_snapshots(topic_records(spark, data_dir, RIDES)), "snapshot_end")
 
 
+def zone_advice_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the zone advice pointed to where the next rides came from, with a long memory and with short ones.
+
+    Every archived record with a ride id counts, by arrival. Per two-minute window and ``lookback``, ``top_rides``
+    came from the ten zones with the most past demand, and ``best_rides`` from the window's own ten busiest. A zone
+    is advised from five past rides; ``empty_advised_zones`` are those to which drivers were sent in vain.
+    """
+    return backtest.advice_backtest(read_archive(spark, data_dir, RIDES))
+
+
 def publish_current_zones(stores: Stores) -> DataFrame:
     """Reduce the warehouse's pile of zone snapshots to one row per zone, kept as ``current_zones``."""
     versions = stores.warehouse.read(zones.ZONE_TABLE, zones.ZONE_SCHEMA)

@@ -128,3 +128,33 @@ DISTINCT_PICKUPS = f"SELECT DISTINCT zone_id, message_id, pickup_lat, pickup_lon
 
 BUSIEST_ZONE_CENTRES = f"""
     SELECT zone_center_lat, zone_center_long FROM ({zone_ranking(valid_rides())}) WHERE demand_rank <= 25"""
+
+ADVICE_HITS = f"""
+    WITH counts AS (
+        SELECT {slot("received_at", 120)} AS window_start, {ZONE}, count(*) AS rides
+        FROM {zoned(RIDE_ARCHIVE)} WHERE ride_id IS NOT NULL GROUP BY ALL
+    ), filled AS (
+        SELECT window_start, {ZONE}, sum(rides) AS rides
+        FROM (
+            FROM counts UNION ALL
+            SELECT *, 0 FROM (SELECT DISTINCT window_start FROM counts), (SELECT DISTINCT {ZONE} FROM counts)
+        ) GROUP BY ALL
+    ), remembered AS (
+        UNPIVOT (
+            SELECT *, sum(rides) OVER in_zone - rides AS "all",
+                sum(rides) OVER (in_zone RANGE INTERVAL 60 MINUTES PRECEDING) - rides AS "60 minutes",
+                sum(rides) OVER (in_zone RANGE INTERVAL 10 MINUTES PRECEDING) - rides AS "10 minutes"
+            FROM filled WINDOW in_zone AS (PARTITION BY {ZONE} ORDER BY window_start)
+        ) ON "all", "60 minutes", "10 minutes" INTO NAME lookback VALUE ride_demand
+    )
+    SELECT window_start, lookback, sum(rides)::BIGINT AS ride_count,
+        sum(if(past_rank <= 10 AND ride_demand > 0, rides, 0))::BIGINT AS top_rides,
+        sum(if(own_rank <= 10, rides, 0))::BIGINT AS best_rides,
+        count(*) FILTER (ride_demand >= 5) AS advised_zones,
+        sum(if(ride_demand >= 5, rides, 0))::BIGINT AS advised_rides,
+        count(*) FILTER (ride_demand >= 5 AND rides = 0) AS empty_advised_zones
+    FROM (
+        SELECT *, row_number() OVER (PARTITION BY window_start, lookback {BUSIEST_FIRST}) AS past_rank,
+            row_number() OVER (PARTITION BY window_start, lookback ORDER BY rides DESC) AS own_rank
+        FROM remembered WHERE ride_demand > 0 OR rides > 0
+    ) GROUP BY ALL"""
