@@ -19,7 +19,7 @@ from curbflow.streaming.runner import Stream
 Job = Callable[..., DataFrame]
 
 _JOB_MODULES = {
-    "curbflow.streaming": ("service", "ingest", "pricing", "demand", "fleet", "matching"),
+    "curbflow.streaming": ("service", "handover", "ingest", "pricing", "demand", "fleet", "matching"),
     "curbflow.plans": ("dashboard", "quality", "loads", "pricing", "zones", "fleet", "dispatch", "learning"),
 }
 

@@ -15,6 +15,7 @@ from curbflow.sinks.stores import Stores
 from curbflow.sources.feeds import FEEDS
 from curbflow.sources.tables import read_archive
 from curbflow.sources.topics import broker_topics, file_topics
+from curbflow.streaming.handover import History, open_service
 from curbflow.streaming.service import Service
 
 _DATA_DIR_HELP = "the folder that holds the tables, each as <name>.parquet"
@@ -54,7 +55,9 @@ def _serve(options: argparse.Namespace) -> None:
         topics = broker_topics(stores.spark, options.broker, source_options)
     else:
         topics = file_topics(stores.spark, options.data_dir, source_options)
-    service = Service(stores)
+    if options.history:
+        History(stores).load(options.history)
+    service = open_service(stores)
     also = [catalog.OPTIONAL_STREAMS[name](stores) for name in dict.fromkeys(options.also)]
     service.run(topics, live=not options.backlog, console=options.console, also=also)
     service.summary().show(truncate=False)
@@ -123,6 +126,7 @@ def _parser() -> argparse.ArgumentParser:
     source = serve.add_mutually_exclusive_group(required=True)
     source.add_argument("--broker", metavar="HOST:PORT", help="read the topics from Kafka")
     source.add_argument("--data-dir", help="read the topics from Parquet files as they arrive in this folder")
+    serve.add_argument("--history", metavar="DIR", help="first fill new stores from the archives in this folder")
     serve.add_argument("--option", type=_key_and_value, action="append", default=[], help="KEY=VALUE for the source")
     serve.add_argument("--also", choices=catalog.OPTIONAL_STREAMS, nargs="+", default=[], help="further streams")
     serve.add_argument("--backlog", action="store_true", help="stop when the present backlog is worked off")

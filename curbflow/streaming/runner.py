@@ -84,6 +84,20 @@ def load_id_of(query_id: object, epoch_id: int) -> str:
     return f"{query_id}_{epoch_id}"
 
 
+def store_batch(stream: Stream, rows: DataFrame, epoch_id: int, load_id: str, console: bool = False) -> None:
+    """Cache and count ``rows`` and, unless there are none, have the stream store them."""
+    rows.persist()
+    try:
+        counts = rows.agg(F.count("*").alias("size"), *stream.counters()).collect()[0].asDict()
+        if size := counts.pop("size"):
+            if console:
+                print(f"{stream.name}, batch {epoch_id}: {size} rows")
+                rows.show(truncate=False)
+            stream.store(Batch(rows, size, counts, epoch_id, load_id))
+    finally:
+        rows.unpersist()
+
+
 def start(stream: Stream, topics: Topics, live: bool = False, console: bool = False) -> StreamingQuery:
     """Start a stream under its own name and checkpoint. Unless ``live``, it ends with the present backlog."""
 
@@ -91,16 +105,7 @@ def start(stream: Stream, topics: Topics, live: bool = False, console: bool = Fa
         context = rows.sparkSession.sparkContext
         context.setLocalProperty("spark.scheduler.pool", stream.name)
         query_id = context.getLocalProperty("sql.streaming.queryId")
-        rows.persist()
-        try:
-            counts = rows.agg(F.count("*").alias("size"), *stream.counters()).collect()[0].asDict()
-            if size := counts.pop("size"):
-                if console:
-                    print(f"{stream.name}, batch {epoch_id}: {size} rows")
-                    rows.show(truncate=False)
-                stream.store(Batch(rows, size, counts, epoch_id, load_id_of(query_id, epoch_id)))
-        finally:
-            rows.unpersist()
+        store_batch(stream, rows, epoch_id, load_id_of(query_id, epoch_id), console)
 
     trigger = {"processingTime": f"{stream.refresh_seconds} seconds"} if live else {"availableNow": True}
     output = stream.transform(partial(topics, in_portions=stream.in_portions))
