@@ -113,7 +113,14 @@ def _repeats(docs: DataFrame, rule: LineRule) -> DataFrame:
 
     items = lines.select(digest("text")["high"].alias("member"), "text")
     groups = candidate_groups(items, buckets_of, places.count() * rule.banding.bands)
-    members = with_classes(places, groups, lines, Similarity(rule.shingles, rule.percent))
-    classes = members.groupBy("class").agg(F.min("place").alias("first"), F.count("*").alias("n"))
-    later = Lookup(classes.where("n > 1"), ["class"]).joined_to(members).where("place != first")
+    members = _in_company(with_classes(places, groups, lines, Similarity(rule.shingles, rule.percent)))
+    firsts = members.groupBy("class").agg(F.min("place").alias("first"))
+    later = Lookup(firsts, ["class"]).joined_to(members).where("place != first")
     return later.select("place.document", "place.number")
+
+
+def _in_company(members: DataFrame) -> DataFrame:
+    """The lines whose class may have others. Counting by one number needs no sort, unlike finding a first place."""
+    marked = members.withColumn("mark", F.col("class.high"))
+    recurring = marked.groupBy("mark").count().where("count > 1").select("mark")
+    return stored(Lookup(recurring, ["mark"]).joined_to(marked, "left_semi").drop("mark"))
