@@ -40,7 +40,10 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop every row whose text contains an item of the table ``benchmark``. Null and empty texts stay."""
+    """Drop every row whose text contains most of an item of the table ``benchmark``, or a long verbatim run of one.
+
+    Null and empty texts stay.
+    """
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 

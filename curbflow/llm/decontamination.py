@@ -6,6 +6,10 @@ windows as large as its largest item. An item that the document contains is then
 however long the document is and wherever its parts lie, and the partition's sizes tell how long a signature must be.
 An item that agrees with any window in a coordinate is a candidate, and its exact containment decides.
 
+A long verbatim run of an item is a leak too, however small a share of the item it is: a document may quote only a
+part, or have lost lines to deduplication. Signatures that see so small a share would grow with the item, so runs are
+looked up by their hashes, which misses none.
+
 Texts are sets of word shingles. Words are runs of letters and digits, whatever their case. An item shorter than a
 shingle is looked for as a whole, and one without words is never found.
 """
@@ -37,11 +41,15 @@ _FILTER_BITS = 24
 
 @dataclass(frozen=True)
 class LeakRule:
-    """A document leaks an item if it has ``percent`` of its shingles. It is overlooked with ``miss_chance`` at most."""
+    """A document leaks an item if it has ``percent`` of its shingles, or ``run_words`` of its words in a row.
+
+    A leak without such a run is overlooked with ``miss_chance`` at most, and one with it never.
+    """
 
     shingle_words: int = 5
     percent: int = 80
     miss_chance: float = 1e-9
+    run_words: int = 13
 
 
 def _words(texts: pa.Array) -> Ragged:
@@ -49,6 +57,46 @@ def _words(texts: pa.Array) -> Ragged:
     return split_words(pc.replace_substring_regex(folded, r"[^\pL\pM\pN \n]+", " ")).hashes()
 
 
+def _filter(values: np.ndarray) -> np.ndarray:
+    """Marks the low bits of the values. Most hashes of a text equal none, which this reveals without a search."""
+    occurs = np.zeros(1 << min(len(values).bit_length() + 5, _FILTER_BITS), bool)
+    occurs[values & (len(occurs) - 1)] = True
+    return occurs
+
+
+class _Postings:
+    """The items that hold each key."""
+
+    def __init__(self, keys: np.ndarray, items: np.ndarray):
+        holders = grouped(keys)
+        self._keys = keys[holders.values[holders.offsets[:-1]]]
+        self._items_by_key = holders.with_values(items[holders.values].astype(np.int32))
+
+    def matches(self, keys: np.ndarray, finders: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+        """Each of the ``finders`` that has a key of some items, with those items."""
+        places = np.searchsorted(self._keys, keys)
+        agree = self._keys.take(places, mode="clip") == keys
+        finders, places = finders[agree], places[agree]
+        for hits in grouped(finders).rows():
+            yield int(finders[hits[0]]), distinct(self._items_by_key.take(distinct(places[hits])).values)
+
+
+class _Runs:
+    """Every run of ``length`` words in the items."""
+
+    def __init__(self, words: Ragged, length: int):
+        items = np.flatnonzero(words.sizes >= length)
+        runs = shingles(words.take(items), length)
+        self._length, self._occurs = length, _filter(runs.values)
+        self._postings = _Postings(runs.values, items[runs.owners()])
+
+    def quoted(self, words: Ragged) -> Iterator[tuple[int, np.ndarray]]:
+        """Each text that shares a run with items, with those items."""
+        runs = shingles(words, self._length)
+        runs = runs.where(self._occurs[runs.values & (len(self._occurs) - 1)])
+        return self._postings.matches(runs.values, runs.owners())
+
+
 class _Partition:
     """The signatures of the items with at most ``window`` shingles, and more than half as many."""
 
@@ -60,9 +108,7 @@ class _Partition:
 
         least = np.array(list(self._signatures(sets.values, sets.offsets[:-1])))
         keys = (np.arange(coordinates)[:, None] << 32 | least).ravel()
-        holders = grouped(keys)
-        self._keys = keys[holders.values[holders.offsets[:-1]]]
-        self._items_by_key = holders.with_values(items[holders.values % len(items)].astype(np.int32))
+        self._postings = _Postings(keys, np.tile(items, coordinates))
         self.values = least.ravel()
 
     def _signatures(self, hashes: np.ndarray, starts: np.ndarray) -> Iterator[np.ndarray]:
@@ -77,12 +123,7 @@ class _Partition:
             windows = np.flatnonzero(occurs.take(least & (len(occurs) - 1)))
             finders.append(owners[windows])
             keys.append(coordinate << 32 | least[windows].astype(np.int64))
-        finders, keys = np.concatenate(finders), np.concatenate(keys)
-        places = np.searchsorted(self._keys, keys)
-        agree = self._keys.take(places, mode="clip") == keys
-        finders, places = finders[agree], places[agree]
-        for hits in grouped(finders).rows():
-            yield int(finders[hits[0]]), distinct(self._items_by_key.take(distinct(places[hits])).values)
+        return self._postings.matches(np.concatenate(keys), np.concatenate(finders))
 
 
 class ItemIndex:
@@ -106,23 +147,26 @@ class ItemIndex:
             for member, row in zip(members, own.rows()):
                 sets[member] = row
         self._sets = Ragged.of_rows(sets, np.uint64)
+        self._widths, self._runs = widths, _Runs(words, rule.run_words)
 
-        # Most windows agree with nothing, which the low bits of a value reveal without a search.
         values = [partition.values for partitions in self._partitions.values() for partition in partitions]
-        values = Ragged.of_rows(values, np.uint32).values
-        self._occurs = np.zeros(1 << min(len(values).bit_length() + 5, _FILTER_BITS), bool)
-        self._occurs[values & (len(self._occurs) - 1)] = True
+        self._occurs = _filter(Ragged.of_rows(values, np.uint32).values)
 
     def search(self, texts: pa.Array) -> Iterator[tuple[int, int, float]]:
         """The index of a text, the index of an item that it leaks, and the share of the item that it contains."""
         words = _words(texts)
+        quoted = dict(self._runs.quoted(words))
         for width, partitions in self._partitions.items():
             found = shingles(words, width)
+            candidates = {text: items[self._widths[items] == width] for text, items in quoted.items()}
             for text, items in (match for part in partitions for match in part.candidates(found, self._occurs)):
+                candidates[text] = np.union1d(candidates[text], items) if text in candidates else items
+            for text, items in candidates.items():
                 whole, wanted = np.sort(found.row(text)), self._sets.take(items)
                 present = whole.take(np.searchsorted(whole, wanted.values), mode="clip") == wanted.values
                 shared = wanted.with_values(present).reduce(np.add)
-                for index in np.flatnonzero(100 * shared >= self._percent * wanted.sizes):
+                leaked = (100 * shared >= self._percent * wanted.sizes) | np.isin(items, quoted.get(text, ()))
+                for index in np.flatnonzero(leaked):
                     yield text, int(items[index]), shared[index] / wanted.sizes[index]
 
 
@@ -131,7 +175,8 @@ def find_leaks(docs: DataFrame, items: DataFrame, rule: LeakRule = LeakRule()) -
 
     ``docs`` has ``doc_id`` and ``text``, and ``items`` has ``item_id`` and ``text``. Texts count in full, and null is
     the empty text. Null ids are reported as they are, and repeated rows of either table once. Other columns are
-    ignored. If either table has no rows, nothing is found.
+    ignored. If either table has no rows, nothing is found. ``containment`` is the share of the item's shingles, and
+    may be small where a verbatim run makes the leak.
     """
     return _leaks(docs, items, rule).groupBy("doc_id", "item_id").agg(F.max("containment").alias("containment"))
 

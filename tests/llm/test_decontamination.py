@@ -2,24 +2,26 @@
 
 import re
 
+import pyarrow as pa
 import pytest
 
 from curbflow.llm import decontamination, jobs
-from curbflow.llm.decontamination import LeakRule, drop_contaminated, find_leaks, flag_contaminated
+from curbflow.llm.decontamination import ItemIndex, LeakRule, drop_contaminated, find_leaks, flag_contaminated
 from tests.llm.corpus import documents, edited, prose, runs, table_rows, unordered, with_clashing_columns, words
 
 ITEMS = "item_id BIGINT, text STRING"
 
 
-def brute_force(docs, items, percent=80):
+def brute_force(docs, items, percent=80, run_words=13):
     def split(text):
         return re.findall(r"[^\W_]+", (text or "").casefold())
 
-    wanted = [(item_id, min(len(split(text)), 5), runs(split(text), 5)) for item_id, text in set(items) if split(text)]
+    worded = [(item_id, split(text)) for item_id, text in set(items) if split(text)]
+    wanted = [(item_id, min(len(parts), 5), runs(parts, 5), runs(parts, run_words)) for item_id, parts in worded]
     for doc_id, text in set(docs):
-        sets = {width: runs(split(text), width) for width in {width for _, width, _ in wanted}}
-        for item_id, width, shingles in wanted:
-            if 100 * (shared := len(shingles & sets[width])) >= percent * len(shingles):
+        sets = {width: runs(split(text), width) for width in {run_words, *(width for _, width, *_ in wanted)}}
+        for item_id, width, shingles, passages in wanted:
+            if 100 * (shared := len(shingles & sets[width])) >= percent * len(shingles) or passages & sets[run_words]:
                 yield doc_id, item_id, shared / len(shingles)
 
 
@@ -32,8 +34,9 @@ def test_job_equals_brute_force(spark, sample_dir):
     assert all((row.doc_id, row.item_id, row.containment) in leaks for row in found if row.contaminated)
 
 
+@pytest.mark.parametrize("run_words", [13, 2001], ids=["share or run", "share alone"])
 @pytest.mark.parametrize(("block_bytes", "percent"), [(10**7, 80), (8000, 50)])
-def test_items_of_any_size_whole_edited_or_scattered(spark, monkeypatch, block_bytes, percent):
+def test_items_of_any_size_whole_edited_or_scattered(spark, monkeypatch, block_bytes, percent, run_words):
     monkeypatch.setattr(decontamination, "BLOCK_BYTES", block_bytes)
     items = [(size, prose(size, size)) for size in (1, 3, 5, 6, 8, 14, 21, 37, 70, 300, 2000)] + [(0, "la " * 200)]
     filler, texts = prose(0, 3000), []
@@ -45,8 +48,17 @@ def test_items_of_any_size_whole_edited_or_scattered(spark, monkeypatch, block_b
         ]
     texts += [" ".join(words(14, count)) for count in (11, 12)]
     docs = list(enumerate(texts))
-    found = find_leaks(documents(spark, docs), documents(spark, items, ITEMS), LeakRule(percent=percent))
-    assert unordered(found) == unordered(brute_force(docs, items, percent))
+    rule = LeakRule(percent=percent, run_words=run_words)
+    found = find_leaks(documents(spark, docs), documents(spark, items, ITEMS), rule)
+    assert unordered(found) == unordered(brute_force(docs, items, percent, run_words))
+
+
+@pytest.mark.parametrize("size", [20, 48, 2000])
+def test_thirteen_words_in_a_row_leak_from_anywhere_in_an_item_and_twelve_do_not(size):
+    item, starts = words(size, size), range(size - 12)
+    index = ItemIndex(pa.table({"item_id": [1, 2], "text": ["a short item", " ".join(item)]}), LeakRule())
+    texts = [" ".join(item[start : start + length]) for length in (13, 12) for start in starts]
+    assert sorted(index.search(pa.array(texts))) == [(start, 1, 9 / (size - 4)) for start in starts]
 
 
 def test_odd_rows(spark):

@@ -49,6 +49,16 @@ def test_every_stage_removes_its_own_kind(spark, run, vocabulary):
     assert unordered(result.select("doc_id", "token_ids")) == ids
 
 
+def test_an_item_that_lost_a_repeated_line_is_still_a_leak(spark, run):
+    # A made-up item, whose first line also stands in an earlier, clean document.
+    instruction, question, own = prose(1, 12), prose(2, 20), prose(3, 80)
+    texts = {1: f"{prose(4, 300)}\n{instruction}", 2: f"{own}\n{instruction}\n{question}"}
+    docs = documents(spark, [(doc_id, text, "xx", None, None) for doc_id, text in texts.items()], DOCUMENTS)
+    result, stages = run(docs, [(1, f"{instruction}\n{question}")])
+    assert unordered(stages[2].select("doc_id", "text")) == [(1, texts[1]), (2, f"{own}\n{question}")]
+    assert unordered(result.select("doc_id")) == [(1,)]
+
+
 def test_empty_tables_pass_every_stage(spark, run):
     result, _ = run(documents(spark, [], DOCUMENTS), [])
     assert result.collect() == [] and "token_ids" in result.columns
