@@ -36,15 +36,15 @@ class Architecture:
     """The model's size. The defaults let CPUs train on and score a whole corpus; cost grows with each of them.
 
     A window of ``window`` tokens scores its last ``stride``; the tokens before those overlap with the previous
-    window and serve as context. The ``shortlist`` commonest subwords have weights of their own. All others share
-    one symbol, and divide its probability by their frequencies.
+    window and serve as context. Every subword of the corpus has weights of its own, unless a ``shortlist`` asks
+    for only so many of the commonest. All others share one symbol, and divide its probability by their frequencies.
     """
 
     width: int = 8
     hidden: int = 16
     window: int = 16
     stride: int = 12
-    shortlist: int = 1024
+    shortlist: int | None = None
     classes: int = 20
 
     @property
@@ -100,7 +100,7 @@ class AttentionModel:
         if not 0 < shape.stride <= shape.window:
             raise ValueError("The stride must be positive and no longer than the window.")
         self.shape, self.id_type = shape, np.min_scalar_type(len(counts) - 1)
-        listed = np.argsort(-counts, kind="stable")[: min(shape.shortlist, len(counts) - 1)]
+        listed = np.argsort(-counts, kind="stable")[: min(np.count_nonzero(counts), len(counts) - 1)][: shape.shortlist]
         self._symbol_of = np.zeros(len(counts), np.min_scalar_type(len(listed)))
         self._symbol_of[listed] = 1 + np.arange(len(listed))
         mass = np.bincount(self._symbol_of, counts + 1.0)

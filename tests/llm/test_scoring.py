@@ -91,6 +91,15 @@ def test_attention_learns_what_the_last_token_alone_cannot_tell():
     assert model.log_probabilities(sequences([3, 6] * 12)).values[2:].mean() > math.log(0.8)
 
 
+def test_the_rarest_of_many_subwords_are_told_apart_as_context_and_as_target():
+    counts = np.concatenate([np.full(3000, 4000), np.full(4, 2000), np.zeros(10, int)])
+    model = AttentionModel(counts)
+    model.weights, _ = model.trained([sequences(*[[3000, 3001], [3002, 3003]] * 2000)])
+    pairs = sequences([3000, 3001], [3002, 3003], [3000, 3003], [3002, 3001])
+    chances = np.exp(model.log_probabilities(pairs).values[1::2])
+    assert chances[:2].min() > 0.8 and chances[2:].max() < 0.1
+
+
 def test_job_equals_sql_and_holds_a_fold_out(spark, small_dir):
     ids = [row["doc_id"] for row in table_rows(small_dir, "documents")]
     database = duckdb.connect()
