@@ -7,15 +7,18 @@ sets it apart from teasers and comments. Markup that declares furniture is heede
 and a page that is alone on its host has nothing to be compared with.
 """
 
+import math
 from collections import Counter, defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, field
-from itertools import groupby
+from itertools import accumulate, groupby, islice
+
+import numpy as np
 
 from curbflow.llm.dom import HEADINGS, PROSE, Node
 
-# Of a longer list of children, only so many at either end look for a partner. The rest get slots of their own.
-_ALIGNED_AT_EACH_END = 48
+# An alignment of up to so many children is one block, of which no row is made twice.
+_LEAST_BLOCK_ROWS = 64
 _MOSTLY = 0.8
 # Prose that the markup declares an article outweighs so much more of any other.
 _ARTICLE_WEIGHT = 4
@@ -52,27 +55,59 @@ def match_trees(slot: Slot | Shape, shape: Shape) -> tuple[int, Matching]:
     """Simple tree matching: the most nodes that can be paired with equal labels, paired parents and kept order."""
     if slot.label != shape.label:
         return 0, {}
-    rows, columns = _aligned_places(len(slot.children)), _aligned_places(len(shape.children))
-    best, pairs = [[0] * (len(columns) + 1) for _ in range(len(rows) + 1)], {}
-    for row, left in enumerate(rows):
-        for column, right in enumerate(columns):
-            size, pairs[row, column] = match_trees(slot.children[left], shape.children[right])
-            best[row + 1][column + 1] = max(best[row][column + 1], best[row + 1][column], best[row][column] + size)
-
-    row, column, matching = len(rows), len(columns), {}
-    while row and column:
-        if best[row][column] == best[row - 1][column]:
-            row -= 1
-        elif best[row][column] == best[row][column - 1]:
-            column -= 1
-        else:
-            row, column = row - 1, column - 1
-            matching[columns[column]] = rows[row], pairs[row, column]
-    return best[-1][-1] + 1, matching
-
-
-def _aligned_places(count: int) -> list[int]:
-    return [place for place in range(count) if min(place, count - 1 - place) < _ALIGNED_AT_EACH_END]
+    if not (slot.children and shape.children):
+        return 1, {}
+    if len(slot.children) == len(shape.children) == 1:
+        size, inner = match_trees(slot.children[0], shape.children[0])
+        return size + 1, {0: (0, inner)} if size else {}
+
+    # Children of one shape are one kind, which is matched once with each child of the slot that has its label.
+    kinds = {child: kind for kind, child in enumerate(dict.fromkeys(shape.children))}
+    by_label = defaultdict(list)
+    for child in kinds:
+        by_label[child.label].append(child)
+    sizes, largest = [], []
+    for child in slot.children:
+        matches = {kinds[other]: match_trees(child, other) for other in by_label[child.label]}
+        sizes.append({kind: size for kind, (size, _) in matches.items()})
+        # Keeping every matching would take quadratic memory. Any but the largest is made again if it is chosen.
+        kind = max(sizes[-1], key=sizes[-1].get, default=None)
+        largest.append((kind, matches.get(kind)))
+
+    total, matching = 1, {}
+    for row, column in _align(sizes, np.array([kinds[child] for child in shape.children])):
+        (kind, match), child = largest[row], shape.children[column]
+        size, inner = match if kind == kinds[child] else match_trees(slot.children[row], child)
+        total, matching[column] = total + size, (row, inner)
+    return total, matching
+
+
+def _align(sizes: list[dict[int, int]], kinds: np.ndarray) -> Iterator[tuple[int, int]]:
+    """The pairs of row and column, last first, that keep order and have the most ``sizes[row][kinds[column]]``.
+
+    Of the table of best sums, only the first row of each block is kept. The others are made again on the way back.
+    """
+
+    def next_row(above: np.ndarray, by_kind: dict[int, int]) -> np.ndarray:
+        gains, sums = np.zeros(len(kinds), np.int32), above.copy()
+        for kind, size in by_kind.items():
+            gains[kind] = size
+        np.maximum(above[1:], above[:-1] + gains.take(kinds), out=sums[1:])
+        return np.maximum.accumulate(sums)
+
+    column, block = len(kinds), max(math.isqrt(len(sizes)), _LEAST_BLOCK_ROWS)
+    rows = accumulate(sizes, next_row, initial=np.zeros(column + 1, np.int32))
+    for start, first in reversed(list(zip(range(0, len(sizes), block), islice(rows, 0, None, block)))):
+        best = list(accumulate(sizes[start : start + block], next_row, initial=first))
+        row = len(best) - 1
+        while row and column:
+            if best[row][column] == best[row - 1][column]:
+                row -= 1
+            elif best[row][column] == best[row][column - 1]:
+                column -= 1
+            else:
+                row, column = row - 1, column - 1
+                yield start + row, column
 
 
 class Wrapper:

@@ -60,6 +60,24 @@ def test_tree_matching_keeps_order_and_levels():
     assert match_trees(one, tree("s", "b")) == (0, {})
 
 
+@pytest.mark.parametrize("count", [97, 128, 5000])
+def test_tree_matching_pairs_every_child_of_a_wide_node(count):
+    children, extra = tuple(Shape(str(place), ()) for place in range(count)), (Shape("extra", ()),) * 200
+    expected = {200 + place: (place, {}) for place in range(count)}
+    assert match_trees(Shape("r", children), Shape("r", extra + children + extra)) == (count + 1, expected)
+
+
+def test_template_in_the_middle_of_long_articles_is_removed():
+    pages, articles = [], []
+    for number in range(4):
+        sections = [(f"Part {place} of {number}", prose(1000 * number + place, 10)) for place in range(120 + number)]
+        blocks = [f"<h2>{heading}</h2><p>{paragraph}</p>" for heading, paragraph in sections]
+        blocks.insert(60, "<div class=x>Tell a friend about us.</div>")
+        pages.append(f"<div>{''.join(blocks)}</div>")
+        articles.append("\n".join(map("\n".join, sections)))
+    assert extracted(*pages) == articles
+
+
 @pytest.mark.parametrize("layout", LAYOUTS)
 @pytest.mark.parametrize("count", [2, 3, 5, 20])
 def test_articles_are_told_from_the_rest(layout, count):
