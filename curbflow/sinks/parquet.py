@@ -23,8 +23,20 @@ def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
 
 
 def in_few_files(rows: DataFrame, row_count: int) -> DataFrame:
-    """Rows that are ready to be written, in as few tasks as their number calls for."""
-    return rows.coalesce(math.ceil(row_count / ROWS_PER_WRITE_TASK))
+    """Cached or stored rows, in as few tasks as their number calls for. They are not shuffled."""
+    return rows.coalesce(_write_tasks(row_count))
+
+
+def shuffled_to_few_files(rows: DataFrame, row_count: int) -> DataFrame:
+    """Like ``in_few_files``, for rows that a join, aggregation or window has yet to produce.
+
+    The shuffle keeps that work spread. Without it, the few tasks that write would do it for all partitions.
+    """
+    return rows.repartition(_write_tasks(row_count))
+
+
+def _write_tasks(row_count: int) -> int:
+    return math.ceil(row_count / ROWS_PER_WRITE_TASK)
 
 
 def partition_values(suffix: str) -> dict[str, str]:

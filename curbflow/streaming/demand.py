@@ -9,7 +9,7 @@ from curbflow.operators.surge import PRICE_SCHEMA, with_price
 from curbflow.operators.windows import per_window
 from curbflow.operators.zones import ZONE_SCHEMA, ZONE_TABLE, ranked, with_cell, zone_demand
 from curbflow.settings import WINDOW_SECONDS
-from curbflow.sinks.parquet import in_few_files
+from curbflow.sinks.parquet import in_few_files, shuffled_to_few_files
 from curbflow.sinks.stores import Stores
 from curbflow.sources.feeds import RIDES
 from curbflow.sources.topics import Topics
@@ -29,7 +29,7 @@ class ZoneRanking(Stream):
 
     def store(self, batch: Batch) -> None:
         ranking = ranked(batch.rows, "ranked_at", known_rows=batch.size)
-        self.stores.append_facts(ZONE_TABLE, ranking, batch.size, batch.load_id)
+        self.stores.append_facts(ZONE_TABLE, shuffled_to_few_files(ranking, batch.size), batch.size, batch.load_id)
 
     def stored(self) -> DataFrame:
         rankings = self.stores.warehouse.read(ZONE_TABLE, self.schema)

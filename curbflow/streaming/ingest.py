@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 from curbflow.operators.dead_letters import DEAD_LETTER_TABLE, as_dead_letters, first_stored
 from curbflow.operators.validation import accepted, is_valid
 from curbflow.settings import EVENT_REFRESH_SECONDS
-from curbflow.sinks.parquet import in_few_files
+from curbflow.sinks.parquet import in_few_files, shuffled_to_few_files
 from curbflow.sinks.stores import WAREHOUSE, Stores
 from curbflow.sinks.warehouse import Store
 from curbflow.sources.feeds import DRIVERS, FEEDS, RIDES, Feed
@@ -66,8 +66,9 @@ class Quarantine(Stream):
         if not batch.counts["rejects"]:
             return
         failed_at = datetime.now(timezone.utc).strftime("%Y-%m-%d %H:%M:%S.%f")
-        letters = as_dead_letters(batch.rows, self.feed, failed_at, batch.epoch_id)
-        self.stores.append_to(WAREHOUSE, DEAD_LETTER_TABLE, letters, batch.counts["distinct_rejects"], batch.load_id)
+        row_count = batch.counts["distinct_rejects"]
+        letters = shuffled_to_few_files(as_dead_letters(batch.rows, self.feed, failed_at, batch.epoch_id), row_count)
+        self.stores.append_to(WAREHOUSE, DEAD_LETTER_TABLE, letters, row_count, batch.load_id)
         log.warning("%s: batch %d had %d rejects", self.feed.source, batch.epoch_id, batch.counts["rejects"])
 
     def stored(self) -> DataFrame:

@@ -9,7 +9,7 @@ from curbflow.operators.parsing import timed
 from curbflow.operators.surge import PRICE_SCHEMA, PRICE_TABLE, current_prices, window_prices
 from curbflow.operators.windows import per_window
 from curbflow.settings import WINDOW_SECONDS
-from curbflow.sinks.parquet import in_few_files
+from curbflow.sinks.parquet import in_few_files, shuffled_to_few_files
 from curbflow.sinks.stores import WAREHOUSE, Stores
 from curbflow.sources.feeds import RIDES
 from curbflow.sources.topics import Topics
@@ -101,7 +101,7 @@ class PriceAlerts(Stream):
                 F.when(own > previous, "up").otherwise("down").alias("direction"),
             )
         )
-        self.alerts.append(in_few_files(changes, batch.size), batch.load_id)
+        self.alerts.append(shuffled_to_few_files(changes, batch.size), batch.load_id)
 
     def stored(self) -> DataFrame:
         return self.alerts.read()

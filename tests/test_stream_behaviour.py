@@ -3,6 +3,7 @@
 import logging
 import time
 from datetime import UTC, datetime
+from functools import partial
 from pathlib import Path
 from unittest.mock import MagicMock
 
@@ -15,6 +16,7 @@ from curbflow.operators import nearest
 from curbflow.operators.surge import PRICE_SCHEMA, PRICE_TABLE
 from curbflow.operators.zones import ZONE_TABLE
 from curbflow.plans.dashboard import dash_total_rides
+from curbflow.sinks.parquet import ParquetTable
 from curbflow.sinks.stores import Stores
 from curbflow.sinks.warehouse import Database
 from curbflow.sources import topics
@@ -23,7 +25,7 @@ from curbflow.sources.topics import broker_topics, decode_records, file_topics
 from curbflow.streaming import runner, service_sql
 from curbflow.streaming.demand import ZonePrices, ZoneRanking
 from curbflow.streaming.fleet import DriverSessions, DriverState, SilenceAlerts
-from curbflow.streaming.ingest import Archiver, Ingest, RideDedup, stored_dead_letters
+from curbflow.streaming.ingest import Archiver, Ingest, Quarantine, RideDedup, stored_dead_letters
 from curbflow.streaming.matching import RideOffers
 from curbflow.streaming.pricing import PriceAlerts, SurgePricing
 from curbflow.streaming.service import Service, stream_health_metrics
@@ -128,6 +130,33 @@ def test_batch_that_was_stored_but_not_recorded_as_done_is_harmless(spark, inbox
     assert_same_rows(rows_of(stream.catch_up(inbox.folder)), at_crash)
 
 
+@pytest.mark.parametrize(
+    "kind, table, work",
+    [
+        (PriceAlerts, "price_alerts", "Join"),
+        (partial(Quarantine, feed=RIDES), "warehouse/dead_letter_queue", "Aggregate"),
+        (ZoneRanking, f"warehouse/{ZONE_TABLE}", "Window"),
+    ],
+    ids=["alerts", "dead_letters", "ranking"],
+)
+def test_small_result_is_one_file_whose_task_only_writes(stores, inbox, monkeypatch, capsys, kind, table, work):
+    append = ParquetTable.append
+
+    def explaining(target, rows, load_id):
+        if target.path == f"{stores.root}/{table}":
+            rows.explain()
+        return append(target, rows, load_id)
+
+    monkeypatch.setattr(ParquetTable, "append", explaining)
+    inbox.deliver(RIDES, [ride(240 * step, ride_id=step + 1, user_id=None) for step in range(10)] * 3)
+    kind(stores).catch_up(inbox.folder)
+    writing, before_shuffle = capsys.readouterr().out.split("Exchange", 1)
+
+    assert work not in writing
+    assert work in before_shuffle
+    assert len(list(Path(stores.root, table).glob("*.parquet"))) == 1
+
+
 def test_silence_alert_is_raised_at_once_then_completed_or_withdrawn(stores, inbox):
     def alerts_after(*reports) -> list[tuple]:
         inbox.deliver(DRIVERS, reports)
