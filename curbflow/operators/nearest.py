ride_driver_match_stream: stop repeating reads and shuffles

Symptom: Each batch read back the reports it had just stored, shuffled its rides four times and sorted the drivers' tracks twice.
Evidence: For 1,414,228 messages: 2,752,813 rows read, 11 stages reading files or the cached batch, 22 exchanges, shuffle 221 MB written and 243 MB read, at most 57 MB in a task.
Fix: Take new reports from the batch and store them after the search, spread the rides once, and find the report that ends an offer in a single window.
Effect: at 1 GB of input CPU 1514 -> 1580 s, shuffle 3.53 -> 3.17 GB, spill 0.00 -> 0.00 GB, read 7.23 -> 3.92 GB, longest task 14 -> 16 s, peak JVM execution memory of a task 319 -> 319 MB; at 6 GB of input CPU 7045 -> 6817 s, shuffle 29.70 -> 27.40 GB, spill 0.17 -> 0.00 GB, read 45.07 -> 24.93 GB, longest task 37 -> 29 s, peak JVM execution memory of a task 568 -> 504 MB; with hot keys, at 1 GB of input CPU 1478 -> 1446 s, shuffle 3.53 -> 3.17 GB, spill 0.00 -> 0.00 GB, read 7.24 -> 3.89 GB, longest task 14 -> 15 s, peak JVM execution memory of a task 319 -> 319 MB.

@@ -107,7 +107,7 @@ def _offers(reports: DataFrame, holds_seconds: int) -> DataFrame:
     minutes = F.sequence(slot_number("event_time", MINUTE), slot_number(F.timestamp_micros(until), MINUTE))
     times = since.alias("since"), until.alias("until"), F.explode(minutes).alias("minute")
     return (
-        with_next(tracks(reports), "driver_id", "event_time", {"next_time": "event_time"})
+        with_next(tracks(reports), "driver_id", "event_time", {"next_time": "event_time"}, within_seconds=holds_seconds)
         .where(F.col("status_no") == STATUS_NO["available"])
         .select("driver_id", "driver_lat", "driver_long", *times)
     )

@@ -9,7 +9,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from curbflow.functions.clock import slot_number
+from curbflow.functions.clock import plus_seconds, slot_number
 from curbflow.functions.columns import ColumnOrName
 from curbflow.operators.joins import Lookup
 from curbflow.settings import HOUR
@@ -59,18 +59,36 @@ def with_previous(rows: DataFrame, key: str, time: str, columns: Mapping[str, st
     return _with_neighbour(rows, key, time, F.asc(time), columns)
 
 
-def with_next(rows: DataFrame, key: str, time: str, columns: Mapping[str, str]) -> DataFrame:
-    """Add, as new name to old, columns of the key's row after in time. A key's times must be distinct."""
-    return _with_neighbour(rows, key, time, F.desc(time), columns)
+def with_next(
+    rows: DataFrame, key: str, time: str, columns: Mapping[str, str], within_seconds: int | None = None
+) -> DataFrame:
+    """Add, as new name to old, columns of the key's row after in time. A key's times must be distinct.
+
+    A caller to whom that row matters only ``within_seconds`` is spared a second pass over ``rows``, and may get
+    nulls where it comes later than that.
+    """
+    matters_from = None if within_seconds is None else plus_seconds(time, -within_seconds)
+    return _with_neighbour(rows, key, time, F.desc(time), columns, matters_from)
 
 
-def _with_neighbour(rows: DataFrame, key: str, time: str, order: Column, columns: Mapping[str, str]) -> DataFrame:
-    """The row that opens a slice finds its neighbour among the rows that close the key's other slices."""
+def _with_neighbour(
+    rows: DataFrame, key: str, time: str, order: Column, columns: Mapping[str, str], matters_from: Column | None = None
+) -> DataFrame:
+    """The row that opens a slice finds its neighbour among the rows that close the key's other slices.
+
+    With ``matters_from``, a row is lent to the slices from that instant to its own, which leaves no seams to join.
+    """
+    own_slice = slot_number(time, SLICE_SECONDS)
     in_slice = Window.partitionBy(key, "_slice").orderBy(order)
+    neighbours = {new: F.lag(old).over(in_slice) for new, old in columns.items()}
+    if matters_from is not None:
+        lent = rows.withColumn("_slice", F.explode(F.sequence(slot_number(matters_from, SLICE_SECONDS), own_slice)))
+        return lent.withColumns(neighbours).where(F.col("_slice") == own_slice).drop("_slice")
+
     across_slices = Window.partitionBy(key).orderBy(order)
-    marked = rows.withColumn("_slice", slot_number(time, SLICE_SECONDS)).withColumns(
+    marked = rows.withColumn("_slice", own_slice).withColumns(
         {
-            **{new: F.lag(old).over(in_slice) for new, old in columns.items()},
+            **neighbours,
             "_opens": F.lag(time).over(in_slice).isNull(),
             "_closes": F.lead(time).over(in_slice).isNull(),
         }

@@ -13,7 +13,7 @@ from curbflow.sinks.stores import Stores
 from curbflow.sources.feeds import DRIVERS, RIDES
 from curbflow.sources.topics import Topics
 from curbflow.streaming.runner import Batch, Stream, usable
-from curbflow.workspace import spread
+from curbflow.workspace import materialize, spread
 
 _RIDE = ("message_id", "ride_id", "pickup_lat", "pickup_long", "event_time", "arrival")
 _REPORT = ("message_id", "driver_id", "driver_lat", "driver_long", "status", "event_time")
@@ -61,11 +61,10 @@ class RideOffers(Stream):
 
     def store(self, batch: Batch) -> None:
         rides = new_rides = batch.rows.where(F.isnotnull("ride_id")).select(*_RIDE)
+        slots = {"minute": slot_number("event_time", MINUTE), "day": slot_number("event_time", DAY)}
+        new_reports = batch.rows.where(F.isnotnull("driver_id")).select(*_REPORT).withColumns(slots)
         reports, reopens = batch.counts["reports"], False
         if reports:
-            slots = {"minute": slot_number("event_time", MINUTE), "day": slot_number("event_time", DAY)}
-            rows = batch.rows.where(F.isnotnull("driver_id")).select(*_REPORT).withColumns(slots)
-            self.reports.append(in_few_files(rows, reports), batch.load_id)
             open_rides = self.rides.read().where(
                 F.col("arrival") >= batch.counts["first_arrival"] - LATENESS_SECONDS * MICROS
             )
@@ -74,20 +73,29 @@ class RideOffers(Stream):
         if reports < batch.size:
             self.rides.append(in_few_files(new_rides, batch.size - reports), batch.load_id)
         if reports < batch.size or reopens:
-            outcomes = nearest_drivers(spread(rides, "message_id"), self._reports_around(rides))
+            # The search goes through the rides several times, and would pick and shuffle them anew for each.
+            rides = materialize(spread(rides.drop("arrival"), "message_id"))
+            outcomes = nearest_drivers(rides, self._reports_around(rides, new_reports))
             self.offers.put(outcomes, batch.load_id)
+        # Stored last, so that the search does not read back what the batch already holds.
+        if reports:
+            self.reports.append(in_few_files(new_reports, reports), batch.load_id)
 
     def stored(self) -> DataFrame:
         return self.offers.read()
 
-    def _reports_around(self, rides: DataFrame) -> DataFrame:
-        """A few ranges of minutes pick the folders and let the scan skip files, and a join picks the rows."""
+    def _reports_around(self, rides: DataFrame, new_reports: DataFrame) -> DataFrame:
+        """A few ranges of minutes pick the folders and let the scan skip files, and a join picks the rows.
+
+        A replayed batch may find its ``new_reports`` stored as well; a track keeps one report per instant.
+        """
         earliest = plus_seconds("event_time", -OFFER_HOLDS_SECONDS)
         needed = F.sequence(slot_number(earliest, MINUTE), slot_number("event_time", MINUTE))
         minutes = Lookup(rides.select(F.explode(needed).alias("minute")).distinct(), ["minute"])
         ranges = covering_ranges(minutes.rows, "minute")
         days = [range(first * MINUTE // DAY, last * MINUTE // DAY + 1) for first, last in ranges]
-        reports = self.reports.read(lambda partition: any(int(partition["day"]) in span for span in days))
+        stored = self.reports.read(lambda partition: any(int(partition["day"]) in span for span in days))
+        reports = stored.unionByName(new_reports)
         return minutes.joined_to(reports.where(overlaps("minute", "minute", ranges)), "left_semi")
 
 
