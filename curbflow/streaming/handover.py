@@ -1,17 +1,18 @@
 """Starting afresh without losing history: the archives fill the fact tables, and the streams carry on from there."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from curbflow.functions.bands import recommendation
+from curbflow.functions.columns import sum_if
 from curbflow.functions.grid import CELL, ZONE, zone_columns
 from curbflow.operators.joins import Lookup
 from curbflow.operators.parsing import timed
 from curbflow.operators.surge import PRICE_TABLE, window_prices, with_price
-from curbflow.operators.validation import accepted, rejected
+from curbflow.operators.validation import accepted, is_valid
 from curbflow.operators.zones import ZONE_TABLE, with_cell, zone_demand
 from curbflow.sinks.files import Files
 from curbflow.sinks.parquet import ParquetTable
@@ -24,7 +25,7 @@ from curbflow.streaming.ingest import Quarantine
 from curbflow.streaming.pricing import SurgePricing
 from curbflow.streaming.runner import Batch, Stream, store_batch
 from curbflow.streaming.service import Service
-from curbflow.workspace import in_parallel
+from curbflow.workspace import in_parallel, materialize
 
 # The history is loaded under a fixed id, and counts as the batch before the streams' first.
 _LOAD_ID, _EPOCH_ID = "archive", -1
@@ -60,9 +61,9 @@ class History:
         spark, checkpoint = self.stores.spark, self.stores.checkpoint(SurgePricing.name)
         if Files(spark, checkpoint).exists(checkpoint):
             raise RuntimeError(f"Streams have already run in {self.stores.root}; history could count twice there.")
-        in_parallel(spark, lambda feed: self._load_feed(feed, read_archive(spark, data_dir, feed)), FEEDS)
-        figures = _stored_figures(self.stores).select(*_FIGURE_KEY, F.col("final_count").alias("count_at_handover"))
-        self.figures.append(figures, _LOAD_ID)
+        cells = in_parallel(spark, lambda feed: self._load_feed(feed, read_archive(spark, data_dir, feed)), FEEDS)
+        figures = _stored_figures(self.stores, dict(zip((feed.fact_table for feed in FEEDS), cells)))
+        self.figures.append(figures.select(*_FIGURE_KEY, F.col("final_count").alias("count_at_handover")), _LOAD_ID)
 
     def totals(self, table: str) -> DataFrame:
         """The figures of one fact table."""
@@ -88,22 +89,41 @@ class History:
     def _frozen(self, feed: Feed) -> ParquetTable:
         return self.stores.table(f"handover_{feed.source}", f"message_id BIGINT, {feed.wide_schema}")
 
-    def _load_feed(self, feed: Feed, archive: DataFrame) -> None:
+    def _load_feed(self, feed: Feed, archive: DataFrame) -> DataFrame:
+        """Store all that follows from one archive, and return the ``count`` of its facts per cell."""
         self._frozen(feed).append(archive.select("message_id", *feed.fields).distinct(), _LOAD_ID)
         records = self._frozen(feed).read().drop("message_id")
-        # Both feeds write to the table of dead letters, so each needs a load id of its own.
-        facts, load_id = accepted(records, feed), f"{_LOAD_ID}_{feed.source}"
-        self.stores.append_facts(feed.fact_table, facts, facts.count(), load_id)
+        tally, is_fact = materialize(_tally(records, feed)), F.col("is_fact")
+        counts = tally.agg(
+            F.zeroifnull(sum_if(is_fact, "count")).alias("facts"),
+            F.zeroifnull(sum_if(~is_fact, "count")).alias("rejects"),
+            F.count_if(~is_fact).alias("distinct_rejects"),
+        ).first()
 
-        # Dead letters have the payload's types, so an id that is too large for a message is null there too.
-        as_sent = (F.col(name).try_cast(kind).alias(name) for name, kind in feed.fields.items())
-        batches = {Quarantine(self.stores, feed): rejected(records, feed).select(*as_sent)}
+        # Both feeds write to the table of dead letters, so each needs a load id of its own.
+        load_id = f"{_LOAD_ID}_{feed.source}"
+        self.stores.append_facts(feed.fact_table, accepted(records, feed), counts.facts, load_id)
+        if counts.rejects:
+            rejects = Batch(tally.where(~is_fact), counts.distinct_rejects, counts.asDict(), _EPOCH_ID, load_id)
+            Quarantine(self.stores, feed).store(rejects)
         if feed is RIDES:
-            batches[SurgePricing(self.stores)] = window_prices(timed(records))
+            batches = {SurgePricing(self.stores): window_prices(timed(records))}
             # This date precedes every ranking of the stream, and is the same when the load is tried again.
             ranked_at = F.timestamp_seconds(F.lit(0))
             batches[ZoneRanking(self.stores)] = zone_demand(records).withColumn("ranked_at", ranked_at)
-        in_parallel(self.stores.spark, lambda job: store_batch(job, batches[job], _EPOCH_ID, load_id), batches)
+            in_parallel(self.stores.spark, lambda job: store_batch(job, batches[job], _EPOCH_ID, load_id), batches)
+        return tally.where(is_fact).select(*CELL, "count")
+
+
+def _tally(records: DataFrame, feed: Feed) -> DataFrame:
+    """In one pass, the ``count`` of facts per cell and of copies per distinct reject. ``is_fact`` tells which.
+
+    Dead letters have the payload's types, so a reject's id that is too large for a message is null here too.
+    """
+    is_fact = F.col("is_fact")
+    cell = (F.when(is_fact, F.col(name)).alias(name) for name in CELL)
+    as_sent = (F.when(~is_fact, F.col(name).try_cast(kind)).alias(name) for name, kind in feed.fields.items())
+    return with_cell(records, feed).withColumn("is_fact", is_valid(feed)).groupBy(is_fact, *cell, *as_sent).count()
 
 
 class _ResumedPricing(SurgePricing):
@@ -149,16 +169,22 @@ def open_service(stores: Stores) -> Service:
     return ResumedService(stores) if History(stores).is_begun() else Service(stores)
 
 
-def _stored_figures(stores: Stores) -> DataFrame:
-    """The warehouse's current ``final_count`` and ``label`` per price window, and per zone of the other tables."""
+def _stored_facts_per_cell(stores: Stores, feed: Feed) -> DataFrame:
+    return with_cell(stores.warehouse.read(feed.fact_table, feed.wide_schema), feed).groupBy(*CELL).count()
+
+
+def _stored_figures(stores: Stores, facts_per_cell: Mapping[str, DataFrame]) -> DataFrame:
+    """The warehouse's current ``final_count`` and ``label`` per price window, and per zone of the other tables.
+
+    For the feeds' fact tables, by name, the caller gives the ``count`` per cell.
+    """
     prices, zones = SurgePricing(stores).stored(), ZoneRanking(stores).stored()
     tables = {
         PRICE_TABLE: prices.selectExpr("window_start", "ride_count AS final_count", "pricing_status AS label"),
         ZONE_TABLE: zones.selectExpr(*ZONE, "ride_demand AS final_count", "recommendation AS label"),
     }
-    for feed in FEEDS:
-        cells = with_cell(stores.warehouse.read(feed.fact_table, feed.wide_schema), feed).groupBy(*CELL)
-        tables[feed.fact_table] = cells.agg(F.count("*").alias("final_count")).withColumns(zone_columns()).drop(*CELL)
+    for name, cells in facts_per_cell.items():
+        tables[name] = cells.withColumnRenamed("count", "final_count").withColumns(zone_columns()).drop(*CELL)
     named = (rows.withColumn("table_name", F.lit(name)) for name, rows in tables.items())
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), named)
 
@@ -174,6 +200,7 @@ def archive_stream_handover(spark: SparkSession, data_dir: str, out_dir: str | N
     history = History(stores)
     history.load(data_dir)
     ResumedService(stores).run(file_topics(spark, data_dir))
-    then_and_now = _stored_figures(stores).unionByName(history.figures.read(), allowMissingColumns=True)
+    facts_per_cell = {feed.fact_table: _stored_facts_per_cell(stores, feed) for feed in FEEDS}
+    then_and_now = _stored_figures(stores, facts_per_cell).unionByName(history.figures.read(), allowMissingColumns=True)
     figures = (F.max(name).alias(name) for name in ("count_at_handover", "final_count", "label"))
     return then_and_now.groupBy(*_FIGURE_KEY).agg(*figures)

@@ -1,5 +1,6 @@
 """History from the archives and messages from the topics add up, however often the handover is stopped or repeated."""
 
+from collections import Counter
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -13,7 +14,7 @@ from curbflow.streaming.handover import History, archive_stream_handover, open_s
 from curbflow.streaming.handover_sql import HANDOVER_FIGURES
 from curbflow.streaming.ingest import stored_dead_letters
 from curbflow.streaming.pricing import SurgePricing
-from tests.compare import assert_matches_sql, rows_of
+from tests.compare import assert_matches_sql, assert_same_rows, rows_of
 from tests.tables import archive_table, report, ride
 
 
@@ -65,3 +66,41 @@ def test_history_is_refused_where_streams_have_run(inbox, stores):
     SurgePricing(stores).catch_up(inbox.folder)
     with pytest.raises(RuntimeError, match="twice"):
         History(stores).load(inbox.folder)
+
+
+def test_load_tallies_an_archive_in_one_pass_and_reads_no_facts_back(spark, inbox, stores, monkeypatch):
+    frame, folders = type(spark.range(0)), []
+
+    def watched(action):
+        def run(rows):
+            folders.extend({Path(file).parent.name for file in rows.inputFiles()})
+            return action(rows)
+
+        return run
+
+    for name in ("count", "collect", "persist", "checkpoint"):
+        monkeypatch.setattr(frame, name, watched(getattr(frame, name)))
+    monkeypatch.setattr(frame, "write", property(watched(frame.write.fget)))
+    archive(inbox, [ride()], [report(), report(status="asleep")])
+    History(stores).load(inbox.folder)
+
+    reads = Counter(folders)
+    # One read each for the tally, the warehouse and the lake.
+    assert reads[f"handover_{DRIVERS.source}"] == 3
+    assert reads[RIDES.fact_table] == reads[DRIVERS.fact_table] == 0
+
+
+def test_load_counts_resent_facts_and_stores_equal_rejects_once(inbox, stores, caplog):
+    # Made-up faults. The last two differ only in an id that no message can hold.
+    faults = [dict.fromkeys(DRIVERS.fields), {"status": ""}, {"driver_lat": float("nan")}] * 2
+    faults += [{"driver_id": number, "status": "asleep"} for number in (2**40, 2**41)]
+    facts = [report(message_id=-1), report(message_id=-1), report(), report(driver_id=2**40, timestamp=None)]
+    archive(inbox, [], facts + [report(**fault) for fault in faults])
+    history = History(stores)
+    history.load(inbox.folder)
+
+    assert rows_of(history.figures.read().select("table_name", "count_at_handover")) == [(DRIVERS.fact_table, 3)]
+    assert stores.warehouse.read(DRIVERS.fact_table, DRIVERS.wide_schema).count() == 3
+    letters = rows_of(stored_dead_letters(stores).select("driver_id", "status"))
+    assert_same_rows(letters, [(None, None), (1, ""), (1, "available"), (None, "asleep")])
+    assert "had 8 rejects" in caplog.text
