@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from curbflow.functions.clock import seconds_between, slot_number
 from curbflow.operators.ordering import SLICE_SECONDS
+from curbflow.workspace import parallel_tasks
 
 # Given the columns of two consecutive rows by name: the length of the link between them, or null for none.
 Link = Callable[[Mapping[str, Column], Mapping[str, Column]], Column]
@@ -23,9 +24,11 @@ def collapse_runs(rows: DataFrame, key: str, columns: Sequence[str], link: Link,
     names = ["event_time", *columns]
     in_slice = Window.partitionBy(key, "_slice").orderBy("first_event_time")
     length = link(*({name: F.col(f"{prefix}_{name}") for name in names} for prefix in ("previous", "first")))
+    own_slice = slot_number("event_time", SLICE_SECONDS)
+    # Rows get much wider after this shuffle, so Spark must not merge its partitions by their bytes.
     single_rows = (
-        rows.withColumn("_slice", slot_number("event_time", SLICE_SECONDS))
-        .repartition(key, "_slice")
+        rows.repartition(parallel_tasks(rows.sparkSession), key, own_slice)
+        .withColumn("_slice", own_slice)
         .select(key, "_slice", *(F.col(name).alias(f"{end}_{name}") for end in ("first", "last") for name in names))
         .withColumns(
             {

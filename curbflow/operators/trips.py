@@ -10,7 +10,7 @@ from curbflow.functions.geo import distance_km
 from curbflow.functions.grid import zone_at
 from curbflow.operators.ordering import with_row_number
 from curbflow.operators.runs import collapse_runs
-from curbflow.operators.tracks import STATUS_NO, speed_kmh, tracks
+from curbflow.operators.tracks import speed_kmh, tracks
 from curbflow.settings import MAX_SPEED_KMH, REPORT_HOLDS_SECONDS
 from curbflow.workspace import materialize, spread
 
@@ -18,10 +18,15 @@ ROUTE = ("start_zone_id", "end_zone_id")
 
 
 def trips(reports: DataFrame) -> DataFrame:
-    """Chains of two or more ``on_trip`` reports without a long silence or an impossible jump between them."""
-    carried = ["status_no", "driver_lat", "driver_long"]
+    """Chains of two or more ``on_trip`` reports without a long silence or an impossible jump between them.
+
+    Any other report only breaks a chain. It goes through the shuffles without its position, which marks it well
+    enough that no status has to be carried.
+    """
+    position = ["driver_lat", "driver_long"]
+    trimmed = reports.withColumns({name: F.when(F.col("status") == "on_trip", F.col(name)) for name in position})
     start, end = ("first_driver_lat", "first_driver_long"), ("last_driver_lat", "last_driver_long")
-    return collapse_runs(tracks(reports), "driver_id", carried, _km_on_trip, min_rows=2).select(
+    return collapse_runs(tracks(trimmed), "driver_id", position, _km_on_trip, min_rows=2).select(
         "driver_id",
         F.col("first_event_time").alias("start_time"),
         F.col("last_event_time").alias("end_time"),
@@ -34,12 +39,11 @@ def trips(reports: DataFrame) -> DataFrame:
 
 
 def _km_on_trip(earlier: Mapping[str, Column], later: Mapping[str, Column]) -> Column:
-    """The distance between two consecutive reports if they belong to one trip, else null."""
+    """The distance between two consecutive reports if both have a position and belong to one trip, else null."""
     times = earlier["event_time"], later["event_time"]
     km = distance_km(earlier["driver_lat"], earlier["driver_long"], later["driver_lat"], later["driver_long"])
-    both_on_trip = (earlier["status_no"] == STATUS_NO["on_trip"]) & (later["status_no"] == STATUS_NO["on_trip"])
     plausible = (seconds_between(*times) <= REPORT_HOLDS_SECONDS) & (speed_kmh(km, *times) <= MAX_SPEED_KMH)
-    return F.when(both_on_trip & plausible, km)
+    return F.when(plausible, km)
 
 
 def zone_flows(trips: DataFrame) -> DataFrame:
@@ -48,7 +52,8 @@ def zone_flows(trips: DataFrame) -> DataFrame:
     The median is picked by rank, so the durations of a busy pair are never gathered in one place.
     """
     micros = micros_between("start_time", "end_time").alias("micros")
-    durations = trips.select(*ROUTE, "driver_id", "start_time", "distance_km", micros)
+    # Ranking reads its rows twice, the first time to choose its slices.
+    durations = materialize(trips.select(*ROUTE, "driver_id", "start_time", "distance_km", micros))
     in_the_middle = (2 * F.col("place") - F.col("route_trips")).between(0, 2)
     trips_from_zone = F.sum("trip_count").over(Window.partitionBy("start_zone_id"))
     return (
